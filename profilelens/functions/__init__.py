@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and run inside the JVM."""
+"""Column expressions that work on one row at a time and need no shuffle."""

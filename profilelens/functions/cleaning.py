@@ -17,6 +17,10 @@ STRICT_EMOTICON = (
     r"(:\w+:|<[/\\]?3|[()\\D|*$][-^]?[:;=]|[:;=B8][-^]?[3DOPp@$*\\)(/|])(?=[\s!.?]|$)"
 )
 
+# Every emoticon has one of these among its first two characters. Testing for that first spares
+# most positions the four alternatives.
+_EMOTICON_AHEAD = r"(?=(?s:.)?[-^:;=<B8])"
+
 # Everything from a "<" that is never closed. Matching it in one piece keeps a text full of "<"
 # from being scanned again for each of them.
 _UNCLOSED = r"<[^>]*+\z"
@@ -24,23 +28,24 @@ _UNCLOSED = r"<[^>]*+\z"
 
 def strip_tags(text: Column) -> Column:
     """Delete every stretch from a "<" through the next ">"."""
-    return F.regexp_replace(text, f"({_UNCLOSED})|{TAG}", "$1")
+    stripped = F.regexp_replace(text, f"({_UNCLOSED})|{TAG}", "$1")
+    return F.when(text.contains("<"), stripped).otherwise(text)
 
 
 def count_tags(text: Column) -> Column:
     """How many tags `strip_tags` deletes."""
     found = F.regexp_extract_all(text, F.lit(f"{_UNCLOSED}|({TAG})"), 1)
-    return F.array_size(F.array_remove(found, ""))
+    return F.when(~text.contains("<"), 0).otherwise(F.array_size(F.array_remove(found, "")))
 
 
-def first_emoticon(text: Column, pattern: str = EMOTICON) -> Column:
+def first_emoticon(text: Column, strict: bool = False) -> Column:
     """The leftmost emoticon, or "" if there is none."""
-    return F.regexp_extract(text, pattern, 1)
+    return F.regexp_extract(text, _EMOTICON_AHEAD + (STRICT_EMOTICON if strict else EMOTICON), 1)
 
 
-def all_emoticons(text: Column, pattern: str = STRICT_EMOTICON) -> Column:
-    """All emoticons in order, with repeats."""
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+def all_emoticons(text: Column) -> Column:
+    """All emoticons of the strict pattern, in order and with repeats."""
+    return F.regexp_extract_all(text, F.lit(_EMOTICON_AHEAD + STRICT_EMOTICON), 1)
 
 
 def keep_whitelisted(text: Column) -> Column:
@@ -53,7 +58,7 @@ def normalize(text: Column) -> Column:
 
     The order matters: a few non-ASCII capitals, such as the Kelvin sign, lower-case to ASCII.
     """
-    return F.lower(F.regexp_replace(text, NON_WORD, " "))
+    return F.lower(F.regexp_replace(text, f"[{NON_WORD}&&[^ ]]", " "))
 
 
 def clean_text(text: Column) -> Column:

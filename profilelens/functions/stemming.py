@@ -1,182 +1,156 @@
-"""The English Porter2 stemmer as a chain of built-in string functions.
+"""English stemming by the Porter2 algorithm, the one text step that Spark has no function for.
 
-A row's tokens are joined into one string and stemmed together, a few regular expression passes
-per step, so stemming needs neither a shuffle nor a Python worker. Meanwhile the string is
-reversed: a suffix then starts right after a space, and a test on the letters before it is a
-look-ahead. Tokens are lower-case, which leaves capital letters free to serve as marks.
+Tokens reach Python as Arrow batches. Only a batch's vocabulary is stemmed, never its rows, and
+each task remembers the stems it has met, so frequent words cost a dictionary lookup and nothing
+is shuffled.
 """
 
-from collections import defaultdict
-from os.path import commonprefix
-from typing import NamedTuple
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from profilelens.functions.quoting import sql_name, sql_string, sql_strings
+# Tasks carry this module with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The word lists of the published algorithm: irregular stems, words that stay as they are, words
-# that only lose a plural ending, and prefixes that region 1 starts after.
-IRREGULAR = {
+REMEMBERED_STEMS = 200_000
+
+# The word and suffix lists of the published algorithm, in the order of its steps.
+EXCEPTIONS = {
     "skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie",
     "idly": "idl", "gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli",
-    "singly": "singl",
+    "singly": "singl", "sky": "sky", "news": "news", "howe": "howe", "atlas": "atlas",
+    "cosmos": "cosmos", "bias": "bias", "andes": "andes",
 }
-INVARIANT = ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")
-INVARIANT_AFTER_PLURAL = (
+FINISHED_AS_SINGULAR = {
     "inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed",
+}
+DOUBLED_LETTERS = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
+DOUBLE_SUFFIXES = {
+    "tional": "tion", "enci": "ence", "anci": "ance", "abli": "able", "entli": "ent",
+    "izer": "ize", "ization": "ize", "ational": "ate", "ation": "ate", "ator": "ate",
+    "alism": "al", "aliti": "al", "alli": "al", "fulness": "ful", "ousli": "ous",
+    "ousness": "ous", "iveness": "ive", "iviti": "ive", "biliti": "ble", "bli": "ble",
+    "ogi": "og", "fulli": "ful", "lessli": "less", "li": "",
+}
+DERIVING_SUFFIXES = {
+    "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic",
+    "ical": "ic", "ful": "", "ness": "", "ative": "",
+}
+RESIDUAL_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), ""
+)
+ONLY_AFTER_LETTERS = {"ogi": tuple("l"), "li": tuple("cdeghkmnrt"), "ion": tuple("st")}
+
+# A "y" that acts as a consonant is written "Y" while the word is worked on.
+_CONSONANT_Y = re.compile(r"(^|[aeiouy])y")
+_VOWEL = re.compile(r"[aeiouy]")
+_SYLLABLE = r"[^aeiouy]*[aeiouy]+[^aeiouy]"
+_BEFORE_REGIONS = re.compile(rf"(gener|commun|arsen|{_SYLLABLE}|.*)({_SYLLABLE}|.*)", re.DOTALL)
+_SHORT_SYLLABLE = re.compile(r"[^aeiouy][aeiouy][^aeiouywxY]|[aeiouy][^aeiouy]")
+
+
+def _longest_first(suffixes: Iterable[str]) -> tuple[str, ...]:
+    return tuple(sorted(suffixes, key=len, reverse=True))
+
+
+# Each step's suffixes, their replacements, and those that must lie in region 2 and not just 1.
+_SUFFIX_STEPS = (
+    (_longest_first(DOUBLE_SUFFIXES), DOUBLE_SUFFIXES, ()),
+    (_longest_first(DERIVING_SUFFIXES), DERIVING_SUFFIXES, ("ative",)),
+    (_longest_first(RESIDUAL_SUFFIXES), RESIDUAL_SUFFIXES, RESIDUAL_SUFFIXES),
 )
-# With its first vowel hidden in a capital, each prefix obeys the ordinary rule for region 1.
-REGION_PREFIXES = {"gener": "gEner", "commun": "cOmmun", "arsen": "Arsen"}
-
-FINISHED = "X"
-DONE_IN_STEP = "D"
-
-# Tests on what precedes a suffix, read from right to left. A space is the start of the word.
-VOWEL = "[aeiouy]"
-CONSONANT = "[^aeiouy ]"
-LETTER = "[^ ]"
-SYLLABLE = f"{VOWEL}*+{CONSONANT}++{VOWEL}"
-SHORT_SYLLABLE = f"[^aeiouywxY ]{VOWEL}{CONSONANT}|{CONSONANT}{VOWEL} "
-HAS_VOWEL = f"(?={CONSONANT}*+{VOWEL})"
-IN_R1 = f"(?={SYLLABLE})"
-IN_R2 = f"(?={SYLLABLE}{SYLLABLE})"
-WANTS_FINAL_E = f"{HAS_VOWEL}(?=ta|lb|zi|(?={SHORT_SYLLABLE})(?!{SYLLABLE}{SYLLABLE}))"
-DOUBLED_LETTER = "|".join(f"{letter}(?={letter})" for letter in "bdfgmnprt")
-
-
-class Rule(NamedTuple):
-    """Replace a suffix if the letters before it pass a test, and cut one more if it matches."""
-
-    suffix: str
-    replacement: str
-    test: str = ""
-    also_cut: str = ""
-
-
-def _rules(test: str, **replacements: str) -> list[Rule]:
-    return [Rule(suffix, replacement, test) for suffix, replacement in replacements.items()]
-
-
-def _deletions(test: str, suffixes: str) -> list[Rule]:
-    return [Rule(suffix, "", test) for suffix in suffixes.split()]
-
-
-POSSESSIVES = _deletions("", "' 's 's'")
-PLURALS = [
-    *_rules(f"(?={LETTER}{LETTER})", ied="i", ies="i"),
-    *_rules("", ied="ie", ies="ie", sses="ss", us="us", ss="ss"),
-    Rule("s", "", f"(?={LETTER}{HAS_VOWEL})"),
-]
-VERB_ENDINGS = [
-    *_rules(IN_R1, eed="ee", eedly="ee"),
-    *_rules(WANTS_FINAL_E, ed="e", edly="e", ing="e", ingly="e"),
-    *(Rule(suffix, "", HAS_VOWEL, DOUBLED_LETTER) for suffix in ("ed", "edly", "ing", "ingly")),
-]
-DOUBLE_SUFFIXES = [
-    *_rules(
-        IN_R1, tional="tion", enci="ence", anci="ance", abli="able", entli="ent", izer="ize",
-        ization="ize", ational="ate", ation="ate", ator="ate", alism="al", aliti="al", alli="al",
-        fulness="ful", ousli="ous", ousness="ous", iveness="ive", iviti="ive", biliti="ble",
-        bli="ble", fulli="ful", lessli="less",
-    ),
-    Rule("ogi", "og", f"{IN_R1}(?=l)"),
-    Rule("li", "", f"{IN_R1}(?=[cdeghkmnrt])"),
-]
-DERIVATIONS = [
-    *_rules(
-        IN_R1, tional="tion", ational="ate", alize="al", icate="ic", iciti="ic", ical="ic",
-        ful="", ness="",
-    ),
-    Rule("ative", "", IN_R2),
-]
-RESIDUAL_SUFFIXES = [
-    *_deletions(IN_R2, "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize"),
-    Rule("ion", "", f"{IN_R2}(?=[st])"),
-]
-FINAL_LETTERS = [
-    Rule("e", "", IN_R2),
-    Rule("e", "", f"{IN_R1}(?!{SHORT_SYLLABLE})"),
-    Rule("l", "", f"{IN_R2}(?=l)"),
-]
-
-
-def _step(rules: list[Rule], except_words: tuple[str, ...] = ()) -> list[tuple[str, str]]:
-    """The passes that apply to each reversed word a passing rule of its longest listed suffix.
-
-    A rule cuts some letters and may add others. One pass serves all rules that add the same
-    letters, and marks its words so that the step's later passes leave them alone. The last
-    pass serves the rules that only cut, and takes the marks away.
-    """
-    endings = sorted({rule.suffix[::-1] for rule in rules})
-    cuts_by_addition = defaultdict(list)
-    for suffix, replacement, test, also_cut in rules:
-        kept = len(commonprefix([suffix, replacement]))
-        ending = suffix[::-1]
-        longer = [e.removeprefix(ending) for e in endings if e != ending and e.startswith(ending)]
-        spared = [f"{w[::-1].removeprefix(ending)} " for w in except_words if w.endswith(suffix)]
-        unless = f"(?!{'|'.join(longer + spared)})" if longer or spared else ""
-        cut = f"{suffix[kept:][::-1]}(?={suffix[:kept][::-1]}{unless}{test})"
-        cut += f"(?:{also_cut})?" if also_cut else ""
-        cuts_by_addition[replacement[kept:][::-1]].append((ending[0], cut))
-
-    plain_cuts = cuts_by_addition.pop("")
-    passes = [(cuts, f" {DONE_IN_STEP}{added}") for added, cuts in cuts_by_addition.items()]
-    passes.append(([(DONE_IN_STEP, DONE_IN_STEP), *plain_cuts], " "))
-    return [(_any_cut(cuts), replacement) for cuts, replacement in passes]
-
-
-def _any_cut(cuts: list[tuple[str, str]]) -> str:
-    """One pattern for several cuts. A look at the last letter spares most words the rest."""
-    last_letters = "".join(sorted({letter for letter, _ in cuts}))
-    return f" (?=[{last_letters}])(?:{'|'.join(cut for _, cut in cuts)})"
-
-
-FORWARD_PASSES = [
-    (" '", " "),
-    ("([ aeiouy])y", "$1Y"),
-    *((f" {prefix}", f" {hidden}") for prefix, hidden in REGION_PREFIXES.items()),
-]
-BACKWARD_PASSES = [
-    *_step(POSSESSIVES),
-    *_step(PLURALS),
-    *_step(VERB_ENDINGS, except_words=INVARIANT_AFTER_PLURAL),
-    (f" y(?={CONSONANT}{LETTER})", " i"),
-    *_step(DOUBLE_SUFFIXES),
-    *_step(DERIVATIONS),
-    *_step(RESIDUAL_SUFFIXES),
-    *_step(FINAL_LETTERS),
-    (FINISHED, ""),
-]
-
-
-def _run(text: str, passes: list[tuple[str, str]]) -> str:
-    for pattern, replacement in passes:
-        text = f"regexp_replace({text}, {sql_string(pattern)}, {sql_string(replacement)})"
-    return text
-
-
-def _stem_all(tokens: str) -> str:
-    known = IRREGULAR | {word: word for word in INVARIANT}
-    stems = ", ".join(f"'{word}', '{FINISHED}{stem}{FINISHED}'" for word, stem in known.items())
-    marked = f"""transform({tokens}, token -> CASE
-        WHEN length(token) BETWEEN 1 AND 2 THEN '{FINISHED}' || token || '{FINISHED}'
-        WHEN token IN ({sql_strings(known)}) THEN map({stems})[token]
-        ELSE token END)"""
-    # An empty word at either end gives every token a space on both sides.
-    text = f"array_join(concat(array(''), {marked}, array('')), ' ')"
-    text = _run(f"reverse({_run(text, FORWARD_PASSES)})", BACKWARD_PASSES)
-    return (
-        f"transform(array(split(lower(reverse({text})), ' ')), "
-        "padded -> slice(padded, 2, size(padded) - 2))[0]"
-    )
-
-
-def stem_tokens(column: str) -> Column:
-    """Stem an array column of lower-case tokens, keeping order, repeats and empty tokens."""
-    return F.expr(_stem_all(sql_name(column)))
-
-
-def stem_word(column: str) -> Column:
+
+
+def _split_suffix(word: str, suffixes: tuple[str, ...]) -> tuple[str, str]:
+    if word.endswith(suffixes):
+        for suffix in suffixes:
+            if word.endswith(suffix):
+                return word[: -len(suffix)], suffix
+    return word, ""
+
+
+def _ends_short(part: str) -> bool:
+    return _SHORT_SYLLABLE.fullmatch(part[-3:]) is not None
+
+
+def _singular(word: str) -> str:
+    word, _ = _split_suffix(word, ("'s'", "'s", "'"))
+    base, suffix = _split_suffix(word, ("sses", "ied", "ies", "us", "ss", "s"))
+    if suffix == "sses":
+        return base + "ss"
+    if suffix in ("ied", "ies"):
+        return base + ("i" if len(base) > 1 else "ie")
+    return base if suffix == "s" and _VOWEL.search(base[:-1]) else word
+
+
+def _without_verb_ending(word: str, region_1: int) -> str:
+    base, suffix = _split_suffix(word, ("eedly", "ingly", "edly", "eed", "ing", "ed"))
+    if suffix in ("eed", "eedly"):
+        return base + "ee" if len(base) >= region_1 else word
+    if not suffix or not _VOWEL.search(base):
+        return word
+    if base.endswith(DOUBLED_LETTERS):
+        return base[:-1]
+    is_short = len(base) == region_1 and _ends_short(base)
+    return base + "e" if is_short or base.endswith(("at", "bl", "iz")) else base
+
+
+def _without_final_letter(word: str, region_1: int, region_2: int) -> str:
+    base = word[:-1]
+    if len(base) >= region_2 and word.endswith(("e", "ll")):
+        return base
+    if len(base) >= region_1 and word.endswith("e") and not _ends_short(base):
+        return base
+    return word
+
+
+def stem(word: str) -> str:
+    """The stem of one lower-case word. Anything but a, e, i, o, u and y counts as a consonant."""
+    if len(word) <= 2 or word in EXCEPTIONS:
+        return EXCEPTIONS.get(word, word)
+    word = word.removeprefix("'")
+    if "y" in word:
+        word = _CONSONANT_Y.sub(r"\1Y", word)
+    region_1, region_2 = _BEFORE_REGIONS.match(word).span(2)
+
+    word = _singular(word)
+    if word in FINISHED_AS_SINGULAR:
+        return word
+    word = _without_verb_ending(word, region_1)
+    if len(word) > 2 and word[-1] in "yY" and word[-2] not in "aeiouy":
+        word = word[:-1] + "i"
+    for suffixes, replacements, needs_region_2 in _SUFFIX_STEPS:
+        base, suffix = _split_suffix(word, suffixes)
+        if not suffix or len(base) < (region_2 if suffix in needs_region_2 else region_1):
+            continue
+        if base.endswith(ONLY_AFTER_LETTERS.get(suffix, "")):
+            word = base + replacements[suffix]
+    return _without_final_letter(word, region_1, region_2).replace("Y", "y")
+
+
+def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    remembered = lru_cache(REMEMBERED_STEMS)(stem)
+    for lists in batches:
+        tokens = lists.values.dictionary_encode()
+        vocabulary = tokens.dictionary.to_numpy(zero_copy_only=False)
+        stems = pa.array([remembered(word) for word in vocabulary], lists.type.value_type)
+        yield pa.ListArray.from_arrays(
+            lists.offsets, stems.take(tokens.indices), mask=lists.is_null()
+        )
+
+
+def stem_tokens(tokens: Column) -> Column:
+    """Stem an array of lower-case tokens, keeping order, repeats and empty tokens."""
+    return F.arrow_udf(_stem_batches, ArrayType(StringType()))(tokens)
+
+
+def stem_word(word: Column) -> Column:
     """Stem a column of single lower-case words."""
-    return F.expr(_stem_all(f"array({sql_name(column)})"))[0]
+    return stem_tokens(F.array(word))[0]

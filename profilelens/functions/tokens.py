@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
+from profilelens.functions.quoting import sql_name, sql_strings
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -13,19 +13,26 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def tokenize(text: Column) -> Column:
-    """Lower-case and split at every white-space character, as Spark ML's `Tokenizer` does.
+def split_tokens(normalized: Column) -> Column:
+    """Split a text at every space.
 
-    Leading and inner empty tokens stay and trailing ones go, but "" is one empty token. Unlike
-    `Tokenizer`, a null text gives null instead of an error.
+    Leading and inner empty tokens stay and trailing ones go, but "" is one empty token.
     """
 
-    def split(lowered: Column) -> Column:
-        trimmed = F.rtrim(lowered, F.lit(ASCII_WHITE_SPACE))
-        is_blank = (trimmed == "") & (lowered != "")
-        return F.when(is_blank, F.array()).otherwise(F.split(trimmed, r"\s"))
+    def split(text: Column) -> Column:
+        is_blank = (F.rtrim(text) == "") & (text != "")
+        return F.when(is_blank, F.array()).otherwise(F.split(F.rtrim(text), " "))
+
+    return _with(normalized, split)
+
+
+def tokenize(text: Column) -> Column:
+    """Lower-case and split at every white-space character, as Spark ML's `Tokenizer` does.
 
-    return _with(F.lower(text), split)
+    Unlike `Tokenizer`, a null text gives null instead of an error. For a text that is already
+    normalised, `split_tokens` gives the same in half the time.
+    """
+    return split_tokens(F.regexp_replace(F.lower(text), r"[\t-\r]", " "))
 
 
 def split_words(normalized: Column) -> Column:
@@ -33,14 +40,18 @@ def split_words(normalized: Column) -> Column:
     return F.array_remove(F.split(normalized, " "), "")
 
 
-def is_listed(token: Column, listed: Collection[str]) -> Column:
-    """Whether the token is one of a fixed list; Spark tests this against a hash set."""
-    return token.isin(*listed) if listed else F.lit(False)
+def _membership(name: str, listed: Collection[str]) -> str:
+    return f"{sql_name(name)} IN ({sql_strings(listed)})" if listed else "false"
+
+
+def is_listed(column: str, listed: Collection[str]) -> Column:
+    """Whether the named column holds one of a fixed list; Spark tests this with a hash set."""
+    return F.expr(_membership(column, listed))
 
 
 def drop_listed(tokens: Column, listed: Collection[str]) -> Column:
     """The tokens that are not listed, with their order and repeats."""
-    return F.filter(tokens, lambda token: ~is_listed(token, listed))
+    return F.call_function("filter", tokens, F.expr(f"token -> NOT {_membership('token', listed)}"))
 
 
 def count_tokens(tokens: Column) -> Column:

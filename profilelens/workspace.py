@@ -30,6 +30,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, fixing its rows and partitions."""
+    """Compute a frame once into the shared folder, fixing its rows, their order and partitions."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a frame as a new Parquet table, by default in the shared folder, and read it back.
+
+    Prefer this to `materialize` where later steps need only some of the columns or rows.
+    """
+    spark = frame.sparkSession
+    path = path or new_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
