@@ -1,3 +1,10 @@
 """Learn who is behind social-media profiles from crowd-labelled posts, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few Python functions that they run, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,13 +1,16 @@
 """Normalising post text and profile descriptions, and finding emoticons."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A markup tag, any character that is no part of a word, and any character that a description
-# may not keep.
+# A markup tag, the characters that words consist of, and those that a description may keep.
+# Java tests a class of listed characters with one lookup, but one with ranges such as "a-z" with
+# a chain of calls, which makes all of cleaning seven times slower.
 TAG = r"<[^>]*>"
-NON_WORD = r"\W"
-NOT_WHITELISTED = r"[^ 'a-zA-Z0-9,.?!]"
+WORD_CHARACTERS = f"{ascii_letters}{digits}_"
+WHITELIST = f" '{ascii_letters}{digits},.?!"
 
 # Emoticons: a :name:, a heart, a face that looks left or a face that looks right. The default
 # pattern takes any non-digit for the mouth of a left-looking face, so "note:" yields "e:"; the
@@ -17,10 +20,6 @@ STRICT_EMOTICON = (
     r"(:\w+:|<[/\\]?3|[()\\D|*$][-^]?[:;=]|[:;=B8][-^]?[3DOPp@$*\\)(/|])(?=[\s!.?]|$)"
 )
 
-# Every emoticon has one of these among its first two characters. Testing for that first spares
-# most positions the four alternatives.
-_EMOTICON_AHEAD = r"(?=(?s:.)?[-^:;=<B8])"
-
 # Everything from a "<" that is never closed. Matching it in one piece keeps a text full of "<"
 # from being scanned again for each of them.
 _UNCLOSED = r"<[^>]*+\z"
@@ -40,17 +39,17 @@ def count_tags(text: Column) -> Column:
 
 def first_emoticon(text: Column, strict: bool = False) -> Column:
     """The leftmost emoticon, or "" if there is none."""
-    return F.regexp_extract(text, _EMOTICON_AHEAD + (STRICT_EMOTICON if strict else EMOTICON), 1)
+    return F.regexp_extract(text, STRICT_EMOTICON if strict else EMOTICON, 1)
 
 
 def all_emoticons(text: Column) -> Column:
     """All emoticons of the strict pattern, in order and with repeats."""
-    return F.regexp_extract_all(text, F.lit(_EMOTICON_AHEAD + STRICT_EMOTICON), 1)
+    return F.regexp_extract_all(text, F.lit(STRICT_EMOTICON), 1)
 
 
 def keep_whitelisted(text: Column) -> Column:
     """Delete all but ASCII letters, digits, spaces and ``',.?!``; the neighbours close up."""
-    return F.regexp_replace(text, NOT_WHITELISTED, "")
+    return F.regexp_replace(text, f"[^{WHITELIST}]", "")
 
 
 def normalize(text: Column) -> Column:
@@ -58,7 +57,7 @@ def normalize(text: Column) -> Column:
 
     The order matters: a few non-ASCII capitals, such as the Kelvin sign, lower-case to ASCII.
     """
-    return F.lower(F.regexp_replace(text, f"[{NON_WORD}&&[^ ]]", " "))
+    return F.lower(F.regexp_replace(text, f"[^ {WORD_CHARACTERS}]", " "))
 
 
 def clean_text(text: Column) -> Column:

@@ -1,7 +1,5 @@
 """Formulas shared by the feature, tree and evaluation operators."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,24 +22,21 @@ def whole_percent(share: Column) -> Column:
     return F.round(F.round(share * 100, 12)).cast("int")
 
 
-def gini_gain(side: Column, totals: Column) -> Column:
-    """How much Gini impurity falls when one side is split off from all rows.
-
-    Both arguments are arrays of row counts, one count per class.
-    """
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0.0), lambda so_far, n: so_far + n)
 
-    def purity(counts: Column) -> Column:
-        squares = F.aggregate(counts, F.lit(0.0), lambda so_far, n: so_far + n.cast("double") * n)
-        return ratio(squares, total(counts))
+def gini_gain(side: Column, n_side: Column, totals: Column, n_total: Column) -> Column:
+    """How much Gini impurity falls when `n_side` rows are split off from `n_total` rows.
 
-    rest = F.zip_with(totals, side, lambda whole, part: whole - part)
-    return (purity(side) + purity(rest) - purity(totals)) / total(totals)
+    `side` and `totals` are arrays with a row count per class. The gain is stated as a sum of
+    squares, since a difference of impurities would lose small gains to rounding.
+    """
+    gaps = F.zip_with(side, totals, lambda part, whole: (part / n_side - whole / n_total) ** 2)
+    return array_sum(gaps) * ratio(n_side, n_total - n_side)
 
 
-def commonest(counts: Column, classes: Sequence[str]) -> Column:
-    """The class with the highest of an array of counts, the earliest one on ties."""
-    position = F.array_position(counts, F.array_max(counts)).cast("int")
-    return F.element_at(F.lit(list(classes)), position)
+def position_of_max(numbers: Column) -> Column:
+    """Where in an array its greatest number first stands, from 0."""
+    return F.array_position(numbers, F.array_max(numbers)) - 1

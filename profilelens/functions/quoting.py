@@ -6,6 +6,9 @@ column, since each column operation is a call from Python into the JVM.
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def sql_name(column: str) -> str:
     """A column name as a quoted identifier."""
@@ -22,3 +25,13 @@ def sql_string(value: str) -> str:
 def sql_strings(values: Iterable[str]) -> str:
     """Strings as a comma-separated list of literals."""
     return ", ".join(map(sql_string, values))
+
+
+def string_array(values: Iterable[str]) -> Column:
+    """Strings as a constant array, which has its type even if it is empty."""
+    return F.expr(f"CAST(array({sql_strings(values)}) AS array<string>)")
+
+
+def count_array(counts: Iterable[int]) -> Column:
+    """Whole numbers as a constant array, which has its type even if it is empty."""
+    return F.expr(f"CAST(array({', '.join(f'{count:d}' for count in counts)}) AS array<bigint>)")

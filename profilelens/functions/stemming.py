@@ -6,19 +6,14 @@ is shuffled.
 """
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 REMEMBERED_STEMS = 200_000
 
 # The word and suffix lists of the published algorithm, in the order of its steps.

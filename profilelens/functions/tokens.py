@@ -35,11 +35,6 @@ def tokenize(text: Column) -> Column:
     return split_tokens(F.regexp_replace(F.lower(text), r"[\t-\r]", " "))
 
 
-def split_words(normalized: Column) -> Column:
-    """The non-empty tokens of a text that holds only word characters and spaces."""
-    return F.array_remove(F.split(normalized, " "), "")
-
-
 def _membership(name: str, listed: Collection[str]) -> str:
     return f"{sql_name(name)} IN ({sql_strings(listed)})" if listed else "false"
 

@@ -21,6 +21,20 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows that share a key are copies. Works on streams too.
+
+    In a batch each task drops its own copies first, so a much-repeated row burdens no one task.
+    """
+    return rows.dropDuplicates([key])
+
+
+def lookup_side(frame: DataFrame, n_rows: int, bytes_per_row: int) -> DataFrame:
+    """Mark one side of a join for a broadcast if its size allows that, and else for a shuffle."""
+    fits = n_rows * (bytes_per_row + _ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
+    return frame.hint("broadcast" if fits else "merge")
+
+
 def row_count(frame: DataFrame) -> Column:
     """The number of a frame's rows, for use in the expressions of another frame."""
     return frame.select(F.count("*")).scalar()

@@ -16,36 +16,35 @@ def confusion_cells(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n_pairs"))
 
 
-def merge_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up the cells that agree in their keys and labels."""
-    return cells.groupBy(*keys, "actual", "predicted").agg(F.sum("n_pairs").alias("n_pairs"))
+def count_guesses(judgments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per unit and key, how many of some distinct judgments gave each `guess`.
 
-
-def judgment_cells(judgments: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cells that set each judgment's `guess` against the `gender` of the unit judged.
-
-    Test questions draw a large part of all judgments, so equal guesses at a unit are counted
-    before the join, and no unit brings more than a few rows to it.
+    Test questions draw a large part of all judgments. After this no unit has more than a few rows.
     """
-    guesses = (
+    return (
         judgments.where(F.col("guess").isNotNull())
         .groupBy("unit_id", *keys, F.col("guess").alias("predicted"))
         .agg(F.count("*").alias("n_pairs"))
     )
-    truth = labelled.select("unit_id", F.col("gender").alias("actual"))
-    return merge_cells(guesses.join(truth, "unit_id"), keys)
+
+
+def judgment_cells(guesses: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cells that set the rows from `count_guesses` against the `gender` of the units judged."""
+    return (
+        guesses.join(labelled.select("unit_id", F.col("gender").alias("actual")), "unit_id")
+        .groupBy(*keys, "actual", "predicted")
+        .agg(F.sum("n_pairs").alias("n_pairs"))
+    )
 
 
 def _correct_pairs() -> Column:
     return F.when(F.col("actual") == F.col("predicted"), F.col("n_pairs")).otherwise(0)
 
 
-def accuracy(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, `n_pairs`, `n_correct` and their ratio `accuracy`."""
-    return (
-        cells.groupBy(*keys)
-        .agg(F.sum("n_pairs").alias("n_pairs"), F.sum(_correct_pairs()).alias("n_correct"))
-        .withColumn("accuracy", F.col("n_correct") / F.col("n_pairs"))
+def count_correct(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, `n_pairs` and how many of them, `n_correct`, agree."""
+    return cells.groupBy(*keys).agg(
+        F.sum("n_pairs").alias("n_pairs"), F.sum(_correct_pairs()).alias("n_correct")
     )
 
 

@@ -4,13 +4,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler, VectorSlicer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilelens.functions.vectors import vector_entries
+from profilelens.functions.vectors import sized_vector, vector_entries
 from profilelens.operators.terms import MERGED_FIELD, TermRecipe
+from profilelens.sources.tables import small_table
 
 COUNT_FIELDS = ("retweet_count", "fav_number")
 
@@ -51,6 +52,11 @@ class Vectorizer:
             start = slots[field].stop
         return slots
 
+    @property
+    def size(self) -> int:
+        """The number of all slots."""
+        return self.slots[self.fields[-1]].stop
+
     def count(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the vector `tf` of term counts. A missing count is 0."""
         blocks = [f"{field}_block" for field in self.fields]
@@ -61,15 +67,13 @@ class Vectorizer:
         if len(blocks) == 1 and self.fields[0] not in COUNT_FIELDS:
             return rows.select(*keep, F.col(blocks[0]).alias("tf"))
         rows = VectorAssembler(inputCols=blocks, outputCol="tf").transform(rows)
-        # The assembler names every slot in the column's metadata, which would bloat each task.
-        size_only = {"ml_attr": {"num_attrs": self.slots[self.fields[-1]].stop}}
-        return rows.select(*keep, F.col("tf").alias("tf", metadata=size_only))
+        return rows.select(*keep, sized_vector("tf", "tf", self.size))
 
     def fit_idf(self, counted: DataFrame) -> "Featurizer":
         """Find the document frequencies of all fields in one pass over rows from `count`."""
         found = dict(slot_frequencies(counted).collect())
-        slots = [slot for field_slots in self.slots.values() for slot in field_slots]
-        return Featurizer(self, found.get(ALL_ROWS, 0), [found.get(slot, 0) for slot in slots])
+        df = [found.get(slot, 0) for slot in range(self.size)]
+        return Featurizer(self, found.get(ALL_ROWS, 0), df)
 
     def _input(self, field: str) -> Column:
         if field in COUNT_FIELDS:
@@ -94,6 +98,16 @@ class Featurizer:
             for slot in slots
         ]
 
+    def frequency_table(self, spark: SparkSession) -> DataFrame:
+        """Each `field` and `bucket` with its `df` and `idf`."""
+        weights = self.weights
+        rows = [
+            (field, bucket, self.df[slot], weights[slot])
+            for field, slots in self.vectorizer.slots.items()
+            for bucket, slot in enumerate(slots)
+        ]
+        return small_table(spark, rows, "field string, bucket int, df bigint, idf double")
+
     def weigh(self, counted: DataFrame) -> DataFrame:
         """Replace the vector `tf` by the weighed vector `features`."""
         scale = ElementwiseProduct(
@@ -111,6 +125,13 @@ def hash_terms(rows: DataFrame, terms: str, output: str, n_buckets: int) -> Data
     return HashingTF(inputCol=terms, outputCol=output, numFeatures=n_buckets).transform(rows)
 
 
+def keep_slots(rows: DataFrame, vector: str, slots: Sequence[int]) -> DataFrame:
+    """Narrow a vector column to some of its slots."""
+    sliced = VectorSlicer(inputCol=vector, outputCol="sliced", indices=list(slots)).transform(rows)
+    others = [name for name in rows.columns if name != vector]
+    return sliced.select(*others, sized_vector("sliced", vector, len(slots)))
+
+
 def slot_frequencies(counted: DataFrame) -> DataFrame:
     """Per `slot`, the number `df` of rows whose `tf` uses it; slot `ALL_ROWS` counts them all.
 

@@ -1,10 +1,11 @@
 """Numbering labels by frequency, and turning numbers back into labels."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profilelens.functions.quoting import string_array
 from profilelens.operators.distribution import number_rows
 from profilelens.sources.tables import small_table
 from profilelens.workspace import materialize, store
@@ -30,6 +31,16 @@ def class_counts(posts: DataFrame) -> dict[str, int]:
     return dict(sorted(counts.items()))
 
 
+def class_number(classes: Sequence[str]) -> Column:
+    """The position of `gender` among a model's classes, from 0; -1 if it is none of them."""
+    return (F.array_position(string_array(classes), F.col("gender")) - 1).cast("int")
+
+
+def class_name(number: Column, classes: Sequence[str]) -> Column:
+    """The class that a number from `class_number` stands for."""
+    return string_array(classes)[number.cast("int")]
+
+
 def index_labels(posts: DataFrame) -> DataFrame:
     """Each `gender` with its `label` number from 0 by `by_frequency`, `n_rows` and `share`.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SPLIT_SEED = 46
 TRAIN_SHARE = 0.7
+N_FOLDS = 3
 TRAIN = "train"
 TEST = "test"
 
@@ -35,6 +36,14 @@ def group_key(column: str, row_key: str = "unit_id") -> Column:
     return F.struct(column, F.when(F.col(column).isNull(), F.col(row_key)))
 
 
-def fold_number(key: str | Column, n_folds: int, seed: int = SPLIT_SEED) -> Column:
-    """Which of the folds 1 to `n_folds` a row is dealt into."""
-    return (F.floor(_lot(key, seed) * n_folds) + 1).cast("int")
+def hold_out_fold(
+    rows: DataFrame, fold: int, n_folds: int = N_FOLDS, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Deal rows by `unit_id` into folds 1 to `n_folds`, and put one fold on the test `side`."""
+    dealt = F.floor(_lot("unit_id", seed) * n_folds) + 1
+    return rows.withColumn("side", F.when(dealt == fold, TEST).otherwise(TRAIN))
+
+
+def training_side(rows: DataFrame) -> DataFrame:
+    """The rows whose `side` is "train"."""
+    return rows.where(F.col("side") == TRAIN)

@@ -1,6 +1,6 @@
 """From raw posts to term lists: clean, split, remove stop words and stem. Nothing is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,11 +86,20 @@ def field_terms(posts: DataFrame, key: str, recipe: TermRecipe) -> DataFrame:
     return posts.select(key, *(recipe.terms(f).alias(f"{f}_terms") for f in SEPARATE_FIELDS))
 
 
+def stack_fields(
+    posts: DataFrame, lists: Mapping[str, Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per post and field: the `keep` columns, the name `field` and its list `tokens`."""
+    return posts.select(*keep, *(tokens.alias(field) for field, tokens in lists.items())).unpivot(
+        list(keep), list(lists), "field", "tokens"
+    )
+
+
 def emoticon_usage(posts: DataFrame, recipe: TermRecipe) -> DataFrame:
     """Per label and first emoticon, the number of posts and their share of the label's posts."""
     counts = posts.groupBy("gender", recipe.cleaned("emoticon").alias("emoticon")).agg(
         F.count("*").alias("n_rows")
     )
-    totals = posts.groupBy("gender").agg(F.count("*").alias("n_total"))
-    share = F.col("n_rows") / F.col("n_total")
-    return counts.join(totals, "gender").select("gender", "emoticon", "n_rows", share.alias("share"))
+    totals = counts.groupBy("gender").agg(F.sum("n_rows").alias("n_total"))
+    share = (F.col("n_rows") / F.col("n_total")).alias("share")
+    return counts.join(totals, "gender").select("gender", "emoticon", "n_rows", share)

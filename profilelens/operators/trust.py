@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A label is usable if it contains one of these, with this case. "male" also admits "female".
 USABLE_LABEL_PARTS = ("male", "brand")
 
+TRAINING_COLUMNS = ("unit_id", "gender", "text", "description", "retweet_count", "fav_number")
+
 
 def is_certain() -> Column:
     """Whether the whole crowd agreed on the label."""

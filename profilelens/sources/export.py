@@ -70,13 +70,14 @@ def read_export(
     return _typed(fields.where(~is_large)).unionByName(_typed(large))
 
 
-def read_export_lines(spark: SparkSession, path: str, drop_malformed: bool = False) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The export as Spark's CSV defaults see it: a record per line, with backslash escapes.
 
     This tears apart every post that holds a line break. It serves to reconcile row counts with
-    tools that read the export in this way.
+    tools that read the export in this way; `is_malformed` marks the lines that they may drop.
     """
-    return _typed(_read_fields(spark.read.option("columnPruning", False), path, drop_malformed))
+    fields = _read_fields(spark.read.option("columnPruning", False), path, drop_malformed=False)
+    return _typed(fields, F.isnotnull(_RAW).alias("is_malformed"))
 
 
 def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -101,9 +102,9 @@ def _read_fields(
     return fields.where(~F.coalesce(is_blank, is_header))
 
 
-def _typed(fields: DataFrame) -> DataFrame:
+def _typed(fields: DataFrame, *extra: Column) -> DataFrame:
     def typed(name: str) -> Column:
         value = F.col(name)
         return parse_number(value, NUMBER_TYPES[name]) if name in NUMBER_TYPES else value
 
-    return fields.select([typed(name).alias(column) for column, name in COLUMNS.items()])
+    return fields.select(*(typed(name).alias(column) for column, name in COLUMNS.items()), *extra)

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -20,3 +28,26 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either appears or does not. Fails if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
