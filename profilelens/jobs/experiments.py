@@ -11,7 +11,7 @@ from profilelens.models.training import FINAL_FOREST, FINAL_TREE, Examples, Lear
 from profilelens.models.tuning import run_trials, sweep
 from profilelens.operators.evaluation import confusion_cells, overall_metrics
 from profilelens.operators.features import Vectorizer
-from profilelens.operators.splits import training_side
+from profilelens.operators.splits import training_side, with_side
 from profilelens.sources.export import MODEL_COLUMNS
 from profilelens.workspace import materialize
 
@@ -32,7 +32,8 @@ def sweep_merged_text(
     Records with a wrong number of fields are kept. Nothing is fitted on test rows.
     """
     intake = Intake.read(spark, csv_path)
-    examples = Examples.of(intake.split(), Vectorizer.merged(stop_words), idf_from_training=True)
+    posts = with_side(intake.numbered())
+    examples = Examples.of(posts, Vectorizer.merged(stop_words), idf_from_training=True)
     return sweep(examples, learners).select(
         "model", "n_trees", "max_depth", F.lit(intake.n_read).cast("bigint").alias("n_read"),
         "n_trusted", "n_train", "n_test",
@@ -52,7 +53,7 @@ def train_on_fields(
     Records with a wrong number of fields are dropped. The scores are also logged as percentages.
     """
     intake = Intake.read(spark, csv_path, drop_malformed=True, columns=MODEL_COLUMNS)
-    examples = Examples.of(intake.split(), Vectorizer.per_field(stop_words))
+    examples = Examples.of(with_side(intake.numbered()), Vectorizer.per_field(stop_words))
     pairs = predict_both_sides(examples, tree=tree, forest=forest).unpivot(
         ["side", F.col("gender").alias("actual")], ["tree", "forest"], "model", "predicted"
     )

@@ -11,7 +11,6 @@ from profilelens.jobs.reporting import report
 from profilelens.operators.distribution import spread
 from profilelens.operators.labels import encode_labels, index_labels
 from profilelens.operators.profiling import profile_columns
-from profilelens.operators.splits import with_side
 from profilelens.operators.trust import funnel, trusted
 from profilelens.operators.validation import faulty_records
 from profilelens.sources.export import COLUMNS, read_export
@@ -42,13 +41,13 @@ class Intake:
         steps = report("Rows before and after filtering", funnel(posts))
         return cls(trusted(posts), steps[0].n_rows)
 
-    def split(self) -> DataFrame:
-        """The trusted posts, each with a new `unit_id` and a `side`.
+    def numbered(self) -> DataFrame:
+        """The trusted posts, each with a new `unit_id` of its own, ready for the text steps.
 
-        The export's own ids may be missing or repeated, which would tie many records to one side.
+        The export's own ids may be missing or repeated, which would tie many records to one side
+        of a split and to one task.
         """
-        numbered = self.posts.withColumn("unit_id", F.monotonically_increasing_id())
-        return with_side(spread(numbered, "unit_id"))
+        return spread(self.posts.withColumn("unit_id", F.monotonically_increasing_id()), "unit_id")
 
 
 def take_in(spark: SparkSession, csv_path: str) -> DataFrame:

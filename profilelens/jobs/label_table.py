@@ -29,6 +29,10 @@ class LabelTable:
         """Insert, replace and delete labels. Updates that are already in change nothing."""
         self._table.add(uuid.uuid4().hex, _latest(updates))
 
+    def compact(self) -> None:
+        """Rewrite the table with all batches merged in, which makes reading it a plain scan."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """Each unit that has a label, with the `update_id` that decided it, if any."""
         current = self._table.read().where(~F.col("withdrawn"))

@@ -123,10 +123,11 @@ def _word_sets(posts: DataFrame, stop_words: Sequence[str], classes: Sequence[st
 
 
 def _word_candidates(word_sets: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
+    counts = F.array(*_rows_by_class(n_classes)).cast("array<bigint>")
     return (
         word_sets.select(*keys, "label", F.explode("words").alias("word"))
         .groupBy(*keys, "word")
-        .agg(F.count("*").alias("n_side"), F.array(*_rows_by_class(n_classes)).alias("counts"))
+        .agg(F.count("*").alias("n_side"), counts.alias("counts"))
     )
 
 

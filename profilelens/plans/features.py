@@ -23,7 +23,7 @@ def hashed_tf_fields(spark: SparkSession, tables: str) -> DataFrame:
     inputs = Inputs(spark, tables)
     vectorizer = Vectorizer.per_field(inputs.stop_words(), SEPARATE_FIELDS)
     counted = vectorizer.count(inputs.trusted_corpus(), ["unit_id"])
-    return long_form(counted, "unit_id", "tf").select(
+    return long_form(counted, "unit_id", "tf").where(F.col("value") != 0).select(
         "unit_id",
         F.lit(list(SEPARATE_FIELDS))[F.floor(F.col("slot") / FIELD_BUCKETS)].alias("field"),
         (F.col("slot") % FIELD_BUCKETS).alias("bucket"),

@@ -18,12 +18,13 @@ def column_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 COLUMN_PROFILE_SQL = """
-    WITH numbers AS (
+    WITH padded AS (FROM profile_posts UNION ALL BY NAME SELECT NULL AS unit_id),
+    numbers AS (
         SELECT column_name, if(isfinite(v), v, NULL) AS v
-        FROM (SELECT COLUMNS('_id|_confidence|_count|_number')::DOUBLE FROM profile_posts)
+        FROM (SELECT COLUMNS('_id|_confidence|_count|_number')::DOUBLE FROM padded)
         UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
     texts AS (
-        FROM (SELECT gender, text, description, name, link_color, sidebar_color FROM profile_posts)
+        FROM (SELECT gender, text, description, name, link_color, sidebar_color FROM padded)
         UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
     SELECT column_name, count(v) AS n_values, avg(v) AS mean, stddev_samp(v) AS stddev,
            min(v) AS min_number, max(v) AS max_number, NULL AS min_text, NULL AS max_text

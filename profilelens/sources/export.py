@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from profilelens.functions.csv_fields import parse_number
-from profilelens.sources.records import FIELDS, HEADER, field_value, read_records, with_fields
+from profilelens.sources.records import FIELDS, field_value, read_records, with_fields
 from profilelens.sources.tables import stream_reader
 
 # Each typed column with the field that it comes from, and the fields that hold numbers.
@@ -38,7 +38,8 @@ MODEL_COLUMNS = (
 
 MAX_BYTES_PER_TASK = 1 << 30
 
-_RFC_4180 = {"multiLine": True, "escape": '"'}
+# Left at its default, the last option makes the reader lose NUL characters in quoted fields.
+_RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _RAW = "_malformed_record"
 _TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in (*FIELDS, _RAW)])
 
@@ -89,7 +90,7 @@ def stream_export(spark: SparkSession, path: str, files_per_batch: int | None =
 def _read_fields(
     reader: DataFrameReader | DataStreamReader, path: str, drop_malformed: bool
 ) -> DataFrame:
-    """The fields as text, without blank records and without headers repeated inside a file."""
+    """The fields as text, without each file's header and without blank records."""
     fields = reader.csv(
         path,
         schema=_TEXT_SCHEMA,
@@ -97,9 +98,8 @@ def _read_fields(
         mode="DROPMALFORMED" if drop_malformed else "PERMISSIVE",
         columnNameOfCorruptRecord=_RAW,
     )
-    is_header = F.col(FIELDS[0]).eqNullSafe(FIELDS[0]) & (F.concat_ws(",", *FIELDS) == HEADER)
-    is_blank = F.col(_RAW).rlike(r"\A[ \r\n]*\z")
-    return fields.where(~F.coalesce(is_blank, is_header))
+    is_blank = (F.ltrim(FIELDS[0]) == "") & F.col(_RAW).rlike(r"\A[ \r\n]*\z")
+    return fields.where(~is_blank.eqNullSafe(True))
 
 
 def _typed(fields: DataFrame, *extra: Column) -> DataFrame:
