@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # All repetition is possessive, so records of any length match in one pass and without recursion.
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
+FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
 
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -13,17 +13,17 @@ DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 def is_well_quoted(record: Column) -> Column:
     """Whether each field is free of quotes and line breaks, or quoted with inner quotes doubled."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line is the well-quoted start of a record whose last field is still open."""
-    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+    return line.rlike(rf"\A(?:{FIELD},)*+{_OPEN_FIELD}\z")
 
 
 def split_fields(record: Column) -> Column:
     """A record's fields, still in their quotes; null if it is badly quoted."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.when(is_well_quoted(record), fields)
 
 

@@ -1,8 +1,12 @@
 """Formulas shared by the feature, tree and evaluation operators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from profilelens.functions.quoting import sql_sum
+
 
 def inverse_document_frequency(df: Column, n_docs: Column) -> Column:
     """``ln((n_docs + 1) / (df + 1))``, the smoothed form that Spark ML uses."""
@@ -27,14 +31,15 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def gini_gain(side: Column, n_side: Column, totals: Column, n_total: Column) -> Column:
+def gini_gain(side: Sequence[str], n_side: str, shares: Sequence[str], n_total: str) -> Column:
     """How much Gini impurity falls when `n_side` rows are split off from `n_total` rows.
 
-    `side` and `totals` are arrays with a row count per class. The gain is stated as a sum of
-    squares, since a difference of impurities would lose small gains to rounding.
+    All arguments are SQL: per class, `side` counts the rows split off and `shares` gives its
+    share of all rows. The gain is stated as a sum of squares, since a difference of impurities
+    would lose small gains to rounding.
     """
-    gaps = F.zip_with(side, totals, lambda part, whole: (part / n_side - whole / n_total) ** 2)
-    return array_sum(gaps) * ratio(n_side, n_total - n_side)
+    gaps = [f"pow({count} / {n_side} - {share}, 2)" for count, share in zip(side, shares)]
+    return F.expr(sql_sum(gaps)) * ratio(F.expr(n_side), F.expr(f"{n_total} - {n_side}"))
 
 
 def position_of_max(numbers: Column) -> Column:

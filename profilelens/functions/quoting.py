@@ -4,7 +4,7 @@ An expression with hundreds of constants is far quicker to state as text than to
 column, since each column operation is a call from Python into the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ def string_array(values: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({sql_strings(values)}) AS array<string>)")
 
 
-def count_array(counts: Iterable[int]) -> Column:
-    """Whole numbers as a constant array, which has its type even if it is empty."""
-    return F.expr(f"CAST(array({', '.join(f'{count:d}' for count in counts)}) AS array<bigint>)")
+def sql_sum(terms: Sequence[str]) -> str:
+    """The sum of some expressions, added in pairs so that many of them do not nest deeply."""
+    if len(terms) <= 2:
+        return " + ".join(terms) or "0"
+    half = len(terms) // 2
+    return f"({sql_sum(terms[:half])}) + ({sql_sum(terms[half:])})"

@@ -1,6 +1,6 @@
 """Looking inside Spark ML vectors without making them dense."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,9 @@ def greatest_entry(vector: Column) -> Column:
     return F.array_max(F.unwrap_udt(vector)["values"])
 
 
-def sized_vector(column: str, name: str, size: int) -> Column:
-    """A vector column under a name, with metadata that states its size and nothing else.
+def sized_vector(column: str, size: int) -> Column:
+    """A vector column whose metadata states its size and nothing else.
 
     Spark ML tends to describe every slot there, which bloats each task and each file footer.
     """
-    return F.col(column).alias(name, metadata={"ml_attr": {"num_attrs": size}})
-
-
-def vector_size(rows: DataFrame, column: str) -> int:
-    """The size that a vector column's metadata states."""
-    return rows.schema[column].metadata["ml_attr"]["num_attrs"]
+    return F.col(column).alias(column, metadata={"ml_attr": {"num_attrs": size}})

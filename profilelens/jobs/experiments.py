@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from profilelens.jobs.intake import Intake
 from profilelens.jobs.reporting import report
-from profilelens.models.training import FINAL_FOREST, FINAL_TREE, Examples, Learner, TrainingSet
+from profilelens.models.training import FINAL_FOREST, FINAL_TREE, Examples, Learner
 from profilelens.models.tuning import run_trials, sweep
 from profilelens.operators.evaluation import confusion_cells, overall_metrics
 from profilelens.operators.features import Vectorizer
-from profilelens.operators.splits import training_side, with_side
+from profilelens.operators.splits import with_side
 from profilelens.sources.export import MODEL_COLUMNS
 from profilelens.workspace import materialize
 
@@ -70,7 +70,7 @@ def train_on_fields(
 
 def predict_both_sides(examples: Examples, **learners: Learner) -> DataFrame:
     """Train on the training side, and add each learner's answers as a column of its name."""
-    training = TrainingSet.of(training_side(examples.rows))
+    training = examples.training_set()
     rows = examples.rows
     for name, model in zip(learners, run_trials(examples, training.fit, learners.values())):
         rows = model.predict(rows).withColumnRenamed("predicted_gender", name).drop("probability")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from profilelens.functions.measures import inverse_document_frequency
 from profilelens.operators.distribution import once_each
-from profilelens.operators.vocabulary import terms_of
+from profilelens.operators.vocabulary import presences, split_total, terms_of
 from profilelens.sources.parts import PartTable
 
 # A row counts either the documents that hold a `term`, or all documents of a `day`. The starting
@@ -45,20 +45,15 @@ class FrequencyTable:
 
     def read(self) -> DataFrame:
         """Each `term` with its `df`, the number `n_docs` of all documents, and its `idf`."""
-        rows = self._table.read()
-        n_docs = rows.where(F.isnull("term")).select(F.sum("df")).scalar()
-        return (
-            rows.where(F.isnotnull("term"))
-            .select("term", "df", n_docs.alias("n_docs"))
-            .withColumn("idf", inverse_document_frequency(F.col("df"), F.col("n_docs")))
-        )
+        terms, n_docs = split_total(self._table.read(), "term", F.sum("df"))
+        idf = inverse_document_frequency(F.col("df"), F.col("n_docs"))
+        return terms.select("term", "df", n_docs.alias("n_docs")).withColumn("idf", idf)
 
     def _count(self, posts: DataFrame, day: Column) -> DataFrame:
-        terms = F.array_distinct(terms_of("text", self._stop_words))
-        once_more = F.array_append("terms", F.lit(None).cast("string"))
+        terms = terms_of("text", self._stop_words)
         return (
             posts.select(day.cast("date").alias("day"), terms.alias("terms"))
-            .select("day", F.explode(once_more).alias("term"))
+            .select("day", presences(F.col("terms")).alias("term"))
             .groupBy("term", F.when(F.isnull("term"), F.col("day")).alias("day"))
             .agg(F.count("*").alias("df"))
         )

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from profilelens.models.families import SCORE_SCHEMA, group_families, score_family
-from profilelens.models.training import SETTINGS, Examples, Learner, TrainingSet
+from profilelens.models.training import SETTINGS, Examples, Learner
 from profilelens.models.tuning import mark_best, run_trials
 from profilelens.operators.distribution import spread
 from profilelens.operators.features import Vectorizer
-from profilelens.operators.splits import training_side, with_side
+from profilelens.operators.splits import with_side
 from profilelens.sources.parts import PartTable
 
 DEPTH_BY_BINS = tuple(
@@ -41,7 +41,7 @@ def search_grid(
         frozen = PartTable(spark, f"{folder}/posts", _POST_SCHEMA)
         frozen.add("split", with_side(posts))
         examples = Examples.of(spread(frozen.read(), "unit_id"), vectorizer)
-        training = TrainingSet.of(training_side(examples.rows))
+        training = examples.training_set()
 
         def finish(family: Sequence[Learner]) -> None:
             results.add(uuid.uuid4().hex, score_family(training, examples.rows, family))

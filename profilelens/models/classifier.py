@@ -11,7 +11,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
-from profilelens.models.training import Examples, Learner, Model, TrainingSet
+from profilelens.models.training import Examples, Learner, Model
 from profilelens.operators.features import Featurizer, Vectorizer
 from profilelens.operators.terms import TermRecipe
 from profilelens.operators.trust import has_texts
@@ -36,7 +36,7 @@ class Classifier:
     def train(cls, posts: DataFrame, vectorizer: Vectorizer, learner: Learner) -> "Classifier":
         """Learn `gender` from all of the given posts."""
         examples = Examples.of(posts, vectorizer)
-        return cls(examples.featurizer, TrainingSet.of(examples.rows).fit(learner))
+        return cls(examples.featurizer, examples.training_set().fit(learner))
 
     def predict(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, `predicted_gender` and `probability` of each post with both texts.
@@ -48,9 +48,10 @@ class Classifier:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each `slot` with its `field` and its share `importance` of the impurity removed."""
-        shares = self.model.trees.featureImportances.toArray().tolist()
+        found = self.model.trees.featureImportances.toArray().tolist()
+        shares = dict(zip(self.model.slots, found))
         rows = [
-            (slot, field, shares[slot])
+            (slot, field, shares.get(slot, 0.0))
             for field, slots in self.featurizer.vectorizer.slots.items()
             for slot in slots
         ]
@@ -73,6 +74,7 @@ class Classifier:
             "type": type(self.model.trees).__name__,
             "trees": f"trees-{uuid.uuid4().hex}",
             "classes": self.model.classes,
+            "slots": self.model.slots,
             "featurizer": asdict(self.featurizer),
         }
         self.model.trees.save(f"{folder}/{manifest['trees']}")
@@ -88,4 +90,4 @@ class Classifier:
         recipe = TermRecipe(**layout["recipe"])
         vectorizer = Vectorizer(layout["fields"], layout["n_buckets"], recipe)
         featurizer = Featurizer(vectorizer, frozen["n_docs"], frozen["df"])
-        return cls(featurizer, Model(trees, manifest["classes"]))
+        return cls(featurizer, Model(trees, manifest["classes"], manifest["slots"]))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -13,14 +13,16 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilelens.functions.vectors import greatest_entry, vector_size
-from profilelens.operators.features import Featurizer, Vectorizer
+from profilelens.functions.vectors import greatest_entry
+from profilelens.operators.features import Featurizer, Vectorizer, keep_slots
 from profilelens.operators.labels import by_frequency, class_counts, class_name, class_number
-from profilelens.operators.splits import training_side
+from profilelens.operators.splits import TRAIN, hold_out_fold, training_side
 from profilelens.workspace import materialize
 
 SparkModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 
+_INPUTS = "model_inputs"
+
 # While it learns, Spark ML holds every slot of every row as an int, however sparse the vectors.
 _BYTES_PER_SLOT = 4
 _MAX_BYTES_PER_CORE = 512 << 20
@@ -43,8 +45,8 @@ class Learner:
         """Either "tree" or "forest"."""
         return "tree" if self.n_trees == 1 else "forest"
 
-    def estimator(self) -> DecisionTreeClassifier | RandomForestClassifier:
-        """The Spark ML estimator with these settings."""
+    def estimator(self, n_drawn: int) -> DecisionTreeClassifier | RandomForestClassifier:
+        """The Spark ML estimator. A forest draws `n_drawn` slots to choose each split from."""
         settings = {
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
@@ -54,7 +56,9 @@ class Learner:
         if self.kind == "tree":
             return DecisionTreeClassifier(**settings)
         # Rows remember their nodes, so that the growing forest is not sent out on every pass.
-        return RandomForestClassifier(numTrees=self.n_trees, cacheNodeIds=True, **settings)
+        return RandomForestClassifier(
+            numTrees=self.n_trees, featureSubsetStrategy=str(n_drawn), cacheNodeIds=True, **settings
+        )
 
 
 SETTINGS = tuple(field.name for field in fields(Learner))
@@ -64,38 +68,13 @@ FINAL_TREE = Learner(max_depth=12, max_bins=6)
 FINAL_FOREST = Learner(n_trees=30, max_depth=30)
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Stored `rows` of `unit_id`, `gender`, `features` and perhaps `side`, and what made them."""
-
-    rows: DataFrame
-    featurizer: Featurizer
-
-    @classmethod
-    def of(cls, posts: DataFrame, vectorizer: Vectorizer, idf_from_training=False) -> "Examples":
-        """Run the text steps once over labelled posts that each have their own `unit_id`.
-
-        Document frequencies come from all posts, or only from those on the training side.
-        """
-        keep = [name for name in ("unit_id", "gender", "side") if name in posts.columns]
-        counted = materialize(vectorizer.count(posts, keep))
-        featurizer = vectorizer.fit_idf(training_side(counted) if idf_from_training else counted)
-        return cls(featurizer.weigh(counted), featurizer)
-
-    @property
-    def fits_at_once(self) -> int:
-        """How many fits can each hold their own copy of the examples in the cluster's memory."""
-        room = self.rows.sparkSession.sparkContext.defaultParallelism * _MAX_BYTES_PER_CORE
-        n_bytes = self.featurizer.n_docs * self.featurizer.vectorizer.size * _BYTES_PER_SLOT
-        return max(room // max(n_bytes, 1), 1)
-
-
 @dataclass(frozen=True)
 class Model:
-    """A fitted tree or forest, with the label that each of its class numbers stands for."""
+    """A fitted tree or forest, with the label of each class and the slot of each of its inputs."""
 
     trees: SparkModel
     classes: Sequence[str]
+    slots: Sequence[int]
 
     @property
     def n_nodes(self) -> int:
@@ -105,45 +84,93 @@ class Model:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_gender` and its `probability` to rows that have `features`."""
-        return self.trees.transform(rows).select(
+        return self.trees.transform(keep_slots(rows, self.slots, _INPUTS)).select(
             *rows.columns,
             class_name(F.col("prediction"), self.classes).alias("predicted_gender"),
             greatest_entry(F.col("probability")).alias("probability"),
         )
 
+    def find_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add `leaves`: the number of the leaf that a row reaches, or a vector of one per tree."""
+        inputs = keep_slots(rows, self.slots, _INPUTS)
+        return self.trees.transform(inputs, {self.trees.leafCol: "leaves"}).select(
+            *rows.columns, "leaves"
+        )
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples laid out for Spark ML, with their labels numbered by frequency."""
+    """Examples laid out for Spark ML: their `classes` numbered, and `slots` of `n_offered` kept."""
 
     rows: DataFrame
     classes: Sequence[str]
+    slots: Sequence[int]
+    n_offered: int
+
+    def fit(self, learner: Learner) -> Model:
+        """Learn a tree or a forest."""
+        # A forest draws the square root of all slots. Each slot that is kept keeps that chance.
+        n_drawn = math.ceil(len(self.slots) / math.sqrt(self.n_offered))
+        estimator = learner.estimator(n_drawn).setFeaturesCol(_INPUTS)
+        return Model(estimator.fit(self.rows), self.classes, self.slots)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Stored `rows` of `unit_id`, `gender`, `side` and `features`, and what made the features."""
+
+    rows: DataFrame
+    featurizer: Featurizer
 
     @classmethod
-    def of(cls, examples: DataFrame) -> "TrainingSet":
-        """Lay out all of the given examples.
+    def of(cls, posts: DataFrame, vectorizer: Vectorizer, idf_from_training=False) -> "Examples":
+        """Run the text steps once over labelled posts that each have their own `unit_id`.
+
+        Posts without a `side` are all for training. Document frequencies come from both sides,
+        or only from the training side.
+        """
+        if "side" not in posts.columns:
+            posts = posts.withColumn("side", F.lit(TRAIN))
+        counted = materialize(vectorizer.count(posts, ["unit_id", "gender", "side"]))
+        featurizer = vectorizer.fit_idf(training_side(counted) if idf_from_training else counted)
+        return cls(featurizer.weigh(counted), featurizer)
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits can each hold their own copy of the examples in the cluster's memory."""
+        room = self.rows.sparkSession.sparkContext.defaultParallelism * _MAX_BYTES_PER_CORE
+        n_bytes = self.featurizer.n_docs * self.featurizer.vectorizer.size * _BYTES_PER_SLOT
+        return max(room // max(n_bytes, 1), 1)
+
+    def holding_out(self, fold: int, n_folds: int) -> "Examples":
+        """The same examples with one of the folds 1 to `n_folds` as their test side."""
+        return replace(self, rows=hold_out_fold(self.rows, fold, n_folds))
+
+    def training_set(self, only_fields: Sequence[str] = ()) -> TrainingSet:
+        """Lay out the training side, with all fields or only some, and number labels by frequency.
+
+        Slots that no post uses are left out, as they would cost Spark ML as much as any other.
         Spark ML draws its samples by position. Here a row's position depends only on the ids, so
         the same examples give the same model from any files, on any cluster and after any retry.
         """
-        counts = class_counts(examples)
+        rows = training_side(self.rows)
+        counts = class_counts(rows)
         if not counts:
             raise ValueError("there are no labelled rows to learn from")
-        classes, n_rows = by_frequency(counts), sum(counts.values())
-        n_partitions = _partition_count(n_rows, vector_size(examples, "features"))
+        classes, layout = by_frequency(counts), self.featurizer.vectorizer.slots
+        offered = sorted(slot for field in only_fields or layout for slot in layout[field])
+        slots = [slot for slot in offered if self.featurizer.df[slot]] or offered
+
         # Stating the number of classes saves a pass over the rows. Spark ML wants at least two.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         label = class_number(classes).cast("double").alias("label", metadata=nominal)
-        rows = (
-            examples.select("unit_id", label, "features")
-            .repartition(n_partitions, "unit_id")
+        laid_out = (
+            keep_slots(rows, slots, _INPUTS)
+            .select("unit_id", label, _INPUTS)
+            .repartition(_partition_count(sum(counts.values()), len(slots)), "unit_id")
             .sortWithinPartitions("unit_id")
         )
-        return cls(rows, classes)
-
-    def fit(self, learner: Learner) -> Model:
-        """Learn a tree or a forest."""
-        return Model(learner.estimator().fit(self.rows), self.classes)
+        return TrainingSet(laid_out, classes, slots, len(offered))
 
 
 def _partition_count(n_rows: int, n_slots: int) -> int:

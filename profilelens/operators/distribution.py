@@ -1,7 +1,10 @@
 """Keeping work even across tasks: for small scans, long running totals and skewed lookups."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,22 +27,25 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def once_each(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, where rows that share a key are copies. Works on streams too.
 
-    In a batch each task drops its own copies first, so a much-repeated row burdens no one task.
+    Tasks drop the copies among their own rows before the shuffle, so a much-repeated row burdens
+    no one task. In a batch Spark does that by itself.
     """
+    if rows.isStreaming:
+        rows = rows.mapInArrow(partial(_without_near_copies, key), rows.schema)
     return rows.dropDuplicates([key])
 
 
+def _without_near_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+
 def lookup_side(frame: DataFrame, n_rows: int, bytes_per_row: int) -> DataFrame:
     """Mark one side of a join for a broadcast if its size allows that, and else for a shuffle."""
     fits = n_rows * (bytes_per_row + _ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
     return frame.hint("broadcast" if fits else "merge")
 
 
-def row_count(frame: DataFrame) -> Column:
-    """The number of a frame's rows, for use in the expressions of another frame."""
-    return frame.select(F.count("*")).scalar()
-
-
 def running(
     frame: DataFrame,
     combine: Callable[[Column], Column],
@@ -77,23 +83,22 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
     return counted.withColumn(name, F.col(name) - 1).drop("range")
 
 
-def attach_frequencies(
-    rows: DataFrame, key: str, name: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+def join_counts(
+    rows: DataFrame, counts: DataFrame, key: str, count: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Give each row the number of rows that share its string key, however skewed the keys are.
+    """Join rows to a stored table that counts them by a string key, however skewed the keys are.
 
-    If the counts are too many to broadcast, only those keys are broadcast whose share of the
-    rows exceeds their share of the byte limit. Together they cannot exceed the limit, and the
-    other keys are too rare to overload a task of the shuffle join that serves them.
-    `rows` is read several times, so it should be cheap to compute.
+    If the table is too large to broadcast, only those keys are broadcast whose share of the rows
+    exceeds their share of `max_bytes`. Together they cannot exceed that limit, and the other keys
+    are too rare to overload a task of the shuffle join that serves them.
     """
-    counts = materialize(rows.groupBy(key).agg(F.count("*").alias(name)))
     size = F.octet_length(key) + _ROW_OVERHEAD_BYTES
-    n_bytes, n_rows = counts.agg(F.sum(size), F.sum(name)).first()
-    if not n_rows or n_bytes <= max_broadcast_bytes:
+    n_bytes, n_rows = counts.agg(F.sum(size), F.sum(count)).first()
+    if not n_rows or n_bytes <= max_bytes:
         return rows.join(F.broadcast(counts), key)
 
-    is_frequent = F.col(name) / n_rows > size / max_broadcast_bytes
+    is_frequent = F.col(count) / n_rows > size / max_bytes
     frequent = F.broadcast(counts.where(is_frequent))
-    rare_rows = rows.join(frequent, key, "left_anti").join(counts.where(~is_frequent), key)
-    return rows.join(frequent, key).unionByName(rare_rows)
+    rare_rows = rows.join(frequent, key, "left_anti")
+    rare = counts.where(~is_frequent).hint("merge")
+    return rows.join(frequent, key).unionByName(rare_rows.join(rare, key))

@@ -67,7 +67,7 @@ class Vectorizer:
         if len(blocks) == 1 and self.fields[0] not in COUNT_FIELDS:
             return rows.select(*keep, F.col(blocks[0]).alias("tf"))
         rows = VectorAssembler(inputCols=blocks, outputCol="tf").transform(rows)
-        return rows.select(*keep, sized_vector("tf", "tf", self.size))
+        return rows.select(*keep, sized_vector("tf", self.size))
 
     def fit_idf(self, counted: DataFrame) -> "Featurizer":
         """Find the document frequencies of all fields in one pass over rows from `count`."""
@@ -125,11 +125,10 @@ def hash_terms(rows: DataFrame, terms: str, output: str, n_buckets: int) -> Data
     return HashingTF(inputCol=terms, outputCol=output, numFeatures=n_buckets).transform(rows)
 
 
-def keep_slots(rows: DataFrame, vector: str, slots: Sequence[int]) -> DataFrame:
-    """Narrow a vector column to some of its slots."""
-    sliced = VectorSlicer(inputCol=vector, outputCol="sliced", indices=list(slots)).transform(rows)
-    others = [name for name in rows.columns if name != vector]
-    return sliced.select(*others, sized_vector("sliced", vector, len(slots)))
+def keep_slots(rows: DataFrame, slots: Sequence[int], output: str) -> DataFrame:
+    """Add a vector that holds only some slots of `features`."""
+    slicer = VectorSlicer(inputCol="features", outputCol=output, indices=list(slots))
+    return slicer.transform(rows).select(*rows.columns, sized_vector(output, len(slots)))
 
 
 def slot_frequencies(counted: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from profilelens.functions.quoting import sql_name
+from profilelens.functions.quoting import sql_name, sql_string
 
 _MEASURES = {
     "n_values": "bigint",
@@ -28,19 +28,21 @@ def profile_columns(frame: DataFrame) -> DataFrame:
 
 
 def _profile(field: StructField) -> Column:
-    value = F.col(sql_name(field.name))
+    value = sql_name(field.name)
     if isinstance(field.dataType, NumericType):
-        number = value.cast("double")
-        finite = F.when(F.abs(number) < float("inf"), number)
+        finite = f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
         found = {
-            "n_values": F.count(finite),
-            "mean": F.avg(finite),
-            "stddev": F.stddev_samp(finite),
-            "min_number": F.min(finite),
-            "max_number": F.max(finite),
+            "n_values": f"count({finite})",
+            "mean": f"avg({finite})",
+            "stddev": f"stddev_samp({finite})",
+            "min_number": f"min({finite})",
+            "max_number": f"max({finite})",
         }
     else:
-        text = value.cast("string")
-        found = {"n_values": F.count(text), "min_text": F.min(text), "max_text": F.max(text)}
-    measures = [found.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in _MEASURES.items()]
-    return F.struct(F.lit(field.name).alias("column_name"), *measures)
+        found = {
+            "n_values": f"count({value})",
+            "min_text": f"min(string({value}))",
+            "max_text": f"max(string({value}))",
+        }
+    measures = [f"{kind}({found.get(name, 'NULL')}) AS {name}" for name, kind in _MEASURES.items()]
+    return F.expr(f"struct({sql_string(field.name)} AS column_name, {', '.join(measures)})")

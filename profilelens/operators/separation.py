@@ -1,17 +1,17 @@
 """Which words and counts separate the labels, by exact Gini gain and without hashing or bins.
 
-Each candidate split is one row with `counts`, the rows of each class on one side, and their sum
-`n_side`. These rows come from plain aggregation, so only winners are ever collected.
+A candidate split is one row that counts the posts on one side of it: `n_side` in all, and
+`side_0`, `side_1` and so on by class. Candidates come from plain aggregation, and only the
+winners are ever collected.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profilelens.functions.measures import array_sum, gini_gain, position_of_max
-from profilelens.functions.quoting import count_array
+from profilelens.functions.measures import gini_gain, position_of_max
+from profilelens.functions.quoting import sql_string
 from profilelens.operators.distribution import running
 from profilelens.operators.labels import class_counts, class_name, class_number
 from profilelens.operators.vocabulary import words_of
@@ -30,10 +30,16 @@ _BLOCK_BITS = 16
 def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> DataFrame:
     """The words whose presence gains most, each with the commonest label among its posts."""
     totals = class_counts(posts)
-    candidates = _word_candidates(_word_sets(posts, stop_words, list(totals)), [], len(totals))
+    classes = list(totals)
+    words = F.explode(F.array_distinct(words_of("text", stop_words))).alias("word")
+    commonest = position_of_max(F.array(*_per_class("side", classes)).cast("array<bigint>"))
     order = [F.round("gain", TIE_DECIMALS).desc(), F.col("word")]
     return (
-        candidates.withColumn("gain", _gain(count_array(totals.values())))
+        posts.withColumn("label", class_number(classes))
+        .select("label", words)
+        .groupBy("word")
+        .agg(*_side_counts(classes))
+        .withColumn("gain", _gain_within(totals))
         .where(F.col("gain") > NEGLIGIBLE_GAIN)
         .orderBy(*order)
         .limit(n_words)
@@ -42,7 +48,7 @@ def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> Dat
             "word",
             F.col("n_side").alias("df"),
             "gain",
-            class_name(position_of_max(F.col("counts")), list(totals)).alias("top_gender"),
+            class_name(commonest, classes).alias("top_gender"),
         )
     )
 
@@ -50,24 +56,20 @@ def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> Dat
 def best_thresholds(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per integer column, the cut "at most `threshold`" that gains most. A null counts as 0."""
     totals = class_counts(posts)
-    names = [f"class_{number}" for number in range(len(totals))]
+    classes = list(totals)
     values = [F.coalesce(name, F.lit(0)).alias(name) for name in columns]
-    histogram = materialize(
-        posts.select(class_number(list(totals)).alias("label"), *values)
+    histogram = (
+        posts.select(class_number(classes).alias("label"), *values)
         .unpivot("label", list(columns), "column_name", "threshold")
         .groupBy("column_name", "threshold")
-        .agg(F.count("*"), *_rows_by_class(len(totals)))
-        .toDF("column_name", "threshold", "n_side", *names)
+        .agg(*_side_counts(classes))
         .withColumn("block", F.shiftright("threshold", _BLOCK_BITS))
     )
-    sums = {name: F.col(name) for name in ("n_side", *names)}
-    candidates = (
-        running(histogram, F.sum, sums, ["column_name"], "block", ["threshold"])
-        .withColumn("counts", F.array(*names))
-        .withColumn("gain", _gain(count_array(totals.values())))
-    )
+    sums = {name: F.col(name) for name in ("n_side", *_per_class("side", classes))}
+    cuts = running(histogram, F.sum, sums, ["column_name"], "block", ["threshold"])
+    candidates = cuts.withColumn("gain", _gain_within(totals))
     n_high = sum(totals.values()) - F.col("n_side")
-    return _winners(candidates, "column_name", ["threshold", "n_side"], NEGLIGIBLE_GAIN).select(
+    return _winners(candidates, "column_name", "threshold", NEGLIGIBLE_GAIN).select(
         "column_name", "threshold", F.col("n_side").alias("n_low"), n_high.alias("n_high"), "gain"
     )
 
@@ -78,17 +80,18 @@ def grow_word_tree(posts: DataFrame, stop_words: Sequence[str], max_depth: int)
     Node 1 is the root. Posts that lack node n's `split_word` go on to node 2n, the others to
     node 2n + 1. Each level takes one pass over the posts, which never move between tasks.
     """
-    totals = class_counts(posts)
+    words = F.array_distinct(words_of("text", stop_words)).alias("words")
+    word_sets = materialize(posts.select("gender", words))
+    totals = class_counts(word_sets)
     classes = list(totals)
-    word_sets = materialize(_word_sets(posts, stop_words, classes))
     nodes = {1: list(totals.values())} if totals else {}
     splits: dict[int, str] = {}
     for depth in range(max_depth):
         mixed = {n: rows for n, rows in nodes.items() if n >> depth == 1 and max(rows) < sum(rows)}
         if not mixed:
             break
-        placed = word_sets.withColumn("node_id", _node_reached(splits))
-        for node, word, holding, _ in _best_words(placed, mixed, len(classes)).collect():
+        placed = word_sets.withColumn("node_id", F.expr(_node_reached(splits)).cast("bigint"))
+        for node, word, *holding in _best_words(placed, mixed, classes).collect():
             splits[node] = word
             nodes[2 * node] = [whole - part for whole, part in zip(nodes[node], holding)]
             nodes[2 * node + 1] = holding
@@ -101,54 +104,63 @@ def grow_word_tree(posts: DataFrame, stop_words: Sequence[str], max_depth: int)
     return small_table(posts.sparkSession, listing, schema)
 
 
-def _best_words(placed: DataFrame, nodes: Mapping[int, list[int]], n_classes: int) -> DataFrame:
-    """The best word of each of the nodes, which are given with their rows by class."""
-    entries = ((F.lit(node), count_array(rows)) for node, rows in nodes.items())
-    totals = F.create_map(*chain.from_iterable(entries))[F.col("node_id")]
-    within = placed.where(F.col("node_id").isin(list(nodes)))
-    candidates = _word_candidates(within, ["node_id"], n_classes).withColumn("gain", _gain(totals))
-    return _winners(candidates, "node_id", ["word", "counts"], TIE)
-
-
-def _node_reached(splits: Mapping[int, str], node: int = 1) -> Column:
+def _node_reached(splits: Mapping[int, str], node: int = 1) -> str:
     if node not in splits:
-        return F.lit(node)
+        return str(node)
     holding, lacking = _node_reached(splits, 2 * node + 1), _node_reached(splits, 2 * node)
-    return F.when(F.array_contains("words", splits[node]), holding).otherwise(lacking)
-
-
-def _word_sets(posts: DataFrame, stop_words: Sequence[str], classes: Sequence[str]) -> DataFrame:
-    words = F.array_distinct(words_of("text", stop_words))
-    return posts.select(class_number(classes).alias("label"), words.alias("words"))
+    return f"if(array_contains(words, {sql_string(splits[node])}), {holding}, {lacking})"
+
+
+def _best_words(
+    placed: DataFrame, nodes: Mapping[int, Sequence[int]], classes: Sequence[str]
+) -> DataFrame:
+    """The best word, and its posts by class, for each node of one level that a word can improve."""
+    sides, shares = _per_class("side", classes), _per_class("share", classes)
+    level = small_table(
+        placed.sparkSession,
+        [(node, sum(rows), *(n / sum(rows) for n in rows)) for node, rows in nodes.items()],
+        ", ".join(["node_id bigint, n_total bigint", *(f"{name} double" for name in shares)]),
+    )
+    candidates = (
+        placed.withColumn("label", class_number(classes))
+        .select("node_id", "label", F.explode("words").alias("word"))
+        .groupBy("node_id", "word")
+        .agg(*_side_counts(classes))
+        .join(F.broadcast(level), "node_id")
+        .withColumn("gain", gini_gain(sides, "n_side", shares, "n_total"))
+    )
+    return _winners(candidates, "node_id", "word", TIE).select("node_id", "word", *sides)
 
 
-def _word_candidates(word_sets: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
-    counts = F.array(*_rows_by_class(n_classes)).cast("array<bigint>")
-    return (
-        word_sets.select(*keys, "label", F.explode("words").alias("word"))
-        .groupBy(*keys, "word")
-        .agg(F.count("*").alias("n_side"), counts.alias("counts"))
-    )
+def _per_class(prefix: str, classes: Sequence[str]) -> list[str]:
+    return [f"{prefix}_{number}" for number in range(len(classes))]
 
 
-def _rows_by_class(n_classes: int) -> list[Column]:
-    return [F.count_if(F.col("label") == number) for number in range(n_classes)]
+def _side_counts(classes: Sequence[str]) -> list[Column]:
+    sides = enumerate(_per_class("side", classes))
+    by_class = [F.expr(f"count_if(label = {number}) AS {name}") for number, name in sides]
+    return [F.count("*").alias("n_side"), *by_class]
 
 
-def _gain(totals: Column) -> Column:
-    return gini_gain(F.col("counts"), F.col("n_side"), totals, array_sum(totals))
+def _gain_within(totals: Mapping[str, int]) -> Column:
+    n_total = sum(totals.values())
+    shares = [f"{n} / {n_total}" for n in totals.values()]
+    return gini_gain(_per_class("side", list(totals)), "n_side", shares, str(n_total))
 
 
-def _winners(candidates: DataFrame, key: str, columns: Sequence[str], above: float) -> DataFrame:
-    """Per key whose top gain is above a bar, the `columns` and `gain` of the least tied candidate.
+def _winners(candidates: DataFrame, key: str, choice: str, above: float) -> DataFrame:
+    """Per key whose top gain is above a bar, the least `choice` among those tied for that gain.
 
-    The keys must be a known few, since their top gains are broadcast.
+    With gains cut into bands of width `TIE`, all ties lie in the top two bands that occur. Each
+    task drops its other bands before the shuffle, so few candidates meet in one place.
     """
-    tops = candidates.groupBy(key).agg(F.max("gain").alias("top")).where(F.col("top") > above)
+    rivals = Window.partitionBy(key)
+    band = F.dense_rank().over(rivals.orderBy(F.floor(F.col("gain") / TIE).desc()))
     return (
-        candidates.join(F.broadcast(tops), key)
-        .where(F.col("gain") >= F.col("top") - TIE)
-        .groupBy(key)
-        .agg(F.min(F.struct(*columns, "gain")).alias("winner"))
-        .select(key, "winner.*")
+        candidates.withColumn("band", band)
+        .where("band <= 2")
+        .withColumn("top", F.max("gain").over(rivals))
+        .where((F.col("top") > above) & (F.col("gain") >= F.col("top") - TIE))
+        .withColumn("rank", F.row_number().over(rivals.orderBy(choice)))
+        .where("rank = 1")
     )

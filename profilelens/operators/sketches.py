@@ -22,7 +22,7 @@ _MERGE_GROUPS = 256
 
 
 def vocabulary_sizes(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Per field and label, and for `ALL_LABELS`, the occurrences and about how many words differ."""
+    """Per field and label, and for `ALL_LABELS`, the words and about how many differ."""
     lists = {field: words_of(field, stop_words) for field in PROSE_FIELDS}
     sketches = (
         stack_fields(posts, lists, ["gender"])

@@ -6,13 +6,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilelens.functions.csv_fields import DECIMAL, INTEGER, parse_number, unquote
+from profilelens.functions.csv_fields import DECIMAL, FIELD, INTEGER, parse_number, unquote
 from profilelens.sources.export import NUMBER_TYPES
 from profilelens.sources.records import FIELDS, field_value, with_fields
 
 # One bit per type, narrowest first. A column has the first type that all of its values fit.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 
+# Numbers too short to overflow their type.
+_SHORT_NUMBERS = {"int": r"-?\d{1,9}", "bigint": r"-?\d{1,18}", "float": r"\d{1,9}(?:\.\d*)?"}
+
 
 def faulty_records(records: DataFrame) -> DataFrame:
     """The records that reading would drop or partly turn into nulls, each with its `reason`."""
@@ -28,13 +31,20 @@ def faulty_records(records: DataFrame) -> DataFrame:
         .when(reduce(or_, bad_numbers), "bad_number")
     )
     return (
-        with_fields(records)
+        with_fields(records.where(~_is_plainly_sound(F.col("raw_record"))))
         .withColumns({name: field_value(name) for name in NUMBER_TYPES})
         .select("record_id", "file_name", reason.alias("reason"), "n_fields", "raw_record")
         .where(F.col("reason").isNotNull())
     )
 
 
+def _is_plainly_sound(record: Column) -> Column:
+    """One pattern that clears most records, so that only the rest need to be taken apart."""
+    numbers = {name: _SHORT_NUMBERS[data_type] for name, data_type in NUMBER_TYPES.items()}
+    fields = [f'(?:{numbers[f]}|"(?:{numbers[f]})?")?' if f in numbers else FIELD for f in FIELDS]
+    return record.rlike(rf"\A{','.join(fields)}\z")
+
+
 def infer_types(records: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits the values of all well-formed records."""
     values = (
@@ -66,7 +76,7 @@ def _fitting_types(value: Column) -> Column:
     )
     return (
         F.when(value.rlike(rf"\A{INTEGER}\z"), integer)
-        .when(value.rlike(rf"\A{DECIMAL}\z"), bits("double"))
-        .when(value.rlike(r"\A(?i:true|false)\z"), bits("boolean"))
-        .when(value.isNotNull(), bits())
+        .when(~value.rlike(rf"\A(?:{DECIMAL}|(?i:true|false))\z"), bits())
+        .when(F.right(value, F.lit(1)).isin("e", "E"), bits("boolean"))
+        .when(value.isNotNull(), bits("double"))
     )

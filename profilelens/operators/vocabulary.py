@@ -13,9 +13,10 @@ from profilelens.functions.measures import inverse_document_frequency
 from profilelens.functions.stemming import stem_word
 from profilelens.functions.tokens import count_tokens, drop_listed, is_listed
 from profilelens.functions.vectors import vector_entries
-from profilelens.operators.distribution import attach_frequencies, row_count
+from profilelens.operators.distribution import join_counts
 from profilelens.operators.features import hash_terms
 from profilelens.operators.terms import PROSE_FIELDS, TermRecipe, stack_fields
+from profilelens.workspace import materialize
 
 
 def words_of(field: str, stop_words: Sequence[str] = ()) -> Column:
@@ -28,6 +29,16 @@ def terms_of(field: str, stop_words: Sequence[str] = ()) -> Column:
     return TermRecipe(stop_words, drop_empty=True).terms(field)
 
 
+def presences(tokens: Column) -> Column:
+    """One row per distinct token and one more with null, which thus counts every document."""
+    return F.explode(F.array_append(F.array_distinct(tokens), F.lit(None).cast("string")))
+
+
+def split_total(counts: DataFrame, token: str, total: Column) -> tuple[DataFrame, Column]:
+    """Part stored counts into those of real tokens, and an aggregate over those of null."""
+    return counts.where(F.isnotnull(token)), counts.where(F.isnull(token)).select(total).scalar()
+
+
 def stemmed_words(
     posts: DataFrame, fields: Sequence[str] = PROSE_FIELDS, stop_words: Sequence[str] = ()
 ) -> DataFrame:
@@ -59,13 +70,10 @@ def count_terms(posts: DataFrame, key: str, stop_words: Sequence[str]) -> DataFr
 def term_frequencies(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Per `field` and `term`, the number `df` of posts that hold it, and its `idf`."""
     lists = {field: terms_of(field, stop_words) for field in PROSE_FIELDS}
-    return (
-        stack_fields(posts, lists)
-        .select("field", F.explode(F.array_distinct("tokens")).alias("term"))
-        .groupBy("field", "term")
-        .agg(F.count("*").alias("df"))
-        .withColumn("idf", inverse_document_frequency(F.col("df"), row_count(posts)))
-    )
+    present = stack_fields(posts, lists).select("field", presences(F.col("tokens")).alias("term"))
+    counts = materialize(present.groupBy("field", "term").agg(F.count("*").alias("df")))
+    terms, n_posts = split_total(counts, "term", F.max("df"))
+    return terms.withColumn("idf", inverse_document_frequency(F.col("df"), n_posts))
 
 
 def _heaviest(words: DataFrame, key: str, n_words: int, decimals: int) -> DataFrame:
@@ -73,31 +81,38 @@ def _heaviest(words: DataFrame, key: str, n_words: int, decimals: int) -> DataFr
 
     Weights are compared after rounding, so that noise in the last digits does not break a tie.
     """
-    order = Window.partitionBy(key).orderBy(F.round("weight", decimals).desc(), "word")
+    rounded = F.rint(F.col("weight") * 10**decimals)
+    order = Window.partitionBy(key).orderBy(rounded.desc(), "word")
     ranked = words.withColumn("word_rank", F.row_number().over(order))
     return ranked.where(F.col("word_rank") <= n_words)
 
 
 def label_keywords(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> DataFrame:
     """Each label's words with the highest TF-IDF weight, summed over the label's posts."""
-    counted = F.inline(count_tokens(words_of("text", stop_words))).alias("word", "n")
-    counts = (
-        posts.select("gender", counted)
+    every_post = F.expr("struct(string(NULL) AS token, 0 AS n)")
+    counted = F.array_append(count_tokens(words_of("text", stop_words)), every_post)
+    stored = materialize(
+        posts.select("gender", F.inline(counted).alias("word", "n"))
         .groupBy("word", "gender")
         .agg(F.sum("n").alias("n_occurrences"), F.count("*").alias("n_posts"))
     )
+    counts, n_posts = split_total(stored, "word", F.sum("n_posts"))
     df = F.sum("n_posts").over(Window.partitionBy("word"))
-    weight = F.col("n_occurrences") * inverse_document_frequency(df, row_count(posts))
+    weight = F.col("n_occurrences") * inverse_document_frequency(df, n_posts)
     top = _heaviest(counts.withColumn("weight", weight), "gender", n_words, decimals=6)
     return top.select("gender", "word_rank", "word", "n_occurrences", "weight")
 
 
 def keywords(posts: DataFrame, key: str, stop_words: Sequence[str], n_words: int) -> DataFrame:
     """Each post's words with the highest TF-IDF weight. No `text` may be null."""
-    counted = F.inline(count_tokens(words_of("text", stop_words))).alias("word", "tf")
-    words = attach_frequencies(posts.select(key, counted), "word", "df")
-    weight = F.col("tf") * inverse_document_frequency(F.col("df"), row_count(posts))
-    top = _heaviest(words.withColumn("weight", weight), key, n_words, decimals=9)
+    words = words_of("text", stop_words)
+    present = posts.select(presences(words).alias("word"))
+    stored = materialize(present.groupBy("word").agg(F.count("*").alias("df")))
+    frequencies, n_posts = split_total(stored, "word", F.sum("df"))
+    counted = posts.select(key, F.inline(count_tokens(words)).alias("word", "tf"))
+    weight = F.col("tf") * inverse_document_frequency(F.col("df"), n_posts)
+    weighed = join_counts(counted, frequencies, "word", "df").withColumn("weight", weight)
+    top = _heaviest(weighed, key, n_words, decimals=9)
     return top.select(key, "word_rank", "word", "weight")
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from profilelens.jobs import experiments, intake
-from profilelens.operators.distribution import spread
 from profilelens.operators.validation import infer_types
 from profilelens.plans.inputs import Inputs
 from profilelens.sources.export import MODEL_COLUMNS, read_export, read_export_lines
@@ -28,12 +27,12 @@ def csv_read_line_by_line(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, tables: str) -> DataFrame:
     """The narrowest type of each column in each file, which shows where files disagree."""
-    return infer_types(spread(Inputs(spark, tables).table("export_records"), "record_id"))
+    return infer_types(Inputs(spark, tables).spread("export_records", "record_id"))
 
 
 def csv_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Set aside the records that reading would drop or partly turn into nulls, with the reason."""
-    records = Inputs(spark, tables).table("export_records")
+    records = Inputs(spark, tables).spread("export_records", "record_id")
     return intake.quarantine(records, new_folder(spark, "quarantine")).drop("raw_record")
 
 

@@ -28,6 +28,10 @@ class Inputs:
         """A table as it is."""
         return read_table(self.spark, self.folder, name)
 
+    def spread(self, name: str, key: str) -> DataFrame:
+        """A table spread over the cores, for work that costs more than reading it."""
+        return spread(self.table(name), key)
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         return stream_table(self.spark, self.folder, name)
@@ -42,7 +46,7 @@ class Inputs:
 
     def corpus(self) -> DataFrame:
         """All crowd-labelled posts, spread over the cores for work on their texts."""
-        return spread(self.posts(), "unit_id")
+        return self.spread("profile_posts", "unit_id")
 
     def trusted_corpus(self) -> DataFrame:
         """The posts that are fit to learn from, spread over the cores for work on their texts."""
@@ -50,7 +54,8 @@ class Inputs:
 
     def feed(self, *filled: str) -> DataFrame:
         """The new posts, each once, in which the named columns are not null."""
-        return once_each(self.table("post_feed").dropna(subset=list(filled)), "post_id")
+        posts = self.spread("post_feed", "post_id")
+        return once_each(posts.dropna(subset=list(filled)), "post_id")
 
     def stop_words(self) -> tuple[str, ...]:
         """The stop list in lower case."""
@@ -72,11 +77,11 @@ class Inputs:
         A stray quote would run on into the next records of a file, so such records stay out
         unless they are asked for.
         """
-        records = self.table("export_records")
+        records, record = self.spread("export_records", "record_id"), F.col("raw_record")
         if not with_bad_quoting:
-            records = records.where(is_well_quoted(F.col("raw_record")))
+            records = records.where(is_well_quoted(record))
         path = new_folder(self.spark, "export")
-        write_records(records, path)
+        write_records(records.sortWithinPartitions("record_id"), path)
         return path
 
 

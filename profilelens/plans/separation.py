@@ -20,7 +20,8 @@ WORD_GINI_GAIN_SQL = f"""
                sum(count(*) ** 2) OVER () AS squares
         FROM {TRUSTED_SQL} GROUP BY gender),
     holding AS (
-        SELECT word, gender, count(DISTINCT unit_id) AS n FROM {words_sql(TRUSTED_SQL)} GROUP BY ALL),
+        SELECT word, gender, count(DISTINCT unit_id) AS n
+        FROM {words_sql(TRUSTED_SQL)} GROUP BY ALL),
     gains AS (
         SELECT word, sum(n)::BIGINT AS df,
                (sum(n * n) / df + (squares + sum(n * n - 2 * n * total)) / nullif(n_all - df, 0)

@@ -47,27 +47,28 @@ STRIP_TAGS_SQL = f"""
 def first_emoticon(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's first emoticon by the lenient pattern that the models use, or ""."""
     emoticon = TermRecipe().cleaned("emoticon").alias("emoticon")
-    return Inputs(spark, tables).posts().select("unit_id", emoticon)
+    return Inputs(spark, tables).corpus().select("unit_id", emoticon)
 
 
 FIRST_EMOTICON_SQL = f"SELECT unit_id, {EMOTICON_SQL} AS emoticon FROM profile_posts"
 
 
 def strict_emoticons(spark: SparkSession, tables: str) -> DataFrame:
-    """All real emoticons of each raw post: hearts that look like tags, but not the "e:" of "note:"."""
+    """All real emoticons of each raw post, with hearts that tag removal would swallow."""
     emoticons = cleaning.all_emoticons(F.col("text")).alias("emoticons")
-    return Inputs(spark, tables).posts().select("unit_id", emoticons)
+    return Inputs(spark, tables).corpus().select("unit_id", emoticons)
 
 
 STRICT_EMOTICONS_SQL = rf"""
     SELECT unit_id, regexp_extract_all(
-        text, '(:\w+:|<[/\\]?3|[()\\D|*$][-^]?[:;=]|{_RIGHT_FACE_SQL}){_AT_END_SQL}', 1) AS emoticons
+        text, '(:\w+:|<[/\\]?3|[()\\D|*$][-^]?[:;=]|{_RIGHT_FACE_SQL}){_AT_END_SQL}', 1
+    ) AS emoticons
     FROM profile_posts"""
 
 
 def emoticons_by_label(spark: SparkSession, tables: str) -> DataFrame:
     """Which first emoticons each trusted label uses, to judge what that feature is worth."""
-    return terms.emoticon_usage(Inputs(spark, tables).trusted(), TermRecipe())
+    return terms.emoticon_usage(Inputs(spark, tables).trusted_corpus(), TermRecipe())
 
 
 EMOTICONS_BY_LABEL_SQL = f"""
@@ -104,7 +105,7 @@ CLEAN_DESCRIPTION_SQL = f"""
 def merge_text_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's cleaned text, cleaned description and emoticon run together into one string."""
     merged = TermRecipe().cleaned(MERGED_FIELD).alias("merged_text")
-    return Inputs(spark, tables).posts().select("unit_id", merged)
+    return Inputs(spark, tables).corpus().select("unit_id", merged)
 
 
 MERGE_TEXT_FIELDS_SQL = f"""

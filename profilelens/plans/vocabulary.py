@@ -46,7 +46,7 @@ TOKEN_ATTRITION_SQL = f"""
         SELECT unit_id, gender, 'description', {tokens_sql('description')} FROM {TRUSTED_SQL}),
     tokens AS (
         SELECT *, token <> '' AND token NOT IN {STOP_LIST_SQL} AS kept
-        FROM (SELECT unit_id, gender, field, unnest(list_append(tokens, NULL)) AS token FROM fields))
+        FROM (SELECT * EXCLUDE tokens, unnest(list_append(tokens, NULL)) AS token FROM fields))
     SELECT gender, field, count(DISTINCT unit_id) AS n_rows, count(token) AS n_tokens,
            count(*) FILTER (token = '') AS n_empty,
            count(*) FILTER (token <> '' AND NOT kept) AS n_stop, count(*) FILTER (kept) AS n_kept,
@@ -64,7 +64,8 @@ def top_words_by_label(spark: SparkSession, tables: str, n_words: int = 20) -> D
 TOP_WORDS_BY_LABEL_SQL = f"""
     WITH words AS {words_sql(TRUSTED_SQL)},
     idf AS (
-        SELECT word, ln((SELECT count(*) + 1 FROM {TRUSTED_SQL}) / (count(DISTINCT unit_id) + 1)) idf
+        SELECT word,
+               ln((SELECT count(*) + 1 FROM {TRUSTED_SQL}) / (count(DISTINCT unit_id) + 1)) AS idf
         FROM words GROUP BY word),
     weighed AS (
         SELECT gender, word, count(*) AS n_occurrences, count(*) * idf AS weight
@@ -137,5 +138,5 @@ def incremental_idf_merge(spark: SparkSession, tables: str, folder: str | None =
     inputs = Inputs(spark, tables)
     table = FrequencyTable(spark, folder or new_folder(spark, "frequencies"), inputs.stop_words())
     table.start(inputs.trusted_corpus())
-    table.merge_days(inputs.table("post_feed"))
+    table.merge_days(inputs.spread("post_feed", "post_id"))
     return table.read()

@@ -31,5 +31,5 @@ def track_accuracy(judgments: DataFrame, labelled: DataFrame, sink: Sink) -> Dat
         return count_correct(judgment_cells(guesses, labelled, keys), keys)
 
     dated = judgments.withColumn("judged_day", F.col("judged_at").cast("date"))
-    totals = sink.add_up(once_each(dated, "judgment_id"), count, keys)
+    totals = sink.add_up(once_each(dated.drop("judged_at"), "judgment_id"), count, keys)
     return totals.withColumn("accuracy", F.col("n_correct") / F.col("n_pairs"))

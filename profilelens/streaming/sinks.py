@@ -1,6 +1,6 @@
 """Two ways to end a stream in a table so that every row counts exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -35,12 +35,12 @@ class Sink:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append a stream's rows to the table, and return the table when the stream ends."""
-        spark, table = rows.sparkSession, f"{self.folder}/table"
-        self._run(spark, rows.writeStream.format("parquet").option("path", table))
-        return spark.read.schema(rows.schema).parquet(table)
+        spark = rows.sparkSession
+        self._run(spark, rows.writeStream.format("parquet").option("path", self._table))
+        return spark.read.schema(rows.schema).parquet(self._table)
 
     def add_up(
-        self, rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+        self, rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: list[str]
     ) -> DataFrame:
         """Keep running totals in the table, and return them when the stream ends.
 
@@ -51,9 +51,7 @@ class Sink:
         spark = rows.sparkSession
         schema = count(small_table(spark, [], rows.schema.toDDL())).schema
         sums = [F.sum(name).alias(name) for name in schema.names if name not in keys]
-        totals = PartTable(
-            spark, f"{self.folder}/table", schema.toDDL(), lambda all_: all_.groupBy(*keys).agg(*sums)
-        )
+        totals = PartTable(spark, self._table, schema.toDDL(), lambda t: t.groupBy(keys).agg(*sums))
 
         def add_batch(batch: DataFrame, number: int) -> None:
             if not totals.add(f"batch-{number}", count(batch)):
@@ -63,6 +61,10 @@ class Sink:
         self._run(spark, rows.writeStream.foreachBatch(add_batch))
         return totals.read()
 
+    @property
+    def _table(self) -> str:
+        return f"{self.folder}/table"
+
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
@@ -76,7 +78,7 @@ class Sink:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
+    """Fill in the state settings that the session leaves open, for a stream to copy."""
     unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_ON_DISK[name])

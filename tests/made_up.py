@@ -8,28 +8,33 @@ from profilelens.sources.records import HEADER
 TEXTS = [
     None, "", " ", "   ", "\t\n", "!!!", " a, b!", "Hi :D", "note: this", "9: z", "<3>", ":) :D",
     "12:30 :P.", "I <3 you > me :D", "a < b <b>bold\n</b> <<<", "<a\nhref>x</a>&lt;", "x :smile: y",
-    "a\t: b", "a\n; b", "so\x0b= it", "\U0001f600: hi", "İ: yes", "AΣ: b", "bye :) ",
-    "bye :) x", "ok :-(\r\n", "Kelvin café é", "snake_case Big-fan", "(: 8D! B)",
-    "The  cat don't sit, cat", "very others running ponies skies", "'s: x", "it's': y", "nul\x00byte",
-    'say "hi", \\"ho\\"', "${spark.master} `tick`", "#hash", "z" * 3000 + "ing", "word " * 4000 + "end",
+    "a\t: b", "a\n; b", "so\x0b= it", "\N{GRINNING FACE}: hi", "ok :-(\r\n", "(: 8D! B)",
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}: yes", "A\N{GREEK CAPITAL LETTER SIGMA}: b",
+    "bye :)\N{LINE SEPARATOR}", "bye :)\N{LINE SEPARATOR}x", "snake_case Big-fan",
+    "\N{KELVIN SIGN}elvin caf\xe9 e\N{COMBINING ACUTE ACCENT}", "The  cat don't sit, cat",
+    "very others running ponies skies", "'s: x", "it's': y", "nul\x00byte", 'say "hi", \\"ho\\"',
+    "${spark.master} `tick`", "#hash", "z" * 3000 + "ing", "word " * 4000 + "end",
 ]
 WORDS = {
     "female": "garden hoping generously dying news poem",
     "male": "engine hoped running sky ties rally",
     "brand": "offers deals launching stores weekly news",
 }
-ODD_LABELS = [None, "", "unknown", "Male", "BRAND", "Female", " male", "brand?", "male's \\", "\U0001f600male"]
+ODD_LABELS = [
+    None, "", "unknown", "Male", "BRAND", "Female", " male", "brand?", "male's \\",
+    "\N{GRINNING FACE}male",
+]
 ODD_CONFIDENCES = [None, 0.0, 0.25, 0.5, 0.9999, 100.0, -1.0, float("nan"), float("inf")]
 ODD_COUNTS = [None, -1, 0, 2**31 - 1, -(2**31), 65_535, 65_536]
 STOP_WORDS = ["The", "the", "don", "t", "very", "other", "a", "it's", " to ", "back\\slash", "${x}"]
 ODD_NUMBERS = [
     "", " 17 ", "+5", "-0", "007", "n/a", "1,204", "1.2k", "1.0", "9999999999", "1e3", "\t3", "3\n",
-    "٣", "NaN", "1f", "9223372036854775808", " ", "1e39", ".5", "1.", "10e-1", "1.00000001",
+    "\u0663", "NaN", "1f", "9223372036854775808", " ", "1e39", ".5", "1.", "10e-1", "1.00000001",
 ]
 ODD_RECORDS = [
-    "", "   ", "\t", ",", '""', '" "', HEADER, HEADER + ",", " " + HEADER, "#1,2", "," * 11, "," * 12,
+    "", "   ", "\t", ",", '""', '" "', HEADER, HEADER + ",", " " + HEADER, "#1,2", "," * 11,
     ",".join(f'"{name}"' for name in HEADER.split(",")), ",".join(['""'] * 12), "7,TRUE,male",
-    '1,a"b,c', '1,"open', '1,"a"b,c', "1,a\nb", "1,a\rb", '1, "a",b', '"' * 3, '"' * 4,
+    '1,a"b,c', '1,"open', '1,"a"b,c', "1,a\nb", "1,a\rb", '1, "a",b', '"' * 3, '"' * 4, "," * 12,
 ]
 START = datetime(2024, 3, 1)
 
@@ -112,7 +117,7 @@ def _post(draw, unit_id):
         "text": prose(),
         "retweet_count": usually(draw.randrange(3), ODD_COUNTS),
         "fav_number": usually(draw.randrange(50 if kind == "brand" else 200_000), ODD_COUNTS),
-        "link_color": draw.choice(["0", "2.20E+05", "FFFFFF", "\U0001f600", "Ａ"]),
+        "link_color": draw.choice(["0", "2.20E+05", "FFFFFF", "\U0001f600", "\uff21"]),
     }
 
 

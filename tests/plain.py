@@ -16,7 +16,7 @@ HEADER = (
     "retweet_count,sidebar_color,text"
 )
 EMOTICON = re.compile(
-    r"(:\w+:|<[/\\]?3|\D[-^]?[:;=]|[:;=B8][-^]?[3DOPp@$*\\)(/|])(?=[\s!.?]|[\x85  ]?\Z)",
+    r"(:\w+:|<[/\\]?3|\D[-^]?[:;=]|[:;=B8][-^]?[3DOPp@$*\\)(/|])(?=[\s!.?]|[\x85\u2028\u2029]?\Z)",
     re.ASCII,
 )
 NUMBER_FIELDS = {"_unit_id": 64, "gender:confidence": None, "retweet_count": 32, "fav_number": 32}

@@ -25,7 +25,7 @@ def test_scores_equal_those_of_spark_ml(spark):
 
 
 def test_exact_halves_of_a_percent_round_up(spark):
-    cells = [(n, "a", guess, count) for n in range(201) for guess, count in (("a", n), ("b", 200 - n))]
+    cells = [cell for n in range(201) for cell in ((n, "a", "a", n), (n, "a", "b", 200 - n))]
     rows = small_table(spark, cells, "n int, actual string, predicted string, n_pairs bigint")
     percentages = overall_metrics(rows, ["n"]).select("n", "accuracy_pct")
     assert_rows(percentages, [(n, (n + 1) // 2) for n in range(201)])

@@ -38,7 +38,7 @@ def test_dropping_malformed_records_does_not_depend_on_the_columns_used(spark, t
 def test_random_records_are_read_by_the_rules(spark, tmp_path):
     # Made-up records, corrupted on purpose.
     draw = random.Random(5)
-    pieces = ["", " ", "a", "1", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿"]
+    pieces = ["", " ", "a", "1", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff"]
 
     def field():
         value = "".join(draw.choices(pieces, k=draw.randrange(4)))
@@ -46,7 +46,8 @@ def test_random_records_are_read_by_the_rules(spark, tmp_path):
         is_quoted = draw.random() < (0.99 if needs_quotes else 0.3)
         return '"' + value.replace('"', '""') + '"' if is_quoted else value
 
-    texts = [",".join(field() for _ in range(draw.choice([1, 11, 12, 12, 13]))) for _ in range(4000)]
+    lengths = draw.choices([1, 11, 12, 12, 13], k=4000)
+    texts = [",".join(field() for _ in range(length)) for length in lengths]
     records = [{"record_id": at, "file_name": "a", "raw_record": t} for at, t in enumerate(texts)]
     tables = write_tables(tmp_path, export_records=records)
     assert_rows(queries.csv_read_permissive(spark, tables), pick(plain.export(tables), *COLUMNS))
@@ -67,7 +68,8 @@ def test_delivered_files_read_the_same_whole_or_split(
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_are_found_across_blocks(spark, tmp_path, setting, line_end):
     # Made-up records; the one with a stray quote is corrupted on purpose.
-    records = ["a,b", '"x\n\n""y""\n",z', "", 'stray"quote,1', '"\n","\n"', '1,"' + "l\n" * 40 + '"']
+    records = ["a,b", '"x\n\n""y""\n",z', "", 'stray"quote,1', '"\n","\n"']
+    records.append('1,"' + "line\n" * 40 + '"')
     (tmp_path / "a.csv").write_bytes("".join(r + line_end for r in records * 3).encode())
     setting("spark.sql.files.maxPartitionBytes", "16")
     found = read_records(spark, str(tmp_path)).select("record_id", "raw_record")

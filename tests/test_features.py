@@ -11,7 +11,7 @@ from tests.support import assert_rows, write_tables
 
 
 def test_known_buckets():
-    known = {"spark": 286, "abcd": 100, "": 372, "café": 61, "hello": 889, "abcdefgh": 185}
+    known = {"spark": 286, "abcd": 100, "": 372, "caf\u00e9": 61, "hello": 889, "abcdefgh": 185}
     assert {term: plain.murmur3(term) % 1000 for term in known} == known
 
 

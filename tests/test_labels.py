@@ -37,7 +37,7 @@ def test_any_number_of_labels_can_be_indexed_but_not_learnt(spark):
 
 def test_split_is_fair_to_labels_and_ids(spark, tables):
     result = sorted(queries.train_test_split(spark, tables).collect())
-    assert pick(result, "unit_id", "gender") == sorted(pick(plain.trusted(tables), "unit_id", "gender"))
+    assert [row[:2] for row in result] == sorted(pick(plain.trusted(tables), "unit_id", "gender"))
     half = len(result) // 2
     by_label = [[row for row in result if row.gender == g] for g in {row.gender for row in result}]
     for rows in (result, result[:half], result[half:], *by_label):

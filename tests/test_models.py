@@ -73,7 +73,8 @@ def test_test_texts_do_not_reach_the_merged_text_models(spark, awkward, tmp_path
     before = queries.merged_text_predictions(spark, awkward).where("side = 'train'").collect()
     trained = {row.unit_id for row in before}
     posts = [post for post in read_rows(awkward, "profile_posts") if post["unit_id"] in trained]
-    tables = write_tables(tmp_path, profile_posts=posts, stop_words=read_rows(awkward, "stop_words"))
+    stop_words = read_rows(awkward, "stop_words")
+    tables = write_tables(tmp_path, profile_posts=posts, stop_words=stop_words)
     assert_rows(queries.merged_text_predictions(spark, tables), before)
 
 
@@ -119,7 +120,8 @@ def test_one_label_gives_one_leaf_and_no_importance(spark, tmp_path):
     posts = [made_up.post(at, text=f"word{at}") for at in range(9)]
     tables = write_tables(tmp_path, profile_posts=posts)
     assert_rows(queries.tree_rules(spark, tables), [(1, 0, None, None, 9, "male")])
-    assert {row.importance for row in queries.forest_feature_importance(spark, tables).collect()} == {0}
+    importances = queries.forest_feature_importance(spark, tables).select("importance")
+    assert_rows(importances, [(0.0,)] * 3002)
 
 
 @pytest.mark.parametrize("learner", [FINAL_TREE, Learner(n_trees=4)])

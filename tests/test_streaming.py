@@ -91,7 +91,8 @@ def test_each_csv_file_is_taken_once(spark, tmp_path):
     landing.mkdir()
     # Made-up records: one that is sent twice, a short one and an uncertain one.
     good = '{0},,male,1,"two\nlines",3,,,,4,,post'
-    records = "\n".join([plain.HEADER, good, good, "{0},,male,1,short", good.replace(",1,", ",.5,")])
+    short, uncertain = "{0},,male,1,short", good.replace(",1,", ",0.5,")
+    records = "\n".join([plain.HEADER, good, good, short, uncertain])
     for arrived in ([1, 2], [], [3]):
         for number in arrived:
             (landing / f"{number}.csv").write_text(records.format(number))

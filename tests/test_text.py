@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -23,8 +24,9 @@ KNOWN_STEMS = """
     innings:inning proceeds:proceed agreed:agre feed:feed luxuriated:luxuri cry:cri by:by say:say
     consign:consign consignment:consign consistency:consist consistently:consist consolation:consol
     consolatory:consolatori consolidating:consolid consolingly:consol conspicuously:conspicu
-    conspiracy:conspiraci conspirator:conspir constable:constabl constancy:constanc knackeries:knackeri
-    kneaded:knead kneeling:kneel knightly:knight knitting:knit knives:knive knocker:knocker
+    conspiracy:conspiraci conspirator:conspir constable:constabl constancy:constanc
+    knackeries:knackeri kneaded:knead kneeling:kneel knightly:knight knitting:knit knives:knive
+    knocker:knocker
 """
 
 
@@ -77,7 +79,7 @@ def test_a_long_run_of_unclosed_tags_stays_whole(spark):
 
 
 def test_tokens_and_stop_words_equal_those_of_spark_ml(spark):
-    pieces = itertools.product(["", " ", "\t", "The", "don't", " ", "\x0b"], repeat=4)
+    pieces = itertools.product(["", " ", "\t", "The", "don't", "\u00a0", "\x0b"], repeat=4)
     texts = {"".join(piece) for piece in pieces} | set(made_up.TEXTS) - {None}
     rows = small_table(spark, zip(texts), "text string")
     remover = StopWordsRemover(inputCol="tokens", outputCol="kept")
@@ -90,7 +92,7 @@ def test_tokens_and_stop_words_equal_those_of_spark_ml(spark):
 def test_counting_tokens_within_a_row(spark):
     draw = random.Random(1)
     lists = [draw.choices(["", "a", "b", "ab"], k=draw.randrange(8)) for _ in range(60)]
-    expected = [sorted({token: tokens.count(token) for token in tokens}.items()) for tokens in lists]
+    expected = [sorted(Counter(tokens).items()) for tokens in lists]
     assert evaluate(spark, count_tokens, [*lists, None], "array<string>") == [*expected, None]
 
 

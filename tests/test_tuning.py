@@ -6,8 +6,7 @@ import pytest
 from profilelens.jobs.grid_search import search_grid
 from profilelens.models.training import SETTINGS, Learner, TrainingSet
 from profilelens.models.tuning import sweep
-from profilelens.operators.features import Vectorizer
-from profilelens.operators.splits import training_side
+from profilelens.operators.features import Vectorizer, keep_slots
 from profilelens.plans import tuning as queries
 from profilelens.plans.inputs import Inputs
 from tests import plain
@@ -33,7 +32,7 @@ def test_cutting_one_model_back_equals_fitting_each_setting(examples):
         *(Learner(n_trees=5, max_depth=depth) for depth in (2, 5, 9)),
         Learner(max_depth=3, max_bins=2),
     ]
-    training, expected = TrainingSet.of(training_side(examples.rows)), []
+    training, expected = examples.training_set(), []
     for learner in learners:
         model = training.fit(learner)
         rows = model.predict(examples.rows).collect()
@@ -44,8 +43,9 @@ def test_cutting_one_model_back_equals_fitting_each_setting(examples):
 
 
 def test_smaller_forests_are_the_first_trees_of_the_largest(examples):
-    model = TrainingSet.of(training_side(examples.rows)).fit(Learner(n_trees=6))
-    by_tree = [sorted(tree.transform(examples.rows).collect()) for tree in model.trees.trees]
+    model = examples.training_set().fit(Learner(n_trees=6))
+    inputs = keep_slots(examples.rows, model.slots, model.trees.getFeaturesCol())
+    by_tree = [sorted(tree.transform(inputs).collect()) for tree in model.trees.trees]
     expected = []
     for size in (2, 4, 6):
         votes = [sum(row.probability.values for row in rows) for rows in zip(*by_tree[:size])]
@@ -122,7 +122,7 @@ def test_ablation(spark, sample):
         assert rows[name].n_features == n_features and lowest <= rows[name].accuracy < highest
 
 
-def test_a_stopped_search_keeps_its_split_and_fits_only_the_rest(spark, tiny, tmp_path, monkeypatch):
+def test_a_stopped_search_keeps_its_split_and_its_results(spark, tiny, tmp_path, monkeypatch):
     posts, vectorizer = Inputs(spark, tiny).trusted(), Vectorizer.merged([])
     learners = [Learner(max_depth=depth, max_bins=bins) for bins in (2, 4) for depth in (1, 3)]
     unbroken = search_grid(posts, vectorizer, str(tmp_path / "unbroken"), learners).collect()
