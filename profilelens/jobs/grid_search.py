@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from profilelens.models.families import SCORE_SCHEMA, group_families, score_family
-from profilelens.models.training import SETTINGS, Examples, Learner
+from profilelens.models.training import EXAMPLE_KEYS, SETTINGS, Examples, Learner
 from profilelens.models.tuning import mark_best, run_trials
-from profilelens.operators.distribution import spread
 from profilelens.operators.features import Vectorizer
 from profilelens.operators.splits import with_side
 from profilelens.sources.parts import PartTable
@@ -17,10 +16,6 @@ DEPTH_BY_BINS = tuple(
     Learner(max_depth=depth, max_bins=bins) for depth in (4, 8, 12) for bins in (2, 4, 6, 8)
 )
 
-_POST_SCHEMA = """
-    unit_id bigint, gender string, side string, text string, description string,
-    retweet_count int, fav_number int"""
-
 
 def search_grid(
     posts: DataFrame,
@@ -30,17 +25,18 @@ def search_grid(
 ) -> DataFrame:
     """Score the learners that the folder has no result for yet, and list all of its results.
 
-    The first run stores the posts with their sides, so that results stay comparable even if the
-    source changes before the search is resumed. Each result is written as soon as it is known.
+    The first run stores each post's side and term counts, so that results stay comparable even if
+    the posts change before the search is resumed. Each result is written as soon as it is known.
     """
     spark = posts.sparkSession
     results = PartTable(spark, f"{folder}/results", SCORE_SCHEMA)
     finished = {Learner(*settings) for settings in results.read().select(*SETTINGS).collect()}
     pending = [learner for learner in learners if learner not in finished]
     if pending:
-        frozen = PartTable(spark, f"{folder}/posts", _POST_SCHEMA)
-        frozen.add("split", with_side(posts))
-        examples = Examples.of(spread(frozen.read(), "unit_id"), vectorizer)
+        counted = vectorizer.count(with_side(posts), EXAMPLE_KEYS)
+        stored = PartTable(spark, f"{folder}/examples", counted.schema)
+        stored.add("counted", counted)
+        examples = Examples.from_counts(stored.read(), vectorizer)
         training = examples.training_set()
 
         def finish(family: Sequence[Learner]) -> None:

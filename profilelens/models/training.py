@@ -21,6 +21,7 @@ from profilelens.workspace import materialize
 
 SparkModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 
+EXAMPLE_KEYS = ("unit_id", "gender", "side")
 _INPUTS = "model_inputs"
 
 # While it learns, Spark ML holds every slot of every row as an int, however sparse the vectors.
@@ -131,7 +132,14 @@ class Examples:
         """
         if "side" not in posts.columns:
             posts = posts.withColumn("side", F.lit(TRAIN))
-        counted = materialize(vectorizer.count(posts, ["unit_id", "gender", "side"]))
+        counted = materialize(vectorizer.count(posts, EXAMPLE_KEYS))
+        return cls.from_counts(counted, vectorizer, idf_from_training)
+
+    @classmethod
+    def from_counts(
+        cls, counted: DataFrame, vectorizer: Vectorizer, idf_from_training=False
+    ) -> "Examples":
+        """Like `of`, for rows that the vectorizer has counted and that are stored already."""
         featurizer = vectorizer.fit_idf(training_side(counted) if idf_from_training else counted)
         return cls(featurizer.weigh(counted), featurizer)
 
@@ -164,7 +172,7 @@ class Examples:
         # Stating the number of classes saves a pass over the rows. Spark ML wants at least two.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         label = class_number(classes).cast("double").alias("label", metadata=nominal)
-        laid_out = (
+        laid_out = materialize(
             keep_slots(rows, slots, _INPUTS)
             .select("unit_id", label, _INPUTS)
             .repartition(_partition_count(sum(counts.values()), len(slots)), "unit_id")

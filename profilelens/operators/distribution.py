@@ -18,10 +18,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan that is too small to occupy all cores out to all of them, by a unique key.
 
     Text steps cost far more per byte than reading does, so a small file is worth a shuffle.
-    A scan with more splits than cores is returned as it is.
+    Splits of one file may be empty, so a scan needs more splits than there are cores, or a file
+    for each core, to be returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if splits > cores or splits == cores <= len(scan.inputFiles()):
+        return scan
+    return scan.repartition(cores, key)
 
 
 def once_each(rows: DataFrame, key: str) -> DataFrame:

@@ -16,24 +16,37 @@ def confusion_cells(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n_pairs"))
 
 
-def count_guesses(judgments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per unit and key, how many of some distinct judgments gave each `guess`.
+def judgment_cells(judgments: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cells that set the `guess` of distinct judgments against the `gender` of the unit judged."""
+    judged = _with_actual(judgments, labelled, keys, "inner")
+    return judged.groupBy(*keys, "actual", "predicted").agg(F.sum("n_pairs").alias("n_pairs"))
 
-    Test questions draw a large part of all judgments. After this no unit has more than a few rows.
+
+def count_correct(judgments: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the `n_pairs` of `judgment_cells` and how many of them, `n_correct`, agree.
+
+    The outer join reads every judgment even if nothing is labelled, which a stream relies on.
     """
     return (
-        judgments.where(F.col("guess").isNotNull())
-        .groupBy("unit_id", *keys, F.col("guess").alias("predicted"))
-        .agg(F.count("*").alias("n_pairs"))
+        _with_actual(judgments, labelled, keys, "left")
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when(F.isnotnull("actual"), F.col("n_pairs"))).alias("n_pairs"),
+            F.sum(_correct_pairs()).alias("n_correct"),
+        )
+        .where(F.isnotnull("n_pairs"))
     )
 
 
-def judgment_cells(guesses: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cells that set the rows from `count_guesses` against the `gender` of the units judged."""
+def _with_actual(
+    judgments: DataFrame, labelled: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Test questions draw a large part of all judgments, so guesses are counted before the join."""
     return (
-        guesses.join(labelled.select("unit_id", F.col("gender").alias("actual")), "unit_id")
-        .groupBy(*keys, "actual", "predicted")
-        .agg(F.sum("n_pairs").alias("n_pairs"))
+        judgments.where(F.col("guess").isNotNull())
+        .groupBy("unit_id", *keys, F.col("guess").alias("predicted"))
+        .agg(F.count("*").alias("n_pairs"))
+        .join(labelled.select("unit_id", F.col("gender").alias("actual")), "unit_id", how)
     )
 
 
@@ -41,13 +54,6 @@ def _correct_pairs() -> Column:
     return F.when(F.col("actual") == F.col("predicted"), F.col("n_pairs")).otherwise(0)
 
 
-def count_correct(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, `n_pairs` and how many of them, `n_correct`, agree."""
-    return cells.groupBy(*keys).agg(
-        F.sum("n_pairs").alias("n_pairs"), F.sum(_correct_pairs()).alias("n_correct")
-    )
-
-
 def class_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and label, its counts with precision, recall and F1."""
     by_role = cells.withColumn("n_correct", _correct_pairs()).unpivot(

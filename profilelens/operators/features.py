@@ -52,6 +52,11 @@ class Vectorizer:
             start = slots[field].stop
         return slots
 
+    @property
+    def text_fields(self) -> list[str]:
+        """The fields whose terms are hashed."""
+        return [field for field in self.fields if field not in COUNT_FIELDS]
+
     @property
     def size(self) -> int:
         """The number of all slots."""
@@ -59,12 +64,11 @@ class Vectorizer:
 
     def count(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the vector `tf` of term counts. A missing count is 0."""
-        blocks = [f"{field}_block" for field in self.fields]
         rows = posts.select(*keep, *(self._input(field) for field in self.fields))
-        for field, block in zip(self.fields, blocks):
-            if field not in COUNT_FIELDS:
-                rows = hash_terms(rows, f"{field}_terms", block, self.n_buckets)
-        if len(blocks) == 1 and self.fields[0] not in COUNT_FIELDS:
+        for field in self.text_fields:
+            rows = _hash_terms(rows, f"{field}_terms", f"{field}_block", self.n_buckets)
+        blocks = [f"{field}_block" for field in self.fields]
+        if len(blocks) == len(self.text_fields) == 1:
             return rows.select(*keep, F.col(blocks[0]).alias("tf"))
         rows = VectorAssembler(inputCols=blocks, outputCol="tf").transform(rows)
         return rows.select(*keep, sized_vector("tf", self.size))
@@ -120,11 +124,17 @@ class Featurizer:
         return self.weigh(self.vectorizer.count(posts, keep))
 
 
-def hash_terms(rows: DataFrame, terms: str, output: str, n_buckets: int) -> DataFrame:
+def _hash_terms(rows: DataFrame, terms: str, output: str, n_buckets: int) -> DataFrame:
     """Add a sparse vector that counts a column of terms by their MurmurHash3 bucket."""
     return HashingTF(inputCol=terms, outputCol=output, numFeatures=n_buckets).transform(rows)
 
 
+def with_bucket(terms: DataFrame, term: str, output: str, n_buckets: int) -> DataFrame:
+    """Add the bucket that each row's single term falls into."""
+    hashed = _hash_terms(terms.withColumn("alone", F.array(term)), "alone", "hashed", n_buckets)
+    return hashed.select(*terms.columns, vector_entries(F.col("hashed"))[0]["slot"].alias(output))
+
+
 def keep_slots(rows: DataFrame, slots: Sequence[int], output: str) -> DataFrame:
     """Add a vector that holds only some slots of `features`."""
     slicer = VectorSlicer(inputCol="features", outputCol=output, indices=list(slots))

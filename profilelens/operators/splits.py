@@ -47,3 +47,10 @@ def hold_out_fold(
 def training_side(rows: DataFrame) -> DataFrame:
     """The rows whose `side` is "train"."""
     return rows.where(F.col("side") == TRAIN)
+
+
+def count_leaks(rows: DataFrame, column: str) -> int:
+    """How many test rows share their value of a column with a training row."""
+    is_test = F.col("side") == TEST
+    groups = rows.groupBy(column).agg(F.count_if(is_test).alias("n"), F.every(is_test).alias("new"))
+    return groups.where("NOT new").agg(F.sum("n")).first()[0] or 0

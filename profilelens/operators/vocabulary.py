@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from profilelens.functions.measures import inverse_document_frequency
 from profilelens.functions.stemming import stem_word
 from profilelens.functions.tokens import count_tokens, drop_listed, is_listed
-from profilelens.functions.vectors import vector_entries
 from profilelens.operators.distribution import join_counts
-from profilelens.operators.features import hash_terms
+from profilelens.operators.features import Vectorizer, with_bucket
 from profilelens.operators.terms import PROSE_FIELDS, TermRecipe, stack_fields
 from profilelens.workspace import materialize
 
@@ -149,25 +148,35 @@ def attrition(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 def collisions(vocabulary: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Per hash width and bucket, how many of the `stemmed_words` share it and which one leads."""
-    terms = (
-        vocabulary.groupBy("stem")
-        .agg(F.sum("n_occurrences").alias("n"))
-        .withColumn("alone", F.array("stem"))
-    )
+    terms = vocabulary.groupBy(F.col("stem").alias("term")).agg(F.sum("n_occurrences").alias("n"))
     places = []
     for width in widths:
-        terms = hash_terms(terms, "alone", f"hashed_{width}", width)
-        bucket = vector_entries(F.col(f"hashed_{width}"))[0]["slot"]
-        places.append(F.struct(F.lit(width).alias("n_buckets"), bucket.alias("bucket")))
-    return (
-        terms.select(F.inline(F.array(*places)), "stem", "n")
-        .groupBy("n_buckets", "bucket")
-        .agg(
-            F.count("*").alias("n_terms"),
-            F.sum("n").alias("n_occurrences"),
-            F.min_by("stem", F.struct(-F.col("n"), "stem")).alias("top_term"),
-            (F.max("n") / F.sum("n")).alias("top_share"),
-        )
+        terms = with_bucket(terms, "term", f"of_{width}", width)
+        places.append(F.expr(f"struct({width} AS n_buckets, of_{width} AS bucket)"))
+    placed = terms.select(F.inline(F.array(*places)), "term", "n")
+    return _leading_terms(placed, "n_buckets", "bucket")
+
+
+def slot_terms(posts: DataFrame, vectorizer: Vectorizer) -> DataFrame:
+    """Per hashed `slot` in use, its `field`, how many terms share it and which one leads."""
+    lists = {field: vectorizer.recipe.terms(field) for field in vectorizer.text_fields}
+    terms = (
+        stack_fields(posts, lists)
+        .select("field", F.explode("tokens").alias("term"))
+        .groupBy("field", "term")
+        .agg(F.count("*").alias("n"))
+    )
+    start = F.coalesce(*(F.when(F.col("field") == f, vectorizer.slots[f].start) for f in lists))
+    placed = with_bucket(terms, "term", "bucket", vectorizer.n_buckets)
+    return _leading_terms(placed.withColumn("slot", start + F.col("bucket")), "slot", "field")
+
+
+def _leading_terms(terms: DataFrame, *keys: str) -> DataFrame:
+    return terms.groupBy(*keys).agg(
+        F.count("*").alias("n_terms"),
+        F.sum("n").alias("n_occurrences"),
+        F.min_by("term", F.struct(-F.col("n"), "term")).alias("top_term"),
+        (F.max("n") / F.sum("n")).alias("top_share"),
     )
 
 

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from profilelens.operators import evaluation
-from profilelens.operators.distribution import once_each
 from profilelens.plans.inputs import TRUSTED_SQL, Inputs
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Per panel, how often each actual label met each guess."""
     inputs = Inputs(spark, tables)
-    judgments = once_each(inputs.table("judgments"), "judgment_id")
-    guesses = evaluation.count_guesses(judgments, ["panel"])
-    return evaluation.judgment_cells(guesses, inputs.trusted(), ["panel"])
+    judgments = inputs.table("judgments").drop("judged_at").distinct()
+    return evaluation.judgment_cells(judgments, inputs.trusted(), ["panel"])
 
 
 PAIRS_SQL = f"""(

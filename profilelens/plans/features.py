@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from profilelens.models.training import Examples
 from profilelens.operators.features import FIELD_BUCKETS, Vectorizer, long_form
 from profilelens.operators.terms import SEPARATE_FIELDS
+from profilelens.operators.vocabulary import slot_terms
 from profilelens.plans.inputs import Inputs
 
 
@@ -53,6 +54,12 @@ def assembled_features(spark: SparkSession, tables: str) -> DataFrame:
     return entries.where(F.col("value") != 0).toDF("unit_id", "slot", "weight")
 
 
+def feature_slot_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The commonest term in each hashed slot. Joined on `slot`, it makes rules readable."""
+    inputs = Inputs(spark, tables)
+    return slot_terms(inputs.trusted_corpus(), Vectorizer.per_field(inputs.stop_words()))
+
+
 def feed_tfidf_frozen(spark: SparkSession, tables: str) -> DataFrame:
     """The texts of new posts weighed with the document frequencies of the trusted posts alone."""
     inputs = Inputs(spark, tables)

@@ -68,8 +68,15 @@ def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(sorted({row.word.lower() for row in rows}))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows in hand, such as a model's figures, as a frame whose size Spark knows."""
-    struct = StructType.fromDDL(schema)
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.operators.distribution import once_each
-from profilelens.operators.evaluation import count_correct, count_guesses, judgment_cells
+from profilelens.operators.evaluation import count_correct
 from profilelens.operators.trust import TRAINING_COLUMNS, label_balance, trusted
 from profilelens.streaming.sinks import Sink
-from profilelens.workspace import materialize
 
 
 def collect_trusted(posts: DataFrame, sink: Sink) -> DataFrame:
@@ -24,12 +23,12 @@ def track_balance(posts: DataFrame, sink: Sink) -> DataFrame:
 def track_accuracy(judgments: DataFrame, labelled: DataFrame, sink: Sink) -> DataFrame:
     """Keep each panel's accuracy per `judged_day` against the labels of a static table."""
     keys = ["panel", "judged_day"]
-
-    def count(batch: DataFrame) -> DataFrame:
-        # A join may stop reading early, but a batch must be read whole for its ids to be saved.
-        guesses = materialize(count_guesses(batch, keys))
-        return count_correct(judgment_cells(guesses, labelled, keys), keys)
-
-    dated = judgments.withColumn("judged_day", F.col("judged_at").cast("date"))
-    totals = sink.add_up(once_each(dated.drop("judged_at"), "judgment_id"), count, keys)
+    dated = judgments.withColumn("judged_day", F.col("judged_at").cast("date")).drop("judged_at")
+    labels = labelled.select("unit_id", "gender").persist()
+    try:
+        totals = sink.add_up(
+            once_each(dated, "judgment_id"), lambda batch: count_correct(batch, labels, keys), keys
+        )
+    finally:
+        labels.unpersist()
     return totals.withColumn("accuracy", F.col("n_correct") / F.col("n_pairs"))

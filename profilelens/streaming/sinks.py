@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from profilelens.sources.parts import PartTable
-from profilelens.sources.tables import small_table
 
 # Copies may come arbitrarily late, so streams remember every id, which soon outgrows the heap.
 _STATE_ON_DISK = {
@@ -44,14 +43,13 @@ class Sink:
     ) -> DataFrame:
         """Keep running totals in the table, and return them when the stream ends.
 
-        `count` turns a batch into one row per key, whose other columns are counts. Each batch's
-        counts are stored under the batch's number, so a batch that is run again adds nothing.
+        `count` reads a whole batch and gives one row per key, whose other columns are counts.
+        These are stored under the batch's number, so a batch that is run again adds nothing.
         No key is ever closed, however late its rows come.
         """
-        spark = rows.sparkSession
-        schema = count(small_table(spark, [], rows.schema.toDDL())).schema
+        spark, schema = rows.sparkSession, count(rows).schema
         sums = [F.sum(name).alias(name) for name in schema.names if name not in keys]
-        totals = PartTable(spark, self._table, schema.toDDL(), lambda t: t.groupBy(keys).agg(*sums))
+        totals = PartTable(spark, self._table, schema, lambda parts: parts.groupBy(keys).agg(*sums))
 
         def add_batch(batch: DataFrame, number: int) -> None:
             if not totals.add(f"batch-{number}", count(batch)):

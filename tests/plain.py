@@ -19,6 +19,7 @@ EMOTICON = re.compile(
     r"(:\w+:|<[/\\]?3|\D[-^]?[:;=]|[:;=B8][-^]?[3DOPp@$*\\)(/|])(?=[\s!.?]|[\x85\u2028\u2029]?\Z)",
     re.ASCII,
 )
+FIRST_SLOTS = {"text": 0, "description": 1000, "emoticon": 2001}
 NUMBER_FIELDS = {"_unit_id": 64, "gender:confidence": None, "retweet_count": 32, "fav_number": 32}
 
 
@@ -108,9 +109,12 @@ def document_frequencies(documents):
 
 def features(rows, stop):
     """Each row's non-zero weights by slot."""
-    starts = {"text": 0, "description": 1000, "emoticon": 2001}
     counted = [
-        {starts[f] + bucket: tf for f in starts for bucket, tf in buckets(row, f, stop).items()}
+        {
+            start + bucket: tf
+            for field, start in FIRST_SLOTS.items()
+            for bucket, tf in buckets(row, field, stop).items()
+        }
         for row in rows
     ]
     df = document_frequencies(counted)
@@ -126,6 +130,10 @@ def commonest(counts):
     return min(counts, key=lambda value: (-counts[value], value))
 
 
+def leading_term(counts):
+    return len(counts), counts.total(), commonest(counts), max(counts.values()) / counts.total()
+
+
 def gini_gain(side, everyone):
     def impurity(counts):
         return 1 - sum((n / counts.total()) ** 2 for n in counts.values())

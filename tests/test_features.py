@@ -1,3 +1,5 @@
+from collections import Counter, defaultdict
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 
@@ -80,3 +82,13 @@ def test_feed_tfidf_frozen(spark, tables):
         for bucket, tf in plain.buckets(post, "text", stop).items()
     ]
     assert_rows(queries.feed_tfidf_frozen(spark, tables), expected)
+
+
+def test_feature_slot_terms(spark, tables):
+    stop, shared = plain.stop_list(tables), defaultdict(Counter)
+    for row in plain.trusted(tables):
+        for field, start in plain.FIRST_SLOTS.items():
+            for term in plain.terms(row, field, stop):
+                shared[start + plain.murmur3(term) % 1000, field][term] += 1
+    expected = [(*place, *plain.leading_term(counts)) for place, counts in shared.items()]
+    assert_rows(queries.feature_slot_terms(spark, tables), expected)

@@ -86,6 +86,13 @@ def test_judgments_of_unknown_units_leave_the_stream_sound(spark, awkward, tmp_p
         assert_rows(queries.stream_daily_accuracy(spark, tables, folder), [])
 
 
+def test_seen_ids_are_kept_on_disk_without_changing_the_session(spark, awkward, tmp_path):
+    before = spark.conf.getAll
+    queries.stream_feed_terms(spark, awkward, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_each_csv_file_is_taken_once(spark, tmp_path):
     landing, sink = tmp_path / "landing", Sink(str(tmp_path / "job"))
     landing.mkdir()

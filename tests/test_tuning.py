@@ -9,8 +9,9 @@ from profilelens.models.tuning import sweep
 from profilelens.operators.features import Vectorizer, keep_slots
 from profilelens.plans import tuning as queries
 from profilelens.plans.inputs import Inputs
-from tests import plain
-from tests.support import assert_rows, pick
+from profilelens.plans.labels import account_grouped_split, train_test_split
+from tests import made_up, plain
+from tests.support import assert_rows, pick, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +123,25 @@ def test_ablation(spark, sample):
         assert rows[name].n_features == n_features and lowest <= rows[name].accuracy < highest
 
 
+def test_only_the_recipe_that_drops_the_telling_tokens_loses_accuracy(spark, tmp_path):
+    texts = {"male": "two words", "brand": "two   words"}
+    posts = [made_up.post(at, *labelled) for at, labelled in enumerate([*texts.items()] * 40)]
+    result = queries.compare_term_recipes(spark, write_tables(tmp_path, profile_posts=posts))
+    scores = dict(result.select("variant", "accuracy").collect())
+    assert scores.pop("drop_empty") < 0.7 and list(scores.values()) == [1] * 4
+
+
+def test_leaks_are_counted_for_both_splits(spark, sample):
+    rows = {row.variant: row for row in queries.compare_splits(spark, sample).collect()}
+    for name, split in (("by_post", train_test_split), ("by_account", account_grouped_split)):
+        sides, texts = dict(split(spark, sample).select("unit_id", "side").collect()), {}
+        for post in plain.trusted(sample):
+            texts.setdefault(sides[post["unit_id"]], []).append(post["description"])
+        assert rows[name].n_test == len(texts["test"]) and rows[name].accuracy >= 0.5
+        assert rows[name].n_leaked == sum(text in texts["train"] for text in texts["test"])
+    assert rows["by_account"].n_leaked < rows["by_post"].n_leaked
+
+
 def test_a_stopped_search_keeps_its_split_and_its_results(spark, tiny, tmp_path, monkeypatch):
     posts, vectorizer = Inputs(spark, tiny).trusted(), Vectorizer.merged([])
     learners = [Learner(max_depth=depth, max_bins=bins) for bins in (2, 4) for depth in (1, 3)]

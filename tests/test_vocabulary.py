@@ -61,10 +61,7 @@ def test_hash_collisions(spark, tables):
         for term, n in stems(row, "text", stop).items():
             for width in (100, 1000):
                 shared[width, plain.murmur3(term) % width][term] += n
-    expected = [
-        (*place, len(n), n.total(), plain.commonest(n), max(n.values()) / n.total())
-        for place, n in shared.items()
-    ]
+    expected = [(*place, *plain.leading_term(counts)) for place, counts in shared.items()]
     assert_rows(queries.hash_collisions(spark, tables), expected)
 
 
