@@ -6,8 +6,7 @@ is shuffled.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -130,20 +129,28 @@ def stem(word: str) -> str:
     return _without_final_letter(word, region_1, region_2).replace("Y", "y")
 
 
-def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    remembered = lru_cache(REMEMBERED_STEMS)(stem)
-    for lists in batches:
-        tokens = lists.values.dictionary_encode()
-        vocabulary = tokens.dictionary.to_numpy(zero_copy_only=False)
-        stems = pa.array([remembered(word) for word in vocabulary], lists.type.value_type)
-        yield pa.ListArray.from_arrays(
-            lists.offsets, stems.take(tokens.indices), mask=lists.is_null()
-        )
+class _KnownStems(dict):
+    """The stems that a task has met. They are forgotten whenever they have grown too many."""
+
+    def __missing__(self, word: str) -> str:
+        if len(self) >= REMEMBERED_STEMS:
+            self.clear()
+        return self.setdefault(word, stem(word))
 
 
 def stem_tokens(tokens: Column) -> Column:
     """Stem an array of lower-case tokens, keeping order, repeats and empty tokens."""
-    return F.arrow_udf(_stem_batches, ArrayType(StringType()))(tokens)
+    known = _KnownStems()
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def stems(lists: pa.Array) -> pa.Array:
+        encoded = lists.values.dictionary_encode()
+        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array([known[word] for word in vocabulary], lists.type.value_type)
+        values = found.take(encoded.indices)
+        return pa.ListArray.from_arrays(lists.offsets, values, mask=lists.is_null())
+
+    return stems(tokens)
 
 
 def stem_word(word: Column) -> Column:

@@ -31,8 +31,8 @@ class FrequencyTable:
     def merge_days(self, feed: DataFrame) -> list[date]:
         """Add the posts of all days of `received_at` that are not in yet, and return these days.
 
-        Pass only days that are over. Copies of a post share their day, so no earlier post is
-        needed to spot them. A backlog of many days takes one pass.
+        `feed` need only hold the new days, but each of them whole. Copies of a post share their
+        day, so no earlier post is needed to spot them. A backlog of many days takes one pass.
         """
         day = F.col("received_at").cast("date")
         merged = self._table.read().where(F.isnull("term")).select("day")

@@ -1,4 +1,7 @@
-"""Quick estimates from mergeable sketches: a task passes on a summary of fixed size, not rows."""
+"""Quick estimates from mergeable sketches: a task passes on a summary of fixed size, not rows.
+
+The tasks' sketches are merged in two steps, so that no one task receives them all.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,30 +14,27 @@ from profilelens.operators.vocabulary import words_of
 
 ALL_LABELS = "*"
 
-# 2**14 registers give a standard error of 0.8%.
+# 2**14 registers count distinct words with a standard error of 0.8%.
 _DISTINCT_REGISTER_BITS = 14
-# Quantiles are off by at most one in this many rows.
-_QUANTILE_ACCURACY = 2_000
+# A quantile sketch of this size is rarely off by more than 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4_000
 # How many words a sketch tracks for each one that can be frequent.
 _TRACKED_PER_FREQUENT = 16
-# The tasks' sketches are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
 
 def vocabulary_sizes(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Per field and label, and for `ALL_LABELS`, the words and about how many differ."""
     lists = {field: words_of(field, stop_words) for field in PROSE_FIELDS}
-    sketches = (
-        stack_fields(posts, lists, ["gender"])
-        .select("field", "gender", F.explode("tokens").alias("word"))
-        .groupBy("field", "gender")
+    return (
+        stack_fields(_in_merge_groups(posts), lists, ["gender", "group"])
+        .select("field", "gender", "group", F.explode("tokens").alias("word"))
+        .groupBy("field", "gender", "group")
         .agg(
             F.count("*").alias("n"),
             F.hll_sketch_agg("word", _DISTINCT_REGISTER_BITS).alias("sketch"),
         )
-    )
-    return (
-        sketches.groupingSets([["field", "gender"], ["field"]], "field", "gender")
+        .groupingSets([["field", "gender"], ["field"]], "field", "gender")
         .agg(
             F.sum("n").alias("n_occurrences"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_words"),
@@ -50,41 +50,49 @@ def frequent_words(posts: DataFrame, stop_words: Sequence[str], min_share: float
     """
     n_frequent = math.ceil(2 / min_share)
     n_tracked = _TRACKED_PER_FREQUENT * n_frequent
-    merged = (
-        F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),
-        F.sum("n_total").alias("n_total"),
-    )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_frequent})"))
     return (
-        posts.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        _in_merge_groups(posts)
         .select("group", F.explode(words_of("text", stop_words)).alias("word"))
         .groupBy("group")
         .agg(
+            F.count("*").alias("n"),
             F.expr(f"approx_top_k_accumulate(word, {n_tracked})").alias("sketch"),
-            F.count("*").alias("n_total"),
         )
         .groupBy(F.lit(True).alias("all_groups"))
-        .agg(*merged)
+        .agg(
+            F.sum("n").alias("n_total"),
+            F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),
+        )
         .select(estimates.alias("word", "est_occurrences"), "n_total")
         .where(F.col("est_occurrences") >= min_share * F.col("n_total"))
     )
 
 
 def bin_edges(posts: DataFrame, columns: Sequence[str], bin_counts: Sequence[int]) -> DataFrame:
-    """Per column and number of bins, the edges that give each bin about as many rows.
+    """Per integer column and number of bins, the edges that give each bin about as many rows.
 
     A null counts as 0. One sketch per column serves all the numbers of bins.
     """
     edges = [(n_bins, number) for n_bins in bin_counts for number in range(1, n_bins)]
-    shares = [number / n_bins for n_bins, number in edges]
-    quantiles = [
-        F.percentile_approx(F.coalesce(name, F.lit(0)), shares, _QUANTILE_ACCURACY).alias(name)
-        for name in columns
-    ]
-    n_bins, edge_no = (F.lit(list(values))[F.col("position")] for values in zip(*edges))
+    shares = ", ".join(f"{number} / {n_bins}" for n_bins, number in edges)
+    places = ", ".join(f"({n_bins} AS n_bins, {number} AS edge_no)" for n_bins, number in edges)
+    quantiles = F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({shares}))")
     return (
-        posts.agg(F.count("*").alias("n_rows"), *quantiles)
-        .unpivot("n_rows", list(columns), "column_name", "edges")
-        .select("column_name", "n_rows", F.posexplode("edges").alias("position", "edge"))
-        .select("column_name", n_bins.alias("n_bins"), edge_no.alias("edge_no"), "n_rows", "edge")
+        _in_merge_groups(posts.fillna(0, list(columns)))
+        .unpivot("group", list(columns), "column_name", "value")
+        .groupBy("column_name", "group")
+        .agg(
+            F.count("*").alias("n"),
+            F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n_rows"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .select("column_name", "n_rows", F.posexplode(quantiles).alias("position", "edge"))
+        .withColumn("place", F.expr(f"array({places})[position]"))
+        .select("column_name", "place.*", "n_rows", F.col("edge").cast("int"))
     )
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -38,8 +38,14 @@ MODEL_COLUMNS = (
 
 MAX_BYTES_PER_TASK = 1 << 30
 
-# Left at its default, the last option makes the reader lose NUL characters in quoted fields.
-_RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_RFC_4180 = {
+    "multiLine": True,
+    "escape": '"',
+    # Left at its default, this makes the reader lose NUL characters in quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # A record with more fields than this fails the job instead of counting as malformed.
+    "maxColumns": 1_000_000,
+}
 _RAW = "_malformed_record"
 _TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in (*FIELDS, _RAW)])
 

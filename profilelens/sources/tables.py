@@ -74,9 +74,11 @@ def as_struct(schema: StructType | str) -> StructType:
 
 
 def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+    spark: SparkSession, rows: Iterable[Sequence | dict], schema: StructType | str
 ) -> DataFrame:
     """A few rows in hand, such as a model's figures, as a frame whose size Spark knows."""
     struct = as_struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

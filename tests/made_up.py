@@ -35,6 +35,7 @@ ODD_RECORDS = [
     "", "   ", "\t", ",", '""', '" "', HEADER, HEADER + ",", " " + HEADER, "#1,2", "," * 11,
     ",".join(f'"{name}"' for name in HEADER.split(",")), ",".join(['""'] * 12), "7,TRUE,male",
     '1,a"b,c', '1,"open', '1,"a"b,c', "1,a\nb", "1,a\rb", '1, "a",b', '"' * 3, '"' * 4, "," * 12,
+    "," * 30_000,
 ]
 START = datetime(2024, 3, 1)
 

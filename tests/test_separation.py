@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from profilelens.operators.features import COUNT_FIELDS
 from profilelens.plans import separation as queries
 from tests import made_up, plain
-from tests.support import assert_rows, write_tables
+from tests.support import add_file, assert_rows, write_tables
 
 
 def grow(posts, node=1, depth=0):
@@ -54,7 +54,7 @@ def test_best_count_thresholds(spark, tables):
     assert_rows(queries.best_count_thresholds(spark, tables), expected)
 
 
-def test_approx_bin_edges(spark, tables):
+def check_bin_edges(spark, tables):
     rows = plain.trusted(tables)
     result = sorted(queries.approx_bin_edges(spark, tables).collect())
     assert len(result) == len({row[:3] for row in result}) == (72 if rows else 0)
@@ -64,3 +64,14 @@ def test_approx_bin_edges(spark, tables):
         assert sum(value < edge for value in values) <= (share + 0.005) * n + 1
         assert sum(value <= edge for value in values) >= (share - 0.005) * n - 1
     assert all(a.edge <= b.edge for a, b in zip(result, result[1:]) if a[:2] == b[:2])
+
+
+def test_approx_bin_edges(spark, tables):
+    check_bin_edges(spark, tables)
+
+
+def test_bin_edges_hold_their_bounds_when_the_rows_overflow_the_sketches(spark, tmp_path):
+    for start in range(0, 90_000, 30_000):
+        ids = range(start, start + 30_000)
+        add_file(tmp_path, "profile_posts", (made_up.post(at, fav_number=at) for at in ids))
+    check_bin_edges(spark, str(tmp_path))
