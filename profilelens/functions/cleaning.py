@@ -20,6 +20,10 @@ STRICT_EMOTICON = (
     r"(:\w+:|<[/\\]?3|[()\\D|*$][-^]?[:;=]|[:;=B8][-^]?[3DOPp@$*\\)(/|])(?=[\s!.?]|$)"
 )
 
+# Every emoticon has one of ":;=<B8" among its first three characters. Skipping ahead to just before
+# the first of these, without trying the alternatives, halves the cost of a search.
+_UP_TO_EMOTICON = r"(?s)\A(?:[^:;=<B8]*(?=[^:;=<B8]{2}))?+.*?"
+
 # Everything from a "<" that is never closed. Matching it in one piece keeps a text full of "<"
 # from being scanned again for each of them.
 _UNCLOSED = r"<[^>]*+\z"
@@ -39,7 +43,7 @@ def count_tags(text: Column) -> Column:
 
 def first_emoticon(text: Column, strict: bool = False) -> Column:
     """The leftmost emoticon, or "" if there is none."""
-    return F.regexp_extract(text, STRICT_EMOTICON if strict else EMOTICON, 1)
+    return F.regexp_extract(text, _UP_TO_EMOTICON + (STRICT_EMOTICON if strict else EMOTICON), 1)
 
 
 def all_emoticons(text: Column) -> Column:

@@ -24,7 +24,8 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     if splits > cores or splits == cores <= len(scan.inputFiles()):
         return scan
-    return scan.repartition(cores, key)
+    # Always true, but it keeps Spark from moving later, costly filters back into the narrow scan.
+    return scan.repartition(cores, key).where(F.spark_partition_id() >= 0)
 
 
 def once_each(rows: DataFrame, key: str) -> DataFrame:

@@ -14,8 +14,9 @@ from profilelens.workspace import materialize, store
 MAX_CLASSES = 1_000
 
 
-def _label_counts(posts: DataFrame) -> DataFrame:
-    return posts.dropna(subset=["gender"]).groupBy("gender").agg(F.count("*").alias("n_rows"))
+def _label_counts(posts: DataFrame, weight: str | None = None) -> DataFrame:
+    n_rows = F.sum(weight) if weight else F.count("*")
+    return posts.where(F.isnotnull("gender")).groupBy("gender").agg(n_rows.alias("n_rows"))
 
 
 def by_frequency(counts: Mapping[str, int]) -> tuple[str, ...]:
@@ -23,9 +24,12 @@ def by_frequency(counts: Mapping[str, int]) -> tuple[str, ...]:
     return tuple(sorted(counts, key=lambda label: (-counts[label], label)))
 
 
-def class_counts(posts: DataFrame) -> dict[str, int]:
-    """The rows of each label that a model is to tell apart, in code point order of the labels."""
-    counts = dict(_label_counts(posts).limit(MAX_CLASSES + 1).collect())
+def class_counts(posts: DataFrame, weight: str | None = None) -> dict[str, int]:
+    """The posts of each label that a model is to tell apart, in code point order of the labels.
+
+    If rows stand for several posts, `weight` names the column that says how many.
+    """
+    counts = dict(_label_counts(posts, weight).limit(MAX_CLASSES + 1).collect())
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"over {MAX_CLASSES} different labels; clean them up before training")
     return dict(sorted(counts.items()))

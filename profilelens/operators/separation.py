@@ -14,7 +14,7 @@ from profilelens.functions.measures import gini_gain, position_of_max
 from profilelens.functions.quoting import sql_string
 from profilelens.operators.distribution import running
 from profilelens.operators.labels import class_counts, class_name, class_number
-from profilelens.operators.vocabulary import words_of
+from profilelens.operators.vocabulary import only_words, pieces_of, presences, words_of
 from profilelens.sources.tables import small_table
 from profilelens.workspace import materialize
 
@@ -29,16 +29,21 @@ _BLOCK_BITS = 16
 
 def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> DataFrame:
     """The words whose presence gains most, each with the commonest label among its posts."""
-    totals = class_counts(posts)
+    counts = materialize(
+        posts.select("gender", presences(pieces_of("text")).alias("word"))
+        .transform(only_words, stop_words)
+        .groupBy("word", "gender")
+        .count()
+    )
+    totals = class_counts(counts.where(F.isnull("word")), "count")
     classes = list(totals)
-    words = F.explode(F.array_distinct(words_of("text", stop_words))).alias("word")
     commonest = position_of_max(F.array(*_per_class("side", classes)).cast("array<bigint>"))
     order = [F.round("gain", TIE_DECIMALS).desc(), F.col("word")]
     return (
-        posts.withColumn("label", class_number(classes))
-        .select("label", words)
+        counts.where(F.isnotnull("word"))
+        .withColumn("label", class_number(classes))
         .groupBy("word")
-        .agg(*_side_counts(classes))
+        .agg(*_side_counts(classes, "count"))
         .withColumn("gain", _gain_within(totals))
         .where(F.col("gain") > NEGLIGIBLE_GAIN)
         .orderBy(*order)
@@ -55,14 +60,18 @@ def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> Dat
 
 def best_thresholds(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per integer column, the cut "at most `threshold`" that gains most. A null counts as 0."""
-    totals = class_counts(posts)
+    counts = materialize(
+        posts.fillna(0, list(columns))
+        .unpivot("gender", list(columns), "column_name", "threshold")
+        .groupBy("column_name", "threshold", "gender")
+        .count()
+    )
+    totals = class_counts(counts.where(F.col("column_name") == columns[0]), "count")
     classes = list(totals)
-    values = [F.coalesce(name, F.lit(0)).alias(name) for name in columns]
     histogram = (
-        posts.select(class_number(classes).alias("label"), *values)
-        .unpivot("label", list(columns), "column_name", "threshold")
+        counts.withColumn("label", class_number(classes))
         .groupBy("column_name", "threshold")
-        .agg(*_side_counts(classes))
+        .agg(*_side_counts(classes, "count"))
         .withColumn("block", F.shiftright("threshold", _BLOCK_BITS))
     )
     sums = {name: F.col(name) for name in ("n_side", *_per_class("side", classes))}
@@ -136,10 +145,11 @@ def _per_class(prefix: str, classes: Sequence[str]) -> list[str]:
     return [f"{prefix}_{number}" for number in range(len(classes))]
 
 
-def _side_counts(classes: Sequence[str]) -> list[Column]:
+def _side_counts(classes: Sequence[str], weight: str = "1") -> list[Column]:
+    """The aggregates that make a candidate of rows that each stand for `weight` posts."""
     sides = enumerate(_per_class("side", classes))
-    by_class = [F.expr(f"count_if(label = {number}) AS {name}") for number, name in sides]
-    return [F.count("*").alias("n_side"), *by_class]
+    by_class = [f"sum(if(label = {number}, {weight}, 0)) AS {name}" for number, name in sides]
+    return [F.expr(total) for total in (f"sum({weight}) AS n_side", *by_class)]
 
 
 def _gain_within(totals: Mapping[str, int]) -> Column:

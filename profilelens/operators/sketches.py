@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.operators.terms import PROSE_FIELDS, stack_fields
-from profilelens.operators.vocabulary import words_of
+from profilelens.operators.vocabulary import only_words, pieces_of
 
 ALL_LABELS = "*"
 
@@ -25,10 +25,11 @@ _MERGE_GROUPS = 256
 
 def vocabulary_sizes(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Per field and label, and for `ALL_LABELS`, the words and about how many differ."""
-    lists = {field: words_of(field, stop_words) for field in PROSE_FIELDS}
+    lists = {field: pieces_of(field) for field in PROSE_FIELDS}
     return (
         stack_fields(_in_merge_groups(posts), lists, ["gender", "group"])
         .select("field", "gender", "group", F.explode("tokens").alias("word"))
+        .transform(only_words, stop_words)
         .groupBy("field", "gender", "group")
         .agg(
             F.count("*").alias("n"),
@@ -53,7 +54,8 @@ def frequent_words(posts: DataFrame, stop_words: Sequence[str], min_share: float
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_frequent})"))
     return (
         _in_merge_groups(posts)
-        .select("group", F.explode(words_of("text", stop_words)).alias("word"))
+        .select("group", F.explode(pieces_of("text")).alias("word"))
+        .transform(only_words, stop_words)
         .groupBy("group")
         .agg(
             F.count("*").alias("n"),

@@ -66,16 +66,22 @@ class TermRecipe:
 
     def words(self, field: str) -> Column:
         """A field's tokens without stop words, not stemmed."""
-        return self._filtered(self.tokens(field), self.stop_words)
+        return self._filtered(self._pieces(field), self.stop_words)
 
     def terms(self, field: str) -> Column:
         """A field's stems without stop words. Emoticons are neither stemmed nor stop words."""
         if field == "emoticon":
-            return self._filtered(self.tokens(field), ())
+            return self._filtered(self._pieces(field), ())
         if self.stem_first:
-            return self._filtered(stem_tokens(self.tokens(field)), self.stop_words)
+            return self._filtered(stem_tokens(self._pieces(field)), self.stop_words)
         return stem_tokens(self.words(field))
 
+    def _pieces(self, field: str) -> Column:
+        """The tokens, but without the costly care for trailing empty ones if none is to be kept."""
+        if self.drop_empty and field in PROSE_FIELDS:
+            return F.split(self.cleaned(field), " ")
+        return self.tokens(field)
+
     def _filtered(self, tokens: Column, stop_words: Sequence[str]) -> Column:
         unwanted = [*stop_words, ""] if self.drop_empty else stop_words
         return drop_listed(tokens, unwanted) if unwanted else tokens

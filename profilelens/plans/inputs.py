@@ -50,12 +50,12 @@ class Inputs:
 
     def trusted_corpus(self) -> DataFrame:
         """The posts that are fit to learn from, spread over the cores for work on their texts."""
-        return trusted(self.corpus())
+        return spread(self.trusted(), "unit_id")
 
     def feed(self, *filled: str) -> DataFrame:
         """The new posts, each once, in which the named columns are not null."""
-        posts = self.spread("post_feed", "post_id")
-        return once_each(posts.dropna(subset=list(filled)), "post_id")
+        posts = self.table("post_feed").dropna(subset=list(filled))
+        return once_each(spread(posts, "post_id"), "post_id")
 
     def stop_words(self) -> tuple[str, ...]:
         """The stop list in lower case."""

@@ -36,7 +36,8 @@ MODEL_COLUMNS = (
     "unit_id", "gender", "gender_confidence", "text", "retweet_count", "description", "fav_number",
 )
 
-MAX_BYTES_PER_TASK = 1 << 30
+# Splitting a file costs several times the work of reading it, so it pays only for very large ones.
+MAX_BYTES_PER_TASK = 4 << 30
 
 _RFC_4180 = {
     "multiLine": True,

@@ -59,7 +59,7 @@ def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFr
             ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
         )
     )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "value")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     without_final_return = F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "")
     return (
         _number_records(lines)
@@ -77,11 +77,13 @@ def _number_records(lines: DataFrame) -> DataFrame:
     order = {"within": ["file_name"], "block": "block", "order": ["line_id"]}
     opens, stays_open = F.col("opens"), F.col("stays_open")
 
-    lines = running(lines, F.sum, {"flips": (opens & ~stays_open).cast("int")}, **order)
-    settled = F.struct("block", "line_id", (opens.cast("int") + F.col("flips")).alias("parity"))
+    counters = {"line_no": F.lit(1), "flips": (opens & ~stays_open).cast("int")}
+    lines = running(lines, F.sum, counters, **order)
+    # The line number picks the last settling line, and the lowest bit carries its state along.
+    settled = 2 * F.col("line_no") + (opens.cast("int") + F.col("flips")) % 2
     lines = running(lines, F.max, {"settled": F.when(opens == stays_open, settled)}, **order)
 
-    ends_record = 1 - (F.coalesce("settled.parity", F.lit(0)) + F.col("flips")) % 2
+    ends_record = 1 - (F.coalesce("settled", F.lit(0)) + F.col("flips")) % 2
     lines = running(lines, F.sum, {"n_ended": ends_record}, **order)
     return lines.withColumn("record_id", F.col("n_ended") - ends_record + 1)
 

@@ -72,6 +72,14 @@ def test_first_emoticons(spark):
     assert evaluate(spark, cleaning.first_emoticon, found) == list(found.values())
 
 
+def test_skipping_ahead_finds_the_same_emoticon_as_a_plain_search(spark):
+    draw, letters = random.Random(9), "aaab  9:;=<3B8D-^)!\n\N{GRINNING FACE}"
+    texts = ["".join(draw.choices(letters, k=draw.randrange(12))) for _ in range(20_000)]
+    texts += ["a" * 500_000 + "B" + "b" * 500_000 + "-: c"]
+    expected = [found[1] if (found := plain.EMOTICON.search(text)) else "" for text in texts]
+    assert evaluate(spark, cleaning.first_emoticon, texts) == expected
+
+
 def test_a_long_run_of_unclosed_tags_stays_whole(spark):
     text = "<b>" + "<" * 1_000_000
     assert evaluate(spark, cleaning.strip_tags, [text]) == [text[3:]]
