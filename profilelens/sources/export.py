@@ -62,7 +62,8 @@ def read_export(
     Missing fields are null and surplus ones are ignored, unless `drop_malformed` drops such
     records. Files of up to `split_above` bytes go through Spark's CSV reader, one task each and
     with no shuffle; it makes the best of stray quotes. Larger files are split over many tasks,
-    and their badly quoted records are skipped. Pass 0 to be that strict with all files.
+    and their badly quoted records and repeated headers are skipped. Pass 0 to be that strict
+    with all files.
     """
     fields = _read_fields(spark.read.options(**_RFC_4180), path, drop_malformed)
     is_large = F.col("_metadata.file_size") > split_above
