@@ -18,25 +18,34 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan that is too small to occupy all cores out to all of them, by a unique key.
 
     Text steps cost far more per byte than reading does, so a small file is worth a shuffle.
-    Splits of one file may be empty, so a scan needs more splits than there are cores, or a file
-    for each core, to be returned as it is.
+    Any other scan is returned as it is.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if splits > cores or splits == cores <= len(scan.inputFiles()):
-        return scan
-    # Always true, but it keeps Spark from moving later, costly filters back into the narrow scan.
-    return scan.repartition(cores, key).where(F.spark_partition_id() >= 0)
+    return _dealt_out(scan, key) if _is_narrow(scan) else scan
 
 
-def once_each(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, where rows that share a key are copies. Works on streams too.
+def once_each(scan: DataFrame, key: str) -> DataFrame:
+    """One row per key of a scan or a stream in which rows that share a key are copies.
 
     Tasks drop the copies among their own rows before the shuffle, so a much-repeated row burdens
-    no one task. In a batch Spark does that by itself.
+    no one task. In a batch Spark does that by itself, and what is left is then `spread`.
     """
-    if rows.isStreaming:
-        rows = rows.mapInArrow(partial(_without_near_copies, key), rows.schema)
-    return rows.dropDuplicates([key])
+    if scan.isStreaming:
+        thinned = scan.mapInArrow(partial(_without_near_copies, key), scan.schema)
+        return thinned.dropDuplicates([key])
+    distinct = scan.dropDuplicates([key])
+    return _dealt_out(distinct, key) if _is_narrow(scan) else distinct
+
+
+def _is_narrow(scan: DataFrame) -> bool:
+    """Splits of one file may be empty, so one split per core is enough only with as many files."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return splits < cores or (splits == cores and len(scan.inputFiles()) < cores)
+
+
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    # Always true, but it keeps Spark from moving later, costly filters back into the narrow scan.
+    return dealt.where(F.spark_partition_id() >= 0)
 
 
 def _without_near_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,12 +27,12 @@ def csv_read_line_by_line(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, tables: str) -> DataFrame:
     """The narrowest type of each column in each file, which shows where files disagree."""
-    return infer_types(Inputs(spark, tables).spread("export_records", "record_id"))
+    return infer_types(Inputs(spark, tables).records())
 
 
 def csv_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Set aside the records that reading would drop or partly turn into nulls, with the reason."""
-    records = Inputs(spark, tables).spread("export_records", "record_id")
+    records = Inputs(spark, tables).records()
     return intake.quarantine(records, new_folder(spark, "quarantine")).drop("raw_record")
 
 

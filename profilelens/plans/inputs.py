@@ -28,10 +28,6 @@ class Inputs:
         """A table as it is."""
         return read_table(self.spark, self.folder, name)
 
-    def spread(self, name: str, key: str) -> DataFrame:
-        """A table spread over the cores, for work that costs more than reading it."""
-        return spread(self.table(name), key)
-
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         return stream_table(self.spark, self.folder, name)
@@ -46,7 +42,7 @@ class Inputs:
 
     def corpus(self) -> DataFrame:
         """All crowd-labelled posts, spread over the cores for work on their texts."""
-        return self.spread("profile_posts", "unit_id")
+        return spread(self.posts(), "unit_id")
 
     def trusted_corpus(self) -> DataFrame:
         """The posts that are fit to learn from, spread over the cores for work on their texts."""
@@ -54,8 +50,7 @@ class Inputs:
 
     def feed(self, *filled: str) -> DataFrame:
         """The new posts, each once, in which the named columns are not null."""
-        posts = self.table("post_feed").dropna(subset=list(filled))
-        return once_each(spread(posts, "post_id"), "post_id")
+        return once_each(self.table("post_feed").dropna(subset=list(filled)), "post_id")
 
     def stop_words(self) -> tuple[str, ...]:
         """The stop list in lower case."""
@@ -71,15 +66,19 @@ class Inputs:
         vectorizer = Vectorizer.per_field(self.stop_words())
         return Classifier.train(self.trusted_corpus(), vectorizer, learner)
 
+    def records(self) -> DataFrame:
+        """The archived export's raw records, spread over the cores for parsing."""
+        return spread(self.table("export_records"), "record_id")
+
     def csv_export(self, with_bad_quoting: bool = False) -> str:
         """Unpack the archived export into CSV files in the shared folder, and return their path.
 
         A stray quote would run on into the next records of a file, so such records stay out
         unless they are asked for.
         """
-        records, record = self.spread("export_records", "record_id"), F.col("raw_record")
+        records = self.records()
         if not with_bad_quoting:
-            records = records.where(is_well_quoted(record))
+            records = records.where(is_well_quoted(F.col("raw_record")))
         path = new_folder(self.spark, "export")
         write_records(records.sortWithinPartitions("record_id"), path)
         return path

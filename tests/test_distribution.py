@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilelens import workspace
-from profilelens.operators.distribution import join_counts, lookup_side, running, spread
+from profilelens.operators.distribution import join_counts, lookup_side, once_each, running, spread
 from profilelens.sources.tables import small_table
 from tests.support import assert_rows, plan_of
 
@@ -39,6 +39,13 @@ def test_only_scans_with_few_splits_are_spread(spark):
     assert spread(wide, "id") is wide
 
 
+def test_copies_are_dropped_before_the_first_shuffle(spark, capsys):
+    rows = once_each(spark.range(99, numPartitions=1).selectExpr("id div 9 AS key"), "key")
+    shown = plan_of(rows, capsys)
+    assert shown.index(") HashAggregate") < shown.index(") Exchange")
+    assert_rows(rows, zip(range(11)))
+
+
 @pytest.mark.parametrize(("n_rows", "join"), [(9, "BroadcastHashJoin"), (10**9, "SortMergeJoin")])
 def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, capsys, n_rows, join):
     joined = spark.range(9).join(lookup_side(spark.range(9), n_rows, 8), "id")
