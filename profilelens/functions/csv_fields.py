@@ -22,9 +22,8 @@ def ends_inside_quotes(line: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes; null if it is badly quoted."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(is_well_quoted(record), fields)
+    """A record's fields, still in their quotes, up to the first one that is badly quoted."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
 
 
 def unquote(field: Column) -> Column:

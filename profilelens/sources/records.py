@@ -27,11 +27,12 @@ def data_records(records: DataFrame) -> DataFrame:
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """The data records with their `fields` and `n_fields`; both are null for bad quoting."""
+    """The data records with their `fields` and `n_fields`, which is null for bad quoting."""
     # As a generator's output the split is not repeated inside each later filter.
     fields = F.explode(F.array(split_fields(F.col("raw_record"))))
     split = data_records(records).withColumn("fields", fields)
-    return split.withColumn("n_fields", F.array_size("fields"))
+    is_whole = F.concat_ws(",", "fields") == F.col("raw_record")
+    return split.withColumn("n_fields", F.when(is_whole, F.array_size("fields")))
 
 
 def field_value(name: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from profilelens.sources.parts import PartTable
+from profilelens.workspace import is_local
 
 # Copies may come arbitrarily late, so streams remember every id, which soon outgrows the heap.
 _STATE_ON_DISK = {
@@ -66,7 +67,7 @@ class Sink:
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_on_disk(spark):
+        with _state_settings(spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -75,11 +76,15 @@ class Sink:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for a stream to copy."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    wanted = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each shuffle partition opens a state store, and one machine has no use for 200 of them.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

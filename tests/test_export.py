@@ -53,6 +53,9 @@ def test_random_records_are_read_by_the_rules(spark, tmp_path):
     assert_rows(queries.csv_read_permissive(spark, tables), pick(plain.export(tables), *COLUMNS))
     well_formed = pick(plain.export(tables, drop_malformed=True), *MODEL_COLUMNS)
     assert_rows(queries.csv_read_drop_malformed(spark, tables), well_formed)
+    faults = [(row["record_id"], fault(row["fields"])) for row in plain.csv_records(tables)]
+    found = queries.csv_quarantine(spark, tables).select("record_id", "reason")
+    assert_rows(found, [(record, reason) for record, reason in faults if reason])
 
 
 @pytest.mark.parametrize("drop_malformed", [False, True])
