@@ -16,8 +16,7 @@ from profilelens.operators.features import Vectorizer
 from profilelens.operators.terms import TermRecipe
 from profilelens.plans.catalog import all_queries, keeps_state
 from profilelens.session import build_session
-from profilelens.sources.export import MODEL_COLUMNS, stream_export
-from profilelens.sources.records import read_records
+from profilelens.sources.export import MODEL_COLUMNS, read_body, read_header, stream_export
 from profilelens.sources.tables import SCHEMAS, read_stop_words, stream_reader
 from profilelens.streaming import feed, labelling
 from profilelens.streaming.sinks import Sink
@@ -45,7 +44,7 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Set aside the faulty records of a CSV export, each with its reason."""
-    return intake.quarantine(read_records(spark, args.csv), args.table)
+    return intake.quarantine(read_body(spark, args.csv), args.table, read_header(spark, args.csv))
 
 
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,7 +77,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream_intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the trusted rows of CSV files to a table as the files land."""
-    return labelling.collect_trusted(stream_export(spark, args.csv), Sink(args.folder, args.every))
+    posts = stream_export(spark, args.csv, read_header(spark, args.csv))
+    return labelling.collect_trusted(posts, Sink(args.folder, args.every))
 
 
 def _stream_score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

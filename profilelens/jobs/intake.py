@@ -14,6 +14,7 @@ from profilelens.operators.profiling import profile_columns
 from profilelens.operators.trust import funnel, trusted
 from profilelens.operators.validation import faulty_records
 from profilelens.sources.export import COLUMNS, read_export
+from profilelens.sources.records import FIELDS
 from profilelens.workspace import store
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,6 @@ def take_in(spark: SparkSession, csv_path: str) -> DataFrame:
     )
 
 
-def quarantine(records: DataFrame, table: str) -> DataFrame:
+def quarantine(records: DataFrame, table: str, header: Sequence[str] = FIELDS) -> DataFrame:
     """Write the faulty ones of some raw records, with text and reason, to a new table."""
-    return store(faulty_records(records), table)
+    return store(faulty_records(records, header), table)

@@ -1,5 +1,6 @@
 """Checks on the export's raw records: which are faulty, and what types the files really hold."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,7 +18,7 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 _SHORT_NUMBERS = {"int": r"-?\d{1,9}", "bigint": r"-?\d{1,18}", "float": r"\d{1,9}(?:\.\d*)?"}
 
 
-def faulty_records(records: DataFrame) -> DataFrame:
+def faulty_records(records: DataFrame, header: Sequence[str] = FIELDS) -> DataFrame:
     """The records that reading would drop or partly turn into nulls, each with its `reason`."""
     bad_numbers = [
         F.col(name).isNotNull() & parse_number(F.col(name), data_type).isNull()
@@ -31,17 +32,17 @@ def faulty_records(records: DataFrame) -> DataFrame:
         .when(reduce(or_, bad_numbers), "bad_number")
     )
     return (
-        with_fields(records.where(~_is_plainly_sound(F.col("raw_record"))))
-        .withColumns({name: field_value(name) for name in NUMBER_TYPES})
+        with_fields(records.where(~_is_plainly_sound(F.col("raw_record"), header)), header)
+        .withColumns({name: field_value(name, header) for name in NUMBER_TYPES})
         .select("record_id", "file_name", reason.alias("reason"), "n_fields", "raw_record")
         .where(F.col("reason").isNotNull())
     )
 
 
-def _is_plainly_sound(record: Column) -> Column:
+def _is_plainly_sound(record: Column, header: Sequence[str]) -> Column:
     """One pattern that clears most records, so that only the rest need to be taken apart."""
     numbers = {name: _SHORT_NUMBERS[data_type] for name, data_type in NUMBER_TYPES.items()}
-    fields = [f'(?:{numbers[f]}|"(?:{numbers[f]})?")?' if f in numbers else FIELD for f in FIELDS]
+    fields = [f'(?:{numbers[f]}|"(?:{numbers[f]})?")?' if f in numbers else FIELD for f in header]
     return record.rlike(rf"\A{','.join(fields)}\z")
 
 
@@ -77,6 +78,6 @@ def _fitting_types(value: Column) -> Column:
     return (
         F.when(value.rlike(rf"\A{INTEGER}\z"), integer)
         .when(~value.rlike(rf"\A(?:{DECIMAL}|(?i:true|false))\z"), bits())
-        .when(F.right(value, F.lit(1)).isin("e", "E"), bits("boolean"))
+        .when(value.rlike("(?i)true|false"), bits("boolean"))
         .when(value.isNotNull(), bits("double"))
     )

@@ -1,15 +1,20 @@
 """Reading the labelling platform's CSV export into typed columns.
 
-Every field is read as text and typed afterwards. A bad number thus becomes null without costing
-its record, and "malformed" means a wrong number of fields whichever columns a caller selects.
+Columns are found by their names in the header, which all files must share. Every field is read as
+text and typed afterwards. A bad number thus becomes null without costing its record, and
+"malformed" means a wrong number of fields whichever columns a caller selects.
 """
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from profilelens.functions.csv_fields import parse_number
+from profilelens.functions.quoting import sql_name
 from profilelens.sources.records import FIELDS, field_value, read_records, with_fields
 from profilelens.sources.tables import stream_reader
 
@@ -48,7 +53,20 @@ _RFC_4180 = {
     "maxColumns": 1_000_000,
 }
 _RAW = "_malformed_record"
-_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in (*FIELDS, _RAW)])
+
+
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in one of an export's files, or the standard ones if there is none."""
+    line = spark.read.text(path).first()
+    header = tuple(next(csv.reader(line))) if line else FIELDS
+    if missing := [name for name in COLUMNS.values() if name not in header]:
+        raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
+    return header
+
+
+def read_body(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+    """The raw records from `read_records` that follow each file's header."""
+    return read_records(spark, path, larger_than).where(F.col("record_id") > 1)
 
 
 def read_export(
@@ -65,16 +83,17 @@ def read_export(
     and their badly quoted records and repeated headers are skipped. Pass 0 to be that strict
     with all files.
     """
-    fields = _read_fields(spark.read.options(**_RFC_4180), path, drop_malformed)
+    header = read_header(spark, path)
+    fields = _read_fields(spark.read.options(**_RFC_4180), path, header, drop_malformed)
     is_large = F.col("_metadata.file_size") > split_above
     if spark.read.text(path).where(is_large).isEmpty():
         return _typed(fields)
 
     n_fields = F.col("n_fields")
     large = (
-        with_fields(read_records(spark, path, split_above))
-        .where(n_fields == len(FIELDS) if drop_malformed else n_fields.isNotNull())
-        .select([field_value(name).alias(name) for name in FIELDS])
+        with_fields(read_body(spark, path, split_above), header)
+        .where(n_fields == len(header) if drop_malformed else n_fields.isNotNull())
+        .select([field_value(name, header).alias(name) for name in COLUMNS.values()])
     )
     return _typed(fields.where(~is_large)).unionByName(_typed(large))
 
@@ -85,28 +104,38 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     This tears apart every post that holds a line break. It serves to reconcile row counts with
     tools that read the export in this way; `is_malformed` marks the lines that they may drop.
     """
-    fields = _read_fields(spark.read.option("columnPruning", False), path, drop_malformed=False)
+    reader = spark.read.option("columnPruning", False)
+    fields = _read_fields(reader, path, read_header(spark, path), drop_malformed=False)
     return _typed(fields, F.isnotnull(_RAW).alias("is_malformed"))
 
 
-def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_export(
+    spark: SparkSession,
+    path: str,
+    header: Sequence[str] = FIELDS,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """The well-formed records of the CSV files that land in a folder, as `COLUMNS`."""
     reader = stream_reader(spark, files_per_batch).options(**_RFC_4180)
-    return _typed(_read_fields(reader, path, drop_malformed=True))
+    return _typed(_read_fields(reader, path, header, drop_malformed=True))
 
 
 def _read_fields(
-    reader: DataFrameReader | DataStreamReader, path: str, drop_malformed: bool
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    header: Sequence[str],
+    drop_malformed: bool,
 ) -> DataFrame:
     """The fields as text, without each file's header and without blank records."""
     fields = reader.csv(
         path,
-        schema=_TEXT_SCHEMA,
+        schema=StructType([StructField(name, StringType()) for name in (*header, _RAW)]),
         header=True,
+        enforceSchema=False,
         mode="DROPMALFORMED" if drop_malformed else "PERMISSIVE",
         columnNameOfCorruptRecord=_RAW,
     )
-    is_blank = (F.ltrim(FIELDS[0]) == "") & F.col(_RAW).rlike(r"\A[ \r\n]*\z")
+    is_blank = (F.ltrim(sql_name(header[0])) == "") & F.col(_RAW).rlike(r"\A[ \r\n]*\z")
     return fields.where(~is_blank.eqNullSafe(True))
 
 

@@ -3,6 +3,8 @@
 This is the form in which the export is archived, and the one that validation works on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from profilelens.functions.csv_fields import ends_inside_quotes, split_fields, u
 from profilelens.operators.distribution import running
 from profilelens.workspace import store
 
-# The export's columns, in the order in which every file holds them.
+# The columns of the standard export, which is the one that is archived, in their order.
 FIELDS = (
     "_unit_id", "_golden", "gender", "gender:confidence", "description", "fav_number",
     "gender_gold", "link_color", "name", "retweet_count", "sidebar_color", "text",
@@ -21,23 +23,23 @@ HEADER = ",".join(FIELDS)
 _ROW_NUMBER_BITS = 33
 
 
-def data_records(records: DataFrame) -> DataFrame:
+def data_records(records: DataFrame, header: Sequence[str] = FIELDS) -> DataFrame:
     """The records that are neither headers nor blank."""
-    return records.where((F.col("raw_record") != HEADER) & (F.ltrim("raw_record") != ""))
+    return records.where((F.col("raw_record") != ",".join(header)) & (F.ltrim("raw_record") != ""))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
+def with_fields(records: DataFrame, header: Sequence[str] = FIELDS) -> DataFrame:
     """The data records with their `fields` and `n_fields`, which is null for bad quoting."""
     # As a generator's output the split is not repeated inside each later filter.
     fields = F.explode(F.array(split_fields(F.col("raw_record"))))
-    split = data_records(records).withColumn("fields", fields)
+    split = data_records(records, header).withColumn("fields", fields)
     is_whole = F.concat_ws(",", "fields") == F.col("raw_record")
     return split.withColumn("n_fields", F.when(is_whole, F.array_size("fields")))
 
 
-def field_value(name: str) -> Column:
+def field_value(name: str, header: Sequence[str] = FIELDS) -> Column:
     """One field of the records from `with_fields`; null if it is empty or missing."""
-    return unquote(F.get("fields", FIELDS.index(name)))
+    return unquote(F.get("fields", header.index(name)))
 
 
 def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:

@@ -1,3 +1,4 @@
+import csv
 import logging
 import random
 import re
@@ -68,6 +69,26 @@ def test_delivered_files_read_the_same_whole_or_split(
     assert_rows(result, pick(plain.export(sample, drop_malformed), *COLUMNS))
 
 
+@pytest.mark.parametrize("split_above", [0, 10**9])
+def test_columns_are_found_by_name(spark, tmp_path, split_above):
+    header = ["extra.one", *reversed(plain.HEADER.split(",")), "extra two"]
+    values = ["x", "a\npost", "FFF", "4", "me", "000", "", "3", "bio", "1", "male", "", "7", "y"]
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([header, values, values[:12]])
+    result = read_export(spark, str(tmp_path), True, split_above)
+    assert_rows(result, [(7, "male", 1.0, "a\npost", 4, "000", "FFF", "bio", 3, "me")])
+
+
+def test_a_lacking_or_differing_header_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(plain.HEADER.replace("fav_number", "likes"))
+    with pytest.raises(ValueError, match="lacks fav_number"):
+        read_export(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text(plain.HEADER)
+    (tmp_path / "b.csv").write_text(",".join(reversed(plain.HEADER.split(","))))
+    with pytest.raises(Exception, match="header does not conform"):
+        read_export(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_are_found_across_blocks(spark, tmp_path, setting, line_end):
     # Made-up records; the one with a stray quote is corrupted on purpose.
