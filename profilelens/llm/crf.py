@@ -20,7 +20,7 @@ class Chains(NamedTuple):
     before: np.ndarray
     after: np.ndarray
 
-    def label_probabilities(self) -> np.ndarray:
+    def probabilities(self) -> np.ndarray:
         """The probability of each label at each position, given its whole chain."""
         joint = self.before * self.potentials
         joint *= self.after

@@ -24,12 +24,10 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 def _sorted_sample(text: np.ndarray, size: int) -> np.ndarray:
     """The suffixes that start off a multiple of three, sorted by their triples and by recursion."""
     # The first class runs on to a triple that holds the end, which parts it from the second.
-    classes = np.arange(1, size + 1, 3, dtype=np.int32), np.arange(2, size, 3, dtype=np.int32)
-    sample = np.concatenate(classes)
-    order, names = _named(_key(text[sample], text[sample + 1], text[sample + 2]))
-    if names[order[-1]] < len(sample) - 1:
-        order = suffix_array(names)
-    in_order = sample[order]
+    sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)], dtype=np.int32)
+    names = _names(_key(text[sample], text[sample + 1], text[sample + 2]))
+    are_distinct = names.max() == len(sample) - 1
+    in_order = sample[arrays.stable_order(names) if are_distinct else suffix_array(names)]
     return in_order[in_order < size]
 
 
@@ -59,15 +57,15 @@ def _key(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     for digits in others:
         base = int(digits.max()) + 1
         if (int(keys.max()) + 1) * base >= 1 << 63:
-            keys = _named(keys)[1].astype(np.int64)
+            keys = _names(keys).astype(np.int64)
         keys *= base
         keys += digits
     return keys
 
 
-def _named(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of some keys, and for each the number of distinct smaller ones."""
+def _names(keys: np.ndarray) -> np.ndarray:
+    """For each key, the number of distinct smaller ones."""
     order = np.argsort(keys)
     names = np.empty(len(keys), np.int32)
     names[order] = np.cumsum(arrays.heads(keys[order]), dtype=np.int32) - 1
-    return order, names
+    return names

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from profilelens.llm import arrays
 from profilelens.llm.batches import SLICE_BYTES, Texts, map_slices, struct_lists
-from profilelens.llm.crf import Chains, forward_backward
+from profilelens.llm.crf import forward_backward
 from profilelens.llm.documents import corpus, lot, take_documents
 from profilelens.llm.word_features import N_SLOTS, Lexicon, Spellings, WordFeatures
 from profilelens.operators.distribution import join_counts
@@ -35,6 +35,8 @@ _LABELS = """
 _TEXTS_PER_STEP, _RUNS_PER_TEXT, _MEAN_RUN_WORDS = 40, 3, 20
 _LEARNING_RATE = 0.1
 _TRANSITION_RATE = 0.5
+# The features of this many distinct words fit into the processor's cache.
+_CACHED_WORDS = 4_096
 
 
 @dataclass(frozen=True)
@@ -106,8 +108,8 @@ class LanguageTagger:
         self, features: WordFeatures, labels: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the labels' negative log-likelihood: expected less observed counts."""
-        chains = self._chains(features, np.arange(len(labels)), bounds)
-        errors = chains.label_probabilities()
+        chains = forward_backward(self._potentials(features), bounds, np.exp(self.transitions))
+        errors = chains.probabilities()
         errors[np.arange(len(labels)), labels] -= 1
         surplus, later = chains.expected_transitions(), np.flatnonzero(arrays.positions(bounds))
         np.subtract.at(surplus, (labels[later - 1], labels[later]), 1)
@@ -118,15 +120,15 @@ class LanguageTagger:
         size = len(languages)
         return cls(languages, lexicon, np.zeros((size, N_SLOTS), "f4"), np.zeros((size, size)))
 
-    def _chains(self, features: WordFeatures, words: np.ndarray, bounds: np.ndarray) -> Chains:
+    def _potentials(self, features: WordFeatures) -> np.ndarray:
         scores = np.stack([features.scores(weights) for weights in self.weights])
-        potentials = np.exp(scores - scores.max(axis=0)).T.take(words, axis=0)
-        return forward_backward(potentials, bounds, np.exp(self.transitions))
+        return np.ascontiguousarray(np.exp(scores - scores.max(axis=0)).T)
 
     def _tag_slice(self, kept: Sequence[str], batch: pa.RecordBatch) -> pa.RecordBatch:
         spellings, words, numbers, bounds = _lettered_words(batch["text"])
-        features = WordFeatures.of(spellings, self.lexicon)
-        chances = self._chains(features, words, bounds).label_probabilities()
+        features = (WordFeatures.of(part, self.lexicon) for part in spellings.parts(_CACHED_WORDS))
+        potentials = np.concatenate(list(map(self._potentials, features))).take(words, axis=0)
+        chances = forward_backward(potentials, bounds, np.exp(self.transitions)).probabilities()
 
         names, n_words = pa.array([*self.languages, UNDETERMINED]), np.diff(bounds)
         shares = arrays.row_sums(chances, bounds) / np.maximum(n_words, 1)[:, None]

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelens.llm.documents import read_documents
+from profilelens.llm.jaccard_join import JaccardJoin
 from profilelens.llm.language_id import LanguageTagger
+from profilelens.llm.masked_lm import MaskedLanguageModel
+from profilelens.llm.mixing import mix_documents
 from profilelens.llm.packing import pack_along_curve
+from profilelens.llm.quality import judge_quality
 from profilelens.llm.substring_dedup import remove_repeated_passages
 from profilelens.llm.suffix_dedup import remove_repeated_bytes
 from profilelens.llm.token_store import write_token_store
@@ -22,6 +26,27 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
     return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
 
 
+def quality_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's counts, and whether it is usual enough for its language and source."""
+    return judge_quality(read_documents(spark, tables))
+
+
+def pseudo_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's score under a masked language model trained on all of them."""
+    docs = read_documents(spark, tables)
+    return MaskedLanguageModel.fit(docs).score(docs)
+
+
+def jaccard_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near copies: 5-word shingles, a similarity of 0.75 or more."""
+    return JaccardJoin.of(read_documents(spark, tables)).components()
+
+
+def source_mixing(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's chance and lot in an evened-out sample of half of the words."""
+    return mix_documents(read_documents(spark, tables))
+
+
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses when repeated strings of 100 bytes are removed."""
     return remove_repeated_bytes(read_documents(spark, tables)).select(
@@ -40,6 +65,24 @@ def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+SUBSTRING_DEDUP_SQL = r"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    repeats AS (
+        SELECT doc_id, start
+        FROM (SELECT doc_id, words, unnest(range(1, len(words) - 18)) AS start FROM split)
+        QUALIFY row_number() OVER (PARTITION BY words[start:start + 19] ORDER BY doc_id, start) > 1),
+    removed AS (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats),
+    kept AS (
+        SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+           sha256(coalesce(text, '')) AS kept_sha256
+    FROM split LEFT JOIN kept USING (doc_id)"""
+
+
 def token_store_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Write all token ids to a store in the shared folder, and describe what is read back."""
     docs, path = read_documents(spark, tables), new_folder(spark, "tokens")

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilelens.operators.distribution import running
+from profilelens.operators.distribution import MAX_BROADCAST_BYTES, running
 from profilelens.workspace import new_folder
 
 MAX_HOT_KEYS = 100_000
 ROWS_PER_SALT = 1_000
 
+_ROW_OVERHEAD_WORDS = 8
 _CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows hold whole texts and arrays, so small row groups keep both writers and readers small.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
@@ -51,7 +52,7 @@ def salted_join(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join on an integer key, of which one value may hold any share of `rows`.
+    """An inner or left join on a short key, of which one value may hold any share of `rows`.
 
     The rows of a hot key are split by `spread_by` into groups of about `ROWS_PER_SALT`, and each
     group gets its own copy of what it looks up. Only the `MAX_HOT_KEYS` hottest keys are
@@ -76,6 +77,25 @@ def salted_join(
     return split.join(copied, [key, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    max_lookup_rows: int,
+    how: str = "inner",
+    spread_by: str = "doc_id",
+) -> DataFrame:
+    """Join a table of numbers by a broadcast if its size allows that, and else by `salted_join`."""
+    if max_lookup_rows * 8 * (len(lookup.columns) + _ROW_OVERHEAD_WORDS) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, [spread_by], how)
+
+
+def value_key(*columns: str) -> Column:
+    """A 64-bit key for a combination of values, in which null is a value like any other."""
+    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+
+
 def with_offsets(frame: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
     """Add the sum of `size` over all earlier rows, by a range sort on a unique `order`."""
     ranges = stage(frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))

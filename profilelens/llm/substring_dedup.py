@@ -35,8 +35,7 @@ from profilelens.llm.batches import (
 from profilelens.llm.documents import corpus
 from profilelens.llm.shuffles import n_parts, stage, total
 
-_TEXT_BYTES_PER_BUCKET = 6 << 20
-_WINDOWS_PER_BUCKET = 1 << 20
+_BYTES_PER_WORD = 6
 # The hash bits that tell windows apart within a slice. A false hit merely fails to extend.
 _SLICE_KEY_BITS = 40
 
@@ -48,11 +47,14 @@ _RESULT = """
     spans array<struct<start: bigint, length: bigint>>, text string"""
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, bucket_bytes: int = 6 << 20
+) -> DataFrame:
     """Remove each word that lies in `window` consecutive words which also start earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are
-    judged on the input, so they may overlap their own earlier occurrence.
+    judged on the input, so they may overlap their own earlier occurrence. A task holds the windows
+    of about `bucket_bytes` of text at a time, which never changes the result.
 
     Each document gets its `n_words`, `n_removed`, the removed `spans` in words, and as `text` the
     kept words joined by single spaces. A null or empty text has no words, and a text of any length
@@ -60,12 +62,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     rather than copies of each other, and no rows give no rows.
     """
     texts = corpus(docs)
-    n_buckets = n_parts(total(texts, F.octet_length("text")), _TEXT_BYTES_PER_BUCKET)
+    n_buckets = n_parts(total(texts, F.octet_length("text")), bucket_bytes)
     probes = map_slices(texts, partial(_probe, window, n_buckets), _PROBES)
     hits = _positions_where(probes, partial(_is_hit, window))
 
-    n_extensions = total(hits, F.size("positions")) * _block_length(window)
-    extend = partial(_extend, window, min(n_parts(n_extensions, _WINDOWS_PER_BUCKET), n_buckets))
+    hit_bytes = total(hits, F.size("positions")) * _block_length(window) * _BYTES_PER_WORD
+    extend = partial(_extend, window, min(n_parts(hit_bytes, bucket_bytes), n_buckets))
     extensions = map_slices(texts.join(hits, "doc_id"), extend, _EXTENSIONS)
     repeats = _positions_where(extensions, _is_repeat)
     return map_slices(texts.join(repeats, "doc_id", "left"), partial(_remove, window), _RESULT)

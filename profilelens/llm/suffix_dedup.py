@@ -69,10 +69,11 @@ def remove_repeated_bytes(
 
     rivals = _gathered(_with_rivals(distinct, max_anchor_segments), "segments")
     pieces = stage(map_slices(texts.join(rivals, "doc_id"), partial(_cut_out, length), _PIECES))
-    adjacent = _sort_in_shards(pieces.where(~F.col("is_crowded")), length, shard_bytes)
-    _, crowded = _aggregate_equal(_single_suffixes(pieces.where("is_crowded"), length))
+    found = _sort_in_shards(pieces.where("NOT is_crowded"), length, shard_bytes).unionByName(copies)
+    if not (crowded := pieces.where("is_crowded")).isEmpty():
+        found = found.unionByName(_aggregate_equal(_single_suffixes(crowded, length))[1])
 
-    repeats = stage(_gathered(adjacent.unionByName(copies).unionByName(crowded), "repeats"))
+    repeats = stage(_gathered(found, "repeats"))
     remove = partial(_remove, length, whole_characters)
     return map_slices(texts.join(repeats, "doc_id", "left"), remove, _RESULT)
 

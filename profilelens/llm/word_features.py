@@ -1,5 +1,6 @@
 """What a word's spelling says about its language: affixes, n-grams and lexicon entries, hashed."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,12 @@ class Spellings(NamedTuple):
         letters = self.letters[arrays.ranges(self.bounds[words], lengths)]
         return Spellings(letters, arrays.bounds_of(lengths))
 
+    def parts(self, n_words: int) -> Iterator["Spellings"]:
+        """The spellings in order, so many at a time. There is at least one part."""
+        for start in range(0, len(self.bounds), n_words):
+            bounds = self.bounds[start : start + n_words + 1]
+            yield Spellings(self.letters[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         placed = arrays.scramble((arrays.positions(self.bounds) << 32) | self.letters)
