@@ -8,7 +8,7 @@ from dataclasses import asdict, fields
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from profilelens.jobs import experiments, intake, scoring
+from profilelens.jobs import experiments, intake, previews, scoring
 from profilelens.models.classifier import Classifier
 from profilelens.models.training import FINAL_FOREST, SETTINGS, Learner
 from profilelens.operators.distribution import once_each
@@ -33,7 +33,7 @@ _HELP = {
     "--stop-words": "a Parquet table with a column 'word' (default: Spark's English list)",
     "--output": "write the result here as a new Parquet table instead of showing it",
     "--every": "keep running and look for new files this often, such as '5 minutes'",
-    "--state": "the folder in which a resumable query keeps its progress",
+    "--state": "the folder in which a query keeps its progress or its models",
 }
 
 
@@ -47,6 +47,14 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return intake.quarantine(read_body(spark, args.csv), args.table, read_header(spark, args.csv))
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Print a few trusted rows of a CSV export after each step on their way to features."""
+    posts = intake.Intake.read(spark, args.csv).numbered()
+    shown = previews.preview_stages(posts, _stop_words(spark, args))
+    previews.print_previews(shown)
+    return shown.select("n_trusted").distinct()
+
+
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score ten forests and six trees on the merged text of a CSV export."""
     return experiments.sweep_merged_text(spark, args.csv, _stop_words(spark, args))
@@ -77,8 +85,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream_intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the trusted rows of CSV files to a table as the files land."""
-    posts = stream_export(spark, args.csv, read_header(spark, args.csv))
-    return labelling.collect_trusted(posts, Sink(args.folder, args.every))
+    lines, sink = stream_export(spark, args.csv), Sink(args.folder, args.every)
+    return labelling.collect_trusted(lines, sink, read_header(spark, args.csv))
 
 
 def _stream_score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,6 +122,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
     command("intake", _intake, "csv", "--output")
     command("quarantine", _quarantine, "csv", "table")
+    command("preview", _preview, "csv", "--stop-words")
     command("sweep", _sweep, "csv", "--stop-words", "--output")
     command("evaluate", _evaluate, "csv", "--stop-words", "--output")
     train = command("train", _train, "csv", "classifier", "--stop-words")

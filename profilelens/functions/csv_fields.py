@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repetition is possessive, so records of any length match in one pass and without recursion.
-_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -18,7 +18,7 @@ def is_well_quoted(record: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line is the well-quoted start of a record whose last field is still open."""
-    return line.rlike(rf"\A(?:{FIELD},)*+{_OPEN_FIELD}\z")
+    return line.rlike(rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z')
 
 
 def split_fields(record: Column) -> Column:

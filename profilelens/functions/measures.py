@@ -1,12 +1,8 @@
 """Formulas shared by the feature, tree and evaluation operators."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilelens.functions.quoting import sql_sum
-
 
 def inverse_document_frequency(df: Column, n_docs: Column) -> Column:
     """``ln((n_docs + 1) / (df + 1))``, the smoothed form that Spark ML uses."""
@@ -26,22 +22,20 @@ def whole_percent(share: Column) -> Column:
     return F.round(F.round(share * 100, 12)).cast("int")
 
 
-def array_sum(numbers: Column) -> Column:
-    """The sum of an array, as a double."""
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def exact_product(count: Column | str, other: Column | str) -> Column:
+    """The product of two counts, in a type in which sums of it neither overflow nor round."""
+    one, two = (F.col(n) if isinstance(n, str) else n for n in (count, other))
+    return one.cast("decimal(18,0)") * two.cast("decimal(18,0)")
 
 
-def gini_gain(side: Sequence[str], n_side: str, shares: Sequence[str], n_total: str) -> Column:
+def gini_gain() -> Column:
     """How much Gini impurity falls when `n_side` rows are split off from `n_total` rows.
 
-    All arguments are SQL: per class, `side` counts the rows split off and `shares` gives its
-    share of all rows. The gain is stated as a sum of squares, since a difference of impurities
-    would lose small gains to rounding.
+    With s a label's rows on that side and t all of its rows, a row needs three sums over the
+    labels: `side_squares` of s * s, `products` of s * t and `total_squares` of t * t.
     """
-    gaps = [f"pow({count} / {n_side} - {share}, 2)" for count, share in zip(side, shares)]
-    return F.expr(sql_sum(gaps)) * ratio(F.expr(n_side), F.expr(f"{n_total} - {n_side}"))
-
-
-def position_of_max(numbers: Column) -> Column:
-    """Where in an array its greatest number first stands, from 0."""
-    return F.array_position(numbers, F.array_max(numbers)) - 1
+    side, whole = F.col("side_squares"), F.col("total_squares")
+    rest = whole - F.col("products") - F.col("products") + side
+    n_side, n_total = F.col("n_side"), F.col("n_total")
+    after = side.cast("double") / n_side + ratio(rest.cast("double"), n_total - n_side)
+    return (after - whole.cast("double") / n_total) / n_total

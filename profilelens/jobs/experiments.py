@@ -34,7 +34,7 @@ def sweep_merged_text(
     intake = Intake.read(spark, csv_path)
     posts = with_side(intake.numbered())
     examples = Examples.of(posts, Vectorizer.merged(stop_words), idf_from_training=True)
-    return sweep(examples, learners).select(
+    return sweep(examples, learners, test_only=True).select(
         "model", "n_trees", "max_depth", F.lit(intake.n_read).cast("bigint").alias("n_read"),
         "n_trusted", "n_train", "n_test",
         "accuracy", "weighted_precision", "weighted_recall", "test_error", "accuracy_pct",
@@ -70,8 +70,10 @@ def train_on_fields(
 
 def predict_both_sides(examples: Examples, **learners: Learner) -> DataFrame:
     """Train on the training side, and add each learner's answers as a column of its name."""
-    training = examples.training_set()
     rows = examples.rows
+    if not examples.featurizer.n_docs and rows.isEmpty():
+        return rows.drop("features").withColumns(dict.fromkeys(learners, F.col("gender")))
+    training = examples.training_set()
     for name, model in zip(learners, run_trials(examples, training.fit, learners.values())):
         rows = model.predict(rows).withColumnRenamed("predicted_gender", name).drop("probability")
     return rows.drop("features")

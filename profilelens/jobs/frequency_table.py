@@ -1,63 +1,85 @@
-"""Document frequencies that grow day by day instead of being fitted again on the whole corpus."""
+"""Document frequencies that grow with the feed instead of being fitted again on all of it."""
 
+import uuid
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelens.functions.measures import inverse_document_frequency
 from profilelens.operators.distribution import once_each
 from profilelens.operators.vocabulary import presences, split_total, terms_of
 from profilelens.sources.parts import PartTable
+from profilelens.sources.tables import SCHEMAS, small_table
 
-# A row counts either the documents that hold a `term`, or all documents of a `day`. The starting
-# documents have no day. Being in the same part, a day and its terms are stored together or not
-# at all.
-_SCHEMA = "term string, day date, df bigint"
+# A row either notes a merged `file`, notes a merged `post_id` with its `day`, or counts the
+# documents that hold a `term`, where the null term counts them all. Being in the same part, the
+# three kinds are stored together or not at all.
+_KEYS = ("file", "day", "post_id", "term")
+_SCHEMA = "file string, day date, post_id bigint, term string, df bigint"
 
 
 class FrequencyTable:
     """A stored table of how many documents hold each term of the `text` field."""
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: Sequence[str]):
+        self._spark = spark
         self._table = PartTable(spark, folder, _SCHEMA, fold=_added_up)
         self._stop_words = stop_words
 
     def start(self, posts: DataFrame) -> None:
         """Count the starting documents, unless that has been done."""
-        self._table.add("start", self._count(posts, F.lit(None)))
+        self._add("start", self._count(posts))
 
-    def merge_days(self, feed: DataFrame) -> list[date]:
-        """Add the posts of all days of `received_at` that are not in yet, and return these days.
+    def merge(self, feed_path: str) -> list[str]:
+        """Add the posts in those of a feed's Parquet files that are new, and return these files.
 
-        `feed` need only hold the new days, but each of them whole. Copies of a post share their
-        day, so no earlier post is needed to spot them. A backlog of many days takes one pass.
+        Files that were merged before are not opened again. A day may arrive in any number of parts:
+        the ids of its posts are kept, so a copy counts once whichever part it comes in.
         """
-        day = F.col("received_at").cast("date")
-        merged = self._table.read().where(F.isnull("term")).select("day")
-        new_days = feed.select(day.alias("day")).distinct().join(merged, "day", "left_anti")
-        days = sorted(row.day for row in new_days.collect())
-        if days:
-            posts = once_each(feed.where(day.isin(days) & F.isnotnull("text")), "post_id")
-            self._table.add(f"days-{days[0]}-to-{days[-1]}", self._count(posts, day))
-        return days
+        stored = self._table.read()
+        files = self._spark.read.format("binaryFile").load(feed_path).selectExpr(
+            "path", "concat_ws(' ', path, length, unix_micros(modificationTime)) AS file"
+        )
+        new = files.join(stored.where(F.isnotnull("file")), "file", "left_anti").collect()
+        if not new:
+            return []
+        paths = sorted(row.path for row in new)
+        arrived = (
+            self._spark.read.schema(SCHEMAS["post_feed"])
+            .parquet(*paths)
+            .select("post_id", "text", F.col("received_at").cast("date").alias("day"))
+        )
+        # Copies of a post share their day, so only the ids of these days are needed.
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        merged = stored.where(F.col("day").isin(days)).select("post_id")
+        posts = once_each(arrived.where(F.isnotnull("text")), "post_id")
+        posts = posts.join(merged, "post_id", "left_anti")
+        noted = small_table(self._spark, [(row.file,) for row in new], "file string")
+        self._add(uuid.uuid4().hex, self._count(posts), posts.select("day", "post_id"), noted)
+        return paths
 
     def read(self) -> DataFrame:
         """Each `term` with its `df`, the number `n_docs` of all documents, and its `idf`."""
-        terms, n_docs = split_total(self._table.read(), "term", F.sum("df"))
+        counts = self._table.read().where(F.isnull("file") & F.isnull("post_id"))
+        terms, n_docs = split_total(counts, "term", F.sum("df"))
         idf = inverse_document_frequency(F.col("df"), F.col("n_docs"))
         return terms.select("term", "df", n_docs.alias("n_docs")).withColumn("idf", idf)
 
-    def _count(self, posts: DataFrame, day: Column) -> DataFrame:
-        terms = terms_of("text", self._stop_words)
+    def _count(self, posts: DataFrame) -> DataFrame:
         return (
-            posts.select(day.cast("date").alias("day"), terms.alias("terms"))
-            .select("day", presences(F.col("terms")).alias("term"))
-            .groupBy("term", F.when(F.isnull("term"), F.col("day")).alias("day"))
+            posts.select(terms_of("text", self._stop_words).alias("terms"))
+            .select(presences(F.col("terms")).alias("term"))
+            .groupBy("term")
             .agg(F.count("*").alias("df"))
         )
 
+    def _add(self, name: str, *kinds: DataFrame) -> None:
+        rows = small_table(self._spark, [], _SCHEMA)
+        for kind in kinds:
+            rows = rows.unionByName(kind, allowMissingColumns=True)
+        self._table.add(name, rows)
+
 
 def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("term", "day").agg(F.sum("df").alias("df"))
+    return rows.groupBy(*_KEYS).agg(F.sum("df").alias("df"))

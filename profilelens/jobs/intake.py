@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelens.jobs.reporting import report
-from profilelens.operators.distribution import spread
+from profilelens.operators.distribution import running
 from profilelens.operators.labels import encode_labels, index_labels
 from profilelens.operators.profiling import profile_columns
 from profilelens.operators.trust import funnel, trusted
@@ -46,9 +46,14 @@ class Intake:
         """The trusted posts, each with a new `unit_id` of its own, ready for the text steps.
 
         The export's own ids may be missing or repeated, which would tie many records to one side
-        of a split and to one task.
+        of a split. The new id hashes a record's content and its number among its copies, so it does
+        not depend on how the records were divided into files or tasks.
         """
-        return spread(self.posts.withColumn("unit_id", F.monotonically_increasing_id()), "unit_id")
+        content = F.xxhash64(F.to_json(F.struct(*self.posts.columns)))
+        keyed = self.posts.withColumns({"content": content, "part": F.col("_metadata.file_name")})
+        counted = running(keyed, F.sum, {"copy": F.lit(1)}, ["content"], "part", ["content"])
+        unit_id = F.xxhash64("content", "copy")
+        return counted.withColumn("unit_id", unit_id).select(*self.posts.columns)
 
 
 def take_in(spark: SparkSession, csv_path: str) -> DataFrame:

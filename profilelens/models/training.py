@@ -10,13 +10,15 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.functions.vectors import greatest_entry
+from profilelens.limits import MAX_TRAINING_ROWS
 from profilelens.operators.features import Featurizer, Vectorizer, keep_slots
 from profilelens.operators.labels import by_frequency, class_counts, class_name, class_number
-from profilelens.operators.splits import TRAIN, hold_out_fold, training_side
+from profilelens.operators.splits import TRAIN, draw_rows, hold_out_fold, training_side
 from profilelens.workspace import materialize
 
 SparkModel = DecisionTreeClassificationModel | RandomForestClassificationModel
@@ -29,6 +31,8 @@ _BYTES_PER_SLOT = 4
 _MAX_BYTES_PER_CORE = 512 << 20
 # Merging one more task's histograms costs about as much as scanning this many rows.
 _ROWS_PER_MERGE = 1_000
+# Each running fit also holds its growing trees and their histograms.
+_MAX_FITS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,8 @@ class Learner:
         """Either "tree" or "forest"."""
         return "tree" if self.n_trees == 1 else "forest"
 
-    def estimator(self, n_drawn: int) -> DecisionTreeClassifier | RandomForestClassifier:
-        """The Spark ML estimator. A forest draws `n_drawn` slots to choose each split from."""
+    def estimator(self) -> DecisionTreeClassifier | RandomForestClassifier:
+        """The Spark ML estimator. A forest draws the root of all slots to choose a split from."""
         settings = {
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
@@ -57,9 +61,7 @@ class Learner:
         if self.kind == "tree":
             return DecisionTreeClassifier(**settings)
         # Rows remember their nodes, so that the growing forest is not sent out on every pass.
-        return RandomForestClassifier(
-            numTrees=self.n_trees, featureSubsetStrategy=str(n_drawn), cacheNodeIds=True, **settings
-        )
+        return RandomForestClassifier(numTrees=self.n_trees, cacheNodeIds=True, **settings)
 
 
 SETTINGS = tuple(field.name for field in fields(Learner))
@@ -91,29 +93,41 @@ class Model:
             greatest_entry(F.col("probability")).alias("probability"),
         )
 
-    def find_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add `leaves`: the number of the leaf that a row reaches, or a vector of one per tree."""
-        inputs = keep_slots(rows, self.slots, _INPUTS)
-        return self.trees.transform(inputs, {self.trees.leafCol: "leaves"}).select(
-            *rows.columns, "leaves"
+    def class_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows with `features` for each class, as `candidate` with its `probability`."""
+        chances = F.slice(vector_to_array(F.col("probability")), 1, len(self.classes))
+        return (
+            self.trees.transform(keep_slots(rows, self.slots, _INPUTS))
+            .select(*rows.columns, F.posexplode(chances).alias("candidate", "probability"))
+            .withColumn("candidate", class_name(F.col("candidate"), self.classes))
         )
 
+    def find_leaf(self, rows: DataFrame) -> DataFrame:
+        """Add the number of the `leaf` that each row reaches in a single tree."""
+        inputs = keep_slots(rows, self.slots, _INPUTS)
+        reached = self.trees.transform(inputs, {self.trees.leafCol: "leaf"})
+        return reached.select(*rows.columns, F.col("leaf").cast("int"))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples laid out for Spark ML: their `classes` numbered, and `slots` of `n_offered` kept."""
+    """Examples laid out for Spark ML, which stand for `n_rows` training rows.
+
+    Their `classes` are numbered. Of the slots that are `offered`, some post fills the `used` ones.
+    """
 
     rows: DataFrame
+    n_rows: int
     classes: Sequence[str]
-    slots: Sequence[int]
-    n_offered: int
+    offered: Sequence[int]
+    used: Sequence[int]
 
     def fit(self, learner: Learner) -> Model:
         """Learn a tree or a forest."""
-        # A forest draws the square root of all slots. Each slot that is kept keeps that chance.
-        n_drawn = math.ceil(len(self.slots) / math.sqrt(self.n_offered))
-        estimator = learner.estimator(n_drawn).setFeaturesCol(_INPUTS)
-        return Model(estimator.fit(self.rows), self.classes, self.slots)
+        # Unused slots only cost a single tree time, but they take part in a forest's draws.
+        slots = self.used if learner.kind == "tree" else self.offered
+        estimator = learner.estimator().setFeaturesCol(_INPUTS)
+        return Model(estimator.fit(keep_slots(self.rows, slots, _INPUTS)), self.classes, slots)
 
 
 @dataclass(frozen=True)
@@ -148,16 +162,20 @@ class Examples:
         """How many fits can each hold their own copy of the examples in the cluster's memory."""
         room = self.rows.sparkSession.sparkContext.defaultParallelism * _MAX_BYTES_PER_CORE
         n_bytes = self.featurizer.n_docs * self.featurizer.vectorizer.size * _BYTES_PER_SLOT
-        return max(room // max(n_bytes, 1), 1)
+        return min(max(room // max(n_bytes, 1), 1), _MAX_FITS_AT_ONCE)
 
     def holding_out(self, fold: int, n_folds: int) -> "Examples":
         """The same examples with one of the folds 1 to `n_folds` as their test side."""
         return replace(self, rows=hold_out_fold(self.rows, fold, n_folds))
 
-    def training_set(self, only_fields: Sequence[str] = ()) -> TrainingSet:
+    def training_set(
+        self, only_fields: Sequence[str] = (), max_training_rows: int | None = None
+    ) -> TrainingSet:
         """Lay out the training side, with all fields or only some, and number labels by frequency.
 
-        Slots that no post uses are left out, as they would cost Spark ML as much as any other.
+        Models learn from at most `max_training_rows` of its rows, by default `MAX_TRAINING_ROWS`,
+        drawn by a hash of their ids. Labels, frequencies, counts and predictions cover all rows.
+
         Spark ML draws its samples by position. Here a row's position depends only on the ids, so
         the same examples give the same model from any files, on any cluster and after any retry.
         """
@@ -167,18 +185,21 @@ class Examples:
             raise ValueError("there are no labelled rows to learn from")
         classes, layout = by_frequency(counts), self.featurizer.vectorizer.slots
         offered = sorted(slot for field in only_fields or layout for slot in layout[field])
-        slots = [slot for slot in offered if self.featurizer.df[slot]] or offered
+        used = [slot for slot in offered if self.featurizer.df[slot]] or offered
+        n_rows = sum(counts.values())
+        n_drawn = min(n_rows, max_training_rows or MAX_TRAINING_ROWS.of(rows.sparkSession))
+        if n_drawn < n_rows:
+            rows = draw_rows(rows, n_drawn)
 
         # Stating the number of classes saves a pass over the rows. Spark ML wants at least two.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         label = class_number(classes).cast("double").alias("label", metadata=nominal)
         laid_out = materialize(
-            keep_slots(rows, slots, _INPUTS)
-            .select("unit_id", label, _INPUTS)
-            .repartition(_partition_count(sum(counts.values()), len(slots)), "unit_id")
+            rows.select("unit_id", label, "features")
+            .repartition(_partition_count(n_drawn, len(offered)), "unit_id")
             .sortWithinPartitions("unit_id")
         )
-        return TrainingSet(laid_out, classes, slots, len(offered))
+        return TrainingSet(laid_out, n_rows, classes, offered, used)
 
 
 def _partition_count(n_rows: int, n_slots: int) -> int:

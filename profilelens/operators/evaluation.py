@@ -5,7 +5,7 @@ Cells are rows of some key columns, `actual`, `predicted` and the count `n_pairs
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilelens.functions.measures import ratio, whole_percent
@@ -102,6 +102,41 @@ def overall_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def threshold_curves(scores: DataFrame, decimals: int = 6) -> DataFrame:
+    """Per label and cut-off, the rows that score at least that, and the label's area under ROC.
+
+    `scores` has each row's `gender` once per `candidate` label, with that label's `probability`.
+    Probabilities are rounded and counted first, which bounds what a window covers. A label that
+    all rows or none have gets no curve.
+    """
+    is_positive = F.col("gender") == F.col("candidate")
+    counts = scores.groupBy("candidate", F.round("probability", decimals).alias("threshold")).agg(
+        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+    )
+    label = Window.partitionBy("candidate")
+    from_top = label.orderBy(F.desc("threshold"))
+    sums = {
+        "true_positives": F.sum("positives").over(from_top),
+        "false_positives": F.sum("negatives").over(from_top),
+        "n_positive": F.sum("positives").over(label),
+        "n_negative": F.sum("negatives").over(label),
+    }
+    pairs_won = F.sum(F.expr("positives * (n_negative - false_positives + negatives / 2)"))
+    return (
+        counts.withColumns(sums)
+        .where("n_positive > 0 AND n_negative > 0")
+        .withColumn("auc", pairs_won.over(label) / F.col("n_positive") / F.col("n_negative"))
+        .selectExpr(
+            "candidate AS gender",
+            "threshold",
+            *sums,
+            "true_positives / (true_positives + false_positives) AS class_precision",
+            "true_positives / n_positive AS class_recall",
+            "auc",
+        )
+    )
+
+
 def majority_vote(predictions: DataFrame, key: str) -> DataFrame:
     """Per key, `n_posts`, their commonest `predicted_gender` and its `n_votes`.
 

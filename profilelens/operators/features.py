@@ -117,7 +117,8 @@ class Featurizer:
         scale = ElementwiseProduct(
             scalingVec=Vectors.dense(self.weights), inputCol="tf", outputCol="features"
         )
-        return scale.transform(counted).drop("tf")
+        weighed = scale.transform(counted).drop("tf")
+        return weighed.select(*weighed.columns[:-1], sized_vector("features", self.vectorizer.size))
 
     def transform(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and `features` of posts whose texts are not null, also in a stream."""
@@ -136,7 +137,9 @@ def with_bucket(terms: DataFrame, term: str, output: str, n_buckets: int) -> Dat
 
 
 def keep_slots(rows: DataFrame, slots: Sequence[int], output: str) -> DataFrame:
-    """Add a vector that holds only some slots of `features`."""
+    """Add a vector that holds only some slots of `features`, given in ascending order."""
+    if rows.schema["features"].metadata.get("ml_attr") == {"num_attrs": len(slots)}:
+        return rows.withColumn(output, F.col("features"))
     slicer = VectorSlicer(inputCol="features", outputCol=output, indices=list(slots))
     return slicer.transform(rows).select(*rows.columns, sized_vector(output, len(slots)))
 

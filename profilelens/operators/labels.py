@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.functions.quoting import string_array
+from profilelens.limits import MAX_CLASSES
 from profilelens.operators.distribution import number_rows
 from profilelens.sources.tables import small_table
 from profilelens.workspace import materialize, store
 
-# The most classes that a model may have: every tree node keeps a count for each of them.
-MAX_CLASSES = 1_000
+_MAX_LOCAL_LABELS = 1_000
 
 
-def _label_counts(posts: DataFrame, weight: str | None = None) -> DataFrame:
-    n_rows = F.sum(weight) if weight else F.count("*")
-    return posts.where(F.isnotnull("gender")).groupBy("gender").agg(n_rows.alias("n_rows"))
+def _label_counts(posts: DataFrame) -> DataFrame:
+    return posts.where(F.isnotnull("gender")).groupBy("gender").agg(F.count("*").alias("n_rows"))
 
 
 def by_frequency(counts: Mapping[str, int]) -> tuple[str, ...]:
@@ -24,15 +23,13 @@ def by_frequency(counts: Mapping[str, int]) -> tuple[str, ...]:
     return tuple(sorted(counts, key=lambda label: (-counts[label], label)))
 
 
-def class_counts(posts: DataFrame, weight: str | None = None) -> dict[str, int]:
-    """The posts of each label that a model is to tell apart, in code point order of the labels.
-
-    If rows stand for several posts, `weight` names the column that says how many.
-    """
-    counts = dict(_label_counts(posts, weight).limit(MAX_CLASSES + 1).collect())
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"over {MAX_CLASSES} different labels; clean them up before training")
-    return dict(sorted(counts.items()))
+def class_counts(posts: DataFrame) -> dict[str, int]:
+    """The posts of each label that a model is to tell apart; there may be `MAX_CLASSES` labels."""
+    most = MAX_CLASSES.of(posts.sparkSession)
+    counts = dict(_label_counts(posts).limit(most + 1).collect())
+    if len(counts) > most:
+        raise ValueError(f"over {most} different labels; tidy them or raise {MAX_CLASSES.setting}")
+    return counts
 
 
 def class_number(classes: Sequence[str]) -> Column:
@@ -51,8 +48,8 @@ def index_labels(posts: DataFrame) -> DataFrame:
     The usual handful of labels comes back as a local table, which Spark broadcasts in joins.
     A dirty column with any number of values is numbered across the cluster instead.
     """
-    counts = dict(_label_counts(posts).limit(MAX_CLASSES + 1).collect())
-    if len(counts) > MAX_CLASSES:
+    counts = dict(_label_counts(posts).limit(_MAX_LOCAL_LABELS + 1).collect())
+    if len(counts) > _MAX_LOCAL_LABELS:
         return _index_many_labels(materialize(_label_counts(posts)))
     total = sum(counts.values())
     rows = [

@@ -1,8 +1,7 @@
 """Which words and counts separate the labels, by exact Gini gain and without hashing or bins.
 
-A candidate split is one row that counts the posts on one side of it: `n_side` in all, and
-`side_0`, `side_1` and so on by class. Candidates come from plain aggregation, and only the
-winners are ever collected.
+Posts are counted per candidate split and label, so there may be any number of labels. Candidates
+come from plain aggregation, and only the winners are ever collected.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profilelens.functions.measures import gini_gain, position_of_max
+from profilelens.functions.measures import exact_product, gini_gain
 from profilelens.functions.quoting import sql_string
-from profilelens.operators.distribution import running
-from profilelens.operators.labels import class_counts, class_name, class_number
+from profilelens.operators.distribution import join_counts, lookup_side, running
 from profilelens.operators.vocabulary import only_words, pieces_of, presences, words_of
 from profilelens.sources.tables import small_table
 from profilelens.workspace import materialize
@@ -29,22 +27,11 @@ _BLOCK_BITS = 16
 
 def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> DataFrame:
     """The words whose presence gains most, each with the commonest label among its posts."""
-    counts = materialize(
-        posts.select("gender", presences(pieces_of("text")).alias("word"))
-        .transform(only_words, stop_words)
-        .groupBy("word", "gender")
-        .count()
-    )
-    totals = class_counts(counts.where(F.isnull("word")), "count")
-    classes = list(totals)
-    commonest = position_of_max(F.array(*_per_class("side", classes)).cast("array<bigint>"))
+    present = posts.select("gender", presences(pieces_of("text")).alias("word"))
+    counts = _count_words(only_words(present, stop_words).withColumn("node_id", F.lit(1)))
     order = [F.round("gain", TIE_DECIMALS).desc(), F.col("word")]
     return (
-        counts.where(F.isnotnull("word"))
-        .withColumn("label", class_number(classes))
-        .groupBy("word")
-        .agg(*_side_counts(classes, "count"))
-        .withColumn("gain", _gain_within(totals))
+        _word_candidates(counts, n_nodes=1)
         .where(F.col("gain") > NEGLIGIBLE_GAIN)
         .orderBy(*order)
         .limit(n_words)
@@ -53,7 +40,7 @@ def rank_words(posts: DataFrame, stop_words: Sequence[str], n_words: int) -> Dat
             "word",
             F.col("n_side").alias("df"),
             "gain",
-            class_name(commonest, classes).alias("top_gender"),
+            "top_gender",
         )
     )
 
@@ -64,22 +51,31 @@ def best_thresholds(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
         posts.fillna(0, list(columns))
         .unpivot("gender", list(columns), "column_name", "threshold")
         .groupBy("column_name", "threshold", "gender")
-        .count()
-    )
-    totals = class_counts(counts.where(F.col("column_name") == columns[0]), "count")
-    classes = list(totals)
-    histogram = (
-        counts.withColumn("label", class_number(classes))
-        .groupBy("column_name", "threshold")
-        .agg(*_side_counts(classes, "count"))
+        .agg(F.count("*").alias("n"))
         .withColumn("block", F.shiftright("threshold", _BLOCK_BITS))
     )
-    sums = {name: F.col(name) for name in ("n_side", *_per_class("side", classes))}
-    cuts = running(histogram, F.sum, sums, ["column_name"], "block", ["threshold"])
-    candidates = cuts.withColumn("gain", _gain_within(totals))
-    n_high = sum(totals.values()) - F.col("n_side")
-    return _winners(candidates, "column_name", "threshold", NEGLIGIBLE_GAIN).select(
-        "column_name", "threshold", F.col("n_side").alias("n_low"), n_high.alias("n_high"), "gain"
+    every_post = counts.where(F.col("column_name") == columns[0])
+    labels = materialize(every_post.groupBy("gender").agg(F.sum("n").alias("total")))
+    n_total, total_squares = labels.agg(*_totals("total")).first()
+
+    # Each value adds to the sums of all cuts from there on. Its share of a label's square depends
+    # on how many of that label's posts lie below it.
+    order = {"block": "block", "order": ["threshold"]}
+    weighed = join_counts(counts, labels, "gender", "total")
+    steps = materialize(
+        running(weighed, F.sum, {"so_far": F.col("n")}, ["column_name", "gender"], **order)
+        .groupBy("column_name", "block", "threshold")
+        .agg(*_side_sums(2 * F.col("so_far") - F.col("n")))
+    )
+    sums = {name: F.col(name) for name in ("n_side", "side_squares", "products")}
+    candidates = (
+        running(steps, F.sum, sums, ["column_name"], **order)
+        .withColumn("n_total", F.lit(n_total).cast("bigint"))
+        .withColumn("total_squares", F.lit(total_squares).cast("decimal(38,0)"))
+        .withColumn("gain", gini_gain())
+    )
+    return _winners(candidates, "column_name", "threshold", NEGLIGIBLE_GAIN).selectExpr(
+        "column_name", "threshold", "n_side AS n_low", "n_total - n_side AS n_high", "gain"
     )
 
 
@@ -91,24 +87,24 @@ def grow_word_tree(posts: DataFrame, stop_words: Sequence[str], max_depth: int)
     """
     words = F.array_distinct(words_of("text", stop_words)).alias("words")
     word_sets = materialize(posts.select("gender", words))
-    totals = class_counts(word_sets)
-    classes = list(totals)
-    nodes = {1: list(totals.values())} if totals else {}
-    splits: dict[int, str] = {}
-    for depth in range(max_depth):
-        mixed = {n: rows for n, rows in nodes.items() if n >> depth == 1 and max(rows) < sum(rows)}
-        if not mixed:
+    nodes, splits = [], {}
+    for depth in range(max_depth + 1):
+        asked = F.col("words") if depth < max_depth else F.slice("words", 1, 0)
+        counts = _count_words(
+            word_sets.withColumn("node_id", F.expr(_node_reached(splits)).cast("bigint"))
+            .where(F.col("node_id") >= 1 << depth)
+            .select("node_id", "gender", presences(asked).alias("word"))
+        )
+        level = counts.where(F.isnull("word")).groupBy("node_id").agg(F.sum("n"), _top_gender())
+        nodes += [(node, depth, *described) for node, *described in level.collect()]
+        if depth == max_depth:
             break
-        placed = word_sets.withColumn("node_id", F.expr(_node_reached(splits)).cast("bigint"))
-        for node, word, *holding in _best_words(placed, mixed, classes).collect():
-            splits[node] = word
-            nodes[2 * node] = [whole - part for whole, part in zip(nodes[node], holding)]
-            nodes[2 * node + 1] = holding
-
-    listing = [
-        (node, node.bit_length() - 1, sum(rows), classes[rows.index(max(rows))], splits.get(node))
-        for node, rows in sorted(nodes.items())
-    ]
+        best = _winners(_word_candidates(counts, len(nodes)), "node_id", "word", TIE)
+        if not (chosen := best.select("node_id", "word").collect()):
+            break
+        splits.update(chosen)
+
+    listing = [(*node, splits.get(node[0])) for node in sorted(nodes)]
     schema = "node_id bigint, depth int, n_rows bigint, top_gender string, split_word string"
     return small_table(posts.sparkSession, listing, schema)
 
@@ -120,42 +116,42 @@ def _node_reached(splits: Mapping[int, str], node: int = 1) -> str:
     return f"if(array_contains(words, {sql_string(splits[node])}), {holding}, {lacking})"
 
 
-def _best_words(
-    placed: DataFrame, nodes: Mapping[int, Sequence[int]], classes: Sequence[str]
-) -> DataFrame:
-    """The best word, and its posts by class, for each node of one level that a word can improve."""
-    sides, shares = _per_class("side", classes), _per_class("share", classes)
-    level = small_table(
-        placed.sparkSession,
-        [(node, sum(rows), *(n / sum(rows) for n in rows)) for node, rows in nodes.items()],
-        ", ".join(["node_id bigint, n_total bigint", *(f"{name} double" for name in shares)]),
-    )
-    candidates = (
-        placed.withColumn("label", class_number(classes))
-        .select("node_id", "label", F.explode("words").alias("word"))
+def _count_words(present: DataFrame) -> DataFrame:
+    """The `n` posts per `node_id`, `word` and `gender`. The null word is in every post."""
+    return materialize(present.groupBy("node_id", "word", "gender").agg(F.count("*").alias("n")))
+
+
+def _word_candidates(counts: DataFrame, n_nodes: int) -> DataFrame:
+    """Per node and word, the `n_side` posts that hold it, their `top_gender`, and its `gain`."""
+    counts = counts.withColumn("label", F.concat_ws(" ", "node_id", "gender"))
+    every_post = counts.where(F.isnull("word"))
+    labels = every_post.select("label", F.col("n").alias("total"))
+    nodes = lookup_side(every_post.groupBy("node_id").agg(*_totals("n")), n_nodes, bytes_per_row=32)
+    return (
+        join_counts(counts.where(F.isnotnull("word")), labels, "label", "total")
         .groupBy("node_id", "word")
-        .agg(*_side_counts(classes))
-        .join(F.broadcast(level), "node_id")
-        .withColumn("gain", gini_gain(sides, "n_side", shares, "n_total"))
+        .agg(*_side_sums(F.col("n")), _top_gender())
+        .join(nodes, "node_id")
+        .withColumn("gain", gini_gain())
     )
-    return _winners(candidates, "node_id", "word", TIE).select("node_id", "word", *sides)
 
 
-def _per_class(prefix: str, classes: Sequence[str]) -> list[str]:
-    return [f"{prefix}_{number}" for number in range(len(classes))]
+def _totals(count: str) -> list[Column]:
+    squares = exact_product(count, count)
+    return [F.sum(count).alias("n_total"), F.sum(squares).alias("total_squares")]
 
 
-def _side_counts(classes: Sequence[str], weight: str = "1") -> list[Column]:
-    """The aggregates that make a candidate of rows that each stand for `weight` posts."""
-    sides = enumerate(_per_class("side", classes))
-    by_class = [f"sum(if(label = {number}, {weight}, 0)) AS {name}" for number, name in sides]
-    return [F.expr(total) for total in (f"sum({weight}) AS n_side", *by_class)]
+def _side_sums(square_per_post: Column) -> list[Column]:
+    """What `gini_gain` needs of rows that each count `n` of their label's `total` posts."""
+    return [
+        F.sum("n").alias("n_side"),
+        F.sum(exact_product("n", square_per_post)).alias("side_squares"),
+        F.sum(exact_product("n", "total")).alias("products"),
+    ]
 
 
-def _gain_within(totals: Mapping[str, int]) -> Column:
-    n_total = sum(totals.values())
-    shares = [f"{n} / {n_total}" for n in totals.values()]
-    return gini_gain(_per_class("side", list(totals)), "n_side", shares, str(n_total))
+def _top_gender() -> Column:
+    return F.min_by("gender", F.struct(-F.col("n"), "gender")).alias("top_gender")
 
 
 def _winners(candidates: DataFrame, key: str, choice: str, above: float) -> DataFrame:

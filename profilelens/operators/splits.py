@@ -49,6 +49,18 @@ def training_side(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("side") == TRAIN)
 
 
+def held_out_side(rows: DataFrame) -> DataFrame:
+    """The rows whose `side` is "test"."""
+    return rows.where(F.col("side") == TEST)
+
+
+def draw_rows(rows: DataFrame, n_rows: int, seed: int = SPLIT_SEED + 1) -> DataFrame:
+    """The `n_rows` rows whose `unit_id` has the least hash. Only hashes are shuffled for that."""
+    ticket = F.xxhash64(F.lit(seed), "unit_id")
+    drawn = rows.select(ticket.alias("ticket")).orderBy("ticket").limit(n_rows)
+    return rows.where(ticket <= drawn.agg(F.max("ticket")).first()[0])
+
+
 def count_leaks(rows: DataFrame, column: str) -> int:
     """How many test rows share their value of a column with a training row."""
     is_test = F.col("side") == TEST

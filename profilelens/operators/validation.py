@@ -27,8 +27,8 @@ def faulty_records(records: DataFrame, header: Sequence[str] = FIELDS) -> DataFr
     n_fields = F.col("n_fields")
     reason = (
         F.when(n_fields.isNull(), "bad_quoting")
-        .when(n_fields < len(FIELDS), "too_few_fields")
-        .when(n_fields > len(FIELDS), "too_many_fields")
+        .when(n_fields < len(header), "too_few_fields")
+        .when(n_fields > len(header), "too_many_fields")
         .when(reduce(or_, bad_numbers), "bad_number")
     )
     return (

@@ -68,8 +68,9 @@ def order_effects(vocabulary: DataFrame, stop_words: Sequence[str]) -> DataFrame
     """The `stemmed_words` that escape the stop list, or are swallowed by it, if stemmed first."""
     word_listed, stem_listed = is_listed("word", stop_words), is_listed("stem", stop_words)
     effect = F.when(word_listed, "escapes").otherwise("swallowed").alias("effect")
-    affected = vocabulary.where(word_listed != stem_listed)
-    return affected.select("word", "stem", effect, "n_occurrences")
+    # A generator keeps Spark from filtering, and hence stemming, before it counts the words.
+    stemmed = vocabulary.withColumn("stem", F.explode(F.array("stem")))
+    return stemmed.where(word_listed != stem_listed).select("word", "stem", effect, "n_occurrences")
 
 
 def count_terms(posts: DataFrame, key: str, stop_words: Sequence[str]) -> DataFrame:

@@ -26,5 +26,5 @@ def all_queries() -> dict[str, Query]:
 
 
 def keeps_state(query: Query) -> bool:
-    """Whether a query takes a `folder` in which it can go on from an earlier run."""
+    """Whether a query takes a `folder` in which it keeps its progress or its models."""
     return "folder" in inspect.signature(query).parameters

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profilelens.jobs.previews import preview_stages, print_previews
 from profilelens.models.training import Examples
 from profilelens.operators.features import FIELD_BUCKETS, Vectorizer, long_form
 from profilelens.operators.terms import SEPARATE_FIELDS
@@ -67,3 +68,12 @@ def feed_tfidf_frozen(spark: SparkSession, tables: str) -> DataFrame:
     featurizer = vectorizer.fit_idf(vectorizer.count(inputs.trusted_corpus()))
     weighed = featurizer.transform(inputs.feed("text"), ["post_id"])
     return long_form(weighed, "post_id", "features").toDF("post_id", "bucket", "weight")
+
+
+def stage_previews(spark: SparkSession, tables: str, show: bool = False) -> DataFrame:
+    """Twenty trusted posts after each step on their way to features; `show` also prints them."""
+    inputs = Inputs(spark, tables)
+    previews = preview_stages(inputs.trusted_corpus(), inputs.stop_words())
+    if show:
+        print_previews(previews)
+    return previews

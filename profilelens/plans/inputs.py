@@ -3,16 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from profilelens.functions.csv_fields import is_well_quoted
 from profilelens.models.classifier import Classifier
 from profilelens.models.training import Examples, Learner
 from profilelens.operators.distribution import once_each, spread
 from profilelens.operators.features import Vectorizer
 from profilelens.operators.splits import with_side
 from profilelens.operators.trust import trusted
-from profilelens.sources.records import write_records
+from profilelens.sources.records import as_file_text, delimitable
 from profilelens.sources.tables import read_stop_words, read_table, stream_table, table_path
 from profilelens.workspace import new_folder
 
@@ -70,17 +68,14 @@ class Inputs:
         """The archived export's raw records, spread over the cores for parsing."""
         return spread(self.table("export_records"), "record_id")
 
-    def csv_export(self, with_bad_quoting: bool = False) -> str:
+    def csv_export(self, every_record: bool = False) -> str:
         """Unpack the archived export into CSV files in the shared folder, and return their path.
 
-        A stray quote would run on into the next records of a file, so such records stay out
-        unless they are asked for.
+        Records that are not `delimitable` stay out unless they are asked for.
         """
-        records = self.records()
-        if not with_bad_quoting:
-            records = records.where(is_well_quoted(F.col("raw_record")))
-        path = new_folder(self.spark, "export")
-        write_records(records.sortWithinPartitions("record_id"), path)
+        records = self.records() if every_record else delimitable(self.records())
+        path, text = new_folder(self.spark, "export"), records.sortWithinPartitions("record_id")
+        as_file_text(text).write.option("maxRecordsPerFile", 0).text(path)
         return path
 
 

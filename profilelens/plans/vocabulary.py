@@ -7,6 +7,7 @@ from profilelens.operators import sketches, vocabulary
 from profilelens.operators.features import FIELD_BUCKETS, MERGED_BUCKETS
 from profilelens.plans.inputs import STOP_LIST_SQL, TRUSTED_SQL, Inputs, words_sql
 from profilelens.plans.text import tokens_sql
+from profilelens.sources.tables import table_path
 from profilelens.workspace import new_folder
 
 
@@ -134,9 +135,9 @@ def approx_frequent_words(spark: SparkSession, tables: str, min_share: float = 0
 
 
 def incremental_idf_merge(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Store the trusted texts' document frequencies in a folder, and fold in the feed's days."""
+    """Store the trusted texts' document frequencies in a folder, and fold in new feed posts."""
     inputs = Inputs(spark, tables)
     table = FrequencyTable(spark, folder or new_folder(spark, "frequencies"), inputs.stop_words())
     table.start(inputs.trusted_corpus())
-    table.merge_days(inputs.table("post_feed"))
+    table.merge(table_path(tables, "post_feed"))
     return table.read()

@@ -8,13 +8,13 @@ text and typed afterwards. A bad number thus becomes null without costing its re
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from profilelens.functions.csv_fields import parse_number
-from profilelens.functions.quoting import sql_name
+from profilelens.limits import MAX_FIELDS_PER_LINE
+from profilelens.sources.lines import join_lines, read_lines
 from profilelens.sources.records import FIELDS, field_value, read_records, with_fields
 from profilelens.sources.tables import stream_reader
 
@@ -41,61 +41,61 @@ MODEL_COLUMNS = (
     "unit_id", "gender", "gender_confidence", "text", "retweet_count", "description", "fav_number",
 )
 
-# Splitting a file costs several times the work of reading it, so it pays only for very large ones.
-MAX_BYTES_PER_TASK = 4 << 30
-
-_RFC_4180 = {
-    "multiLine": True,
-    "escape": '"',
-    # Left at its default, this makes the reader lose NUL characters in quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    # A record with more fields than this fails the job instead of counting as malformed.
-    "maxColumns": 1_000_000,
-}
+# Files may quote their common header differently, but not in more ways than this.
+_MAX_HEADER_SPELLINGS = 1_000
 _RAW = "_malformed_record"
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The column names in one of an export's files, or the standard ones if there is none."""
     line = spark.read.text(path).first()
-    header = tuple(next(csv.reader(line))) if line else FIELDS
+    header = _names(line.value) if line else FIELDS
     if missing := [name for name in COLUMNS.values() if name not in header]:
         raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
     return header
 
 
-def read_body(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+def read_body(spark: SparkSession, path: str) -> DataFrame:
     """The raw records from `read_records` that follow each file's header."""
-    return read_records(spark, path, larger_than).where(F.col("record_id") > 1)
+    return read_records(spark, path).where(F.col("record_id") > 1)
+
+
+def read_export(spark: SparkSession, path: str, drop_malformed: bool = False) -> DataFrame:
+    """The export's records by `parse_export`. A file of any size is read by many tasks."""
+    return parse_export(read_lines(spark.read, path), read_header(spark, path), drop_malformed)
+
 
+def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the CSV files that land in a folder, in batches for `parse_export`."""
+    return read_lines(stream_reader(spark, files_per_batch), path)
 
-def read_export(
-    spark: SparkSession,
-    path: str,
-    drop_malformed: bool = False,
-    split_above: int = MAX_BYTES_PER_TASK,
+
+def parse_export(
+    lines: DataFrame, header: Sequence[str] = FIELDS, drop_malformed: bool = False
 ) -> DataFrame:
-    """The export's records as `COLUMNS`. Quoted fields may span lines.
+    """The records in the lines of some whole files, as `COLUMNS`. Quoted fields may span lines.
 
-    Missing fields are null and surplus ones are ignored, unless `drop_malformed` drops such
-    records. Files of up to `split_above` bytes go through Spark's CSV reader, one task each and
-    with no shuffle; it makes the best of stray quotes. Larger files are split over many tasks,
-    and their badly quoted records and repeated headers are skipped. Pass 0 to be that strict
-    with all files.
+    Records that are blank, badly quoted or a repeat of the header are skipped. Missing fields are
+    null and surplus ones are ignored, unless `drop_malformed` drops such records.
     """
-    header = read_header(spark, path)
-    fields = _read_fields(spark.read.options(**_RFC_4180), path, header, drop_malformed)
-    is_large = F.col("_metadata.file_size") > split_above
-    if spark.read.text(path).where(is_large).isEmpty():
-        return _typed(fields)
+    records = join_lines(lines)
+    first_records = records.where("block = 0 AND line_no = 0").select("raw_record").distinct()
+    spellings = [row.raw_record for row in first_records.take(_MAX_HEADER_SPELLINGS + 1)]
+    if len(spellings) > _MAX_HEADER_SPELLINGS or set(map(_names, spellings)) - {tuple(header)}:
+        raise ValueError(f"a file's header does not conform to {','.join(header)}")
+    return type_records(records.where(~F.col("raw_record").isin(spellings)), header, drop_malformed)
+
 
+def type_records(
+    records: DataFrame, header: Sequence[str] = FIELDS, drop_malformed: bool = False
+) -> DataFrame:
+    """Raw records as `COLUMNS`, by the rules of `parse_export`."""
     n_fields = F.col("n_fields")
-    large = (
-        with_fields(read_body(spark, path, split_above), header)
+    return _typed(
+        with_fields(records, header)
         .where(n_fields == len(header) if drop_malformed else n_fields.isNotNull())
         .select([field_value(name, header).alias(name) for name in COLUMNS.values()])
     )
-    return _typed(fields.where(~is_large)).unionByName(_typed(large))
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -104,39 +104,20 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     This tears apart every post that holds a line break. It serves to reconcile row counts with
     tools that read the export in this way; `is_malformed` marks the lines that they may drop.
     """
-    reader = spark.read.option("columnPruning", False)
-    fields = _read_fields(reader, path, read_header(spark, path), drop_malformed=False)
-    return _typed(fields, F.isnotnull(_RAW).alias("is_malformed"))
-
-
-def stream_export(
-    spark: SparkSession,
-    path: str,
-    header: Sequence[str] = FIELDS,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The well-formed records of the CSV files that land in a folder, as `COLUMNS`."""
-    reader = stream_reader(spark, files_per_batch).options(**_RFC_4180)
-    return _typed(_read_fields(reader, path, header, drop_malformed=True))
-
-
-def _read_fields(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    header: Sequence[str],
-    drop_malformed: bool,
-) -> DataFrame:
-    """The fields as text, without each file's header and without blank records."""
-    fields = reader.csv(
+    names = (*read_header(spark, path), _RAW)
+    fields = spark.read.option("columnPruning", False).csv(
         path,
-        schema=StructType([StructField(name, StringType()) for name in (*header, _RAW)]),
+        schema=StructType([StructField(name, StringType()) for name in names]),
         header=True,
         enforceSchema=False,
-        mode="DROPMALFORMED" if drop_malformed else "PERMISSIVE",
+        maxColumns=MAX_FIELDS_PER_LINE.of(spark),
         columnNameOfCorruptRecord=_RAW,
     )
-    is_blank = (F.ltrim(sql_name(header[0])) == "") & F.col(_RAW).rlike(r"\A[ \r\n]*\z")
-    return fields.where(~is_blank.eqNullSafe(True))
+    return _typed(fields, F.isnotnull(_RAW).alias("is_malformed"))
+
+
+def _names(header_line: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([header_line])))
 
 
 def _typed(fields: DataFrame, *extra: Column) -> DataFrame:

@@ -3,14 +3,20 @@
 This is the form in which the export is archived, and the one that validation works on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilelens.functions.csv_fields import ends_inside_quotes, split_fields, unquote
+from profilelens.functions.csv_fields import (
+    ends_inside_quotes,
+    is_well_quoted,
+    split_fields,
+    unquote,
+)
 from profilelens.operators.distribution import running
-from profilelens.workspace import store
+from profilelens.sources.lines import join_lines, read_lines
 
 # The columns of the standard export, which is the one that is archived, in their order.
 FIELDS = (
@@ -19,9 +25,6 @@ FIELDS = (
 )
 HEADER = ",".join(FIELDS)
 
-# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
-_ROW_NUMBER_BITS = 33
-
 
 def data_records(records: DataFrame, header: Sequence[str] = FIELDS) -> DataFrame:
     """The records that are neither headers nor blank."""
@@ -42,61 +45,34 @@ def field_value(name: str, header: Sequence[str] = FIELDS) -> Column:
     return unquote(F.get("fields", header.index(name)))
 
 
-def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
-    """The records of the CSV files over a size in bytes, numbered from 1 within each file.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """All records of some CSV files, faulty ones too, numbered from 1 within each file."""
+    records = join_lines(read_lines(spark.read, path))
+    numbered = running(records, F.sum, {"record_id": F.lit(1)}, ["file_name"], "block", ["line_no"])
+    return numbered.select("record_id", "file_name", "raw_record")
 
-    Spark's CSV reader gives a whole file to one task if fields may span lines. Here every block
-    of a file is read by its own task, and running totals settle which lines belong together.
-    A line whose quoting is bad ends its record, so a stray quote does not spoil the rest.
-    """
-    line = F.col("value")
-    lines = store(
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > larger_than)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            line,
-            ends_inside_quotes(line).alias("opens"),
-            ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
-        )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    without_final_return = F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "")
-    return (
-        _number_records(lines)
-        .groupBy("record_id", "file_name")
-        .agg(without_final_return.alias("raw_record"))
-    )
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its record's number.
-
-    A line either settles whether a quoted field is open after it, flips that, or leaves it as it
-    was. So the state follows from the last settling line and the flips since.
-    """
-    order = {"within": ["file_name"], "block": "block", "order": ["line_id"]}
-    opens, stays_open = F.col("opens"), F.col("stays_open")
 
-    counters = {"line_no": F.lit(1), "flips": (opens & ~stays_open).cast("int")}
-    lines = running(lines, F.sum, counters, **order)
-    # The line number picks the last settling line, and the lowest bit carries its state along.
-    settled = 2 * F.col("line_no") + (opens.cast("int") + F.col("flips")) % 2
-    lines = running(lines, F.max, {"settled": F.when(opens == stays_open, settled)}, **order)
+def delimitable(records: DataFrame) -> DataFrame:
+    """The records whose end can be told once they are in a file.
 
-    ends_record = 1 - (F.coalesce("settled", F.lit(0)) + F.col("flips")) % 2
-    lines = running(lines, F.sum, {"n_ended": ends_record}, **order)
-    return lines.withColumn("record_id", F.col("n_ended") - ends_record + 1)
+    That leaves out those badly quoted ones that hold a line break or end inside quotes: a file
+    might show them as several records, or as the start of the next one.
+    """
+    record = F.col("raw_record")
+    is_one_line = ~record.contains("\n") & ~record.endswith("\r")
+    return records.where(is_well_quoted(record) | (is_one_line & ~ends_inside_quotes(record)))
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Write the data records as CSV files with a header, one file per partition.
+def as_file_text(records: DataFrame) -> DataFrame:
+    """A batch or stream of records as text to write, with a header at the top of each partition.
 
-    The files come out evenly sized however uneven the original ones were, and nothing is
-    shuffled.
+    The files come out evenly sized however uneven the original ones were, and nothing is shuffled.
     """
-    is_first = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
-    text = F.concat(F.when(is_first, HEADER + "\n").otherwise(""), "raw_record")
-    data_records(records).select(text).write.option("maxRecordsPerFile", 0).text(path)
+    return records.select("raw_record").mapInArrow(_under_header, "raw_record string")
+
+
+def _under_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(batches):
+        if number == 0:
+            yield pa.record_batch([[HEADER]], batch.schema)
+        yield batch

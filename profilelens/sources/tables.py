@@ -8,6 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from profilelens.limits import MAX_STOP_WORDS
+
 # Timestamps are UTC and carry no zone, so days do not depend on the session's time zone.
 SCHEMAS = {
     "profile_posts": """
@@ -26,7 +28,6 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-MAX_STOP_WORDS = 100_000
 STREAM_BATCH_BYTES = 64 << 30
 
 
@@ -57,14 +58,12 @@ def stream_table(
 
 
 def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """A stop-word table's distinct words in lower case.
-
-    The list travels with every task and is saved with every model, so its length is checked.
-    """
-    table = spark.read.schema(SCHEMAS["stop_words"]).parquet(path)
-    rows = table.dropna().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"{path} has over {MAX_STOP_WORDS} rows, too many for a stop list")
+    """A stop-word table's distinct words in lower case, of which there may be `MAX_STOP_WORDS`."""
+    words = spark.read.schema(SCHEMAS["stop_words"]).parquet(path).dropna()
+    most = MAX_STOP_WORDS.of(spark)
+    rows = words.coalesce(1).distinct().take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"{path} has over {most} words; see {MAX_STOP_WORDS.setting}")
     return tuple(sorted({row.word.lower() for row in rows}))
 
 

@@ -1,17 +1,27 @@
 """Streaming jobs on what the labelling platform sends: exports, labelled posts and judgments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.operators.distribution import once_each
 from profilelens.operators.evaluation import count_correct
 from profilelens.operators.trust import TRAINING_COLUMNS, label_balance, trusted
+from profilelens.sources.export import parse_export, type_records
+from profilelens.sources.records import FIELDS
+from profilelens.sources.tables import small_table
 from profilelens.streaming.sinks import Sink
 
 
-def collect_trusted(posts: DataFrame, sink: Sink) -> DataFrame:
-    """Append the posts that are fit to learn from, with the columns that models use."""
-    return sink.append(trusted(posts).select(*TRAINING_COLUMNS))
+def collect_trusted(lines: DataFrame, sink: Sink, header: Sequence[str] = FIELDS) -> DataFrame:
+    """Append the well-formed, trusted records from `stream_export`, with the columns for models."""
+
+    def convert(batch: DataFrame) -> DataFrame:
+        return trusted(parse_export(batch, header, drop_malformed=True))
+
+    no_posts = type_records(small_table(lines.sparkSession, [], "raw_record string"))
+    return sink.append_batches(lines, convert, no_posts.select(*TRAINING_COLUMNS).schema)
 
 
 def track_balance(posts: DataFrame, sink: Sink) -> DataFrame:

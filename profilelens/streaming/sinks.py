@@ -1,5 +1,6 @@
-"""Two ways to end a stream in a table so that every row counts exactly once."""
+"""Ways to end a stream in a table so that every row counts exactly once."""
 
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from profilelens.sources.parts import PartTable
 from profilelens.workspace import is_local
@@ -39,6 +41,24 @@ class Sink:
         self._run(spark, rows.writeStream.format("parquet").option("path", self._table))
         return spark.read.schema(rows.schema).parquet(self._table)
 
+    def append_text(self, lines: DataFrame) -> str:
+        """Write a stream of strings as text files, and return their folder when it ends."""
+        writer = lines.writeStream.format("text").options(path=self._table, maxRecordsPerFile=0)
+        self._run(lines.sparkSession, writer)
+        return self._table
+
+    def append_batches(
+        self, rows: DataFrame, convert: Callable[[DataFrame], DataFrame], schema: StructType
+    ) -> DataFrame:
+        """Like `append`, for a step that needs a whole batch. The table is a `PartTable`."""
+        table = PartTable(rows.sparkSession, self._table, schema, max_live_parts=sys.maxsize)
+
+        def add_batch(batch: DataFrame, number: int) -> None:
+            table.add(f"batch-{number}", convert(batch))
+
+        self._run(rows.sparkSession, rows.writeStream.foreachBatch(add_batch))
+        return table.read()
+
     def add_up(
         self, rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: list[str]
     ) -> DataFrame:

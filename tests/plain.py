@@ -3,7 +3,7 @@
 import math
 import re
 import struct
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -136,12 +136,22 @@ def leading_term(counts):
 
 def gini_gain(side, everyone):
     def impurity(counts):
-        return 1 - sum((n / counts.total()) ** 2 for n in counts.values())
+        total = counts.total()
+        return 1 - sum((n / total) ** 2 for n in counts.values())
 
     parts = (side, everyone - side)
     return impurity(everyone) - sum(impurity(p) * p.total() for p in parts) / everyone.total()
 
 
+def share_matching_their_account(rows, tables):
+    """Among the accounts whose trusted posts have just one label, how many answers give it."""
+    labels = defaultdict(set)
+    for post in trusted(tables):
+        labels[post["name"]].add(post["gender"])
+    hits = [row.predicted_gender in labels[row.name] for row in rows if len(labels[row.name]) == 1]
+    return sum(hits) / len(hits)
+
+
 def csv_fields(record):
     """A record's values, with None for empty ones; None if it is badly quoted."""
     values, rest = [], record + ","

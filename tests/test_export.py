@@ -10,8 +10,11 @@ from profilelens.jobs import intake
 from profilelens.plans import export as queries
 from profilelens.plans.inputs import Inputs
 from profilelens.plans.streams import stream_export_intake
-from profilelens.sources.export import COLUMNS, MODEL_COLUMNS, read_export
+from profilelens.sources.export import COLUMNS, MODEL_COLUMNS, read_export, stream_export
 from profilelens.sources.records import read_records
+from profilelens.sources.tables import SCHEMAS, small_table
+from profilelens.streaming.labelling import collect_trusted
+from profilelens.streaming.sinks import Sink
 from tests import plain
 from tests.support import assert_rows, pick, read_rows, write_tables
 
@@ -60,22 +63,60 @@ def test_random_records_are_read_by_the_rules(spark, tmp_path):
 
 
 @pytest.mark.parametrize("drop_malformed", [False, True])
-@pytest.mark.parametrize("split_above", [0, 100_000, 10**9])
+@pytest.mark.parametrize("block_bytes", ["20000", "1g"])
 def test_delivered_files_read_the_same_whole_or_split(
-    spark, sample, tmp_path, setting, split_above, drop_malformed
+    spark, sample, tmp_path, setting, block_bytes, drop_malformed
 ):
-    setting("spark.sql.files.maxPartitionBytes", "20000")
-    result = read_export(spark, write_files(sample, tmp_path), drop_malformed, split_above)
+    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    result = read_export(spark, write_files(sample, tmp_path), drop_malformed)
     assert_rows(result, pick(plain.export(sample, drop_malformed), *COLUMNS))
 
 
-@pytest.mark.parametrize("split_above", [0, 10**9])
-def test_columns_are_found_by_name(spark, tmp_path, split_above):
+@pytest.mark.parametrize("block_bytes", ["700", "1g"])
+def test_faulty_records_cost_no_others_in_batch_or_stream(spark, tmp_path, setting, block_bytes):
+    # Made-up records. The faulty ones are corrupted on purpose, but would otherwise be trusted.
+    def record(unit_id, text):
+        return f"{unit_id},,male,1,bio,2,,,,3,,{text}"
+
+    texts = {n: "two\nlines" if n % 45 == 0 else "plain" for n in range(1, 102)}
+    records = [record(n, f'"{text}"' if "\n" in text else text) for n, text in texts.items()]
+    for at, text in ((95, '"open to the end'), (44, 'stray"quote'), (20, '"a"b'), (1, '"open')):
+        records[at:at] = [record(-1, text), plain.HEADER, "  "]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text("\n".join([plain.HEADER, *records]))
+
+    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    path = str(tmp_path / "csv")
+    streamed = collect_trusted(stream_export(spark, path), Sink(str(tmp_path / "job")))
+    for result in (read_export(spark, path), intake.take_in(spark, path), streamed):
+        assert_rows(result.select("unit_id", "text"), texts.items())
+
+
+def records_by_trial(lines):
+    """From each start, the fewest lines that are well quoted together, or else the one line."""
+    while lines:
+        tried = ("\n".join(lines[:n]).removesuffix("\r") for n in range(1, len(lines) + 1))
+        record = next(filter(plain.csv_fields, tried), lines[0].removesuffix("\r"))
+        yield record
+        lines = lines[record.count("\n") + 1 :]
+
+
+def test_any_quoting_gives_the_same_records_from_small_blocks(spark, tmp_path, setting):
+    # Made-up lines, corrupted on purpose.
+    draw, pieces = random.Random(8), ['"', '"', '""', ",", ",", "a", "some words", "\r"]
+    lines = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(300)]
+    (tmp_path / "a.csv").write_bytes("".join(line + "\n" for line in lines).encode())
+    setting("spark.sql.files.maxPartitionBytes", "30")
+    found = read_records(spark, str(tmp_path)).select("record_id", "raw_record")
+    assert_rows(found, enumerate(records_by_trial(lines), 1))
+
+
+def test_columns_are_found_by_name(spark, tmp_path):
     header = ["extra.one", *reversed(plain.HEADER.split(",")), "extra two"]
     values = ["x", "a\npost", "FFF", "4", "me", "000", "", "3", "bio", "1", "male", "", "7", "y"]
     with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([header, values, values[:12]])
-    result = read_export(spark, str(tmp_path), True, split_above)
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([header, values, header, values[:12]])
+    result = read_export(spark, str(tmp_path), True)
     assert_rows(result, [(7, "male", 1.0, "a\npost", 4, "000", "FFF", "bio", 3, "me")])
 
 
@@ -154,6 +195,16 @@ def test_quarantine(spark, tables, tmp_path):
     assert_rows(spark.read.parquet(table), pick(faulty, *columns, "raw_record"))
 
 
+def test_quarantine_goes_by_the_header_of_a_wider_export(spark, tmp_path):
+    # Made-up records, corrupted on purpose.
+    sound = "x, 7 ,,male,1,bio,2,,,,3,,post"
+    texts = [sound, sound + '"', sound[2:], sound + ",y", sound.replace("3", "n/a")]
+    rows = small_table(spark, [(n, "a", t) for n, t in enumerate(texts)], SCHEMAS["export_records"])
+    found = intake.quarantine(rows, str(tmp_path / "faulty"), ["extra", *plain.HEADER.split(",")])
+    reasons = ["bad_quoting", "too_few_fields", "too_many_fields", "bad_number"]
+    assert_rows(found.select("record_id", "reason"), enumerate(reasons, 1))
+
+
 def test_intake_keeps_numbers_and_reports_the_trusted_rows(spark, tables, caplog):
     everything = plain.export(tables)
     rows = list(filter(plain.is_trusted, everything))

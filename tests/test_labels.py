@@ -6,12 +6,14 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from profilelens.operators.labels import MAX_CLASSES, class_counts, index_labels
+from profilelens.limits import MAX_CLASSES, MAX_STOP_WORDS
+from profilelens.operators.labels import class_counts, index_labels
 from profilelens.operators.splits import group_key, hold_out_fold, with_side
 from profilelens.plans import labels as queries
+from profilelens.plans.inputs import Inputs
 from profilelens.sources.tables import small_table
 from tests import plain
-from tests.support import add_file, assert_rows, pick, read_rows
+from tests.support import add_file, assert_rows, pick, read_rows, write_tables
 
 
 def is_seventy_percent(sides):
@@ -25,14 +27,25 @@ def test_labels_are_numbered_as_string_indexer_does(spark):
     assert_rows(index_labels(posts).select("label", "gender"), enumerate(stock))
 
 
-def test_any_number_of_labels_can_be_indexed_but_not_learnt(spark):
-    counts = {f"male {number}": 1 + number % 3 for number in range(MAX_CLASSES + 500)}
+def test_any_number_of_labels_can_be_indexed_but_learnt_only_within_the_limit(spark, setting):
+    counts = {f"male {number}": 1 + number % 3 for number in range(MAX_CLASSES.default + 500)}
     posts = small_table(spark, [(g,) for g in counts for _ in range(counts[g])], "gender string")
     order, total = sorted(counts, key=lambda g: (-counts[g], g)), sum(counts.values())
     expected = [(g, label, counts[g], counts[g] / total) for label, g in enumerate(order)]
     assert_rows(index_labels(posts), expected)
     with pytest.raises(ValueError, match="different labels"):
         class_counts(posts)
+    setting(MAX_CLASSES.setting, "2000")
+    assert class_counts(posts) == counts
+
+
+def test_the_limit_on_stop_words_counts_each_once(spark, tmp_path, setting):
+    inputs = Inputs(spark, write_tables(tmp_path, stop_words=[{"word": word} for word in "abab"]))
+    setting(MAX_STOP_WORDS.setting, "2")
+    assert inputs.stop_words() == ("a", "b")
+    setting(MAX_STOP_WORDS.setting, "1")
+    with pytest.raises(ValueError, match="maxStopWords"):
+        inputs.stop_words()
 
 
 def test_split_is_fair_to_labels_and_ids(spark, tables):

@@ -3,9 +3,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from profilelens.jobs import experiments
+from profilelens.limits import MAX_TRAINING_ROWS
 from profilelens.models.classifier import Classifier
-from profilelens.models.training import FINAL_TREE, Learner
+from profilelens.models.training import FINAL_TREE, Examples, Learner
+from profilelens.models.tuning import sweep
 from profilelens.operators.features import Vectorizer
+from profilelens.operators.splits import with_side
 from profilelens.plans import export
 from profilelens.plans import models as queries
 from profilelens.plans.inputs import Inputs
@@ -18,15 +22,6 @@ def accuracy(rows, side, answer="predicted_gender"):
     return sum(hits) / len(hits)
 
 
-def share_matching_their_account(rows, tables):
-    """Among the accounts whose trusted posts have just one label, how many answers give it."""
-    labels = defaultdict(set)
-    for post in plain.trusted(tables):
-        labels[post["name"]].add(post["gender"])
-    hits = [row.predicted_gender in labels[row.name] for row in rows if len(labels[row.name]) == 1]
-    return sum(hits) / len(hits)
-
-
 def check_predictions(rows, tables, *answers):
     trusted = pick(plain.trusted(tables), "unit_id", "gender")
     assert sorted(pick(rows, "unit_id", "gender")) == sorted(trusted)
@@ -78,8 +73,28 @@ def test_test_texts_do_not_reach_the_merged_text_models(spark, awkward, tmp_path
     assert_rows(queries.merged_text_predictions(spark, tables), before)
 
 
-@pytest.mark.parametrize("folder", ["sample", "awkward"])
-def test_following_the_listed_rules_by_hand_fills_each_node_as_stated(spark, request, folder):
+def test_a_bound_on_training_rows_holds_for_the_fit_alone(spark, awkward, setting):
+    posts, vectorizer = with_side(Inputs(spark, awkward).trusted()), Vectorizer.merged([])
+    examples, n_train = Examples.of(posts, vectorizer), posts.where("side = 'train'").count()
+    drawn = examples.training_set(max_training_rows=40).rows.select("unit_id").collect()
+    assert len(drawn) == 40 < n_train == examples.training_set().rows.count()
+
+    setting(MAX_TRAINING_ROWS.setting, "40")
+    moved = Examples.of(posts.repartition(7), vectorizer)
+    assert_rows(moved.training_set().rows.select("unit_id"), drawn)
+    scores = sweep(moved, [Learner(max_depth=2)]).first()
+    assert scores.n_train == n_train
+    assert scores.n_trusted == moved.featurizer.n_docs == len(plain.trusted(awkward))
+
+
+@pytest.mark.parametrize(
+    ("folder", "bound"), [("sample", None), ("awkward", None), ("awkward", 99)]
+)
+def test_following_the_listed_rules_by_hand_fills_each_node_as_stated(
+    spark, request, setting, folder, bound
+):
+    if bound:
+        setting(MAX_TRAINING_ROWS.setting, bound)
     tables = request.getfixturevalue(folder)
     nodes = {node.node_id: node for node in queries.tree_rules(spark, tables).collect()}
     posts, reached = plain.trusted(tables), defaultdict(Counter)
@@ -141,7 +156,7 @@ def test_scoring_the_feed(spark, sample):
     result = queries.score_feed_saved_model(spark, sample)
     posts = filter(plain.has_texts, plain.feed(sample))
     assert_rows(result.select("post_id", "name"), pick(posts, "post_id", "name"))
-    assert share_matching_their_account(result.collect(), sample) >= 0.75
+    assert plain.share_matching_their_account(result.collect(), sample) >= 0.75
 
 
 def test_second_opinions(spark, sample):
@@ -160,7 +175,7 @@ def test_account_votes(spark, sample):
     names = [post["name"] for post in plain.feed(sample) if plain.has_texts(post)]
     assert sorted(pick(rows, "name", "n_posts")) == sorted(Counter(filter(None, names)).items())
     assert all(1 <= row.n_votes <= row.n_posts for row in rows)
-    assert share_matching_their_account(rows, sample) >= 0.6
+    assert plain.share_matching_their_account(rows, sample) >= 0.6
 
 
 def test_sweep_from_the_export(spark, sample):
@@ -197,3 +212,17 @@ def test_copies_of_one_record_are_split_like_any_other_rows(spark, tmp_path):
     tables = write_tables(tmp_path, export_records=[{**record, "record_id": n} for n in range(900)])
     scores = export.merged_text_sweep_job(spark, tables).first()
     assert scores.n_trusted == 900 and abs(scores.n_train - 630) <= 60
+
+
+def test_the_export_jobs_do_not_depend_on_partitions(spark, tiny, setting):
+    path, tree, forest = Inputs(spark, tiny).csv_export(), Learner(), Learner(n_trees=3)
+
+    def results():
+        swept = experiments.sweep_merged_text(spark, path, [], [forest])
+        return swept, experiments.train_on_fields(spark, path, [], tree, forest)
+
+    before = [result.collect() for result in results()]
+    setting("spark.sql.files.maxPartitionBytes", "6000")
+    setting("spark.sql.shuffle.partitions", "3")
+    for result, expected in zip(results(), before):
+        assert_rows(result, expected)

@@ -64,3 +64,8 @@ def test_filters_and_columns_reach_the_scan(plan):
     pushed = re.search(r"PushedFilters: (.*)", shown)[1]
     assert "EqualTo(gender_confidence,1.0)" in pushed and "StringContains(gender,male)" in pushed
     assert "name" not in re.search(r"ReadSchema: (.*)", shown)[1]
+
+
+def test_only_distinct_words_are_stemmed_to_find_order_effects(plan):
+    steps = re.findall(r"\(\d+\) (HashAggregate|ArrowEvalPython)", plan("stem_order_effects"))
+    assert steps == ["HashAggregate", "HashAggregate", "ArrowEvalPython"]

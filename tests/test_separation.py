@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 from profilelens.operators.features import COUNT_FIELDS
@@ -54,6 +55,27 @@ def test_best_count_thresholds(spark, tables):
     assert_rows(queries.best_count_thresholds(spark, tables), expected)
 
 
+def test_gains_are_exact_with_1500_labels(spark, tmp_path):
+    draw, words = random.Random(3), "ant bee cat dog eel".split()
+    posts = [
+        made_up.post(at, f"male {at % 1500}" if at < 2000 else "brand", fav_number=at % 700 * 997)
+        | {"text": " ".join(draw.sample(words[at // 1500 :], 2)), "retweet_count": at // 900}
+        for at in range(3000)
+    ]
+    tables = write_tables(tmp_path, profile_posts=posts)
+    test_word_presence_tree(spark, tables)
+    test_best_count_thresholds(spark, tables)
+
+    def holding(word):
+        return Counter(post["gender"] for post in posts if word in post["text"])
+
+    gains = [
+        (word, plain.gini_gain(holding(word), holding("")), plain.commonest(holding(word)))
+        for word in words
+    ]
+    assert_rows(queries.word_gini_gain(spark, tables).select("word", "gain", "top_gender"), gains)
+
+
 def check_bin_edges(spark, tables):
     rows = plain.trusted(tables)
     result = sorted(queries.approx_bin_edges(spark, tables).collect())

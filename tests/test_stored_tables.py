@@ -11,7 +11,7 @@ from profilelens.sources import parts
 from profilelens.sources.parts import PartTable
 from profilelens.sources.tables import SCHEMAS, small_table
 from tests import made_up
-from tests.support import assert_rows
+from tests.support import add_file, assert_rows, write_tables
 
 
 def counts_table(spark, folder, **options):
@@ -71,13 +71,22 @@ def test_only_a_newer_update_undoes_a_withdrawal(spark, empty, tmp_path):
     assert genders_after(6, "female") == ["female"]
 
 
-def test_frequencies_do_not_depend_on_the_order_or_replay_of_days(spark, awkward, tmp_path):
-    inputs = Inputs(spark, awkward)
-    feed, merged = inputs.table("post_feed"), []
-    for days in ([4], [2], [4], [2, 3], range(32), range(32)):
-        table = FrequencyTable(spark, str(tmp_path), inputs.stop_words())
-        table.start(inputs.trusted())
-        added = table.merge_days(feed.where(F.day("received_at").isin(list(days))))
-        merged.append([day.day for day in added])
-    assert merged == [[4], [2], [], [3], [29, 1, 5, 6], []]
-    assert_rows(table.read(), incremental_idf_merge(spark, awkward).collect())
+def test_frequencies_equal_one_fit_however_the_days_are_cut_up(spark, awkward, tmp_path):
+    static = made_up.awkward_tables()
+    arriving = static.pop("post_feed")
+    tables, folder = write_tables(tmp_path / "tables", **static), str(tmp_path / "job")
+    # Every part holds some of each day, and copies of posts from the other parts.
+    for part in range(3):
+        add_file(tables, "post_feed", arriving[part::3])
+        result = incremental_idf_merge(spark, tables, folder)
+    assert_rows(result, incremental_idf_merge(spark, awkward).collect())
+
+
+def test_a_replay_reads_and_changes_nothing(spark, tmp_path):
+    table, feed = FrequencyTable(spark, str(tmp_path / "job"), []), f"{tmp_path}/post_feed.parquet"
+    morning = {"post_id": 1, "text": "sun", "received_at": made_up.START.replace(hour=9)}
+    afternoon = {"post_id": 2, "text": "sun rain", "received_at": made_up.START.replace(hour=15)}
+    for posts in ([morning, morning], [afternoon, morning]):
+        add_file(tmp_path, "post_feed", posts)
+        assert [len(table.merge(feed)) for _ in range(2)] == [1, 0]
+    assert_rows(table.read().drop("idf"), [("sun", 2, 2), ("rain", 1, 2)])

@@ -47,6 +47,7 @@ def test_bucket_idf(spark, tables):
         (queries.stream_feed_terms, "post_feed"),
         (queries.stream_bucket_idf, "post_feed"),
         (queries.stream_feed_scoring, "post_feed"),
+        (queries.stream_export_intake, "export_records"),
     ],
 )
 def test_results_survive_any_order_restarts_and_replays(spark, awkward, tmp_path, query, streamed):
@@ -79,6 +80,11 @@ def test_scoring_keeps_its_first_model_and_answers_as_in_batch(spark, awkward, t
     assert_rows(result.select("post_id", "name"), pick(posts, "post_id", "name"))
 
 
+def test_streamed_answers_mostly_match_the_label_of_their_account(spark, sample):
+    rows = queries.stream_feed_scoring(spark, sample).collect()
+    assert plain.share_matching_their_account(rows, sample) >= 0.6
+
+
 def test_judgments_of_unknown_units_leave_the_stream_sound(spark, awkward, tmp_path):
     tables, folder = write_tables(tmp_path / "tables"), str(tmp_path / "job")
     for _ in range(2):

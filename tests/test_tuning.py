@@ -2,14 +2,16 @@ import math
 from dataclasses import astuple
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from profilelens.jobs.grid_search import search_grid
 from profilelens.models.training import SETTINGS, Learner, TrainingSet
 from profilelens.models.tuning import sweep
-from profilelens.operators.features import Vectorizer, keep_slots
+from profilelens.operators.features import Vectorizer
 from profilelens.plans import tuning as queries
 from profilelens.plans.inputs import Inputs
 from profilelens.plans.labels import account_grouped_split, train_test_split
+from profilelens.plans.models import forest_predictions
 from tests import made_up, plain
 from tests.support import assert_rows, pick, write_tables
 
@@ -43,17 +45,16 @@ def test_cutting_one_model_back_equals_fitting_each_setting(examples):
     assert_rows(scores, expected)
 
 
-def test_smaller_forests_are_the_first_trees_of_the_largest(examples):
-    model = examples.training_set().fit(Learner(n_trees=6))
-    inputs = keep_slots(examples.rows, model.slots, model.trees.getFeaturesCol())
-    by_tree = [sorted(tree.transform(inputs).collect()) for tree in model.trees.trees]
-    expected = []
+def test_each_forest_size_is_a_stock_forest_on_all_slots(examples):
+    training, expected = examples.training_set(), []
     for size in (2, 4, 6):
-        votes = [sum(row.probability.values for row in rows) for rows in zip(*by_tree[:size])]
-        answers = [model.classes[shares.argmax()] for shares in votes]
-        expected.append((size, *accuracies(by_tree[0], answers)))
+        stock = RandomForestClassifier(numTrees=size, seed=0).fit(training.rows)
+        rows = stock.transform(examples.rows).collect()
+        answers = [training.classes[int(row.prediction)] for row in rows]
+        assert stock.numFeatures == 3002
+        expected.append((size, stock.totalNumNodes, *accuracies(rows, answers)))
     scores = sweep(examples, [Learner(n_trees=size) for size in (2, 4, 6)])
-    assert_rows(scores.select("n_trees", "train_accuracy", "accuracy"), expected)
+    assert_rows(scores.select("n_trees", "n_nodes", "train_accuracy", "accuracy"), expected)
 
 
 def check_sweep(result, tables, grid, lowest):
@@ -84,7 +85,6 @@ def test_minimum_gains(spark, sample):
     [
         (queries.sweep_tree_bins, [2, 4, 6, 8], 0.55),
         (queries.sweep_forest_depth, [10, 20, 30], 0.66),
-        (queries.sweep_forest_size, range(10, 101, 10), 0.66),
     ],
 )
 def test_other_sweeps(spark, sample, query, values, lowest):
@@ -92,6 +92,14 @@ def test_other_sweeps(spark, sample, query, values, lowest):
         assert row.accuracy_pct == math.floor(100 * row.accuracy + 0.5)
 
 
+def test_forest_sizes_include_the_final_forest(spark, sample):
+    sizes = [*zip(range(10, 101, 10))]
+    rows = check_sweep(queries.sweep_forest_size(spark, sample), sample, sizes, 0.66)
+    assert all(row.accuracy_pct == math.floor(100 * row.accuracy + 0.5) for row in rows)
+    final = forest_predictions(spark, sample).collect()
+    assert rows[2].accuracy == accuracies(final, [row.predicted_gender for row in final])[1]
+
+
 def test_grid_of_depths_and_bins(spark, sample):
     grid = [(depth, bins) for depth in (4, 8, 12) for bins in (2, 4, 6, 8)]
     rows = check_sweep(queries.resumable_grid_search(spark, sample), sample, grid, 0.48)
