@@ -131,7 +131,8 @@ class MaskedLanguageModel:
         def train(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
             words = _words(shard.sort_by("doc_id")["text"].combine_chunks())
             random = np.random.default_rng([seed, key[0].as_py()])
-            masked = random.permutation(np.flatnonzero(random.random(words.bounds[-1]) < mask_share))
+            is_masked = random.random(len(words.starts)) < mask_share
+            masked = random.permutation(np.flatnonzero(is_masked))
             windows, targets = self._examples(words, masked)
             values = self.network.trained(self.parameters, windows, targets, n_steps, rate)
             bounds = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))

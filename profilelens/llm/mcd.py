@@ -101,8 +101,11 @@ def _sums(terms: dict[str, str]) -> list[Column]:
 
 def _starts(points: DataFrame, size: int) -> DataFrame:
     # Rounding leaves few distinct values, which is all that an exact percentile has to hold.
-    quartiles = [f"percentile(rint(8 * x{i}) / 8, array(.25, .5, .75)) AS q{i}" for i in range(size)]
-    summary = points.groupBy("group").agg(*_sums(_moments(size)), *map(F.expr, quartiles))
+    quartiles = [
+        F.percentile(F.rint(8 * F.col(f"x{i}")) / 8, [0.25, 0.5, 0.75]).alias(f"q{i}")
+        for i in range(size)
+    ]
+    summary = points.groupBy("group").agg(*_sums(_moments(size)), *quartiles)
     plain = _from_moments(summary.withColumn("start", F.lit(0)), size, 1.0)
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
     central = _estimates(

@@ -79,7 +79,8 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         "n_repeat_words": _let(_windows(F.col("words")), _n_words_in_repeats),
     }
     split = rows.withColumns({"words": split_words("text"), "lines": lines})
-    return split.select(*rows.columns, *(n.cast("bigint").alias(name) for name, n in counts.items()))
+    named = [count.cast("bigint").alias(name) for name, count in counts.items()]
+    return split.select(*rows.columns, *named)
 
 
 def _n_characters(pattern: str) -> Column:

@@ -72,11 +72,13 @@ SUBSTRING_DEDUP_SQL = r"""
     repeats AS (
         SELECT doc_id, start
         FROM (SELECT doc_id, words, unnest(range(1, len(words) - 18)) AS start FROM split)
-        QUALIFY row_number() OVER (PARTITION BY words[start:start + 19] ORDER BY doc_id, start) > 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY words[start:start + 19] ORDER BY doc_id, start) > 1),
     removed AS (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats),
     kept AS (
         SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        FROM (
+            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
         ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
     SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
            sha256(coalesce(text, '')) AS kept_sha256

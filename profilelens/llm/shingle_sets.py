@@ -127,7 +127,9 @@ def _profile(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _entries(width: int, known: np.ndarray, n_buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _entries(
+    width: int, known: np.ndarray, n_buckets: int, batch: pa.RecordBatch
+) -> pa.RecordBatch:
     """Deal shingles out by themselves, or by their document if their `n_docs` is known."""
     shingles, bounds = _shingles(width, batch["text"])
     doc_ids = arrays.per_value(batch["doc_id"].to_numpy(), bounds)

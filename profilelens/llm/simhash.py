@@ -46,11 +46,11 @@ def simhash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     # One sum counts the votes for two bits, in its halves. No text is long enough to overflow one.
     pair = 1 + (1 << _HALF)
-    sums = [F.expr(f"sum((shiftright(hash, {n}) & {pair}) * weight) AS for_{n}") for n in range(_HALF)]
+    sums = [f"sum((shiftright(hash, {n}) & {pair}) * weight) AS for_{n}" for n in range(_HALF)]
     in_favour = [f"for_{n} & {(1 << _HALF) - 1}" for n in range(_HALF)]
     in_favour += [f"shiftright(for_{n}, {_HALF})" for n in range(_HALF)]
     bits = [f"if(2 * ({yes}) > weights, shiftleft(1L, {n}), 0L)" for n, yes in enumerate(in_favour)]
-    tallies = votes.groupBy(*keys).agg(F.sum("weight").alias("weights"), *sums)
+    tallies = votes.groupBy(*keys).agg(F.sum("weight").alias("weights"), *map(F.expr, sums))
     return tallies.select(*keys, F.expr(sql_sum(bits)).alias("fingerprint"))
 
 
@@ -128,8 +128,9 @@ def _block_tables(radius: int, n_blocks: int) -> Column:
         return F.lit(bits - (bits >> (BITS - 1) << BITS)).cast("bigint")
 
     def table(leading: tuple[int, ...]) -> Column:
-        passed = F.array(*(mask(block) for block in range(max(leading)) if block not in leading))
-        return F.struct(mask(*leading).alias("leading"), passed.cast("array<bigint>").alias("passed"))
+        skipped = [mask(block) for block in range(max(leading)) if block not in leading]
+        passed = F.array(*skipped).cast("array<bigint>")
+        return F.struct(mask(*leading).alias("leading"), passed.alias("passed"))
 
     return F.array(*map(table, combinations(range(n_blocks), n_blocks - radius)))
 

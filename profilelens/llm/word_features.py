@@ -107,7 +107,7 @@ class WordFeatures(NamedTuple):
                 of_letters.append(_slots(grams))
             if n > 1:
                 of_words += [grams[bounds[:-1]], grams[np.maximum(bounds[1:] - n, bounds[:-1])]]
-        by_kind = [arrays.scramble(values + np.uint64(kind)) for kind, values in enumerate(of_words)]
+        by_kind = [arrays.scramble(hashes + kind) for kind, hashes in enumerate(of_words)]
         return cls(of_letters, list(map(_slots, by_kind)), bounds)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
