@@ -22,7 +22,7 @@ def csv_read_drop_malformed(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_read_line_by_line(spark: SparkSession, tables: str) -> DataFrame:
     """The export with one row per physical line, to reconcile counts with line-based readers."""
-    return read_export_lines(spark, Inputs(spark, tables).csv_export(with_bad_quoting=True))
+    return read_export_lines(spark, Inputs(spark, tables).csv_export(every_record=True))
 
 
 def csv_infer_schema(spark: SparkSession, tables: str) -> DataFrame:

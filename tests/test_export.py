@@ -27,6 +27,17 @@ def write_files(tables, folder):
     return str(folder)
 
 
+@pytest.fixture
+def split_into(setting):
+    """Make Spark cut even the smallest files into about so many blocks."""
+
+    def split(n_blocks):
+        setting("spark.sql.files.openCostInBytes", "1")
+        setting("spark.sql.files.minPartitionNum", n_blocks)
+
+    return split
+
+
 def test_permissive_reading(spark, tables):
     assert_rows(queries.csv_read_permissive(spark, tables), pick(plain.export(tables), *COLUMNS))
 
@@ -72,8 +83,8 @@ def test_delivered_files_read_the_same_whole_or_split(
     assert_rows(result, pick(plain.export(sample, drop_malformed), *COLUMNS))
 
 
-@pytest.mark.parametrize("block_bytes", ["700", "1g"])
-def test_faulty_records_cost_no_others_in_batch_or_stream(spark, tmp_path, setting, block_bytes):
+@pytest.mark.parametrize("n_blocks", [1, 6])
+def test_faulty_records_cost_no_others_in_batch_or_stream(spark, tmp_path, split_into, n_blocks):
     # Made-up records. The faulty ones are corrupted on purpose, but would otherwise be trusted.
     def record(unit_id, text):
         return f"{unit_id},,male,1,bio,2,,,,3,,{text}"
@@ -85,7 +96,7 @@ def test_faulty_records_cost_no_others_in_batch_or_stream(spark, tmp_path, setti
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "a.csv").write_text("\n".join([plain.HEADER, *records]))
 
-    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    split_into(n_blocks)
     path = str(tmp_path / "csv")
     streamed = collect_trusted(stream_export(spark, path), Sink(str(tmp_path / "job")))
     for result in (read_export(spark, path), intake.take_in(spark, path), streamed):
@@ -101,12 +112,12 @@ def records_by_trial(lines):
         lines = lines[record.count("\n") + 1 :]
 
 
-def test_any_quoting_gives_the_same_records_from_small_blocks(spark, tmp_path, setting):
+def test_any_quoting_gives_the_same_records_from_small_blocks(spark, tmp_path, split_into):
     # Made-up lines, corrupted on purpose.
     draw, pieces = random.Random(8), ['"', '"', '""', ",", ",", "a", "some words", "\r"]
     lines = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(300)]
     (tmp_path / "a.csv").write_bytes("".join(line + "\n" for line in lines).encode())
-    setting("spark.sql.files.maxPartitionBytes", "30")
+    split_into(40)
     found = read_records(spark, str(tmp_path)).select("record_id", "raw_record")
     assert_rows(found, enumerate(records_by_trial(lines), 1))
 
@@ -131,12 +142,12 @@ def test_a_lacking_or_differing_header_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_are_found_across_blocks(spark, tmp_path, setting, line_end):
+def test_records_are_found_across_blocks(spark, tmp_path, split_into, line_end):
     # Made-up records; the one with a stray quote is corrupted on purpose.
     records = ["a,b", '"x\n\n""y""\n",z', "", 'stray"quote,1', '"\n","\n"']
     records.append('1,"' + "line\n" * 40 + '"')
     (tmp_path / "a.csv").write_bytes("".join(r + line_end for r in records * 3).encode())
-    setting("spark.sql.files.maxPartitionBytes", "16")
+    split_into(48)
     found = read_records(spark, str(tmp_path)).select("record_id", "raw_record")
     assert_rows(found, enumerate(records * 3, 1))
 

@@ -222,7 +222,8 @@ def test_the_export_jobs_do_not_depend_on_partitions(spark, tiny, setting):
         return swept, experiments.train_on_fields(spark, path, [], tree, forest)
 
     before = [result.collect() for result in results()]
-    setting("spark.sql.files.maxPartitionBytes", "6000")
+    setting("spark.sql.files.openCostInBytes", "1")
+    setting("spark.sql.files.minPartitionNum", "13")
     setting("spark.sql.shuffle.partitions", "3")
     for result, expected in zip(results(), before):
         assert_rows(result, expected)
