@@ -10,7 +10,7 @@ from profilelens.operators.distribution import once_each, spread
 from profilelens.operators.features import Vectorizer
 from profilelens.operators.splits import with_side
 from profilelens.operators.trust import trusted
-from profilelens.sources.records import as_file_text, delimitable
+from profilelens.sources.records import as_file_text, data_records, delimitable
 from profilelens.sources.tables import read_stop_words, read_table, stream_table, table_path
 from profilelens.workspace import new_folder
 
@@ -71,9 +71,10 @@ class Inputs:
     def csv_export(self, every_record: bool = False) -> str:
         """Unpack the archived export into CSV files in the shared folder, and return their path.
 
-        Records that are not `delimitable` stay out unless they are asked for.
+        Records that are not `delimitable` stay out. A reader that goes line by line can ask for
+        `every_record`, and then finds headers only at the top of the files.
         """
-        records = self.records() if every_record else delimitable(self.records())
+        records = (data_records if every_record else delimitable)(self.records())
         path, text = new_folder(self.spark, "export"), records.sortWithinPartitions("record_id")
         as_file_text(text).write.option("maxRecordsPerFile", 0).text(path)
         return path
