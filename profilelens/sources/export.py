@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from profilelens.functions.csv_fields import parse_number
+from profilelens.functions.quoting import sql_name
 from profilelens.limits import MAX_FIELDS_PER_LINE
 from profilelens.sources.lines import join_lines, read_lines
 from profilelens.sources.records import FIELDS, field_value, read_records, with_fields
@@ -113,7 +114,9 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         maxColumns=MAX_FIELDS_PER_LINE.of(spark),
         columnNameOfCorruptRecord=_RAW,
     )
-    return _typed(fields, F.isnotnull(_RAW).alias("is_malformed"))
+    is_blank = (F.ltrim(sql_name(names[0])) == "") & F.col(_RAW).rlike(r"\A[ \r\n]*\z")
+    filled = fields.where(~is_blank.eqNullSafe(True))
+    return _typed(filled, F.isnotnull(_RAW).alias("is_malformed"))
 
 
 def _names(header_line: str) -> tuple[str, ...]:
