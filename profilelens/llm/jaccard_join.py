@@ -71,15 +71,15 @@ class JaccardJoin:
         Hubs are tried for prefix lists of more than `crowded_above` documents. That bound affects
         only the amount of work.
         """
-        spokes = connected_components(self._verified(self._hub_pairs(crowded_above)))
+        spokes = self._around_hubs(crowded_above)
         classed = self.sets.join(spokes, "doc_id", "left").withColumn("class", _component())
         links = self._verified(self._candidates(classed)).drop("jaccard")
         known = self.copies.unionByName(spokes.withColumnRenamed("component_id", "other_id"))
         found = connected_components(links.unionByName(known))
         return self.sizes.join(found, "doc_id", "left").withColumn("component_id", _component())
 
-    def _hub_pairs(self, crowded_above: int) -> DataFrame:
-        """Documents paired with the hubs that most of their crowded lists name.
+    def _around_hubs(self, crowded_above: int) -> DataFrame:
+        """The components of the links from documents to the hubs that most of their lists name.
 
         The original of a group of near copies has the fewest rare shingles before a common one and
         the most after it, so a list names the best document by each of these measures.
@@ -93,8 +93,10 @@ class JaccardJoin:
             .agg(F.count("*").alias("n_rows"), hubs.alias("hubs"))
             .where(F.col("n_rows") > crowded_above)
         )
+        if crowded.isEmpty():
+            return self.copies.limit(0).toDF("doc_id", "component_id")
         by_votes = Window.partitionBy("doc_id").orderBy(F.desc("count"), "other_id")
-        return (
+        tried = (
             salted_join(postings, crowded, "shingle", ["doc_id"], counts=crowded)
             .select("doc_id", F.explode("hubs").alias("other_id"))
             .where("doc_id != other_id")
@@ -103,6 +105,7 @@ class JaccardJoin:
             .withColumn("rank", F.row_number().over(by_votes))
             .where(F.col("rank") <= _HUBS_PER_DOCUMENT)
         )
+        return connected_components(self._verified(tried))
 
     def _candidates(self, classed: DataFrame) -> DataFrame:
         """The pairs from different classes that pass the multi-match prefix filter.
