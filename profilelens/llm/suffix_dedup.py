@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.llm import arrays
-from profilelens.llm.batches import Texts, flat, list_bounds, map_slices, span_lists
+from profilelens.llm.batches import (
+    Texts,
+    deal,
+    flat,
+    list_bounds,
+    map_slices,
+    places_in,
+    span_lists,
+)
 from profilelens.llm.difference_cover import suffix_array
 from profilelens.llm.documents import corpus
 from profilelens.llm.shuffles import n_parts, salted_join, stage, total
@@ -34,8 +42,12 @@ from profilelens.llm.shuffles import n_parts, salted_join, stage, total
 _MAX_ANCHOR_BYTES = 32
 # Suffixes are anchored this many at a time, so that their hashes stay in the processor's cache.
 _SCAN_BYTES = 1 << 15
+_SEGMENTS_PER_BUCKET = 1 << 18
 
 _SEGMENTS = "anchor bigint, digest bigint, doc_id bigint, start int, n_suffixes int"
+_DEALT = """
+    bucket bigint, anchor array<bigint>, digest array<bigint>, doc_id array<bigint>,
+    start array<int>, n_suffixes array<int>, is_shared array<boolean>"""
 _PIECES = "doc_id bigint, start int, anchor bigint, is_crowded boolean, bytes binary"
 _REPEATS = "doc_id bigint, start int, n_suffixes int"
 _RESULT = """
@@ -64,8 +76,7 @@ def remove_repeated_bytes(
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     texts = corpus(docs)
-    shared = _with_shared_anchor(map_slices(texts, partial(_segments, length), _SEGMENTS))
-    distinct, copies = _aggregate_equal(shared)
+    distinct, copies = _aggregate_equal(_with_shared_anchor(texts, length))
 
     rivals = _gathered(_with_rivals(distinct, max_anchor_segments), "segments")
     pieces = stage(map_slices(texts.join(rivals, "doc_id"), partial(_cut_out, length), _PIECES))
@@ -78,21 +89,25 @@ def remove_repeated_bytes(
     return map_slices(texts.join(repeats, "doc_id", "left"), remove, _RESULT)
 
 
-def _count_by_anchor(segments: DataFrame) -> DataFrame:
-    """The anchors that several segments have."""
-    counts = segments.groupBy("anchor").agg(F.count("*").alias("n_rows"))
-    return stage(counts.where(F.col("n_rows") > 1))
+def _with_shared_anchor(texts: DataFrame, length: int) -> DataFrame:
+    """The segments whose anchor some other segment has too."""
 
+    def keep_shared(packed: pa.Table) -> pa.Table:
+        segments = {name: flat(packed[name]) for name in packed.column_names[1:]}
+        anchors, counts = np.unique(segments["anchor"], return_counts=True)
+        kept = segments.pop("is_shared") | (places_in(segments["anchor"], anchors[counts > 1]) >= 0)
+        return pa.table(segments).filter(kept)
 
-def _with_shared_anchor(segments: DataFrame) -> DataFrame:
-    anchors = _count_by_anchor(segments)
-    shared = salted_join(segments, anchors, "anchor", ["doc_id", "start"], counts=anchors)
-    return stage(shared.drop("n_rows"))
+    # A text has about three segments to every `length` bytes.
+    n_buckets = n_parts(3 * total(texts, F.octet_length("text")) / length, _SEGMENTS_PER_BUCKET)
+    dealt = map_slices(texts, partial(_deal_segments, length, n_buckets), _DEALT)
+    return stage(dealt.groupBy("bucket").applyInArrow(keep_shared, _SEGMENTS))
 
 
 def _with_rivals(distinct: DataFrame, max_segments: int) -> DataFrame:
     """The segments that share their anchor with a different one."""
-    anchors = _count_by_anchor(distinct)
+    counts = distinct.groupBy("anchor").agg(F.count("*").alias("n_rows"))
+    anchors = stage(counts.where(F.col("n_rows") > 1))
     is_crowded = (F.col("n_rows") > max_segments).alias("is_crowded")
     rivals = salted_join(distinct, anchors, "anchor", ["doc_id", "start"], counts=anchors)
     return rivals.select("doc_id", "start", "n_suffixes", "anchor", is_crowded)
@@ -143,8 +158,12 @@ def _single_suffixes(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _segments(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Cut the suffixes with at least `length` bytes into runs that have the same anchor."""
+def _deal_segments(length: int, n_buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Cut the suffixes with at least `length` bytes into segments, and deal those out by anchor.
+
+    Where several in a slice have one anchor, they are known to share it. Only one of them goes to
+    the anchor's bucket, and the others are spread by document.
+    """
     data, bounds = Texts.of(batch["text"])
     is_long = arrays.cover(bounds[:-1], np.maximum(bounds[1:] - length + 1, bounds[:-1]), len(data))
     found = [np.empty((4, 0), np.int64)]
@@ -154,14 +173,20 @@ def _segments(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         found.append(np.stack([begin + starts, *rest]))
     starts, n_suffixes, anchors, digests = np.concatenate(found, axis=1)
     rows = np.searchsorted(bounds, starts, "right") - 1
-    return pa.record_batch(
-        {
-            "anchor": anchors,
-            "digest": digests,
-            "doc_id": batch["doc_id"].take(rows),
-            "start": (starts - bounds[rows]).astype(np.int32),
-            "n_suffixes": n_suffixes.astype(np.int32),
-        }
+    doc_ids = batch["doc_id"].to_numpy()[rows]
+
+    _, firsts, places, counts = np.unique_all(anchors)
+    spread_by = doc_ids.copy()
+    spread_by[firsts] = anchors[firsts]
+    return deal(
+        arrays.scramble(spread_by),
+        n_buckets,
+        anchor=anchors,
+        digest=digests,
+        doc_id=doc_ids,
+        start=(starts - bounds[rows]).astype(np.int32),
+        n_suffixes=n_suffixes.astype(np.int32),
+        is_shared=counts[places] > 1,
     )
 
 
