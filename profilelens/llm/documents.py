@@ -1,5 +1,7 @@
 """The table of documents, and the view of it that all operators start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def split_words(text: Column | str) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once, where Spark would compute it anew for each element that uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def lot(seed: int = 0) -> Column:
     """A number from 0 up to 1 drawn for each `doc_id`, which no retry or file layout changes."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)

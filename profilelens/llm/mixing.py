@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.functions.quoting import string_array
-from profilelens.llm.documents import corpus, lot, split_words
+from profilelens.llm.documents import corpus, let, lot, split_words
 from profilelens.llm.shuffles import lookup_join, n_parts, stage, total, value_key
 
 # The last margin is raked last, so it is the one that is met best if the targets conflict.
@@ -21,7 +21,7 @@ _CELLS_PER_TASK = 500_000
 _MAX_WEIGHT = 1e9
 
 
-def keyword_topic(text: Column | str = "text", n_topics: int = 8, min_bytes: int = 6) -> Column:
+def keyword_topic(words: Column, n_topics: int = 8, min_bytes: int = 6) -> Column:
     """A stand-in for a topic label: the bucket of the long word that a text uses most.
 
     A tie goes to the word with the least hash, and a text without a long word has no topic.
@@ -40,11 +40,14 @@ def keyword_topic(text: Column | str = "text", n_topics: int = 8, min_bytes: int
         names = ("word", "run", "best", "best_run")
         return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
-    long_words = F.filter(split_words(text), lambda word: F.octet_length(word) >= min_bytes)
+    def commonest(ordered: Column) -> Column:
+        repeats = F.filter(ordered, lambda word, i: word == F.get(ordered, i - 1))
+        first = F.get(ordered, 0), F.lit(0)
+        return F.aggregate(repeats, state(*first, *first), tally)["best"]
+
+    long_words = F.filter(words, lambda word: F.octet_length(word) >= min_bytes)
     hashes = F.sort_array(F.transform(long_words, lambda word: F.xxhash64(word)))
-    nothing = F.lit(None).cast("bigint"), F.lit(0)
-    keyword = F.aggregate(hashes, state(*nothing, *nothing), tally)["best"]
-    return F.pmod(keyword, F.lit(n_topics))
+    return F.pmod(let(hashes, commonest), F.lit(n_topics))
 
 
 def mix_documents(
@@ -97,11 +100,12 @@ def mix_documents(
 
 def _measured(docs: DataFrame, **given: Column | None) -> DataFrame:
     """Each document's `MARGINS` as strings, its `n_tokens` and the key of its `cell`."""
-    defaults = {"topic": keyword_topic(), "n_tokens": F.size(split_words("text"))}
+    defaults = {"topic": keyword_topic(F.col("words")), "n_tokens": F.size("words")}
     own = [column.alias(name) for name, column in given.items() if column is not None]
     n_tokens = F.greatest("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens")
     return (
         corpus(docs, "lang", "source", *own)
+        .withColumn("words", split_words("text"))
         .withColumns({name: defaults[name] for name, column in given.items() if column is None})
         .select("doc_id", *(F.col(margin).cast("string") for margin in MARGINS), n_tokens)
         .withColumn("cell", value_key(*MARGINS))

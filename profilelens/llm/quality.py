@@ -5,12 +5,10 @@ vectors of transformed statistics and are measured against the robust estimate o
 Everything here is a Spark SQL expression.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilelens.llm.documents import corpus, split_words
+from profilelens.llm.documents import corpus, let, split_words
 from profilelens.llm.mcd import robust_distances
 from profilelens.llm.shuffles import stage, value_key
 
@@ -76,7 +74,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         "n_capitals": _n_characters(r"\p{Lu}"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _let(_windows(F.col("words")), _n_words_in_repeats),
+        "n_repeat_words": let(_windows(F.col("words")), _n_words_in_repeats),
     }
     split = rows.withColumns({"words": split_words("text"), "lines": lines})
     named = [count.cast("bigint").alias(name) for name, count in counts.items()]
@@ -87,11 +85,6 @@ def _n_characters(pattern: str) -> Column:
     return F.regexp_count("text", F.lit(pattern))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once, where Spark would compute it anew for each element that uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
     return F.transform(firsts, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, REPEAT_WINDOW)))
@@ -113,6 +106,6 @@ def _n_words_in_repeats(windows: Column) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda so_far, n: so_far + n)
 
     placed = F.transform(windows, lambda text, i: F.struct(text.alias("window"), i.alias("start")))
-    repeats = _let(F.sort_array(placed), with_equal_neighbour)
+    repeats = let(F.sort_array(placed), with_equal_neighbour)
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, _let(F.sort_array(repeats["start"]), n_covered)).otherwise(0)
+    return F.when(has_repeats, let(F.sort_array(repeats["start"]), n_covered)).otherwise(0)

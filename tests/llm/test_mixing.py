@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from profilelens.llm.documents import split_words
 from profilelens.llm.mixing import MARGINS, keyword_topic, mix_documents
 from tests.llm import made_up
 
@@ -68,7 +69,7 @@ def test_by_default_every_margin_follows_the_root_of_its_tokens(skewed):
 def test_texts_with_the_same_keyword_have_the_same_topic(frame_of):
     texts = ["garden a a a garden engine", "another garden, garden garden", "engine", "a b", None]
     rows = frame_of([made_up.document(*row) for row in enumerate(texts)])
-    topics = dict(rows.select("doc_id", keyword_topic(n_topics=1 << 30)).collect())
+    topics = dict(rows.select("doc_id", keyword_topic(split_words("text"), 1 << 30)).collect())
     assert topics[0] == topics[1] != topics[2] and topics[3] is topics[4] is None
 
 
