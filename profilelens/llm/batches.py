@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 
 from profilelens.llm import arrays
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 # Longer words are rare enough to be hashed one by one.
 _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -122,7 +125,14 @@ def map_slices(
     column: str = "text",
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply a function to each of the `slices` of a frame."""
+    """Apply a function to each of the `slices` of a frame.
+
+    A batch is held several times over on its way to Python, outside Spark's heap. So a session that
+    has not chosen a size for batches is given a small one.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return frame.mapInArrow(lambda batches: map(work, slices(batches, column, max_bytes)), schema)
 
 

@@ -100,8 +100,8 @@ class LanguageTagger:
         rows = corpus(docs, *(name for name in kept if name not in ("doc_id", "text")))
         rows = rows.withColumn("text", F.make_valid_utf8("text"))
         schema = StructType([*rows.select(kept).schema, *labels])
-        # Every word holds a few numbers per language.
-        slice_bytes = min(SLICE_BYTES, 4 * SLICE_BYTES // len(self.languages))
+        # The more chains advance together the better, but each word holds numbers per language.
+        slice_bytes = 8 * SLICE_BYTES // max(len(self.languages), 4)
         return map_slices(rows, partial(self._tag_slice, kept), schema, max_bytes=slice_bytes)
 
     def gradients(

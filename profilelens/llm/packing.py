@@ -38,7 +38,7 @@ def pack_along_curve(
     with the same `curve_key`, such as copies, follow each other by id. Rows without an id are left
     out, repeated ids are packed once, and no rows give no pieces.
     """
-    locate = partial(_locate, encoder, n_dimensions)
+    locate = partial(_locate, encoder, _directions(encoder.n_ids, n_dimensions))
     located = stage(map_slices(encodable(docs), locate, _LOCATED))
     places = with_offsets(located.drop("ids"), ["curve_key", "doc_id"], "doc_tokens", "place")
     placed = located.join(places.select("doc_id", "place").hint("shuffle_hash"), "doc_id")
@@ -48,7 +48,7 @@ def pack_along_curve(
 def assemble_sequences(
     pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """Each sequence's padded `ids` and `n_tokens`, with the `doc_ids` and `offsets` of its pieces."""
+    """Each sequence's padded `ids` and `n_tokens`, with its pieces' `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
@@ -83,25 +83,32 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _project(ids: np.ndarray, bounds: np.ndarray, n_ids: int, n_dimensions: int) -> np.ndarray:
-    """Each document's unit vector of damped token counts, along directions made by hashing."""
-    id_bits = n_ids.bit_length()
-    pairs = np.sort((arrays.row_numbers(bounds) << id_bits) | ids)
-    repeats = arrays.group_bounds(pairs)
-    tokens, weights = pairs[repeats[:-1]] & ((1 << id_bits) - 1), 1 + np.log(np.diff(repeats))
-    rows = np.searchsorted(repeats, bounds)
+def _directions(n_ids: int, n_dimensions: int) -> np.ndarray:
+    """A hashed sign for each dimension and token id."""
     hashes = arrays.scramble(np.arange(n_dimensions * n_ids)).reshape(n_dimensions, n_ids)
-    signs = np.where(hashes >> 63, 1.0, -1.0)
-    points = np.stack([arrays.row_sums(axis[tokens] * weights, rows) for axis in signs], axis=1)
-    return points / np.sqrt(arrays.row_sums(weights**2, rows))[:, None]
+    return np.where(hashes >> 63, 1, -1).astype(np.int8)
 
 
-def _locate(encoder: Encoder, n_dimensions: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _project(ids: np.ndarray, bounds: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Each document's unit vector of the roots of its token counts, along some directions."""
+    ordered = ids.astype(np.int32)
+    for row in np.split(ordered, bounds[1:-1]):
+        row.sort()
+    is_first = arrays.heads(ordered)
+    is_first[bounds[:-1]] = True
+    firsts = np.flatnonzero(is_first)
+    tokens, rows = ordered[firsts].astype(np.int64), np.searchsorted(firsts, bounds)
+    weights = np.sqrt(np.diff(firsts, append=len(ids)), dtype=np.float32)
+    sums = [arrays.row_sums(signs[tokens] * weights, rows, np.float32) for signs in directions]
+    return (sums / np.sqrt(np.diff(bounds))).T
+
+
+def _locate(encoder: Encoder, directions: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     ids, bounds = encoder.encode(batch["text"])
-    points = _project(ids, bounds, encoder.n_ids, n_dimensions)
+    points = _project(ids, bounds, directions)
     # Coordinates are roughly standard normal, and this logistic curve spreads such values evenly.
     shares = 1 / (1 + np.exp(-1.702 * points))
-    bits = min(_KEY_BITS // n_dimensions, 31)
+    bits = min(_KEY_BITS // len(directions), 31)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],

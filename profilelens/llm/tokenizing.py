@@ -2,27 +2,30 @@
 
 import hashlib
 import os
+import re
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from profilelens.llm import arrays
-from profilelens.llm.batches import Texts, flat, list_bounds, lists
+from profilelens.llm.batches import Texts, Words
 from profilelens.llm.documents import corpus
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-_MEMO_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
+_MEMO_SLOTS = 1 << 22
+_MAX_MEMO_IDS = 1 << 23
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]{0,3})")
 # Made-up text with each kind of white space between letters, digits, marks and punctuation.
 _PROBE = " It's 12  34\tof the\n\nNew York ,\r\n. e ́a\x0bΟΔΟΣ\x0c日本 語 's "
 
@@ -71,48 +74,99 @@ def id_column(ids: np.ndarray, bounds: np.ndarray, dtype: str = "<u4") -> pa.Arr
 
 
 class _Memo:
-    """Encodes word by word if the tokenizer drops white space, and text by text otherwise."""
+    """Encodes word by word if the tokenizer drops white space, and text by text otherwise.
+
+    Words are remembered by their 64-bit hashes, each in one of two slots of a table. The memo
+    starts afresh once it holds `_MAX_MEMO_IDS` ids.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: str):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer, self.dtype = tokenizer, dtype
-        self.words, self.ids = pa.array([], pa.string()), self._encode_words([])
-        by_word, whole = self._encode_words(_PROBE.split()), self._encode_texts([_PROBE])
-        self.splits_at_spaces = np.array_equal(flat(by_word), whole[0])
+        self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
+        self.passes_letters_on = _passes_letters_on(tokenizer)
+        self.mark_ids = cache(partial(_text_ids, tokenizer))
+        by_word = chain.from_iterable(map(self._word_ids, _PROBE.split()))
+        self.splits_at_spaces = list(by_word) == _text_ids(tokenizer, _PROBE)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.splits_at_spaces:
-            return self._encode_texts(texts.to_pylist())
+            return self._flat([_text_ids(self.tokenizer, text) for text in texts.to_pylist()])
+        if self.bounds[self.size] > _MAX_MEMO_IDS:
+            self._forget()
         words = Texts.of(texts).words()
-        distinct, places = words.distinct()
-        per_word = self._look_up(distinct).take(places)
-        return flat(per_word), list_bounds(per_word)[words.bounds]
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, self._encode_words(new.to_pylist())])
-        found = self.ids.take(places)
-        if self.words.nbytes + self.ids.nbytes > _MEMO_BYTES:
-            self.words, self.ids = distinct, found
-        return found
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            np.add.at(lengths[start:], np.array(encoded.word_ids, np.int64), 1)
-        return lists(np.array(ids, self.dtype), arrays.bounds_of(lengths))
-
-    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        entries = self._entries(words)
+        starts = self.bounds[entries]
+        lengths = self.bounds[entries + 1] - starts
+        return self.ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)[words.bounds]
+
+    def _forget(self) -> None:
+        """Empty slots point to entry 0, which matches no word."""
+        self.slots, self.size = np.zeros(_MEMO_SLOTS, np.int32), 1
+        self.hashes, self.bounds = np.zeros(1, np.int64), np.zeros(2, np.int64)
+        self.ids = np.zeros(0, self.dtype)
+
+    def _entries(self, words: Words) -> np.ndarray:
+        hashes = words.hashes().view(np.int64)
+        entries = self.slots[_slot(hashes, 0)].astype(np.int64)
+        missed = np.flatnonzero(self.hashes[entries] != hashes)
+        entries[missed] = self.slots[_slot(hashes[missed], 1)]
+        missed = missed[self.hashes[entries[missed]] != hashes[missed]]
+
+        new, firsts, places = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        entries[missed], data = self.size + places, words.texts.data.tobytes()
+        spans = zip(words.starts[missed[firsts]].tolist(), words.lengths[missed[firsts]].tolist())
+        self._add(new, *self._flat([self._word_ids(data[at : at + n].decode()) for at, n in spans]))
+        return entries
+
+    def _add(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
+        is_taken = self.slots[_slot(hashes, 0)] > 0
+        self.slots[_slot(hashes, is_taken)] = self.size + np.arange(len(hashes))
+        n_ids = self.bounds[self.size]
+        self.ids = _written(self.ids, n_ids, ids)
+        self.hashes = _written(self.hashes, self.size, hashes)
+        self.bounds = _written(self.bounds, self.size, n_ids + bounds)
+        self.size += len(hashes)
+
+    def _word_ids(self, word: str) -> list[int]:
+        plain = self.passes_letters_on and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return _text_ids(self.tokenizer, word)
+        letters, marks = plain.groups()
+        return [token.id for token in self.model.tokenize(letters.lower())] + self.mark_ids(marks)
+
+    def _flat(self, rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.fromiter(chain.from_iterable(rows), self.dtype)
         return ids, arrays.bounds_of(list(map(len, rows)))
+
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _passes_letters_on(tokenizer: Tokenizer) -> bool:
+    """Whether the steps before the model only lower-case a plain word and split its marks off.
+
+    Those steps take two thirds of a word's time, and such words can then go without them.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    none_is_plain = all("<" in token.content for token in added)
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer and none_is_plain):
+        return False
+    probes = [tokenizer.normalizer.normalize_str(ascii_letters + mark) for mark in ".,;:!?"]
+    firsts = {tokenizer.pre_tokenizer.pre_tokenize_str(probe)[0][0] for probe in probes}
+    return firsts == {ascii_letters.lower()}
+
+
+def _slot(hashes: np.ndarray, choice: int | np.ndarray) -> np.ndarray:
+    return (hashes >> 32 * choice) & (_MEMO_SLOTS - 1)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The array, or a longer copy if need be, with some values from `start` on."""
+    end = start + len(values)
+    if end > len(array):
+        array = np.pad(array, (0, end + end // 4 - len(array)))
+    array[start:end] = values
+    return array
