@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profilelens.workspace import materialize
+from profilelens.functions.quoting import sql_name
+from profilelens.workspace import materialize, store
 
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 64
@@ -99,13 +100,13 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
 def join_counts(
     rows: DataFrame, counts: DataFrame, key: str, count: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Join rows to a stored table that counts them by a string key, however skewed the keys are.
+    """Join rows to a stored table that counts them by a key, however skewed the keys are.
 
     If the table is too large to broadcast, only those keys are broadcast whose share of the rows
     exceeds their share of `max_bytes`. Together they cannot exceed that limit, and the other keys
     are too rare to overload a task of the shuffle join that serves them.
     """
-    size = F.octet_length(key) + _ROW_OVERHEAD_BYTES
+    size = _row_bytes(counts)
     n_bytes, n_rows = counts.agg(F.sum(size), F.sum(count)).first()
     if not n_rows or n_bytes <= max_bytes:
         return rows.join(F.broadcast(counts), key)
@@ -115,3 +116,26 @@ def join_counts(
     rare_rows = rows.join(frequent, key, "left_anti")
     rare = counts.where(~is_frequent).hint("merge")
     return rows.join(frequent, key).unionByName(rare_rows.join(rare, key))
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A left join to a table with one row per key, however skewed the keys of `rows` are.
+
+    A table of up to `max_bytes` is broadcast. A larger one goes through `join_counts`, so a hot key
+    is not shuffled even if it is null or the table lacks it.
+    """
+    if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= max_bytes:
+        return rows.join(F.broadcast(table), key, "left")
+
+    keyed, count = rows.where(F.isnotnull(key)), f"rows_with_{key}"
+    used = store(keyed.groupBy(key).agg(F.count("*").alias(count)).join(table, key, "left"))
+    found = join_counts(keyed, used, key, count, max_bytes).drop(count)
+    return found.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """What a row of strings and a few numbers takes in a broadcast."""
+    strings = [sql_name(name) for name, kind in table.dtypes if kind == "string"]
+    return F.octet_length(F.concat_ws("", *strings)) + _ROW_OVERHEAD_BYTES

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profilelens.functions.quoting import string_array
 from profilelens.limits import MAX_CLASSES
-from profilelens.operators.distribution import number_rows
+from profilelens.operators.distribution import look_up, number_rows
 from profilelens.sources.tables import small_table
 from profilelens.workspace import materialize, store
 
@@ -45,8 +45,8 @@ def class_name(number: Column, classes: Sequence[str]) -> Column:
 def index_labels(posts: DataFrame) -> DataFrame:
     """Each `gender` with its `label` number from 0 by `by_frequency`, `n_rows` and `share`.
 
-    The usual handful of labels comes back as a local table, which Spark broadcasts in joins.
-    A dirty column with any number of values is numbered across the cluster instead.
+    The usual handful of labels comes back as a local table. A dirty column with any number of
+    values is numbered across the cluster instead.
     """
     counts = dict(_label_counts(posts).limit(_MAX_LOCAL_LABELS + 1).collect())
     if len(counts) > _MAX_LOCAL_LABELS:
@@ -69,9 +69,9 @@ def _index_many_labels(counts: DataFrame) -> DataFrame:
 
 def encode_labels(posts: DataFrame, index: DataFrame) -> DataFrame:
     """Add the `label` number of each row's gender; null if the index lacks it."""
-    return posts.join(index.select("gender", "label"), "gender", "left")
+    return look_up(posts, index.select("gender", "label"), "gender")
 
 
 def decode_labels(rows: DataFrame, index: DataFrame, output: str) -> DataFrame:
     """Add the gender that each row's `label` number stands for; null if there is none."""
-    return rows.join(index.select("label", F.col("gender").alias(output)), "label", "left")
+    return look_up(rows, index.select("label", F.col("gender").alias(output)), "label")

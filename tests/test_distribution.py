@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilelens import workspace
-from profilelens.operators.distribution import join_counts, lookup_side, once_each, running, spread
+from profilelens.operators.distribution import (
+    join_counts,
+    look_up,
+    lookup_side,
+    once_each,
+    running,
+    spread,
+)
 from profilelens.sources.tables import small_table
 from tests.support import assert_rows, plan_of
 
@@ -21,6 +28,26 @@ def test_counts_reach_every_row_whatever_may_be_broadcast(spark, max_bytes):
     assert_rows(joined, [(word, counts[word]) for word in words])
 
 
+@pytest.mark.parametrize("max_bytes", [1, 1_000, 10**6])
+def test_a_lookup_keeps_rows_with_unknown_and_null_keys(spark, max_bytes):
+    keys = [0] * 200 + [-1] * 200 + [None] * 200 + list(range(1, 120))
+    names = {key: f"name {key}" for key in range(100)}
+    rows = small_table(spark, zip(keys), "key int")
+    table = small_table(spark, names.items(), "key int, name string")
+    assert_rows(look_up(rows, table, "key", max_bytes), [(key, names.get(key)) for key in keys])
+
+
+def test_hot_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = spark.range(1_200, numPartitions=6).selectExpr(key)
+    table = spark.range(1_200).selectExpr("id AS key", "id + 1 AS value")
+    placed = look_up(rows, table, "key", max_bytes=1_000).withColumn("task", F.spark_partition_id())
+    tasks = Counter(key for key, _ in set(placed.select("key", "task").collect()))
+    assert tasks[0] == tasks[-1] == tasks[None] == 6
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     draw = random.Random(8)
     values = {group: [draw.randrange(-5, 9) for _ in range(40)] for group in "ab"}
