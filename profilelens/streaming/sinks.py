@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from profilelens.sources.parts import PartTable
-from profilelens.workspace import is_local
+from profilelens.workspace import is_local, scratch_tables
 
 # Copies may come arbitrarily late, so streams remember every id, which soon outgrows the heap.
 _STATE_ON_DISK = {
@@ -50,11 +50,15 @@ class Sink:
     def append_batches(
         self, rows: DataFrame, convert: Callable[[DataFrame], DataFrame], schema: StructType
     ) -> DataFrame:
-        """Like `append`, for a step that needs a whole batch. The table is a `PartTable`."""
+        """Like `append`, for a step that needs a whole batch. The table is a `PartTable`.
+
+        The step's intermediate tables go once its batch is stored, so they never pile up.
+        """
         table = PartTable(rows.sparkSession, self._table, schema, max_live_parts=sys.maxsize)
 
         def add_batch(batch: DataFrame, number: int) -> None:
-            table.add(f"batch-{number}", convert(batch))
+            with scratch_tables(batch.sparkSession):
+                table.add(f"batch-{number}", convert(batch))
 
         self._run(rows.sparkSession, rows.writeStream.foreachBatch(add_batch))
         return table.read()

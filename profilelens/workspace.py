@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profilelens.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -46,6 +53,26 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     Prefer this to `materialize` where later steps need only some of the columns or rows.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = path or new_folder(spark, "table")
+    frame.write.parquet(folder)
+    if not path:
+        _scratch.get([]).append(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables that `store` wrote within it.
+
+    That covers only folders that `store` itself named and created on this thread. A table written
+    to a given path always stays.
+    """
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
