@@ -42,6 +42,8 @@ _SLICE_KEY_BITS = 40
 _PLACES = "doc_id array<bigint>, position array<int>, settled array<boolean>"
 _PROBES = f"bucket bigint, key array<int>, {_PLACES}"
 _EXTENSIONS = f"bucket bigint, left array<bigint>, right array<bigint>, {_PLACES}"
+_SELECTED = "bucket bigint, doc_id array<bigint>, position array<int>"
+_POSITIONS = "doc_id bigint, positions array<int>"
 _RESULT = """
     doc_id bigint, n_words bigint, n_removed bigint,
     spans array<struct<start: bigint, length: bigint>>, text string"""
@@ -64,12 +66,12 @@ def remove_repeated_passages(
     texts = corpus(docs)
     n_buckets = n_parts(total(texts, F.octet_length("text")), bucket_bytes)
     probes = map_slices(texts, partial(_probe, window, n_buckets), _PROBES)
-    hits = _positions_where(probes, partial(_is_hit, window))
+    hits = _positions_where(probes, partial(_is_hit, window), n_buckets)
 
     hit_bytes = total(hits, F.size("positions")) * _block_length(window) * _BYTES_PER_WORD
     extend = partial(_extend, window, min(n_parts(hit_bytes, bucket_bytes), n_buckets))
     extensions = map_slices(texts.join(hits, "doc_id"), extend, _EXTENSIONS)
-    repeats = _positions_where(extensions, _is_repeat)
+    repeats = _positions_where(extensions, _is_repeat, n_buckets)
     return map_slices(texts.join(repeats, "doc_id", "left"), partial(_remove, window), _RESULT)
 
 
@@ -77,22 +79,35 @@ def _block_length(window: int) -> int:
     return (window + 1) // 2
 
 
-def _positions_where(entries: DataFrame, test: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Each document's `positions` that were settled early or pass a test within their bucket."""
+def _positions_where(
+    entries: DataFrame, test: Callable[[pa.Table], np.ndarray], n_buckets: int
+) -> DataFrame:
+    """Each document's `positions` that were settled early or pass a test within their bucket.
+
+    A copied document has positions in nearly every bucket. They return to it in bulk, through
+    `n_buckets` buckets of documents, rather than in a row for each document and bucket.
+    """
 
     def select(packed: pa.Table) -> pa.Table:
-        bucket = pa.table({name: flat(packed[name]) for name in packed.column_names[1:]})
+        bucket = _unpacked(packed)
         chosen = bucket["settled"].to_numpy().copy()
         chosen[~chosen] = test(bucket.filter(~chosen))
-        found = bucket.select(["doc_id", "position"]).filter(chosen).sort_by("doc_id")
+        found = {name: bucket[name].to_numpy()[chosen] for name in ("doc_id", "position")}
+        return pa.Table.from_batches([deal(arrays.scramble(found["doc_id"]), n_buckets, **found)])
+
+    def gather(packed: pa.Table) -> pa.Table:
+        found = _unpacked(packed).sort_by("doc_id")
         doc_ids = found["doc_id"].to_numpy()
         bounds = arrays.group_bounds(doc_ids)
         positions = lists(found["position"].to_numpy(), bounds)
         return pa.table({"doc_id": doc_ids[bounds[:-1]], "positions": positions})
 
-    found = entries.groupBy("bucket").applyInArrow(select, "doc_id bigint, positions array<int>")
-    merged = F.flatten(F.collect_list("positions")).alias("positions")
-    return stage(found.groupBy("doc_id").agg(merged))
+    selected = entries.groupBy("bucket").applyInArrow(select, _SELECTED)
+    return stage(selected.groupBy("bucket").applyInArrow(gather, _POSITIONS))
+
+
+def _unpacked(packed: pa.Table) -> pa.Table:
+    return pa.table({name: flat(packed[name]) for name in packed.column_names[1:]})
 
 
 def _probe(window: int, n_buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
