@@ -47,14 +47,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None, **options: str | int) -> DataFrame:
     """Write a frame as a new Parquet table, by default in the shared folder, and read it back.
 
-    Prefer this to `materialize` where later steps need only some of the columns or rows.
+    Prefer this to `materialize` where later steps need only some of the columns or rows. Any
+    `options` go to the writer.
     """
     spark = frame.sparkSession
     folder = path or new_folder(spark, "table")
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     if not path:
         _scratch.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
