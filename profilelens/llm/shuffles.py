@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.operators.distribution import MAX_BROADCAST_BYTES, running
-from profilelens.workspace import new_folder
+from profilelens.workspace import store
 
 MAX_HOT_KEYS = 100_000
 ROWS_PER_SALT = 1_000
@@ -24,14 +24,12 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     Later steps recover from the table, so Spark is told to let go of the shuffles that led to it.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "stage")
     before = spark.conf.get(_CLEAN_UP_SHUFFLES)
     spark.conf.set(_CLEAN_UP_SHUFFLES, True)
     try:
-        frame.write.options(**_TABLE_OPTIONS).parquet(path)
+        return store(frame, path, **_TABLE_OPTIONS)
     finally:
         spark.conf.set(_CLEAN_UP_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
 
 
 def total(frame: DataFrame, value: Column | str) -> int | float:
