@@ -16,6 +16,7 @@ from profilelens.llm.packing import pack_along_curve
 from profilelens.llm.shuffles import stage
 from profilelens.llm.suffix_dedup import remove_repeated_bytes
 from profilelens.llm.tokenizing import Encoder
+from profilelens.workspace import new_folder, scratch_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -73,10 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored in the shared folder and read back."""
+    """Apply all stages to `documents`. Each result is stored in the shared folder and read back.
+
+    The results stay there under their stages' names. The tables that a stage wrote on the way to
+    its result are removed as soon as that is stored.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        with scratch_tables(spark):
+            docs = stage(apply(spark, docs, sf_dir), new_folder(spark, name))
     return docs
 
 
