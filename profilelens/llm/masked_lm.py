@@ -1,14 +1,16 @@
 """Scoring documents by how well each of their words can be told from the words around it.
 
-A document's pseudo-log-likelihood is the sum over all its words of log P(word | both sides). The
-network knows the corpus's commonest words. It predicts any other word as "rare", and a byte-bigram
-model then charges for its spelling, so gibberish does not get away as one cheap unknown.
+A document's pseudo-log-likelihood is the sum over all its tokens of log P(token | both sides).
+Words are cut into subword tokens, and the network has an input and an output for every token in the
+corpus. So even a word that occurs only once is predicted from its context, piece by piece.
 
 All counts are over the whole corpus, and so is training: every document is in one round and one
 shard. The shards of a round train copies of the network side by side, and Spark averages them.
 """
 
+import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,68 +20,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelens.llm import arrays
-from profilelens.llm.batches import Texts, Words, lists, map_slices, places_in
-from profilelens.llm.documents import corpus, lot
+from profilelens.llm.batches import Texts, lists, map_slices
+from profilelens.llm.documents import lot
 from profilelens.llm.shuffles import n_parts, stage, total
+from profilelens.llm.tokenizing import Encoder, encodable, id_column
 from profilelens.llm.window_network import WindowNetwork
 
-_RARE = 0
-# In a window, a rare word is seen as one of this many hashes of its last two bytes.
-_N_ENDINGS = 1_024
-_SPACE = ord(" ")
-_N_BYTE_PAIRS = 1 << 16
+# The ids that the training corpus lacks share this token. Only other texts can hold them.
+_UNSEEN = 0
 _PARAMETERS_PER_ROW = 1_024
 _SCORING_BYTES = 2 << 20
 
-_COUNTS = "is_word boolean, key bigint, n bigint"
+_ENCODED = "doc_id bigint, n_bytes bigint, ids binary"
+_COUNTS = "id bigint, n bigint"
 _COPIES = "part bigint, n_examples double, values array<float>"
 _SCORES = "doc_id bigint, n_words bigint, log_likelihood double"
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A network, the hashes of the words that it knows, and the log-probabilities of byte pairs."""
+    """A network, a tokenizer, and the network's token for each of the tokenizer's ids."""
 
     network: WindowNetwork
     parameters: np.ndarray
-    vocabulary: np.ndarray
-    spelling: np.ndarray
+    encoder: Encoder
+    tokens: np.ndarray
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
-        reach: int = 2,
-        n_classes: int = 64,
+        reach: int = 5,
         mask_share: float = 0.15,
         n_rounds: int = 4,
         shard_bytes: int = 4 << 20,
         steps_per_shard: int = 64,
         rate: float = 0.02,
         seed: int = 0,
+        encoder: Encoder | None = None,
     ) -> "MaskedLanguageModel":
-        """Learn to predict a random `mask_share` of all words from `reach` words on each side.
+        """Learn to predict a random `mask_share` of all tokens from `reach` tokens on each side.
 
-        Words are split at white space and have A to Z in lower case. The vocabulary has
-        `n_classes` squared entries; of equally common words, those with the least hash get in.
+        Words are split at white space and then by `encoder`, or else by the default tokenizer, of
+        whose tokens five make about two words. The network is as large as the corpus requires.
         Documents are dealt out by id, so the model does not depend on files or on the cluster.
         """
-        texts = corpus(docs)
-        counts = stage(
-            map_slices(texts, _count, _COUNTS).groupBy("is_word", "key").agg(F.sum("n").alias("n"))
-        )
-        words = counts.where("is_word")
-        known, frequencies = _collected(words.orderBy(F.desc("n"), "key").limit(n_classes**2 - 1))
-        pairs = np.bincount(*_collected(counts.where("NOT is_word")), _N_BYTE_PAIRS)
-        smoothed = pairs.reshape(256, 256) + 0.1
-        spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype("f4").ravel()
-
-        network = WindowNetwork(n_classes**2 + _N_ENDINGS, n_classes, reach)
-        by_token = np.insert(frequencies, _RARE, total(words, "n") - frequencies.sum())
-        model = cls(network, network.initial(by_token, seed), known.view(np.uint64), spelling)
-
-        n_shards = n_parts(pairs.sum() / n_rounds, shard_bytes)
-        dealt = texts.withColumn("shard", F.floor(lot(seed) * (n_rounds * n_shards)))
+        encoder = encoder or Encoder.load(docs.sparkSession)
+        encoded = stage(map_slices(encodable(docs), partial(_encode, encoder), _ENCODED))
+        by_slice = map_slices(encoded, partial(_count, encoder.dtype), _COUNTS, "ids")
+        counts = by_slice.groupBy("id").agg(F.sum("n").alias("n")).collect()
+        counts.sort(key=lambda row: (-row.n, row.id))
+        seen, frequencies = np.array(counts, np.int64).reshape(-1, 2).T
+        tokens = np.full(encoder.n_ids, _UNSEEN, np.int32)
+        tokens[seen] = np.arange(len(seen)) + 1
+
+        n_classes = math.isqrt(len(seen)) + 1
+        network = WindowNetwork(n_classes**2 + 1, n_classes, reach)
+        by_token = np.insert(frequencies, _UNSEEN, 0)
+        model = cls(network, network.initial(by_token, seed), encoder, tokens)
+
+        n_shards = n_parts(total(encoded, "n_bytes") / n_rounds, shard_bytes)
+        dealt = encoded.withColumn("shard", F.floor(lot(seed) * (n_rounds * n_shards)))
         for number in range(n_rounds):
             falling_rate = rate * (1 - number / n_rounds)
             in_round = dealt.where(F.col("shard") % n_rounds == number)
@@ -93,47 +94,48 @@ class MaskedLanguageModel:
         scored, and copies score alike. Rows without an id are left out, repeated ids count once,
         and no rows give no rows. Nothing is shuffled.
         """
-        scores = map_slices(corpus(docs), self._score_slice, _SCORES, max_bytes=_SCORING_BYTES)
+        scores = map_slices(encodable(docs), self._score_slice, _SCORES, max_bytes=_SCORING_BYTES)
         return scores.withColumn("mean_log_probability", F.try_divide("log_likelihood", "n_words"))
 
     def word_log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The conditional log-probability of every word of some texts, and the texts' bounds."""
-        words = _words(texts)
-        windows, targets = self._examples(words, np.arange(len(words.starts)))
+        """The summed log-probabilities of each word's tokens, and the texts' bounds in words."""
+        ids, by_word, by_text = _word_ids(self.encoder, texts)
+        windows, targets = self._examples(ids, by_word[by_text], np.arange(len(ids)))
         result = self.network.log_probabilities(self.parameters, windows, targets)
-        pairs, bounds, closing = _byte_pairs(words)
-        spelt = arrays.row_sums(self.spelling[pairs], bounds, np.float32) + self.spelling[closing]
-        return result + spelt * (targets == _RARE), words.bounds
+        result[targets == _UNSEEN] -= math.log(max(np.count_nonzero(self.tokens == _UNSEEN), 1))
+        return arrays.row_sums(result, by_word), by_text
 
     def _score_slice(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         per_word, bounds = self.word_log_probabilities(batch["text"])
         columns = {"n_words": np.diff(bounds), "log_likelihood": arrays.row_sums(per_word, bounds)}
         return pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-    def _examples(self, words: Words, masked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows around some words, and those words' tokens."""
-        tokens = places_in(words.hashes(), self.vocabulary) + 1
-        data, last = words.texts.data, words.starts + words.lengths - 1
-        endings = data[np.maximum(last - 1, words.starts)].astype(np.int32) * 31 + data[last]
-        inputs = np.where(tokens == _RARE, self.network.n_classes**2 + endings % _N_ENDINGS, tokens)
-
-        # Input 0 is free, since no word is seen as plain "rare". It pads the ends of each text.
-        reach = self.network.reach
-        places = np.arange(len(tokens)) + reach * (arrays.row_numbers(words.bounds) + 1)
-        padded = np.zeros(len(tokens) + reach * len(words.bounds), np.int32)
-        padded[places] = inputs
-        offsets = np.delete(np.arange(-reach, reach + 1), reach)
-        return padded[places[masked, None] + offsets], tokens[masked]
+    def _examples(
+        self, ids: np.ndarray, bounds: np.ndarray, masked: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The windows around some places in the texts' ids, and the tokens in those places."""
+        tokens, reach = self.tokens[ids], self.network.reach
+        places = np.arange(len(tokens)) + reach * (arrays.row_numbers(bounds) + 1)
+        # The last input belongs to no token. It pads the ends of each text.
+        padded = np.full(len(tokens) + reach * len(bounds), self.network.n_inputs - 1, np.int32)
+        padded[places] = tokens
+        centres, windows = places[masked], np.empty((len(masked), 2 * reach), np.int32)
+        if len(centres):
+            sides = np.lib.stride_tricks.sliding_window_view(padded, reach)
+            windows[:, :reach] = sides[centres - reach]
+            windows[:, reach:] = sides[centres + 1]
+        return windows, tokens[masked]
 
     def _after_round(
         self, shards: DataFrame, mask_share: float, n_steps: int, rate: float, seed: int
     ) -> "MaskedLanguageModel":
         def train(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-            words = _words(shard.sort_by("doc_id")["text"].combine_chunks())
+            column = shard.sort_by("doc_id")["ids"].combine_chunks()
+            ids, by_text = _ids_of(column, self.encoder.dtype)
             random = np.random.default_rng([seed, key[0].as_py()])
-            is_masked = random.random(len(words.starts)) < mask_share
+            is_masked = random.random(len(ids)) < mask_share
             masked = random.permutation(np.flatnonzero(is_masked))
-            windows, targets = self._examples(words, masked)
+            windows, targets = self._examples(ids, by_text, masked)
             values = self.network.trained(self.parameters, windows, targets, n_steps, rate)
             bounds = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))
             parts = np.arange(len(bounds) - 1)
@@ -149,35 +151,35 @@ class MaskedLanguageModel:
         return replace(self, parameters=averaged.astype(np.float32))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Texts.of(texts).lower().words()
+def _word_ids(encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of some texts, the bounds of each word's ids, and those of each text's words."""
+    words = Texts.of(texts).words()
+    ids, bounds = encoder.encode(words.strings())
+    # A word of which the tokenizer keeps nothing, such as a no-break space, keeps its end id.
+    has_tokens = np.diff(bounds) > 1
+    kept = np.delete(ids, bounds[1:][has_tokens] - 1)
+    return kept, bounds - arrays.bounds_of(has_tokens), words.bounds
 
 
-def _byte_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's bytes paired with the byte before, their bounds, and each word's closing pair."""
-    letters, bounds = Texts.of(words.strings())
-    before = np.roll(letters, 1).astype(np.uint16)
-    before[bounds[:-1]] = _SPACE
-    return before << 8 | letters, bounds, letters[bounds[1:] - 1].astype(np.uint16) << 8 | _SPACE
-
-
-def _count(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """How often each word and each pair of bytes occurs in a slice."""
-    words = _words(batch["text"])
-    hashes, n_words = np.unique(words.hashes().view(np.int64), return_counts=True)
-    inner, _, closing = _byte_pairs(words)
-    n_pairs = np.bincount(np.concatenate([inner, closing]))
-    pairs = np.flatnonzero(n_pairs)
+def _encode(encoder: Encoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids, by_word, by_text = _word_ids(encoder, batch["text"])
     return pa.record_batch(
         {
-            "is_word": np.repeat([True, False], [len(hashes), len(pairs)]),
-            "key": np.concatenate([hashes, pairs]),
-            "n": np.concatenate([n_words, n_pairs[pairs]]),
+            "doc_id": batch["doc_id"],
+            "n_bytes": np.diff(Texts.of(batch["text"]).bounds),
+            "ids": id_column(ids, by_word[by_text], encoder.dtype),
         }
     )
 
 
-def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of a table of bounded size."""
-    keys, numbers = np.array(counts.select("key", "n").collect(), np.int64).reshape(-1, 2).T.copy()
-    return keys, numbers
+def _ids_of(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in a binary column, end to end, and their bounds."""
+    data, bounds = Texts.of(column)
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
+def _count(dtype: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How often each id occurs in a slice."""
+    counts = np.bincount(_ids_of(batch["ids"], dtype)[0])
+    ids = np.flatnonzero(counts)
+    return pa.record_batch({"id": ids, "n": counts[ids]})

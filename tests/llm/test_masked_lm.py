@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ def test_held_out_words_are_told_from_either_side(frame_of):
         return " ".join(f"first{n} second{n}" for n in draw.choices(range(12), k=100))
 
     rows = [made_up.document(doc_id, text()) for doc_id in range(300)]
-    model = MaskedLanguageModel.fit(frame_of(rows), n_classes=6, n_rounds=2, shard_bytes=100_000)
+    model = MaskedLanguageModel.fit(frame_of(rows), n_rounds=2, shard_bytes=100_000)
     unseen = text()
     shuffled = " ".join(draw.sample(unseen.split(), 200))
     per_word, _ = model.word_log_probabilities(pa.array([unseen, shuffled, "qzxj#kv " * 200]))
@@ -52,8 +53,39 @@ def test_held_out_words_are_told_from_either_side(frame_of):
     assert gibberish.mean() < scrambled.mean() < math.log(1 / 24)
 
 
+def test_rare_words_of_a_large_vocabulary_are_told_from_their_context(frame_of):
+    # A made-up language of 8,192 words that occur once each, and two that announce their kind.
+    syllables = {"red": "ka ki ko ta ti to ma mi", "blue": "sch ung ber ein ach lich keit pf"}
+    kinds = {
+        cue: ["".join(parts) for parts in product(some.split(), repeat=4)]
+        for cue, some in syllables.items()
+    }
+    held_out = {cue: words[::41] for cue, words in kinds.items()}
+    known = [f"{cue} {w} {cue}" for cue in kinds for w in kinds[cue] if w not in held_out[cue]]
+    model = MaskedLanguageModel.fit(frame_of([made_up.document(*row) for row in enumerate(known)]))
+
+    def preference_for_red(words):
+        texts = [f"{cue} {word} {cue}" for cue in kinds for word in words]
+        by_red, by_blue = model.word_log_probabilities(pa.array(texts))[0][1::3].reshape(2, -1)
+        return by_red - by_blue
+
+    for words in (kinds, held_out):
+        assert preference_for_red(words["red"]).min() > 0 > preference_for_red(words["blue"]).max()
+
+
+def test_every_id_of_the_corpus_has_a_token_of_its_own(frame_of, encoder):
+    text = " ".join(map("".join, product("abcdefghijklmnopqrstuvwxyz", repeat=3)))
+    text += " " + " ".join(map("".join, product("aeioulnrstdcm", repeat=4)))
+    ids = np.unique(encoder.encode(pa.array([text]))[0][:-1])
+    model = MaskedLanguageModel.fit(frame_of([made_up.document(0, text)]), n_rounds=1)
+    assert model.network.n_classes**2 > len(ids) > 4_096
+    assert sorted(model.tokens[ids]) == list(range(1, len(ids) + 1))
+    per_word, _ = model.word_log_probabilities(pa.array(["\xa0 日本語"]))
+    assert len(per_word) == 2 and np.isfinite(per_word).all() and (per_word < 0).all()
+
+
 def test_awkward_documents_score_the_same_from_any_layout(docs, texts):
-    options = {"n_classes": 8, "n_rounds": 1, "steps_per_shard": 4, "shard_bytes": 100_000}
+    options = {"n_rounds": 1, "steps_per_shard": 4, "shard_bytes": 100_000}
     model = MaskedLanguageModel.fit(docs, **options)
     rows = sorted(model.score(docs).collect())
     assert [row[:2] for row in rows] == [(n, len(made_up.words(t))) for n, t in texts.items()]
