@@ -51,7 +51,6 @@ class MaskedLanguageModel:
         cls,
         docs: DataFrame,
         reach: int = 5,
-        mask_share: float = 0.15,
         n_rounds: int = 4,
         shard_bytes: int = 4 << 20,
         steps_per_shard: int = 64,
@@ -59,7 +58,7 @@ class MaskedLanguageModel:
         seed: int = 0,
         encoder: Encoder | None = None,
     ) -> "MaskedLanguageModel":
-        """Learn to predict a random `mask_share` of all tokens from `reach` tokens on each side.
+        """Learn to predict every token of every document from `reach` tokens on each side.
 
         Words are split at white space and then by `encoder`, or else by the default tokenizer, of
         whose tokens five make about two words. The network is as large as the corpus requires.
@@ -84,7 +83,7 @@ class MaskedLanguageModel:
         for number in range(n_rounds):
             falling_rate = rate * (1 - number / n_rounds)
             in_round = dealt.where(F.col("shard") % n_rounds == number)
-            model = model._after_round(in_round, mask_share, steps_per_shard, falling_rate, seed)
+            model = model._after_round(in_round, steps_per_shard, falling_rate, seed)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -127,19 +126,17 @@ class MaskedLanguageModel:
         return windows, tokens[masked]
 
     def _after_round(
-        self, shards: DataFrame, mask_share: float, n_steps: int, rate: float, seed: int
+        self, shards: DataFrame, n_steps: int, rate: float, seed: int
     ) -> "MaskedLanguageModel":
         def train(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
             column = shard.sort_by("doc_id")["ids"].combine_chunks()
             ids, by_text = _ids_of(column, self.encoder.dtype)
             random = np.random.default_rng([seed, key[0].as_py()])
-            is_masked = random.random(len(ids)) < mask_share
-            masked = random.permutation(np.flatnonzero(is_masked))
-            windows, targets = self._examples(ids, by_text, masked)
+            windows, targets = self._examples(ids, by_text, random.permutation(len(ids)))
             values = self.network.trained(self.parameters, windows, targets, n_steps, rate)
             bounds = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))
             parts = np.arange(len(bounds) - 1)
-            weights = np.full(len(parts), float(len(masked)))
+            weights = np.full(len(parts), float(len(targets)))
             return pa.table({"part": parts, "n_examples": weights, "values": lists(values, bounds)})
 
         copies = shards.groupBy("shard").applyInArrow(train, _COPIES).where("n_examples > 0")

@@ -14,6 +14,8 @@ import numpy as np
 from profilelens.llm import arrays
 
 _SCORING_BATCH = 8_192
+# A gradient is summed over so many examples at a time, whose arrays stay in the CPU's cache.
+_GRADIENT_BATCH = 1_024
 # The decay rates of Adam's two moving averages.
 _DECAYS = (0.9, 0.99)
 
@@ -59,23 +61,27 @@ class WindowNetwork:
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
-        order, gradient = np.argsort(targets), np.zeros_like(parameters)
-        _, mixing, outputs = self._layers(parameters)
+        order, gradient = arrays.stable_order(targets), np.zeros_like(parameters)
+        embeddings, mixing, outputs = self._layers(parameters)
         of_embeddings, of_mixing, of_outputs = self._layers(gradient)
-        embedded, hidden = self._forward(parameters, windows[order])
-
-        of_hidden = np.zeros_like(hidden)
-        for units, rows, answers in self._softmaxes(targets[order]):
-            errors = np.exp(_shifted_logits(outputs[units], hidden[rows]))
-            errors /= errors.sum(axis=0)
-            errors[answers, np.arange(len(answers))] -= 1
-            of_outputs[units] = errors @ hidden[rows]
-            of_hidden[rows] += errors.T @ outputs[units]
-
-        of_sums = of_hidden * (1 - hidden**2)
-        of_mixing[:] = embedded.T @ of_sums
-        cells = windows[order].reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
-        np.add.at(of_embeddings.reshape(-1), cells.ravel(), (of_sums @ mixing.T).ravel())
+        cells = np.arange(embeddings.size).reshape(embeddings.shape)
+        for start in range(0, len(order), _GRADIENT_BATCH):
+            batch = order[start : start + _GRADIENT_BATCH]
+            inputs = windows.take(batch, axis=0)
+            embedded, hidden = self._forward(parameters, inputs)
+
+            of_hidden = np.zeros_like(hidden)
+            for units, rows, answers in self._softmaxes(targets[batch]):
+                errors = np.exp(_shifted_logits(outputs[units], hidden[rows]))
+                errors /= errors.sum(axis=0)
+                errors[answers, np.arange(len(answers))] -= 1
+                of_outputs[units] += errors @ hidden[rows]
+                of_hidden[rows] += errors.T @ outputs[units]
+
+            of_sums = of_hidden * (1 - hidden**2)
+            of_mixing += embedded.T @ of_sums
+            used = cells.take(inputs, axis=0).ravel()
+            np.add.at(of_embeddings.reshape(-1), used, (of_sums @ mixing.T).ravel())
         return gradient
 
     def trained(

@@ -36,6 +36,14 @@ def test_the_gradient_equals_finite_differences(network):
     np.testing.assert_allclose(shape.gradient(parameters, *examples), expected, atol=1e-6)
 
 
+def test_the_gradient_of_many_examples_is_the_sum_of_its_parts(network):
+    (shape, parameters), draw = network, np.random.default_rng(1)
+    windows, targets = draw.integers(7, size=(5_000, 2)), draw.integers(9, size=5_000)
+    parts = zip(np.split(windows, 100), np.split(targets, 100))
+    expected = sum(shape.gradient(parameters, *part) for part in parts)
+    np.testing.assert_allclose(shape.gradient(parameters, windows, targets), expected, atol=1e-6)
+
+
 def test_held_out_words_are_told_from_either_side(frame_of):
     draw = random.Random(2)
 
@@ -84,6 +92,18 @@ def test_every_id_of_the_corpus_has_a_token_of_its_own(frame_of, encoder):
     assert len(per_word) == 2 and np.isfinite(per_word).all() and (per_word < 0).all()
 
 
+def test_every_position_is_a_training_target(frame_of):
+    # Each of these tokens is an input only once, when the other one in its text is the target.
+    pairs = map(" ".join, zip("abcdefghijklm", "nopqrstuvwxyz"))
+    rows = [made_up.document(*row) for row in enumerate(pairs)]
+    model = MaskedLanguageModel.fit(frame_of(rows), n_rounds=1)
+    network = model.network
+    changes = model.parameters - network.initial(np.ones(1), 0)
+    embeddings = changes[: network.n_inputs * network.embedding_size].reshape(network.n_inputs, -1)
+    # The output weights start at zero, so the very first example cannot move an embedding.
+    assert (abs(embeddings[1:27]).max(axis=1) > 1e-5).sum() == 26 - 1
+
+
 def test_awkward_documents_score_the_same_from_any_layout(docs, texts):
     options = {"n_rounds": 1, "steps_per_shard": 4, "shard_bytes": 100_000}
     model = MaskedLanguageModel.fit(docs, **options)
