@@ -19,6 +19,10 @@ from profilelens.llm.shuffles import salted_join, stage
 
 BITS = 64
 MAX_WEIGHT = 16
+# The least radius that holds nine in ten near copies (5-word shingles, a similarity of 0.75).
+RADIUS = 8
+# This makes 45 tables, each keyed by two blocks of six or seven bits.
+N_BLOCKS = 10
 
 _HALF = BITS // 2
 
@@ -70,7 +74,7 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def count_neighbours(
-    prints: DataFrame, radius: int = 3, n_blocks: int = 6, tile_size: int = 1_024
+    prints: DataFrame, radius: int = RADIUS, n_blocks: int = N_BLOCKS, tile_size: int = 1_024
 ) -> DataFrame:
     """For stored rows of `doc_id` and `fingerprint`, add what lies within the radius.
 
@@ -92,7 +96,7 @@ def count_neighbours(
 
 
 def near_pairs(
-    prints: DataFrame, radius: int = 3, n_blocks: int = 6, tile_size: int = 1_024
+    prints: DataFrame, radius: int = RADIUS, n_blocks: int = N_BLOCKS, tile_size: int = 1_024
 ) -> DataFrame:
     """Each pair of different fingerprints within the radius: `doc_id`, `other_id`, `distance`.
 

@@ -43,5 +43,19 @@ def test_block_tables_find_just_the_fingerprints_within_the_radius(spark, radius
     assert_rows(near_pairs(prints, radius, n_blocks, tile_size=8), expected)
 
 
+def test_near_copies_are_found_by_default(frame_of):
+    # Four edits in 200 words leave a similarity of over 0.8 between the sets of 5-word shingles.
+    draw = random.Random(5)
+    originals = [made_up.prose(draw, 200) for _ in range(100)]
+    texts = originals + [made_up.edited(draw, text, 4) for text in originals]
+    prints = fingerprint_documents(frame_of([made_up.document(*row) for row in enumerate(texts)]))
+    rows = sorted(count_neighbours(prints).drop("fingerprint").collect())
+    assert sum(row.first_near_id == row.doc_id - 100 for row in rows) >= 90
+
+    values = [plain_fingerprint(text) % 2**64 for text in texts]
+    near = [[n for n, b in enumerate(values) if (a ^ b).bit_count() <= 8] for a in values]
+    assert rows == [(n, len(ids) - 1, ids[0]) for n, ids in enumerate(near)]
+
+
 def test_no_documents(no_docs):
     assert count_neighbours(fingerprint_documents(no_docs)).collect() == []
