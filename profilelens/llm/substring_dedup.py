@@ -36,7 +36,7 @@ from profilelens.llm.documents import corpus
 from profilelens.llm.shuffles import n_parts, stage, total
 
 _BYTES_PER_WORD = 6
-# The hash bits that tell windows apart within a slice. A false hit merely fails to extend.
+# The hash bits by which a slice's windows are sorted. It takes all 64 to make two of them equal.
 _SLICE_KEY_BITS = 40
 
 _PLACES = "doc_id array<bigint>, position array<int>, settled array<boolean>"
@@ -120,7 +120,7 @@ def _probe(window: int, n_buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch
     is_probe_only = arrays.positions(words.bounds)[starts] % length != 0
     local_keys = (hashes >> (64 - _SLICE_KEY_BITS)).view(np.int64)
     order = arrays.stable_order(2 * local_keys + is_probe_only)
-    asks = arrays.heads(local_keys[order])
+    asks = arrays.heads(hashes[order])
     is_alone = asks & np.roll(asks, -1)
     asking, settled = np.sort(order[asks]), np.sort(order[~is_alone])
     keys = {"key": hashes[asking].astype(np.int32)}
