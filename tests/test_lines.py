@@ -1,8 +1,14 @@
 """Blocks of a CSV file that are larger than what a task holds at once. All records are made up."""
 
 import pyarrow as pa
+import pytest
 
 from profilelens.sources import lines
+from profilelens.sources.export import stream_export
+from profilelens.streaming.labelling import collect_trusted
+from profilelens.streaming.sinks import Sink
+from tests import plain
+from tests.support import assert_rows
 
 
 def read_block(texts, n_batches):
@@ -19,3 +25,21 @@ def test_memory_does_not_grow_with_the_block():
     texts = [b'1,"' + b"a" * 200, b"b" * 200 + b'",2'] * 1_000
     (small, _), (large, n_lines) = read_block(texts, 20), read_block(texts, 100)
     assert large < min(1.5 * small, 16 << 20) and n_lines == 200_000
+
+
+@pytest.fixture
+def long_block(tmp_path, setting):
+    """A folder with a file that one task reads in several chunks, and the texts of its posts."""
+    texts = {n: f"line of post {n}\n" * 100 for n in range(4_000)}
+    records = [f'{n},,male,1,bio,2,,,,3,,"{text}"' for n, text in texts.items()]
+    file = tmp_path / "csv" / "a.csv"
+    file.parent.mkdir()
+    assert file.write_text("\n".join([plain.HEADER, *records])) > 3 * lines._CHUNK_BYTES
+    setting("spark.sql.files.minPartitionNum", 1)
+    return str(file.parent), texts
+
+
+def test_streamed_records_stay_whole_across_chunks(spark, long_block, tmp_path):
+    path, texts = long_block
+    posts = collect_trusted(stream_export(spark, path), Sink(str(tmp_path / "job")))
+    assert_rows(posts.select("unit_id", "text"), texts.items())
