@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from profilelens.models.training import TrainingSet
 from profilelens.session import build_session
 from tests import made_up
 from tests.support import write_tables
@@ -62,6 +63,19 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The learners that are fitted during one test, in the order in which they start."""
+    fit, started = TrainingSet.fit, []
+
+    def watched_fit(training, learner):
+        started.append(learner)
+        return fit(training, learner)
+
+    monkeypatch.setattr(TrainingSet, "fit", watched_fit)
+    return started
+
+
 @pytest.fixture
 def tables(request):
     """In turn: realistic tables, tables full of awkward rows, and tables without rows."""

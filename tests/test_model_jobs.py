@@ -121,6 +121,18 @@ def test_each_stage_starts_from_the_last_winner_and_the_saved_models_score_as_li
         assert np.mean(hits) == winners[kind].accuracy
 
 
+@pytest.mark.parametrize("sizes", [[2], [3, 4]])
+def test_the_winning_forest_is_saved_without_a_second_fit(spark, tiny, tmp_path, fits, sizes):
+    stages = [Stage("depth", "max_depth", [1, 2]), Stage("size", "n_trees", sizes)]
+    examples = Inputs(spark, tiny).split_examples()
+    rows = tune_stepwise(examples, str(tmp_path), {Learner(n_trees=2): stages}).collect()
+    tried = set(pick(rows, "n_trees", "max_depth"))
+    assert sorted((learner.n_trees, learner.max_depth) for learner in fits) == sorted(tried)
+    (winner,) = (row for row in rows if row.is_best and row.stage == "size")
+    saved = Classifier.load(spark, f"{tmp_path}/forest").model.trees
+    assert (saved.getNumTrees, saved.getMaxDepth()) == (winner.n_trees, winner.max_depth)
+
+
 @pytest.mark.parametrize(
     "query",
     [
