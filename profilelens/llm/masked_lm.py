@@ -31,12 +31,26 @@ _UNSEEN = 0
 _PARAMETERS_PER_ROW = 1_024
 _SCORING_BYTES = 2 << 20
 
-_ENCODED = "doc_id bigint, n_bytes bigint, ids binary"
+_ENCODED = "doc_id bigint, n_bytes bigint, n_words bigint, ids binary"
 _COUNTS = "id bigint, n bigint"
 _COPIES = "part bigint, n_examples double, values array<float>"
 _SCORES = "doc_id bigint, n_words bigint, log_likelihood double"
 
 
+@dataclass(frozen=True)
+class EncodedCorpus:
+    """Stored `rows` of each document's ids, so that training and scoring tokenize only once."""
+
+    rows: DataFrame
+    encoder: Encoder
+
+    @classmethod
+    def of(cls, docs: DataFrame, encoder: Encoder | None = None) -> "EncodedCorpus":
+        """Split texts at white space and then by `encoder`, or else by the default tokenizer."""
+        encoder = encoder or Encoder.load(docs.sparkSession)
+        return cls(stage(_encoded(docs, encoder)), encoder)
+
+
 @dataclass(frozen=True)
 class MaskedLanguageModel:
     """A network, a tokenizer, and the network's token for each of the tokenizer's ids."""
@@ -49,7 +63,7 @@ class MaskedLanguageModel:
     @classmethod
     def fit(
         cls,
-        docs: DataFrame,
+        docs: DataFrame | EncodedCorpus,
         reach: int = 5,
         n_rounds: int = 4,
         shard_bytes: int = 4 << 20,
@@ -64,8 +78,9 @@ class MaskedLanguageModel:
         whose tokens five make about two words. The network is as large as the corpus requires.
         Documents are dealt out by id, so the model does not depend on files or on the cluster.
         """
-        encoder = encoder or Encoder.load(docs.sparkSession)
-        encoded = stage(map_slices(encodable(docs), partial(_encode, encoder), _ENCODED))
+        corpus = docs if isinstance(docs, EncodedCorpus) else EncodedCorpus.of(docs, encoder)
+        encoder = encoder or corpus.encoder
+        encoded = _encoded(corpus, encoder)
         by_slice = map_slices(encoded, partial(_count, encoder.dtype), _COUNTS, "ids")
         counts = by_slice.groupBy("id").agg(F.sum("n").alias("n")).collect()
         counts.sort(key=lambda row: (-row.n, row.id))
@@ -86,28 +101,32 @@ class MaskedLanguageModel:
             model = model._after_round(in_round, steps_per_shard, falling_rate, seed)
         return model
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame | EncodedCorpus) -> DataFrame:
         """Each `doc_id` with its `n_words`, `log_likelihood` and `mean_log_probability` per word.
 
         A null or empty text has a log-likelihood of 0 and no mean. Every word of a long text is
         scored, and copies score alike. Rows without an id are left out, repeated ids count once,
         and no rows give no rows. Nothing is shuffled.
         """
-        scores = map_slices(encodable(docs), self._score_slice, _SCORES, max_bytes=_SCORING_BYTES)
+        encoded = _encoded(docs, self.encoder)
+        scores = map_slices(encoded, self._score_slice, _SCORES, "ids", _SCORING_BYTES)
         return scores.withColumn("mean_log_probability", F.try_divide("log_likelihood", "n_words"))
 
     def word_log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The summed log-probabilities of each word's tokens, and the texts' bounds in words."""
         ids, by_word, by_text = _word_ids(self.encoder, texts)
-        windows, targets = self._examples(ids, by_word[by_text], np.arange(len(ids)))
+        return arrays.row_sums(self._log_probabilities(ids, by_word[by_text]), by_word), by_text
+
+    def _log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        windows, targets = self._examples(ids, bounds, np.arange(len(ids)))
         result = self.network.log_probabilities(self.parameters, windows, targets)
         result[targets == _UNSEEN] -= math.log(max(np.count_nonzero(self.tokens == _UNSEEN), 1))
-        return arrays.row_sums(result, by_word), by_text
+        return result
 
     def _score_slice(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        per_word, bounds = self.word_log_probabilities(batch["text"])
-        columns = {"n_words": np.diff(bounds), "log_likelihood": arrays.row_sums(per_word, bounds)}
-        return pa.record_batch({"doc_id": batch["doc_id"], **columns})
+        ids, bounds = _ids_of(batch["ids"], self.encoder.dtype)
+        sums = arrays.row_sums(self._log_probabilities(ids, bounds), bounds)
+        return batch.select(["doc_id", "n_words"]).append_column("log_likelihood", pa.array(sums))
 
     def _examples(
         self, ids: np.ndarray, bounds: np.ndarray, masked: np.ndarray
@@ -158,12 +177,21 @@ def _word_ids(encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     return kept, bounds - arrays.bounds_of(has_tokens), words.bounds
 
 
+def _encoded(docs: DataFrame | EncodedCorpus, encoder: Encoder) -> DataFrame:
+    if not isinstance(docs, EncodedCorpus):
+        return map_slices(encodable(docs), partial(_encode, encoder), _ENCODED)
+    if (docs.encoder.sha256, docs.encoder.end_id) != (encoder.sha256, encoder.end_id):
+        raise ValueError("the corpus was encoded by another tokenizer than the model's")
+    return docs.rows
+
+
 def _encode(encoder: Encoder, batch: pa.RecordBatch) -> pa.RecordBatch:
     ids, by_word, by_text = _word_ids(encoder, batch["text"])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(Texts.of(batch["text"]).bounds),
+            "n_words": np.diff(by_text),
             "ids": id_column(ids, by_word[by_text], encoder.dtype),
         }
     )

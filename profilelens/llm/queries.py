@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from profilelens.llm.documents import read_documents
 from profilelens.llm.jaccard_join import JaccardJoin
 from profilelens.llm.language_id import LanguageTagger
-from profilelens.llm.masked_lm import MaskedLanguageModel
+from profilelens.llm.masked_lm import EncodedCorpus, MaskedLanguageModel
 from profilelens.llm.mixing import mix_documents
 from profilelens.llm.packing import pack_along_curve
 from profilelens.llm.quality import judge_quality
@@ -33,7 +33,7 @@ def quality_outliers(spark: SparkSession, tables: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's score under a masked language model trained on all of them."""
-    docs = read_documents(spark, tables)
+    docs = EncodedCorpus.of(read_documents(spark, tables))
     return MaskedLanguageModel.fit(docs).score(docs)
 
 

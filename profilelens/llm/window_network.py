@@ -47,10 +47,10 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The log-probability of each target, given the inputs in its row of `windows`."""
         order, result = arrays.stable_order(targets), np.zeros(len(targets))
-        outputs = self._layers(parameters)[-1]
+        embeddings, mixing, outputs = self._layers(parameters)
         for start in range(0, len(order), _SCORING_BATCH):
             batch = order[start : start + _SCORING_BATCH]
-            _, hidden = self._forward(parameters, windows.take(batch, axis=0))
+            _, hidden = _forward(embeddings, mixing, windows.take(batch, axis=0))
             for units, rows, answers in self._softmaxes(targets[batch]):
                 logits = _shifted_logits(outputs[units], hidden[rows])
                 chosen = logits[answers, np.arange(len(answers))]
@@ -64,15 +64,17 @@ class WindowNetwork:
         order, gradient = arrays.stable_order(targets), np.zeros_like(parameters)
         embeddings, mixing, outputs = self._layers(parameters)
         of_embeddings, of_mixing, of_outputs = self._layers(gradient)
-        cells = np.arange(embeddings.size).reshape(embeddings.shape)
+        of_cells = _paired(of_embeddings)
+        cells = np.arange(of_cells.size).reshape(of_cells.shape)
         for start in range(0, len(order), _GRADIENT_BATCH):
             batch = order[start : start + _GRADIENT_BATCH]
             inputs = windows.take(batch, axis=0)
-            embedded, hidden = self._forward(parameters, inputs)
+            embedded, hidden = _forward(embeddings, mixing, inputs)
 
             of_hidden = np.zeros_like(hidden)
             for units, rows, answers in self._softmaxes(targets[batch]):
-                errors = np.exp(_shifted_logits(outputs[units], hidden[rows]))
+                logits = _shifted_logits(outputs[units], hidden[rows])
+                errors = np.exp(logits, out=logits)
                 errors /= errors.sum(axis=0)
                 errors[answers, np.arange(len(answers))] -= 1
                 of_outputs[units] += errors @ hidden[rows]
@@ -80,8 +82,9 @@ class WindowNetwork:
 
             of_sums = of_hidden * (1 - hidden**2)
             of_mixing += embedded.T @ of_sums
+            of_inputs = np.matmul(of_sums, mixing.T, out=embedded).reshape(-1, self.embedding_size)
             used = cells.take(inputs, axis=0).ravel()
-            np.add.at(of_embeddings.reshape(-1), used, (of_sums @ mixing.T).ravel())
+            np.add.at(of_cells.reshape(-1), used, _paired(of_inputs).ravel())
         return gradient
 
     def trained(
@@ -116,14 +119,6 @@ class WindowNetwork:
         parts = np.split(vector, np.cumsum(list(map(math.prod, self._shapes))))
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
-    def _forward(self, parameters: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        embeddings, mixing, _ = self._layers(parameters)
-        embedded = embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(embedded @ mixing)
-        # The last unit is constant, which makes its output weights the biases.
-        hidden[:, -1] = 1
-        return embedded, hidden
-
     def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For sorted targets: each softmax's output units, its examples and their right answers."""
         classes = np.sqrt(targets).astype(np.int64)
@@ -135,6 +130,22 @@ class WindowNetwork:
             yield units, slice(start, end), targets[start:end] - first
 
 
+def _forward(
+    embeddings: np.ndarray, mixing: np.ndarray, windows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    embedded = embeddings.take(windows, axis=0).reshape(len(windows), -1)
+    hidden = embedded @ mixing
+    np.tanh(hidden, out=hidden)
+    # The last unit is constant, which makes its output weights the biases.
+    hidden[:, -1] = 1
+    return embedded, hidden
+
+
+def _paired(rows: np.ndarray) -> np.ndarray:
+    """Rows of even length viewed as complex numbers, so that one addition serves two entries."""
+    return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+
+
 def _shifted_logits(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """A column per example, whose greatest entry is 0."""
     logits = weights @ hidden.T

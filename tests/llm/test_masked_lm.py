@@ -1,12 +1,14 @@
 import math
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from profilelens.llm.masked_lm import MaskedLanguageModel
+from profilelens.llm.masked_lm import EncodedCorpus, MaskedLanguageModel
+from profilelens.llm.queries import pseudo_likelihood
 from profilelens.llm.window_network import WindowNetwork
 from tests.llm import made_up
 
@@ -44,6 +46,19 @@ def test_the_gradient_of_many_examples_is_the_sum_of_its_parts(network):
     np.testing.assert_allclose(shape.gradient(parameters, windows, targets), expected, atol=1e-6)
 
 
+def test_the_gradient_of_embeddings_of_odd_size():
+    shape = WindowNetwork(n_inputs=7, n_classes=3, reach=1, embedding_size=3, hidden_size=4)
+    draw = np.random.default_rng(1)
+    parameters, direction = draw.normal(size=(2, len(shape.initial(np.ones(9), 0))))
+    examples = draw.integers(7, size=(30, 2)), draw.integers(9, size=30)
+    behind, ahead = (
+        shape.log_probabilities(parameters + step * direction, *examples).sum()
+        for step in (-1e-6, 1e-6)
+    )
+    slope = shape.gradient(parameters, *examples) @ direction
+    assert slope == pytest.approx((behind - ahead) / 2e-6)
+
+
 def test_held_out_words_are_told_from_either_side(frame_of):
     draw = random.Random(2)
 
@@ -118,5 +133,20 @@ def test_awkward_documents_score_the_same_from_any_layout(docs, texts):
     np.testing.assert_allclose(again.parameters, model.parameters, atol=1e-5)
 
 
+def test_scoring_reads_the_ids_that_training_stored(spark, folder_of, frame_of):
+    rows = [made_up.document(*row) for row in enumerate(["one two three", "", None, "two one"])]
+    scores, docs = pseudo_likelihood(spark, folder_of(rows)), frame_of(rows)
+    assert not any("documents.parquet" in name for name in scores.inputFiles())
+    expected = sorted(MaskedLanguageModel.fit(docs).score(docs).collect())
+    for found, row in zip(sorted(scores.collect()), expected, strict=True):
+        assert tuple(found) == pytest.approx(tuple(row))
+
+
+def test_ids_of_another_tokenizer_are_refused(no_docs, encoder):
+    corpus = EncodedCorpus.of(no_docs, encoder)
+    with pytest.raises(ValueError, match="another tokenizer"):
+        MaskedLanguageModel.fit(corpus, encoder=replace(encoder, sha256="other"))
+
+
 def test_no_documents(no_docs):
     assert MaskedLanguageModel.fit(no_docs, n_rounds=1).score(no_docs).collect() == []
