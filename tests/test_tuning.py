@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from profilelens.jobs.grid_search import search_grid
+from profilelens.limits import MAX_TRAINING_ROWS
 from profilelens.models.training import SETTINGS, Learner, TrainingSet
 from profilelens.models.tuning import sweep
 from profilelens.operators.features import Vectorizer
@@ -57,6 +58,21 @@ def test_each_forest_size_is_a_stock_forest_on_all_slots(examples):
     assert_rows(scores.select("n_trees", "n_nodes", "train_accuracy", "accuracy"), expected)
 
 
+def test_only_the_rows_that_a_fit_holds_count_against_memory(spark, examples, monkeypatch, setting):
+    n_train, cores = examples.training_set().n_rows, spark.sparkContext.defaultParallelism
+    room = math.ceil(2 * n_train * 3002 * 4 / cores)
+    monkeypatch.setattr("profilelens.models.training._MAX_BYTES_PER_CORE", room)
+    assert examples.fits_at_once == 2
+    setting(MAX_TRAINING_ROWS.setting, n_train // 2)
+    assert examples.fits_at_once == 4
+
+
+def test_the_largest_forest_starts_first(examples, monkeypatch, fits):
+    monkeypatch.setattr("profilelens.models.training._MAX_FITS_AT_ONCE", 1)
+    sweep(examples, [Learner(n_trees=size, max_depth=1) for size in (2, 4, 3)])
+    assert [learner.n_trees for learner in fits] == [4, 3, 2]
+
+
 def check_sweep(result, tables, grid, lowest):
     """The rows in order of their settings, which come first, checked for what all sweeps share."""
     rows, n_trusted = sorted(result.collect()), len(plain.trusted(tables))
