@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 
+from profilelens.jobs.intake import Intake
 from profilelens.sources import lines
 from profilelens.sources.export import stream_export
 from profilelens.streaming.labelling import collect_trusted
@@ -43,3 +44,10 @@ def test_streamed_records_stay_whole_across_chunks(spark, long_block, tmp_path):
     path, texts = long_block
     posts = collect_trusted(stream_export(spark, path), Sink(str(tmp_path / "job")))
     assert_rows(posts.select("unit_id", "text"), texts.items())
+
+
+def test_the_intake_counts_each_record_once_across_chunks(spark, long_block):
+    path, texts = long_block
+    intake = Intake.read(spark, path)
+    assert intake.n_read == len(texts)
+    assert_rows(intake.posts.select("unit_id", "text"), texts.items())
