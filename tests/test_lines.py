@@ -28,6 +28,20 @@ def test_memory_does_not_grow_with_the_block():
     assert large < min(1.5 * small, 16 << 20) and n_lines == 200_000
 
 
+@pytest.mark.parametrize("record", [b'1,"a\n"', b'1,"\n"', b'1,"a\nb\nc\n",2'])
+def test_records_across_cuts_do_not_tie_a_file_into_one_group(record):
+    records = [b'id,"text\n\n"', *[record] * 30_000]
+    texts = b"\n".join(records).split(b"\n")
+    columns = {"file_name": ["a.csv"] * len(texts), "block": [1] * len(texts), "line": texts}
+    loose = pa.Table.from_batches(lines._pieces([pa.record_batch(columns)]))
+    assert loose["loose"].null_count == 0
+    numbers = lines._grouped(loose)["group"].to_numpy()
+    groups = [loose.filter(numbers == number) for number in sorted(set(numbers))]
+    settled = [lines._settled(group)["text"].to_pylist() for group in groups]
+    assert sum(settled, []) == records
+    assert max(map(len, settled)) <= lines._STRETCH_LINES
+
+
 @pytest.fixture
 def long_block(tmp_path, setting):
     """A folder with a file that one task reads in several chunks, and the texts of its posts."""
