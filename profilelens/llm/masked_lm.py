@@ -132,17 +132,16 @@ class MaskedLanguageModel:
         self, ids: np.ndarray, bounds: np.ndarray, masked: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The windows around some places in the texts' ids, and the tokens in those places."""
-        tokens, reach = self.tokens[ids], self.network.reach
-        places = np.arange(len(tokens)) + reach * (arrays.row_numbers(bounds) + 1)
         # The last input belongs to no token. It pads the ends of each text.
-        padded = np.full(len(tokens) + reach * len(bounds), self.network.n_inputs - 1, np.int32)
-        padded[places] = tokens
-        centres, windows = places[masked], np.empty((len(masked), 2 * reach), np.int32)
-        if len(centres):
-            sides = np.lib.stride_tricks.sliding_window_view(padded, reach)
-            windows[:, :reach] = sides[centres - reach]
-            windows[:, reach:] = sides[centres + 1]
-        return windows, tokens[masked]
+        reach, padding = self.network.reach, self.network.n_inputs - 1
+        places = arrays.ranges(bounds[:-1] + reach * np.arange(1, len(bounds)), np.diff(bounds))
+        padded = np.full(len(ids) + reach * len(bounds), padding, np.min_scalar_type(padding))
+        padded[places] = self.tokens.astype(padded.dtype).take(ids)
+        starts = places.take(masked) - reach
+        columns = np.empty((2 * reach + 1, len(masked)), padded.dtype)
+        for column, offset in zip(columns, (*range(reach), *range(reach + 1, len(columns)), reach)):
+            padded[offset:].take(starts, out=column, mode="clip")
+        return columns[:-1].T, columns[-1]
 
     def _after_round(
         self, shards: DataFrame, n_steps: int, rate: float, seed: int

@@ -3,19 +3,28 @@
 The embeddings of the window's tokens feed one tanh layer. The output is factored, so that its cost
 grows with the root of the vocabulary: one softmax picks a token's class, and one picks the token
 within it. Token t is in class floor(sqrt(t)), which puts frequent tokens in small classes.
+
+The layer's input is linear in the embeddings. So examples that have the same token in the same
+place of their windows share its product with the layer's weights, both forwards and backwards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
 from profilelens.llm import arrays
 
-_SCORING_BATCH = 8_192
-# A gradient is summed over so many examples at a time, whose arrays stay in the CPU's cache.
-_GRADIENT_BATCH = 1_024
+# So many examples share their products.
+_BATCH = 32_768
+# Arrays with so many rows stay in the CPU's cache.
+_TILE = 2_048
+# The errors of so many examples with the same token are added up before they are passed back.
+_BUNDLE = 8
+# Up to this size, the exponentials of logits and their sums are safe in single precision.
+_SAFE_LOGIT = 60
 # The decay rates of Adam's two moving averages.
 _DECAYS = (0.9, 0.99)
 
@@ -36,7 +45,7 @@ class WindowNetwork:
         parameters = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
         embeddings, mixing, outputs = self._layers(parameters)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
-        mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
+        mixing[:] = random.normal(0, math.prod(mixing.shape[:2]) ** -0.5, mixing.shape)
         smoothed = np.pad(counts, (0, self.n_classes**2 - len(counts))) + 0.01
         by_class = arrays.row_sums(smoothed, np.arange(self.n_classes + 1) ** 2)
         outputs[:, -1] = np.log(np.concatenate([by_class, smoothed]) / smoothed.sum())
@@ -46,45 +55,47 @@ class WindowNetwork:
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The log-probability of each target, given the inputs in its row of `windows`."""
-        order, result = arrays.stable_order(targets), np.zeros(len(targets))
+        result = np.zeros(len(targets))
         embeddings, mixing, outputs = self._layers(parameters)
-        for start in range(0, len(order), _SCORING_BATCH):
-            batch = order[start : start + _SCORING_BATCH]
-            _, hidden = _forward(embeddings, mixing, windows.take(batch, axis=0))
+        is_safe = _has_safe_logits(outputs)
+        for batch, inputs in _batches(windows, targets):
+            hidden, found = _hidden(embeddings, mixing, inputs), np.zeros(len(batch))
             for units, rows, answers in self._softmaxes(targets[batch]):
-                logits = _shifted_logits(outputs[units], hidden[rows])
-                chosen = logits[answers, np.arange(len(answers))]
-                result[batch[rows]] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+                logits = _logits(outputs[units], hidden[rows], is_safe)
+                chosen = logits.take(answers)
+                found[rows] += chosen - np.log(_column_sums(np.exp(logits, out=logits)))
+            result[batch] = found
         return result
 
     def gradient(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
-        order, gradient = arrays.stable_order(targets), np.zeros_like(parameters)
+        gradient = np.zeros_like(parameters)
         embeddings, mixing, outputs = self._layers(parameters)
         of_embeddings, of_mixing, of_outputs = self._layers(gradient)
-        of_cells = _paired(of_embeddings)
-        cells = np.arange(of_cells.size).reshape(of_cells.shape)
-        for start in range(0, len(order), _GRADIENT_BATCH):
-            batch = order[start : start + _GRADIENT_BATCH]
-            inputs = windows.take(batch, axis=0)
-            embedded, hidden = _forward(embeddings, mixing, inputs)
-
-            of_hidden = np.zeros_like(hidden)
+        is_safe = _has_safe_logits(outputs)
+        for batch, inputs in _batches(windows, targets):
+            hidden = _hidden(embeddings, mixing, inputs)
+
+            # The extra row stays zero, and fills up bundles.
+            of_sums = np.zeros((len(batch) + 1, self.hidden_size), hidden.dtype)
             for units, rows, answers in self._softmaxes(targets[batch]):
-                logits = _shifted_logits(outputs[units], hidden[rows])
+                logits = _logits(outputs[units], hidden[rows], is_safe)
                 errors = np.exp(logits, out=logits)
-                errors /= errors.sum(axis=0)
-                errors[answers, np.arange(len(answers))] -= 1
+                errors *= 1 / _column_sums(errors)
+                errors.reshape(-1)[answers] -= 1
                 of_outputs[units] += errors @ hidden[rows]
-                of_hidden[rows] += errors.T @ outputs[units]
-
-            of_sums = of_hidden * (1 - hidden**2)
-            of_mixing += embedded.T @ of_sums
-            of_inputs = np.matmul(of_sums, mixing.T, out=embedded).reshape(-1, self.embedding_size)
-            used = cells.take(inputs, axis=0).ravel()
-            np.add.at(of_cells.reshape(-1), used, _paired(of_inputs).ravel())
+                of_sums[rows] += errors.T @ outputs[units]
+            for rows in _tiles(0, len(batch)):
+                slopes = np.square(hidden[rows], out=hidden[rows])
+                of_sums[rows] *= np.subtract(1, slopes, out=slopes)
+
+            for tokens, weights, of_weights in zip(inputs, mixing, of_mixing):
+                shared, members = _bundles(tokens)
+                errors = _summed_rows([of_sums] * _BUNDLE, members)
+                of_weights += embeddings.take(shared, axis=0).T @ errors
+                _add_rows(of_embeddings, shared, errors @ weights.T)
         return gradient
 
     def trained(
@@ -98,9 +109,9 @@ class WindowNetwork:
         """The parameters after one pass of Adam over some examples, in `n_steps` batches."""
         parameters = parameters.copy()
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        batches = filter(len, np.array_split(np.arange(len(targets)), n_steps))
-        for step, batch in enumerate(batches, 1):
-            gradient = self.gradient(parameters, windows[batch], targets[batch])
+        batches = zip(np.array_split(windows, n_steps), np.array_split(targets, n_steps))
+        for step, batch in enumerate(islice(batches, len(targets)), 1):
+            gradient = self.gradient(parameters, *batch)
             mean += (1 - _DECAYS[0]) * (gradient - mean)
             square += (1 - _DECAYS[1]) * (gradient**2 - square)
             unbiased = rate * math.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
@@ -111,7 +122,7 @@ class WindowNetwork:
     def _shapes(self) -> list[tuple[int, int]]:
         return [
             (self.n_inputs, self.embedding_size),
-            (2 * self.reach * self.embedding_size, self.hidden_size),
+            (2 * self.reach, self.embedding_size, self.hidden_size),
             (self.n_classes + self.n_classes**2, self.hidden_size),
         ]
 
@@ -120,25 +131,73 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
     def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For sorted targets: each softmax's output units, its examples and their right answers."""
-        classes = np.sqrt(targets).astype(np.int64)
-        yield slice(self.n_classes), slice(None), classes
-        cuts = arrays.group_bounds(classes).tolist()
+        """For sorted targets: a softmax's units, a tile of examples and their answers' cells."""
+        classes = np.sqrt(targets, dtype=np.float64).astype(np.int64)
+        softmaxes = [(slice(self.n_classes), 0, len(targets), classes)]
+        cuts, within = arrays.group_bounds(classes).tolist(), targets - classes**2
         for start, end in zip(cuts, cuts[1:]):
             first, stop = int(classes[start]) ** 2, (int(classes[start]) + 1) ** 2
             units = slice(self.n_classes + first, self.n_classes + stop)
-            yield units, slice(start, end), targets[start:end] - first
-
-
-def _forward(
-    embeddings: np.ndarray, mixing: np.ndarray, windows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    embedded = embeddings.take(windows, axis=0).reshape(len(windows), -1)
-    hidden = embedded @ mixing
+            softmaxes.append((units, start, end, within))
+        for units, start, end, answers in softmaxes:
+            for rows in _tiles(start, end):
+                size = rows.stop - rows.start
+                yield units, rows, answers[rows] * size + np.arange(size)
+
+
+def _tiles(start: int, end: int, size: int = _TILE) -> Iterator[slice]:
+    return (slice(at, min(at + size, end)) for at in range(start, end, size))
+
+
+def _batches(windows: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each batch's examples in the order of their targets, and a row of inputs per window place."""
+    for rows in _tiles(0, len(targets), _BATCH):
+        order = np.argsort(targets[rows], kind="stable")
+        yield rows.start + order, windows[rows].T.take(order, axis=1)
+
+
+def _hidden(embeddings: np.ndarray, mixing: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    products, places, numbers = [], [], np.empty(len(embeddings), np.intp)
+    for tokens, weights in zip(inputs, mixing):
+        tokens = tokens.astype(np.intp)
+        is_used = np.zeros(len(embeddings), bool)
+        is_used[tokens] = True
+        used = np.flatnonzero(is_used)
+        numbers[used] = np.arange(len(used))
+        products.append(embeddings.take(used, axis=0) @ weights)
+        places.append(numbers.take(tokens))
+    hidden = _summed_rows(products, places)
     np.tanh(hidden, out=hidden)
     # The last unit is constant, which makes its output weights the biases.
     hidden[:, -1] = 1
-    return embedded, hidden
+    return hidden
+
+
+def _summed_rows(tables: Sequence[np.ndarray], places: Sequence[np.ndarray]) -> np.ndarray:
+    """The sum of `table[its_places]` over some tables."""
+    sums = np.empty((len(places[0]), tables[0].shape[1]), tables[0].dtype)
+    for rows in _tiles(0, len(sums)):
+        tile = tables[0].take(places[0][rows], axis=0, out=sums[rows], mode="clip")
+        for table, its_places in zip(tables[1:], places[1:]):
+            tile += table.take(its_places[rows], axis=0)
+    return sums
+
+
+def _bundles(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bundles of equal tokens: each one's token, and a column of its places or `len(tokens)`."""
+    counts = np.bincount(tokens)
+    used = np.flatnonzero(counts)
+    bounds = arrays.bounds_of(-(-counts[used] // _BUNDLE))
+    members = np.full(bounds[-1] * _BUNDLE, len(tokens))
+    members[arrays.ranges(bounds[:-1] * _BUNDLE, counts[used])] = np.argsort(tokens, kind="stable")
+    return arrays.per_value(used, bounds), members.reshape(-1, _BUNDLE).T.copy()
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to those of a table, at places that may repeat."""
+    width = _paired(table).shape[1]
+    cells = np.arange(width)[:, None] + places * width
+    np.add.at(_paired(table).reshape(-1), cells.ravel(), _paired(rows).T.ravel())
 
 
 def _paired(rows: np.ndarray) -> np.ndarray:
@@ -146,8 +205,18 @@ def _paired(rows: np.ndarray) -> np.ndarray:
     return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
 
 
-def _shifted_logits(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """A column per example, whose greatest entry is 0."""
+def _has_safe_logits(outputs: np.ndarray) -> bool:
+    """No hidden unit lies beyond 1 or -1, so a logit is at most the sum of its weights' sizes."""
+    return _column_sums(np.abs(outputs).T).max() <= _SAFE_LOGIT
+
+
+def _logits(weights: np.ndarray, hidden: np.ndarray, is_safe: bool) -> np.ndarray:
+    """A column per example. Unless they are safe as they are, each one's greatest entry is 0."""
     logits = weights @ hidden.T
-    logits -= logits.max(axis=0)
+    if not is_safe:
+        logits -= logits.max(axis=0)
     return logits
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix

@@ -59,6 +59,49 @@ def test_the_gradient_of_embeddings_of_odd_size():
     assert slope == pytest.approx((behind - ahead) / 2e-6)
 
 
+def test_examples_with_the_same_token_share_its_product():
+    multiplications = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            multiplications.append(self.size * other.shape[-1])
+            return np.asarray(self) @ np.asarray(other)
+
+    shape = WindowNetwork(n_inputs=7, n_classes=3, reach=2, embedding_size=64, hidden_size=4)
+    draw = np.random.default_rng(1)
+    windows, targets = draw.integers(7, size=(5_000, 4)), draw.integers(9, size=5_000)
+    for work in (shape.log_probabilities, shape.gradient):
+        multiplications.clear()
+        work(shape.initial(np.ones(9), 0).view(Counted), windows, targets)
+        assert 0 < sum(multiplications) < windows.size * 64 * 4 / 4
+
+
+@pytest.mark.parametrize("scale", [1, 200])
+def test_many_examples_score_as_by_the_plain_formula(network, scale):
+    (shape, parameters), draw = network, np.random.default_rng(1)
+    windows, targets = draw.integers(7, size=(70_000, 2)), draw.integers(9, size=70_000)
+    parameters = parameters.astype(np.float32)
+    parameters[30:] *= scale
+    embeddings, mixing, outputs = np.split(parameters.astype(float), [14, 30])
+    hidden = np.tanh(embeddings.reshape(7, 2)[windows].reshape(-1, 4) @ mixing.reshape(4, 4))
+    hidden[:, -1] = 1
+    by_class, *within = (
+        logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        for logits in np.split(hidden @ outputs.reshape(12, 4).T, [3, 4, 7], axis=1)
+    )
+    expected = np.hstack([by_class[:, [number]] + part for number, part in enumerate(within)])
+    found = shape.log_probabilities(parameters, windows, targets)
+    np.testing.assert_allclose(found, expected[np.arange(70_000), targets], atol=1e-5 * scale)
+
+
+def test_the_gradient_adds_up_over_batches(network):
+    (shape, parameters), draw = network, np.random.default_rng(1)
+    windows, targets = draw.integers(7, size=(70, 2)), draw.integers(9, size=70)
+    found = shape.gradient(parameters, np.tile(windows, (1_000, 1)), np.tile(targets, 1_000))
+    expected = 1_000 * shape.gradient(parameters, windows, targets)
+    np.testing.assert_allclose(found, expected, atol=1e-6)
+
+
 def test_held_out_words_are_told_from_either_side(frame_of):
     draw = random.Random(2)
 
