@@ -65,3 +65,15 @@ def test_the_intake_counts_each_record_once_across_chunks(spark, long_block):
     intake = Intake.read(spark, path)
     assert intake.n_read == len(texts)
     assert_rows(intake.posts.select("unit_id", "text"), texts.items())
+
+
+def test_the_intake_hands_no_worker_the_whole_file(spark, long_block, monkeypatch):
+    (path, texts), settle, most = long_block, lines._settled, lines._CHUNK_BYTES
+
+    def settle_a_small_group(stretches):
+        if stretches["text"].nbytes > most:
+            raise ValueError("a worker was handed more than a chunk")
+        return settle(stretches)
+
+    monkeypatch.setattr(lines, "_settled", settle_a_small_group)
+    assert_rows(Intake.read(spark, path).posts.select("unit_id", "text"), texts.items())
