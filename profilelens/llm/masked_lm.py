@@ -30,6 +30,7 @@ from profilelens.llm.window_network import WindowNetwork
 _UNSEEN = 0
 _PARAMETERS_PER_ROW = 1_024
 _SCORING_BYTES = 2 << 20
+_WINDOWS_AT_ONCE = 16_384
 
 _ENCODED = "doc_id bigint, n_bytes bigint, n_words bigint, ids binary"
 _COUNTS = "id bigint, n bigint"
@@ -137,11 +138,16 @@ class MaskedLanguageModel:
         places = arrays.ranges(bounds[:-1] + reach * np.arange(1, len(bounds)), np.diff(bounds))
         padded = np.full(len(ids) + reach * len(bounds), padding, np.min_scalar_type(padding))
         padded[places] = self.tokens.astype(padded.dtype).take(ids)
-        starts = places.take(masked) - reach
-        columns = np.empty((2 * reach + 1, len(masked)), padded.dtype)
-        for column, offset in zip(columns, (*range(reach), *range(reach + 1, len(columns)), reach)):
-            padded[offset:].take(starts, out=column, mode="clip")
-        return columns[:-1].T, columns[-1]
+        # Each side of a window is fetched as a single value, which is faster than token by token.
+        side = np.dtype((np.void, reach * padded.itemsize))
+        sides = np.ndarray(len(padded) - reach + 1, side, padded, strides=padded.strides)
+        centres = places.take(masked)
+        windows = np.empty((len(masked), 2 * reach), padded.dtype)
+        for start in range(0, len(masked), _WINDOWS_AT_ONCE):
+            some = centres[start : start + _WINDOWS_AT_ONCE]
+            both = sides[np.stack([some - reach, some + 1], axis=1)]
+            windows[start : start + _WINDOWS_AT_ONCE] = both.view(padded.dtype)
+        return windows, padded.take(centres)
 
     def _after_round(
         self, shards: DataFrame, n_steps: int, rate: float, seed: int
@@ -169,11 +175,13 @@ class MaskedLanguageModel:
 def _word_ids(encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of some texts, the bounds of each word's ids, and those of each text's words."""
     words = Texts.of(texts).words()
-    ids, bounds = encoder.encode(words.strings())
-    # A word of which the tokenizer keeps nothing, such as a no-break space, keeps its end id.
-    has_tokens = np.diff(bounds) > 1
-    kept = np.delete(ids, bounds[1:][has_tokens] - 1)
-    return kept, bounds - arrays.bounds_of(has_tokens), words.bounds
+    ids, bounds = encoder.encode_words(words)
+    # A word of which the tokenizer keeps nothing, such as a no-break space, gets the end id.
+    is_empty = bounds[1:] == bounds[:-1]
+    if is_empty.any():
+        ids = np.insert(ids, bounds[1:][is_empty], encoder.end_id)
+        bounds = bounds + arrays.bounds_of(is_empty)
+    return ids, bounds, words.bounds
 
 
 def _encoded(docs: DataFrame | EncodedCorpus, encoder: Encoder) -> DataFrame:

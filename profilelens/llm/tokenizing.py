@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cache, partial
 from itertools import chain
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,10 @@ END_ID = 1
 
 _MEMO_SLOTS = 1 << 22
 _MAX_MEMO_IDS = 1 << 23
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]{0,3})")
+# Latin letters, but for the dotted capital I, whose lower case ends in a combining mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180)))).replace("İ", "")
+# An apostrophe can belong to a word, and "<" to an added token.
+_MARKS = punctuation.replace("'", "").replace("<", "")
 # Made-up text with each kind of white space between letters, digits, marks and punctuation.
 _PROBE = " It's 12  34\tof the\n\nNew York ,\r\n. e ́a\x0bΟΔΟΣ\x0c日本 語 's "
 
@@ -54,12 +57,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, end to end, and their bounds."""
+        ids, bounds = self._memo.encode(texts)
+        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word on its own, end to end and without end ids, and their bounds."""
+        return self._memo.encode_words(words)
+
+    @property
+    def _memo(self) -> "_Memo":
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         state = self.shared.value
         if "memo" not in state:
             state["memo"] = _Memo(Tokenizer.from_buffer(state["definition"]), self.dtype)
-        ids, bounds = state["memo"].encode(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        return state["memo"]
 
 
 def encodable(docs: DataFrame) -> DataFrame:
@@ -84,22 +95,28 @@ class _Memo:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
-        self.passes_letters_on = _passes_letters_on(tokenizer)
+        self.plain_word, self.spellings = _plain_words(tokenizer)
         self.mark_ids = cache(partial(_text_ids, tokenizer))
         by_word = chain.from_iterable(map(self._word_ids, _PROBE.split()))
         self.splits_at_spaces = list(by_word) == _text_ids(tokenizer, _PROBE)
+        if not self.splits_at_spaces:
+            self.plain_word = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.splits_at_spaces:
             return self._flat([_text_ids(self.tokenizer, text) for text in texts.to_pylist()])
+        words = Texts.of(texts).words()
+        ids, bounds = self.encode_words(words)
+        return ids, bounds[words.bounds]
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self.bounds[self.size] > _MAX_MEMO_IDS:
             self._forget()
-        words = Texts.of(texts).words()
         entries = self._entries(words)
         starts = self.bounds[entries]
         lengths = self.bounds[entries + 1] - starts
-        return self.ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)[words.bounds]
+        return self.ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
 
     def _forget(self) -> None:
         """Empty slots point to entry 0, which matches no word."""
@@ -130,11 +147,12 @@ class _Memo:
         self.size += len(hashes)
 
     def _word_ids(self, word: str) -> list[int]:
-        plain = self.passes_letters_on and _PLAIN_WORD.fullmatch(word)
+        plain = self.plain_word and self.plain_word.fullmatch(word)
         if not plain:
             return _text_ids(self.tokenizer, word)
         letters, marks = plain.groups()
-        return [token.id for token in self.model.tokenize(letters.lower())] + self.mark_ids(marks)
+        spelt = letters.lower() if letters.isascii() else letters.translate(self.spellings)
+        return [token.id for token in self.model.tokenize(spelt)] + self.mark_ids(marks)
 
     def _flat(self, rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.fromiter(chain.from_iterable(rows), self.dtype)
@@ -145,18 +163,26 @@ def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _passes_letters_on(tokenizer: Tokenizer) -> bool:
-    """Whether the steps before the model only lower-case a plain word and split its marks off.
+def _plain_words(tokenizer: Tokenizer) -> tuple[re.Pattern | None, dict[int, str]]:
+    """A pattern for plain words, if any, and how each of their letters is spelt for the model.
 
-    Those steps take two thirds of a word's time, and such words can then go without them.
+    The steps before the model only respell such a word letter by letter, A to Z in lower case, and
+    split its marks off. They take two thirds of a word's time, and it can go without them.
     """
     added = tokenizer.get_added_tokens_decoder().values()
     none_is_plain = all("<" in token.content for token in added)
     if not (tokenizer.normalizer and tokenizer.pre_tokenizer and none_is_plain):
-        return False
-    probes = [tokenizer.normalizer.normalize_str(ascii_letters + mark) for mark in ".,;:!?"]
-    firsts = {tokenizer.pre_tokenizer.pre_tokenize_str(probe)[0][0] for probe in probes}
-    return firsts == {ascii_letters.lower()}
+        return None, {}
+
+    def first_piece(text: str) -> str:
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
+        return pieces[0][0] if pieces else ""
+
+    spellings = {ord(c): c.lower() if c.isascii() else first_piece(c) for c in _LETTERS}
+    for letters, marks in ((_LETTERS, _MARKS), (ascii_letters, ".,;:!?")):
+        if {first_piece(letters + mark) for mark in marks} == {letters.translate(spellings)}:
+            return re.compile(f"([{letters}]+)([{re.escape(marks)}]{{0,3}})"), spellings
+    return None, {}
 
 
 def _slot(hashes: np.ndarray, choice: int | np.ndarray) -> np.ndarray:

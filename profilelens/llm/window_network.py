@@ -5,13 +5,15 @@ grows with the root of the vocabulary: one softmax picks a token's class, and on
 within it. Token t is in class floor(sqrt(t)), which puts frequent tokens in small classes.
 
 The layer's input is linear in the embeddings. So examples that have the same token in the same
-place of their windows share its product with the layer's weights, both forwards and backwards.
+place of their windows can share its product with the layer's weights. They always do backwards.
+Forwards, fetching scattered rows costs more than multiplying them, so they share a product only if
+it is no wider than an embedding.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 
@@ -19,10 +21,17 @@ from profilelens.llm import arrays
 
 # So many examples share their products.
 _BATCH = 32_768
-# Arrays with so many rows stay in the CPU's cache.
-_TILE = 2_048
-# The errors of so many examples with the same token are added up before they are passed back.
-_BUNDLE = 8
+# Arrays with so many rows, or so many single values, stay in the CPU's cache.
+_TILE = 4_096
+_TILE_VALUES = 32_768
+_CACHE_LINE_BYTES = 64
+# Up to so many multiplications, OpenBLAS multiplies matrices without copying them first.
+_SMALL_PRODUCT = 1_000_000
+# Groups of rows are filled up to one of these sizes, so that many can be added up together.
+_GROUP_SIZES = np.unique([factor << n for factor in (1, 3) for n in range(_BATCH.bit_length())])
+_FILLED_UP = _GROUP_SIZES[_GROUP_SIZES.searchsorted(np.arange(_BATCH + 1))].astype(np.uint16)
+# Powers of 2 are cheaper than those of e, so logits are reckoned in bits.
+_BITS_PER_NAT = math.log2(math.e)
 # Up to this size, the exponentials of logits and their sums are safe in single precision.
 _SAFE_LOGIT = 60
 # The decay rates of Adam's two moving averages.
@@ -57,14 +66,11 @@ class WindowNetwork:
         """The log-probability of each target, given the inputs in its row of `windows`."""
         result = np.zeros(len(targets))
         embeddings, mixing, outputs = self._layers(parameters)
-        is_safe = _has_safe_logits(outputs)
+        softmaxes = _Softmaxes(outputs, self.n_classes)
         for batch, inputs in _batches(windows, targets):
-            hidden, found = _hidden(embeddings, mixing, inputs), np.zeros(len(batch))
-            for units, rows, answers in self._softmaxes(targets[batch]):
-                logits = _logits(outputs[units], hidden[rows], is_safe)
-                chosen = logits.take(answers)
-                found[rows] += chosen - np.log(_column_sums(np.exp(logits, out=logits)))
-            result[batch] = found
+            for rows in _tiles(0, len(batch), _TILE):
+                hidden = _hidden(embeddings, mixing, inputs[rows])
+                result[batch[rows]] = softmaxes.log_probabilities(hidden, targets.take(batch[rows]))
         return result
 
     def gradient(
@@ -74,28 +80,22 @@ class WindowNetwork:
         gradient = np.zeros_like(parameters)
         embeddings, mixing, outputs = self._layers(parameters)
         of_embeddings, of_mixing, of_outputs = self._layers(gradient)
-        is_safe = _has_safe_logits(outputs)
+        softmaxes, backwards = _Softmaxes(outputs, self.n_classes), mixing.mT.copy()
         for batch, inputs in _batches(windows, targets):
-            hidden = _hidden(embeddings, mixing, inputs)
-
-            # The extra row stays zero, and fills up bundles.
-            of_sums = np.zeros((len(batch) + 1, self.hidden_size), hidden.dtype)
-            for units, rows, answers in self._softmaxes(targets[batch]):
-                logits = _logits(outputs[units], hidden[rows], is_safe)
-                errors = np.exp(logits, out=logits)
-                errors *= 1 / _column_sums(errors)
-                errors.reshape(-1)[answers] -= 1
-                of_outputs[units] += errors @ hidden[rows]
-                of_sums[rows] += errors.T @ outputs[units]
-            for rows in _tiles(0, len(batch)):
-                slopes = np.square(hidden[rows], out=hidden[rows])
-                of_sums[rows] *= np.subtract(1, slopes, out=slopes)
-
-            for tokens, weights, of_weights in zip(inputs, mixing, of_mixing):
-                shared, members = _bundles(tokens)
-                errors = _summed_rows([of_sums] * _BUNDLE, members)
-                of_weights += embeddings.take(shared, axis=0).T @ errors
-                _add_rows(of_embeddings, shared, errors @ weights.T)
+            # The extra row is zero, and fills up groups.
+            of_sums = _aligned(len(batch) + 1, mixing)
+            of_sums[-1] = 0
+            for rows in _tiles(0, len(batch), _TILE):
+                hidden = _hidden(embeddings, mixing, inputs[rows])
+                of_hidden = softmaxes.pass_back(hidden, targets.take(batch[rows]), of_outputs)
+                slopes = np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+                np.multiply(of_hidden, slopes, out=of_sums[rows])
+
+            tokens, places, counts, examples = _shared_inputs(inputs)
+            shared = _group_sums(of_sums, examples, counts)
+            for rows, weights, of_weights in zip(places, backwards, of_mixing):
+                of_weights += embeddings.take(tokens[rows], axis=0).T @ shared[rows]
+                _add_rows(of_embeddings, tokens[rows], shared[rows] @ weights)
         return gradient
 
     def trained(
@@ -112,10 +112,11 @@ class WindowNetwork:
         batches = zip(np.array_split(windows, n_steps), np.array_split(targets, n_steps))
         for step, batch in enumerate(islice(batches, len(targets)), 1):
             gradient = self.gradient(parameters, *batch)
-            mean += (1 - _DECAYS[0]) * (gradient - mean)
-            square += (1 - _DECAYS[1]) * (gradient**2 - square)
             unbiased = rate * math.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
-            parameters -= unbiased * mean / (np.sqrt(square) + 1e-3)
+            for part in _tiles(0, len(parameters), _TILE_VALUES):
+                mean[part] += (1 - _DECAYS[0]) * (gradient[part] - mean[part])
+                square[part] += (1 - _DECAYS[1]) * (gradient[part] ** 2 - square[part])
+                parameters[part] -= unbiased * mean[part] / (np.sqrt(square[part]) + 1e-3)
         return parameters
 
     @property
@@ -130,93 +131,150 @@ class WindowNetwork:
         parts = np.split(vector, np.cumsum(list(map(math.prod, self._shapes))))
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For sorted targets: a softmax's units, a tile of examples and their answers' cells."""
-        classes = np.sqrt(targets, dtype=np.float64).astype(np.int64)
-        softmaxes = [(slice(self.n_classes), 0, len(targets), classes)]
-        cuts, within = arrays.group_bounds(classes).tolist(), targets - classes**2
-        for start, end in zip(cuts, cuts[1:]):
-            first, stop = int(classes[start]) ** 2, (int(classes[start]) + 1) ** 2
-            units = slice(self.n_classes + first, self.n_classes + stop)
-            softmaxes.append((units, start, end, within))
-        for units, start, end, answers in softmaxes:
-            for rows in _tiles(start, end):
+
+class _Softmaxes:
+    """The output layer, for hidden units of examples that are sorted by their targets."""
+
+    def __init__(self, outputs: np.ndarray, n_classes: int):
+        self.outputs, self.in_bits, self.n_classes = outputs, outputs * _BITS_PER_NAT, n_classes
+        self.ones, self.numbers = np.ones(2 * n_classes, outputs.dtype), np.arange(n_classes + 1)
+        self.room = _aligned(_TILE, self.ones).reshape(-1)
+        # No hidden unit lies beyond 1 or -1, so a logit is at most the sum of its weights' sizes.
+        sizes = np.dot(np.abs(outputs), np.ones(outputs.shape[1], outputs.dtype))
+        self.is_safe = sizes.max() <= _SAFE_LOGIT
+
+    def log_probabilities(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log-probability of each target."""
+        chosen, sums = np.empty((2, 2, len(targets)), hidden.dtype)
+        for level, _, rows, logits, answers in self._logits(hidden, targets):
+            chosen[level, rows] = logits.take(answers)
+            sums[level, rows] = self.ones[: len(logits)].dot(np.exp2(logits, out=logits))
+        return (chosen - np.log2(sums)).sum(axis=0, dtype=np.float64) / _BITS_PER_NAT
+
+    def pass_back(
+        self, hidden: np.ndarray, targets: np.ndarray, of_outputs: np.ndarray
+    ) -> np.ndarray:
+        """Add to the gradient `of_outputs`, and return that of the hidden units."""
+        of_hidden = _aligned(2 * len(hidden), hidden).reshape(2, *hidden.shape)
+        for level, units, rows, logits, answers in self._logits(hidden, targets):
+            errors, of_weights = np.exp2(logits, out=logits), of_outputs[units]
+            errors *= np.reciprocal(self.ones[: len(errors)].dot(errors))
+            errors.put(answers, errors.take(answers) - 1)
+            of_weights += errors @ hidden[rows]
+            np.matmul(errors.T, self.outputs[units], out=of_hidden[level, rows])
+        return np.add(*of_hidden, out=of_hidden[0])
+
+    def _logits(
+        self, hidden: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[int, slice, slice, np.ndarray, np.ndarray]]:
+        """A softmax's level and units, a tile of examples, their logits and their answers' cells.
+
+        Level 0 picks the class. Logits have a column per example, whose greatest entry is 0 unless
+        they are safe as they are, and are overwritten by the next tile's.
+        """
+        classes, columns = np.sqrt(targets, dtype=float).astype(np.intp), np.arange(len(targets))
+        cuts, within = classes.searchsorted(self.numbers).tolist(), targets - classes**2
+        softmaxes = [(0, slice(self.n_classes), 0, len(targets), classes)]
+        for number in range(classes[0], classes[-1] + 1):
+            units = slice(self.n_classes + number**2, self.n_classes + (number + 1) ** 2)
+            softmaxes.append((1, units, cuts[number], cuts[number + 1], within))
+        by_unit = hidden.T.copy()
+        for level, units, start, end, answers in softmaxes:
+            weights = self.in_bits[units]
+            for rows in _product_tiles(start, end, weights):
                 size = rows.stop - rows.start
-                yield units, rows, answers[rows] * size + np.arange(size)
+                logits = self.room[: len(weights) * size].reshape(-1, size)
+                np.matmul(weights, by_unit[:, rows], out=logits)
+                if not self.is_safe:
+                    logits -= logits.max(axis=0)
+                yield level, units, rows, logits, answers[rows] * size + columns[:size]
 
 
-def _tiles(start: int, end: int, size: int = _TILE) -> Iterator[slice]:
-    return (slice(at, min(at + size, end)) for at in range(start, end, size))
+def _tiles(start: int, end: int, size: int) -> list[slice]:
+    return [slice(at, min(at + size, end)) for at in range(start, end, size)]
+
+
+def _product_tiles(start: int, end: int, weights: np.ndarray) -> list[slice]:
+    """Tiles of examples whose product with some weights is a small one."""
+    return _tiles(start, end, max(_SMALL_PRODUCT // weights.size // 16, 1) * 16)
 
 
 def _batches(windows: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each batch's examples in the order of their targets, and a row of inputs per window place."""
+    """Each batch's examples in the order of their targets, and their windows."""
     for rows in _tiles(0, len(targets), _BATCH):
         order = np.argsort(targets[rows], kind="stable")
-        yield rows.start + order, windows[rows].T.take(order, axis=1)
-
-
-def _hidden(embeddings: np.ndarray, mixing: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    products, places, numbers = [], [], np.empty(len(embeddings), np.intp)
-    for tokens, weights in zip(inputs, mixing):
-        tokens = tokens.astype(np.intp)
-        is_used = np.zeros(len(embeddings), bool)
-        is_used[tokens] = True
-        used = np.flatnonzero(is_used)
-        numbers[used] = np.arange(len(used))
-        products.append(embeddings.take(used, axis=0) @ weights)
-        places.append(numbers.take(tokens))
-    hidden = _summed_rows(products, places)
+        yield rows.start + order, windows[rows].take(order, axis=0)
+
+
+def _hidden(embeddings: np.ndarray, mixing: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    _, embedding_size, hidden_size = mixing.shape
+    hidden = _aligned(len(windows), mixing)
+    if embedding_size < hidden_size:
+        weights, inputs = _aligned(len(mixing) * embedding_size, mixing), windows.astype(np.intp)
+        weights[:] = mixing.reshape(weights.shape)
+        for few in _product_tiles(0, len(windows), weights):
+            vectors = embeddings.take(inputs[few], axis=0, mode="clip")
+            np.matmul(vectors.reshape(len(vectors), -1), weights, out=hidden[few])
+    else:
+        hidden.fill(0)
+        for tokens, weights in zip(windows.T, mixing):
+            used, numbers = np.unique(tokens, return_inverse=True)
+            hidden += (embeddings.take(used, axis=0) @ weights).take(numbers, axis=0)
     np.tanh(hidden, out=hidden)
     # The last unit is constant, which makes its output weights the biases.
     hidden[:, -1] = 1
     return hidden
 
 
-def _summed_rows(tables: Sequence[np.ndarray], places: Sequence[np.ndarray]) -> np.ndarray:
-    """The sum of `table[its_places]` over some tables."""
-    sums = np.empty((len(places[0]), tables[0].shape[1]), tables[0].dtype)
-    for rows in _tiles(0, len(sums)):
-        tile = tables[0].take(places[0][rows], axis=0, out=sums[rows], mode="clip")
-        for table, its_places in zip(tables[1:], places[1:]):
-            tile += table.take(its_places[rows], axis=0)
-    return sums
-
-
-def _bundles(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bundles of equal tokens: each one's token, and a column of its places or `len(tokens)`."""
-    counts = np.bincount(tokens)
-    used = np.flatnonzero(counts)
-    bounds = arrays.bounds_of(-(-counts[used] // _BUNDLE))
-    members = np.full(bounds[-1] * _BUNDLE, len(tokens))
-    members[arrays.ranges(bounds[:-1] * _BUNDLE, counts[used])] = np.argsort(tokens, kind="stable")
-    return arrays.per_value(used, bounds), members.reshape(-1, _BUNDLE).T.copy()
+def _aligned(n_rows: int, like: np.ndarray) -> np.ndarray:
+    """Empty rows like those of an array that start on a cache line, and so touch the fewest."""
+    room = np.empty(n_rows * like.shape[-1] * like.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE_BYTES
+    return np.ndarray((n_rows, like.shape[-1]), like.dtype, room, start)
+
+
+def _shared_inputs(windows: np.ndarray) -> tuple[np.ndarray, list[slice], np.ndarray, np.ndarray]:
+    """Group examples by their token in each window place.
+
+    That gives the groups' tokens, each place's slice of groups, their sizes, and their examples.
+    """
+    # Sorting values is faster than sorting indices, so each token carries its example.
+    bits = len(windows).bit_length()
+    packed = windows.T.astype(np.min_scalar_type((int(windows.max(initial=0)) + 1) << bits), "C")
+    packed <<= bits
+    packed |= np.arange(len(windows), dtype=packed.dtype)
+    packed.sort()
+    tokens, firsts = packed.ravel() >> bits, np.arange(len(packed) + 1) * len(windows)
+    is_bound = np.append(arrays.heads(tokens), True)
+    is_bound[firsts] = True
+    bounds = np.flatnonzero(is_bound)
+    places = [slice(*ends) for ends in pairwise(bounds.searchsorted(firsts).tolist())]
+    packed &= (1 << bits) - 1
+    return tokens.take(bounds[:-1]).astype(np.intp), places, np.diff(bounds), packed.ravel()
+
+
+def _group_sums(table: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of groups of rows, whose `members` stand end to end. The last row must be zero."""
+    order = np.argsort(_FILLED_UP.take(counts), kind="stable")
+    starts, counts = arrays.bounds_of(counts).take(order), counts.take(order)
+    sizes, sums = _FILLED_UP.take(counts), _aligned(len(counts), table)
+    room = _aligned(int(sizes.max(initial=_TILE)), table)
+    ones, members = np.ones(len(room), table.dtype), np.pad(members, (0, len(room)))
+    following = np.lib.stride_tricks.sliding_window_view(members, len(room))
+    for start, end in pairwise(arrays.group_bounds(sizes).tolist()):
+        size, least = sizes.item(start), counts[start:end].min()
+        spare = np.arange(least, size)[:, None]
+        for groups in _tiles(start, end, len(room) // size):
+            listed = following[starts[groups], :size].T.astype(np.intp, "C")
+            np.putmask(listed[least:], spare >= counts[groups], len(table) - 1)
+            terms = table.take(listed.ravel(), axis=0, out=room[: listed.size], mode="clip")
+            np.dot(ones[:size], terms.reshape(size, -1), out=sums[groups].reshape(-1))
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return sums.take(ranks, axis=0)
 
 
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """Add rows to those of a table, at places that may repeat."""
-    width = _paired(table).shape[1]
-    cells = np.arange(width)[:, None] + places * width
-    np.add.at(_paired(table).reshape(-1), cells.ravel(), _paired(rows).T.ravel())
-
-
-def _paired(rows: np.ndarray) -> np.ndarray:
-    """Rows of even length viewed as complex numbers, so that one addition serves two entries."""
-    return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
-
-
-def _has_safe_logits(outputs: np.ndarray) -> bool:
-    """No hidden unit lies beyond 1 or -1, so a logit is at most the sum of its weights' sizes."""
-    return _column_sums(np.abs(outputs).T).max() <= _SAFE_LOGIT
-
-
-def _logits(weights: np.ndarray, hidden: np.ndarray, is_safe: bool) -> np.ndarray:
-    """A column per example. Unless they are safe as they are, each one's greatest entry is 0."""
-    logits = weights @ hidden.T
-    if not is_safe:
-        logits -= logits.max(axis=0)
-    return logits
-
-
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.ones(len(matrix), matrix.dtype) @ matrix
+    """Add rows to those of a table at distinct places, moving each row as a single value."""
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(places, (table.take(places, axis=0) + rows).view(whole_row))

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
@@ -102,6 +103,34 @@ def test_the_gradient_adds_up_over_batches(network):
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
+def test_scoring_holds_the_hidden_layer_only_a_tile_at_a_time():
+    shape, draw = WindowNetwork(n_inputs=2_501, n_classes=50, reach=5), np.random.default_rng(1)
+    examples = draw.integers(2_500, size=(40_000, 11), dtype=np.uint16)
+    parameters = shape.initial(np.ones(2_500), 0)
+    tracemalloc.start()
+    try:
+        shape.log_probabilities(parameters, examples[:, 1:], examples[:, 0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 << 20
+
+
+@pytest.mark.parametrize("embedding_size", [16, 48])
+def test_the_gradient_with_frequent_and_rare_tokens(embedding_size):
+    shape, draw = WindowNetwork(901, 30, 5, embedding_size), np.random.default_rng(1)
+    parameters, direction = draw.normal(0, 0.2, (2, len(shape.initial(np.ones(900), 0))))
+    tokens = ((draw.zipf(1.3, (9_000, 11)) - 1) % 900).astype(np.uint16)
+    tokens[:, 1:3] = 7
+    examples = tokens[:, 1:], tokens[:, 0]
+    behind, ahead = (
+        shape.log_probabilities(parameters + step * direction, *examples).sum()
+        for step in (-1e-6, 1e-6)
+    )
+    slope = shape.gradient(parameters, *examples) @ direction
+    assert slope == pytest.approx((behind - ahead) / 2e-6)
+
+
 def test_held_out_words_are_told_from_either_side(frame_of):
     draw = random.Random(2)
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from profilelens.llm import queries
+from profilelens.llm import queries, tokenizing
 from profilelens.llm.documents import read_documents
 from profilelens.llm.packing import assemble_sequences, hilbert_keys, pack_along_curve
 from profilelens.llm.token_store import TokenStore, write_token_store
@@ -26,6 +26,26 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, id_bytes, so
     assert id_column(*encoder.encode(pa.array(some))).to_pylist() == list(map(id_bytes, some))
 
 
+def test_words_with_accents_or_marks_go_straight_to_the_model(encoder, monkeypatch):
+    # Made-up words: each Latin letter in each place, and each mark after a word.
+    letters = [c for c in map(chr, range(0x180)) if c.isalpha() and c != "İ"]
+    words = [form.format(c) for c in letters for form in ("{}", "{}ber", "ca{}on", "Caf{}.")]
+    words += [word + mark for word in ("word", "Été") for mark in '!"#$%&()*+,-./:;=>?@[]^_`{|}~']
+    tokenizer = Tokenizer.from_buffer(encoder.shared.value["definition"])
+    memo, in_full = tokenizing._Memo(tokenizer, encoder.dtype), []
+    monkeypatch.setattr(tokenizing, "_text_ids", lambda _, text: in_full.append(text) or [])
+    ids, bounds = memo.encode(pa.array(words))
+    assert in_full == []
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aSsßÉéİıŉµª×\u0301'<>|_\\*). "), min_size=1, max_size=20))
+def test_awkward_letters_and_marks_are_encoded_as_in_whole_texts(encoder, id_bytes, some):
+    assert id_column(*encoder.encode(pa.array(some))).to_pylist() == list(map(id_bytes, some))
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), "two  words\n"
     ids, _ = Encoder.load(spark, path, end_id=50_256).encode(pa.array([text]))
