@@ -28,6 +28,16 @@ def test_memory_does_not_grow_with_the_block():
     assert large < min(1.5 * small, 16 << 20) and n_lines == 200_000
 
 
+def test_a_batch_of_long_lines_is_cut_into_chunks():
+    texts = [b"%d," % n + b"a" * 3_000 for n in range(10_000)]
+    columns = {"file_name": ["a.csv"] * len(texts), "block": [0] * len(texts), "line": texts}
+    chunks = list(lines._chunks([pa.record_batch(columns)]))
+    assert max(chunk.nbytes for chunk in chunks) < 2.1 * lines._CHUNK_BYTES
+    whole = pa.concat_tables(chunks)
+    assert whole["text"].to_pylist() == texts
+    assert whole["line_no"].to_pylist() == list(range(10_000))
+
+
 @pytest.mark.parametrize("record", [b'1,"a\n"', b'1,"\n"', b'1,"a\nb\nc\n",2'])
 def test_records_across_cuts_do_not_tie_a_file_into_one_group(record):
     records = [b'id,"text\n\n"', *[record] * 30_000]
