@@ -30,7 +30,7 @@ from profilelens.llm.window_network import WindowNetwork
 _UNSEEN = 0
 _PARAMETERS_PER_ROW = 1_024
 _SCORING_BYTES = 2 << 20
-_WINDOWS_AT_ONCE = 16_384
+_WINDOWS_AT_ONCE = 4_096
 
 _ENCODED = "doc_id bigint, n_bytes bigint, n_words bigint, ids binary"
 _COUNTS = "id bigint, n bigint"
@@ -119,7 +119,7 @@ class MaskedLanguageModel:
         return arrays.row_sums(self._log_probabilities(ids, by_word[by_text]), by_word), by_text
 
     def _log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        windows, targets = self._examples(ids, bounds, np.arange(len(ids)))
+        windows, targets = self._examples(ids, bounds)
         result = self.network.log_probabilities(self.parameters, windows, targets)
         result[targets == _UNSEEN] -= math.log(max(np.count_nonzero(self.tokens == _UNSEEN), 1))
         return result
@@ -130,24 +130,25 @@ class MaskedLanguageModel:
         return batch.select(["doc_id", "n_words"]).append_column("log_likelihood", pa.array(sums))
 
     def _examples(
-        self, ids: np.ndarray, bounds: np.ndarray, masked: np.ndarray
+        self, ids: np.ndarray, bounds: np.ndarray, random: np.random.Generator | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The windows around some places in the texts' ids, and the tokens in those places."""
+        """The window around each of the texts' ids and its token, in their or in `random` order."""
         # The last input belongs to no token. It pads the ends of each text.
         reach, padding = self.network.reach, self.network.n_inputs - 1
-        places = arrays.ranges(bounds[:-1] + reach * np.arange(1, len(bounds)), np.diff(bounds))
-        padded = np.full(len(ids) + reach * len(bounds), padding, np.min_scalar_type(padding))
-        padded[places] = self.tokens.astype(padded.dtype).take(ids)
-        # Each side of a window is fetched as a single value, which is faster than token by token.
-        side = np.dtype((np.void, reach * padded.itemsize))
-        sides = np.ndarray(len(padded) - reach + 1, side, padded, strides=padded.strides)
-        centres = places.take(masked)
-        windows = np.empty((len(masked), 2 * reach), padded.dtype)
-        for start in range(0, len(masked), _WINDOWS_AT_ONCE):
-            some = centres[start : start + _WINDOWS_AT_ONCE]
-            both = sides[np.stack([some - reach, some + 1], axis=1)]
-            windows[start : start + _WINDOWS_AT_ONCE] = both.view(padded.dtype)
-        return windows, padded.take(centres)
+        tokens = self.tokens.astype(np.min_scalar_type(padding))[ids]
+        padded = np.insert(tokens, bounds.repeat(reach), padding)
+        starts = np.flatnonzero(padded[reach:] != padding)
+        if random is not None:
+            random.shuffle(starts)
+        shifted = [padded[offset:] for offset in range(2 * reach + 1)]
+        centres = shifted.pop(reach)
+        windows, targets = np.empty((len(ids), 2 * reach), padded.dtype), np.empty_like(tokens)
+        for first in range(0, len(ids), _WINDOWS_AT_ONCE):
+            rows = slice(first, first + _WINDOWS_AT_ONCE)
+            targets[rows] = centres.take(starts[rows])
+            for place, source in enumerate(shifted):
+                windows[rows, place] = source.take(starts[rows])
+        return windows, targets
 
     def _after_round(
         self, shards: DataFrame, n_steps: int, rate: float, seed: int
@@ -156,7 +157,7 @@ class MaskedLanguageModel:
             column = shard.sort_by("doc_id")["ids"].combine_chunks()
             ids, by_text = _ids_of(column, self.encoder.dtype)
             random = np.random.default_rng([seed, key[0].as_py()])
-            windows, targets = self._examples(ids, by_text, random.permutation(len(ids)))
+            windows, targets = self._examples(ids, by_text, random)
             values = self.network.trained(self.parameters, windows, targets, n_steps, rate)
             bounds = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))
             parts = np.arange(len(bounds) - 1)

@@ -3,14 +3,16 @@
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,15 +99,16 @@ class _Memo:
         self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
         self.plain_word, self.spellings = _plain_words(tokenizer)
         self.mark_ids = cache(partial(_text_ids, tokenizer))
-        by_word = chain.from_iterable(map(self._word_ids, _PROBE.split()))
-        self.splits_at_spaces = list(by_word) == _text_ids(tokenizer, _PROBE)
+        self._forget()
+        by_word, _ = self.encode_words(Texts.of(pa.array(_PROBE.split())).words())
+        self.splits_at_spaces = by_word.tolist() == _text_ids(tokenizer, _PROBE)
         if not self.splits_at_spaces:
             self.plain_word = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.splits_at_spaces:
-            return self._flat([_text_ids(self.tokenizer, text) for text in texts.to_pylist()])
+            return self._in_full(texts)
         words = Texts.of(texts).words()
         ids, bounds = self.encode_words(words)
         return ids, bounds[words.bounds]
@@ -113,10 +116,8 @@ class _Memo:
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self.bounds[self.size] > _MAX_MEMO_IDS:
             self._forget()
-        entries = self._entries(words)
-        starts = self.bounds[entries]
-        lengths = self.bounds[entries + 1] - starts
-        return self.ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
+        entries = self._entries(words, self._learn_words)
+        return _rows(self.ids, self.bounds, entries)
 
     def _forget(self) -> None:
         """Empty slots point to entry 0, which matches no word."""
@@ -124,7 +125,10 @@ class _Memo:
         self.hashes, self.bounds = np.zeros(1, np.int64), np.zeros(2, np.int64)
         self.ids = np.zeros(0, self.dtype)
 
-    def _entries(self, words: Words) -> np.ndarray:
+    def _entries(
+        self, words: Words, learn: Callable[[np.ndarray, pa.Array], np.ndarray]
+    ) -> np.ndarray:
+        """Each word's entry. `learn` gives those of the distinct new hashes and their words."""
         hashes = words.hashes().view(np.int64)
         entries = self.slots[_slot(hashes, 0)].astype(np.int64)
         missed = np.flatnonzero(self.hashes[entries] != hashes)
@@ -132,38 +136,64 @@ class _Memo:
         missed = missed[self.hashes[entries[missed]] != hashes[missed]]
 
         new, firsts, places = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        entries[missed], data = self.size + places, words.texts.data.tobytes()
-        spans = zip(words.starts[missed[firsts]].tolist(), words.lengths[missed[firsts]].tolist())
-        self._add(new, *self._flat([self._word_ids(data[at : at + n].decode()) for at, n in spans]))
+        starts, lengths = words.starts[missed[firsts]], words.lengths[missed[firsts]]
+        unknown = Texts(words.texts.data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
+        entries[missed] = learn(new, unknown.column(pa.string()))[places]
+        return entries
+
+    def _learn_words(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        if not self.plain_word:
+            return self._add(hashes, *self._in_full(words))
+        is_plain = np.asarray(pc.match_substring_regex(words, self.plain_word))
+        entries = np.empty(len(words), np.int64)
+        entries[is_plain] = self._learn_plain_words(hashes[is_plain], words.filter(is_plain))
+        entries[~is_plain] = self._add(hashes[~is_plain], *self._in_full(words.filter(~is_plain)))
+        return entries
+
+    def _learn_plain_words(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        """A word with marks or with A to Z has the ids of its bare word and those of its marks."""
+        bare = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS))
+        entries = self._entries(Texts.of(bare).words(), self._learn_bare_words)
+        differs = np.asarray(pc.not_equal(words, bare))
+        ids, bounds = _rows(self.ids, self.bounds, entries[differs])
+        marks = pc.utf8_ltrim(words.filter(differs), _LETTERS).dictionary_encode()
+        distinct = self._flat(map(self.mark_ids, marks.dictionary.to_pylist()))
+        mark_ids, mark_bounds = _rows(*distinct, marks.indices.to_numpy())
+        ids = np.insert(ids, arrays.per_value(bounds[1:], mark_bounds), mark_ids)
+        entries[differs] = self._add(hashes[differs], ids, bounds + mark_bounds)
         return entries
 
-    def _add(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
-        is_taken = self.slots[_slot(hashes, 0)] > 0
-        self.slots[_slot(hashes, is_taken)] = self.size + np.arange(len(hashes))
+    def _learn_bare_words(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        spelt = [w if w.isascii() else w.translate(self.spellings) for w in np.asarray(words)]
+        ids_of = partial(map, attrgetter("id"))
+        return self._add(hashes, *self._flat(map(ids_of, map(self.model.tokenize, spelt))))
+
+    def _add(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        entries, is_taken = self.size + np.arange(len(hashes)), self.slots[_slot(hashes, 0)] > 0
+        self.slots[_slot(hashes, is_taken)] = entries
         n_ids = self.bounds[self.size]
         self.ids = _written(self.ids, n_ids, ids)
         self.hashes = _written(self.hashes, self.size, hashes)
         self.bounds = _written(self.bounds, self.size, n_ids + bounds)
         self.size += len(hashes)
+        return entries
 
-    def _word_ids(self, word: str) -> list[int]:
-        plain = self.plain_word and self.plain_word.fullmatch(word)
-        if not plain:
-            return _text_ids(self.tokenizer, word)
-        letters, marks = plain.groups()
-        spelt = letters.lower() if letters.isascii() else letters.translate(self.spellings)
-        return [token.id for token in self.model.tokenize(spelt)] + self.mark_ids(marks)
+    def _in_full(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._flat(_text_ids(self.tokenizer, text) for text in texts.to_pylist())
 
-    def _flat(self, rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.fromiter(chain.from_iterable(rows), self.dtype)
-        return ids, arrays.bounds_of(list(map(len, rows)))
+    def _flat(self, rows: Iterable[Iterable[int]]) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = [], [0]
+        for row in rows:
+            ids += row
+            bounds.append(len(ids))
+        return np.fromiter(ids, self.dtype), np.fromiter(bounds, np.int64)
 
 
 def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _plain_words(tokenizer: Tokenizer) -> tuple[re.Pattern | None, dict[int, str]]:
+def _plain_words(tokenizer: Tokenizer) -> tuple[str | None, dict[int, str]]:
     """A pattern for plain words, if any, and how each of their letters is spelt for the model.
 
     The steps before the model only respell such a word letter by letter, A to Z in lower case, and
@@ -181,10 +211,17 @@ def _plain_words(tokenizer: Tokenizer) -> tuple[re.Pattern | None, dict[int, str
     spellings = {ord(c): c.lower() if c.isascii() else first_piece(c) for c in _LETTERS}
     for letters, marks in ((_LETTERS, _MARKS), (ascii_letters, ".,;:!?")):
         if {first_piece(letters + mark) for mark in marks} == {letters.translate(spellings)}:
-            return re.compile(f"([{letters}]+)([{re.escape(marks)}]{{0,3}})"), spellings
+            return f"^[{letters}]+[{re.escape(marks)}]{{0,3}}$", spellings
     return None, {}
 
 
+def _rows(ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen rows of ids, end to end, and their bounds."""
+    starts = bounds[chosen]
+    lengths = bounds[chosen + 1] - starts
+    return ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
+
+
 def _slot(hashes: np.ndarray, choice: int | np.ndarray) -> np.ndarray:
     return (hashes >> 32 * choice) & (_MEMO_SLOTS - 1)
 

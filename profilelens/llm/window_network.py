@@ -4,10 +4,8 @@ The embeddings of the window's tokens feed one tanh layer. The output is factore
 grows with the root of the vocabulary: one softmax picks a token's class, and one picks the token
 within it. Token t is in class floor(sqrt(t)), which puts frequent tokens in small classes.
 
-The layer's input is linear in the embeddings. So examples that have the same token in the same
-place of their windows can share its product with the layer's weights. They always do backwards.
-Forwards, fetching scattered rows costs more than multiplying them, so they share a product only if
-it is no wider than an embedding.
+Fetching scattered rows from memory costs more than multiplying them. So examples go through the
+whole network, forwards and backwards, in tiles whose arrays stay in the CPU's cache.
 """
 
 import math
@@ -19,17 +17,15 @@ import numpy as np
 
 from profilelens.llm import arrays
 
-# So many examples share their products.
+# So many examples are sorted by their targets together.
 _BATCH = 32_768
-# Arrays with so many rows, or so many single values, stay in the CPU's cache.
-_TILE = 4_096
+# The arrays of so many examples, or so many single values, stay in the CPU's cache.
+_TRAINING_TILE = 384
+_SCORING_TILE = 960
 _TILE_VALUES = 32_768
 _CACHE_LINE_BYTES = 64
 # Up to so many multiplications, OpenBLAS multiplies matrices without copying them first.
 _SMALL_PRODUCT = 1_000_000
-# Groups of rows are filled up to one of these sizes, so that many can be added up together.
-_GROUP_SIZES = np.unique([factor << n for factor in (1, 3) for n in range(_BATCH.bit_length())])
-_FILLED_UP = _GROUP_SIZES[_GROUP_SIZES.searchsorted(np.arange(_BATCH + 1))].astype(np.uint16)
 # Powers of 2 are cheaper than those of e, so logits are reckoned in bits.
 _BITS_PER_NAT = math.log2(math.e)
 # Up to this size, the exponentials of logits and their sums are safe in single precision.
@@ -37,6 +33,10 @@ _SAFE_LOGIT = 60
 # The decay rates of Adam's two moving averages.
 _DECAYS = (0.9, 0.99)
 
+# A softmax's level and units, some rows of a tile, and the cells of their answers among the logits.
+# Level 0 picks the class.
+_Choice = tuple[int, slice, slice, np.ndarray]
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -66,36 +66,33 @@ class WindowNetwork:
         """The log-probability of each target, given the inputs in its row of `windows`."""
         result = np.zeros(len(targets))
         embeddings, mixing, outputs = self._layers(parameters)
-        softmaxes = _Softmaxes(outputs, self.n_classes)
+        layer = _HiddenLayer(embeddings, mixing)
+        softmaxes = _Softmaxes(outputs, self.n_classes, _SCORING_TILE)
         for batch, inputs in _batches(windows, targets):
-            for rows in _tiles(0, len(batch), _TILE):
-                hidden = _hidden(embeddings, mixing, inputs[rows])
-                result[batch[rows]] = softmaxes.log_probabilities(hidden, targets.take(batch[rows]))
+            chosen, sums = np.empty((2, 2, len(batch)), parameters.dtype)
+            for rows, choices in softmaxes.tiles(targets.take(batch)):
+                hidden = layer.units(inputs[rows].astype(np.intp))
+                softmaxes.evaluate(hidden, choices, chosen[:, rows], sums[:, rows])
+            result[batch] = (chosen - np.log2(sums)).sum(axis=0, dtype=np.float64) / _BITS_PER_NAT
         return result
 
     def gradient(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
-        gradient = np.zeros_like(parameters)
+        gradient = _aligned(parameters.shape, parameters.dtype)
+        gradient.fill(0)
         embeddings, mixing, outputs = self._layers(parameters)
         of_embeddings, of_mixing, of_outputs = self._layers(gradient)
-        softmaxes, backwards = _Softmaxes(outputs, self.n_classes), mixing.mT.copy()
+        layer, embedding_sums = _HiddenLayer(embeddings, mixing), _RowSums(of_embeddings)
+        softmaxes = _Softmaxes(outputs, self.n_classes, _TRAINING_TILE)
         for batch, inputs in _batches(windows, targets):
-            # The extra row is zero, and fills up groups.
-            of_sums = _aligned(len(batch) + 1, mixing)
-            of_sums[-1] = 0
-            for rows in _tiles(0, len(batch), _TILE):
-                hidden = _hidden(embeddings, mixing, inputs[rows])
-                of_hidden = softmaxes.pass_back(hidden, targets.take(batch[rows]), of_outputs)
-                slopes = np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-                np.multiply(of_hidden, slopes, out=of_sums[rows])
-
-            tokens, places, counts, examples = _shared_inputs(inputs)
-            shared = _group_sums(of_sums, examples, counts)
-            for rows, weights, of_weights in zip(places, backwards, of_mixing):
-                of_weights += embeddings.take(tokens[rows], axis=0).T @ shared[rows]
-                _add_rows(of_embeddings, tokens[rows], shared[rows] @ weights)
+            for rows, choices in softmaxes.tiles(targets.take(batch)):
+                tokens = inputs[rows].astype(np.intp)
+                hidden = layer.units(tokens, keep=True)
+                of_sums = softmaxes.pass_back(hidden, choices, of_outputs)
+                of_sums *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+                layer.pass_back(tokens, of_sums, embedding_sums, of_mixing)
         return gradient
 
     def trained(
@@ -107,7 +104,7 @@ class WindowNetwork:
         rate: float,
     ) -> np.ndarray:
         """The parameters after one pass of Adam over some examples, in `n_steps` batches."""
-        parameters = parameters.copy()
+        parameters = _aligned_copy(parameters)
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         batches = zip(np.array_split(windows, n_steps), np.array_split(targets, n_steps))
         for step, batch in enumerate(islice(batches, len(targets)), 1):
@@ -132,71 +129,163 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
 
-class _Softmaxes:
-    """The output layer, for hidden units of examples that are sorted by their targets."""
+class _RowSums:
+    """A contiguous table to which rows are added, at places that may repeat."""
+
+    def __init__(self, table: np.ndarray):
+        # NumPy scatters value by value, so two neighbours go as one complex number.
+        pair = np.promote_types(table.dtype, np.complex64)
+        values = table if table.shape[1] % 2 else table.view(pair)
+        numbers = np.arange(values.size, dtype=np.min_scalar_type(values.size))
+        self.values, self.cells = values.reshape(-1), numbers.reshape(values.shape)
+
+    def add(self, places: np.ndarray, rows: np.ndarray) -> None:
+        """Add each row at its place."""
+        cells = self.cells.take(places, axis=0)
+        np.add.at(self.values, cells.ravel(), rows.ravel().view(self.values.dtype))
+
+
+class _HiddenLayer:
+    """The embeddings and the tanh layer, for one tile of examples after the other.
+
+    The layer's input is linear in the embeddings. So examples that have the same token in the same
+    place of their windows can share its product with the layer's weights. They do if that product
+    is no wider than an embedding, and thus no dearer to fetch.
+    """
+
+    def __init__(self, embeddings: np.ndarray, mixing: np.ndarray):
+        self.embeddings, self.mixing = embeddings, mixing
+        n_places, embedding_size, hidden_size = mixing.shape
+        self.shares, self.few = embedding_size >= hidden_size, _product_size(mixing.size)
+        self.forwards = _aligned_copy(mixing.reshape(-1, hidden_size))
+        self.backwards = _aligned_copy(self.forwards.T)
+        self.vectors = _aligned((_TRAINING_TILE, n_places, embedding_size), mixing.dtype)
+        self.joined = self.vectors.reshape(_TRAINING_TILE, -1)
+        self.hidden = _aligned((max(_TRAINING_TILE, _SCORING_TILE), hidden_size), mixing.dtype)
+
+    def units(self, windows: np.ndarray, keep: bool = False) -> np.ndarray:
+        """A tile's hidden units, until the next tile's. `keep` its embeddings for `pass_back`."""
+        hidden = self.hidden[: len(windows)]
+        if self.shares:
+            hidden.fill(0)
+            for tokens, weights in zip(windows.T, self.mixing):
+                used, numbers = np.unique(tokens, return_inverse=True)
+                hidden += (self.embeddings.take(used, axis=0) @ weights).take(numbers, axis=0)
+        else:
+            for rows in _tiles(0, len(windows), min(self.few, _TRAINING_TILE)):
+                room = rows if keep else slice(rows.stop - rows.start)
+                self.embeddings.take(windows[rows], axis=0, out=self.vectors[room], mode="clip")
+                np.matmul(self.joined[room], self.forwards, out=hidden[rows])
+        np.tanh(hidden, out=hidden)
+        # The last unit is constant, which makes its output weights the biases.
+        hidden[:, -1] = 1
+        return hidden
 
-    def __init__(self, outputs: np.ndarray, n_classes: int):
-        self.outputs, self.in_bits, self.n_classes = outputs, outputs * _BITS_PER_NAT, n_classes
-        self.ones, self.numbers = np.ones(2 * n_classes, outputs.dtype), np.arange(n_classes + 1)
-        self.room = _aligned(_TILE, self.ones).reshape(-1)
+    def pass_back(
+        self,
+        windows: np.ndarray,
+        of_sums: np.ndarray,
+        of_embeddings: _RowSums,
+        of_mixing: np.ndarray,
+    ) -> None:
+        """Add to the gradients `of_embeddings` and `of_mixing` for the latest tile."""
+        if self.shares:
+            for tokens, weights, of_weights in zip(windows.T, self.mixing, of_mixing):
+                used, numbers = np.unique(tokens, return_inverse=True)
+                shared = np.zeros_like(of_sums[: len(used)])
+                _RowSums(shared).add(numbers, of_sums)
+                of_weights += self.embeddings.take(used, axis=0).T @ shared
+                of_embeddings.add(used, shared @ weights.T)
+        else:
+            of_weights = of_mixing.reshape(self.forwards.shape)
+            for rows in _tiles(0, len(windows), self.few):
+                vectors, errors = self.joined[rows], of_sums[rows]
+                of_weights += vectors.T @ errors
+                of_embeddings.add(windows[rows], np.matmul(errors, self.backwards, out=vectors))
+
+
+class _Softmaxes:
+    """The output layer, for tiles of examples that are sorted by their targets."""
+
+    def __init__(self, outputs: np.ndarray, n_classes: int, tile: int):
+        self.outputs, self.n_classes, self.tile = outputs, n_classes, tile
+        hidden_size, dtype = outputs.shape[1], outputs.dtype
+        self.ones = np.ones(2 * n_classes, dtype)
+        self.to_bits = _aligned_copy(np.eye(hidden_size, dtype=dtype) * _BITS_PER_NAT).T
+        self.by_unit = _aligned((hidden_size, tile), dtype)
+        self.of_hidden = _aligned((2, tile, hidden_size), dtype)
+        self.room = _aligned((2 * n_classes * tile,), dtype)
         # No hidden unit lies beyond 1 or -1, so a logit is at most the sum of its weights' sizes.
-        sizes = np.dot(np.abs(outputs), np.ones(outputs.shape[1], outputs.dtype))
+        sizes = np.dot(np.abs(outputs), np.ones(hidden_size, dtype))
         self.is_safe = sizes.max() <= _SAFE_LOGIT
 
-    def log_probabilities(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target."""
-        chosen, sums = np.empty((2, 2, len(targets)), hidden.dtype)
-        for level, _, rows, logits, answers in self._logits(hidden, targets):
-            chosen[level, rows] = logits.take(answers)
+    def tiles(self, targets: np.ndarray) -> list[tuple[slice, list[_Choice]]]:
+        """The tiles of a batch, each with the choices that its examples make."""
+        tiles = [(rows, []) for rows in _tiles(0, len(targets), self.tile)]
+        classes, examples = np.sqrt(targets, dtype=float).astype(np.intp), np.arange(len(targets))
+        most = _product_size(self.n_classes * self.outputs.shape[1])
+        cuts = [at for rows, _ in tiles for at in range(rows.start, rows.stop, most)]
+        levels = [(classes, [len(targets)]), (targets - classes**2, arrays.group_bounds(classes))]
+        for level, (answers, own_cuts) in enumerate(levels):
+            bounds = np.union1d(cuts, own_cuts)
+            starts, sizes = bounds[:-1], np.diff(bounds)
+            cells = answers * sizes.repeat(sizes) + (examples - starts.repeat(sizes))
+            for (start, end), number in zip(pairwise(bounds.tolist()), classes[starts].tolist()):
+                first = self.n_classes + number**2
+                units = slice(first, first + 2 * number + 1) if level else slice(self.n_classes)
+                rows, choices = tiles[start // self.tile]
+                within = slice(start - rows.start, end - rows.start)
+                choices.append((level, units, within, cells[start:end]))
+        return tiles
+
+    def evaluate(
+        self, hidden: np.ndarray, choices: list[_Choice], chosen: np.ndarray, sums: np.ndarray
+    ) -> None:
+        """Fill in, by level and example, the answer's logit and the sum of all logits' powers."""
+        for (level, _, rows, cells), logits in self._logits(hidden, choices):
+            chosen[level, rows] = self.room[cells]
             sums[level, rows] = self.ones[: len(logits)].dot(np.exp2(logits, out=logits))
-        return (chosen - np.log2(sums)).sum(axis=0, dtype=np.float64) / _BITS_PER_NAT
 
     def pass_back(
-        self, hidden: np.ndarray, targets: np.ndarray, of_outputs: np.ndarray
+        self, hidden: np.ndarray, choices: list[_Choice], of_outputs: np.ndarray
     ) -> np.ndarray:
         """Add to the gradient `of_outputs`, and return that of the hidden units."""
-        of_hidden = _aligned(2 * len(hidden), hidden).reshape(2, *hidden.shape)
-        for level, units, rows, logits, answers in self._logits(hidden, targets):
+        for (level, units, rows, cells), logits in self._logits(hidden, choices):
             errors, of_weights = np.exp2(logits, out=logits), of_outputs[units]
             errors *= np.reciprocal(self.ones[: len(errors)].dot(errors))
-            errors.put(answers, errors.take(answers) - 1)
+            self.room[cells] -= 1
             of_weights += errors @ hidden[rows]
-            np.matmul(errors.T, self.outputs[units], out=of_hidden[level, rows])
-        return np.add(*of_hidden, out=of_hidden[0])
+            np.matmul(errors.T, self.outputs[units], out=self.of_hidden[level, rows])
+        of_hidden = self.of_hidden[0, : len(hidden)]
+        of_hidden += self.of_hidden[1, : len(hidden)]
+        return of_hidden
 
     def _logits(
-        self, hidden: np.ndarray, targets: np.ndarray
-    ) -> Iterator[tuple[int, slice, slice, np.ndarray, np.ndarray]]:
-        """A softmax's level and units, a tile of examples, their logits and their answers' cells.
+        self, hidden: np.ndarray, choices: list[_Choice]
+    ) -> Iterator[tuple[_Choice, np.ndarray]]:
+        """Each choice with its logits.
 
-        Level 0 picks the class. Logits have a column per example, whose greatest entry is 0 unless
-        they are safe as they are, and are overwritten by the next tile's.
+        Logits have a column per example, whose greatest entry is 0 unless they are safe as they
+        are, and are overwritten by the next choice's.
         """
-        classes, columns = np.sqrt(targets, dtype=float).astype(np.intp), np.arange(len(targets))
-        cuts, within = classes.searchsorted(self.numbers).tolist(), targets - classes**2
-        softmaxes = [(0, slice(self.n_classes), 0, len(targets), classes)]
-        for number in range(classes[0], classes[-1] + 1):
-            units = slice(self.n_classes + number**2, self.n_classes + (number + 1) ** 2)
-            softmaxes.append((1, units, cuts[number], cuts[number + 1], within))
-        by_unit = hidden.T.copy()
-        for level, units, start, end, answers in softmaxes:
-            weights = self.in_bits[units]
-            for rows in _product_tiles(start, end, weights):
-                size = rows.stop - rows.start
-                logits = self.room[: len(weights) * size].reshape(-1, size)
-                np.matmul(weights, by_unit[:, rows], out=logits)
-                if not self.is_safe:
-                    logits -= logits.max(axis=0)
-                yield level, units, rows, logits, answers[rows] * size + columns[:size]
+        by_unit = np.matmul(self.to_bits, hidden.T, out=self.by_unit[:, : len(hidden)])
+        for choice in choices:
+            _, units, rows, cells = choice
+            weights = self.outputs[units]
+            logits = self.room[: len(weights) * len(cells)].reshape(len(weights), -1)
+            np.matmul(weights, by_unit[:, rows], out=logits)
+            if not self.is_safe:
+                logits -= logits.max(axis=0)
+            yield choice, logits
 
 
 def _tiles(start: int, end: int, size: int) -> list[slice]:
     return [slice(at, min(at + size, end)) for at in range(start, end, size)]
 
 
-def _product_tiles(start: int, end: int, weights: np.ndarray) -> list[slice]:
-    """Tiles of examples whose product with some weights is a small one."""
-    return _tiles(start, end, max(_SMALL_PRODUCT // weights.size // 16, 1) * 16)
+def _product_size(n_weights: int) -> int:
+    """How many examples have a small product with so many weights."""
+    return max(_SMALL_PRODUCT // n_weights // 16, 1) * 16
 
 
 def _batches(windows: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -206,75 +295,13 @@ def _batches(windows: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndar
         yield rows.start + order, windows[rows].take(order, axis=0)
 
 
-def _hidden(embeddings: np.ndarray, mixing: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    _, embedding_size, hidden_size = mixing.shape
-    hidden = _aligned(len(windows), mixing)
-    if embedding_size < hidden_size:
-        weights, inputs = _aligned(len(mixing) * embedding_size, mixing), windows.astype(np.intp)
-        weights[:] = mixing.reshape(weights.shape)
-        for few in _product_tiles(0, len(windows), weights):
-            vectors = embeddings.take(inputs[few], axis=0, mode="clip")
-            np.matmul(vectors.reshape(len(vectors), -1), weights, out=hidden[few])
-    else:
-        hidden.fill(0)
-        for tokens, weights in zip(windows.T, mixing):
-            used, numbers = np.unique(tokens, return_inverse=True)
-            hidden += (embeddings.take(used, axis=0) @ weights).take(numbers, axis=0)
-    np.tanh(hidden, out=hidden)
-    # The last unit is constant, which makes its output weights the biases.
-    hidden[:, -1] = 1
-    return hidden
-
-
-def _aligned(n_rows: int, like: np.ndarray) -> np.ndarray:
-    """Empty rows like those of an array that start on a cache line, and so touch the fewest."""
-    room = np.empty(n_rows * like.shape[-1] * like.itemsize + _CACHE_LINE_BYTES, np.uint8)
-    start = -room.ctypes.data % _CACHE_LINE_BYTES
-    return np.ndarray((n_rows, like.shape[-1]), like.dtype, room, start)
-
-
-def _shared_inputs(windows: np.ndarray) -> tuple[np.ndarray, list[slice], np.ndarray, np.ndarray]:
-    """Group examples by their token in each window place.
-
-    That gives the groups' tokens, each place's slice of groups, their sizes, and their examples.
-    """
-    # Sorting values is faster than sorting indices, so each token carries its example.
-    bits = len(windows).bit_length()
-    packed = windows.T.astype(np.min_scalar_type((int(windows.max(initial=0)) + 1) << bits), "C")
-    packed <<= bits
-    packed |= np.arange(len(windows), dtype=packed.dtype)
-    packed.sort()
-    tokens, firsts = packed.ravel() >> bits, np.arange(len(packed) + 1) * len(windows)
-    is_bound = np.append(arrays.heads(tokens), True)
-    is_bound[firsts] = True
-    bounds = np.flatnonzero(is_bound)
-    places = [slice(*ends) for ends in pairwise(bounds.searchsorted(firsts).tolist())]
-    packed &= (1 << bits) - 1
-    return tokens.take(bounds[:-1]).astype(np.intp), places, np.diff(bounds), packed.ravel()
-
-
-def _group_sums(table: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sums of groups of rows, whose `members` stand end to end. The last row must be zero."""
-    order = np.argsort(_FILLED_UP.take(counts), kind="stable")
-    starts, counts = arrays.bounds_of(counts).take(order), counts.take(order)
-    sizes, sums = _FILLED_UP.take(counts), _aligned(len(counts), table)
-    room = _aligned(int(sizes.max(initial=_TILE)), table)
-    ones, members = np.ones(len(room), table.dtype), np.pad(members, (0, len(room)))
-    following = np.lib.stride_tricks.sliding_window_view(members, len(room))
-    for start, end in pairwise(arrays.group_bounds(sizes).tolist()):
-        size, least = sizes.item(start), counts[start:end].min()
-        spare = np.arange(least, size)[:, None]
-        for groups in _tiles(start, end, len(room) // size):
-            listed = following[starts[groups], :size].T.astype(np.intp, "C")
-            np.putmask(listed[least:], spare >= counts[groups], len(table) - 1)
-            terms = table.take(listed.ravel(), axis=0, out=room[: listed.size], mode="clip")
-            np.dot(ones[:size], terms.reshape(size, -1), out=sums[groups].reshape(-1))
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    return sums.take(ranks, axis=0)
-
-
-def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """Add rows to those of a table at distinct places, moving each row as a single value."""
-    whole_row = np.dtype((np.void, table.strides[0]))
-    table.view(whole_row).put(places, (table.take(places, axis=0) + rows).view(whole_row))
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that its rows touch the fewest."""
+    room = np.empty(math.prod(shape) * dtype.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    copy = _aligned(values.shape, values.dtype)
+    copy[:] = values
+    return copy

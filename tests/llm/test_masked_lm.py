@@ -116,6 +116,32 @@ def test_scoring_holds_the_hidden_layer_only_a_tile_at_a_time():
     assert peak < 6 << 20
 
 
+def test_training_holds_the_errors_only_a_tile_at_a_time():
+    shape, draw = WindowNetwork(n_inputs=2_501, n_classes=50, reach=5), np.random.default_rng(1)
+    examples = draw.integers(2_500, size=(30_000, 11), dtype=np.uint16)
+    parameters = shape.initial(np.ones(2_500), 0)
+    tracemalloc.start()
+    try:
+        shape.gradient(parameters, examples[:, 1:], examples[:, 0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 << 20
+
+
+def test_the_gradient_with_a_large_vocabulary():
+    shape, draw = WindowNetwork(n_inputs=49_730, n_classes=223, reach=5), np.random.default_rng(1)
+    parameters, direction = draw.normal(0, 0.2, (2, len(shape.initial(np.ones(1), 0))))
+    tokens = draw.integers(49_729, size=(2_000, 11), dtype=np.uint16)
+    examples = tokens[:, 1:], tokens[:, 0]
+    behind, ahead = (
+        shape.log_probabilities(parameters + step * direction, *examples).sum()
+        for step in (-1e-6, 1e-6)
+    )
+    slope = shape.gradient(parameters, *examples) @ direction
+    assert slope == pytest.approx((behind - ahead) / 2e-6)
+
+
 @pytest.mark.parametrize("embedding_size", [16, 48])
 def test_the_gradient_with_frequent_and_rare_tokens(embedding_size):
     shape, draw = WindowNetwork(901, 30, 5, embedding_size), np.random.default_rng(1)

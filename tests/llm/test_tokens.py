@@ -3,6 +3,7 @@ import os
 import zlib
 from itertools import accumulate, groupby, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,17 @@ def test_awkward_letters_and_marks_are_encoded_as_in_whole_texts(encoder, id_byt
     assert id_column(*encoder.encode(pa.array(some))).to_pylist() == list(map(id_bytes, some))
 
 
+def test_a_word_reaches_the_model_once_whatever_its_capitals_and_marks(encoder):
+    tokenizer = Tokenizer.from_buffer(encoder.shared.value["definition"])
+    memo = tokenizing._Memo(tokenizer, encoder.dtype)
+    memo.model = Mock(wraps=memo.model)
+    # Two made-up words, in several forms each.
+    for text in ("Blorvish, blorvish Zwölbig.", "BLORVISH?! zwölbig blorvish). Zwölbig", ""):
+        ids, _ = memo.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert memo.model.tokenize.call_count == 2
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), "two  words\n"
     ids, _ = Encoder.load(spark, path, end_id=50_256).encode(pa.array([text]))
